@@ -1,0 +1,74 @@
+"""The few file-system calls that the jobs need, through Hadoop so that they work wherever Spark does."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder, as a listing describes it."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+class Location:
+    """A path on HDFS, an object store or a mounted disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(hadoop_path)
+        self.path: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder, in order; none if it is missing."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def entries(self) -> list[Entry]:
+        """What this folder holds, in order of name."""
+        found = [
+            Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+            for status in self._fs.listStatus(self._path)
+        ]
+        return sorted(found, key=lambda entry: entry.name)
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def rename_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is still free, in one step."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+def literal_path(path: str) -> str:
+    """A path escaped so that Spark's readers don't take any of it for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

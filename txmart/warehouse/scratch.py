@@ -1,0 +1,60 @@
+"""Working space that every executor can reach, inside the folder named by spark.checkpoint.dir."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txmart.warehouse.files import Location, literal_path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without, and gets a temporary one."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txmart-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+class ScratchFolder(Location):
+    """A new folder with a name of its own, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark)}/txmart-{purpose}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
+def _write(rows: DataFrame, folder: Location) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from the shared folder.
+
+    That cuts their lineage in a way that outlives any executor, and tells Spark their true size.
+    """
+    return _write(rows, ScratchFolder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for jobs that run on and on: the copy is removed at the end of the block."""
+    folder = ScratchFolder(rows.sparkSession, "rows")
+    try:
+        yield _write(rows, folder)
+    finally:
+        folder.discard()
