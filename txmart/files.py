@@ -2,18 +2,19 @@
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder, as a listing describes it."""
+    """A file or folder, as a listing describes it. `modified` is in milliseconds since 1970."""
 
-    name: str
-    is_folder: bool
+    path: str
     size: int
     modified: int
+    is_folder: bool = False
 
 
 class Location:
@@ -21,14 +22,23 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(hadoop_path)
-        self.path: str = self._path.toString()
+        self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The path as Spark's `_metadata.file_path` spells it."""
+        return self._path.toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -39,12 +49,11 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def entries(self) -> list[Entry]:
-        """What this folder holds, in order of name."""
-        found = [
-            Entry(status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        """What this folder holds."""
+        return [
+            Entry(status.getPath().toString(), status.getLen(), status.getModificationTime(), status.isDirectory())
             for status in self._fs.listStatus(self._path)
         ]
-        return sorted(found, key=lambda entry: entry.name)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

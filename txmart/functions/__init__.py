@@ -1,11 +1,20 @@
-"""Column expressions. All are Spark built-ins and give the same result in any session time zone."""
+"""Column expressions, all of them Spark built-ins that give the same result in any session time zone.
+
+An argument of type `str` is a column's name or any SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+
+def named(**columns: Column | str) -> list[Column]:
+    """Columns and SQL expressions under the given names, for `select`, `groupBy` and `agg`."""
+    return [
+        F.expr(f"{column} AS {name}") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+def quoted(*texts: str) -> str:
+    """Texts as SQL literals, separated by commas."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)

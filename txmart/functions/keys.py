@@ -3,29 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txmart.functions import ColumnOrName, as_column
 
+def _digest(parts: tuple[str, ...], separator: str, null_text: str) -> Column:
+    texts = ", ".join(f"coalesce(cast({part} AS string), '{null_text}')" for part in parts)
+    return F.expr(f"md5(concat_ws('{separator}', {texts}))")
 
-def _digest(parts: tuple[ColumnOrName, ...], separator: str, null_text: str) -> Column:
-    stand_in = F.lit(null_text)
-    return F.md5(F.concat_ws(separator, *[F.coalesce(as_column(part).cast("string"), stand_in) for part in parts]))
 
-
-def row_hash(*parts: ColumnOrName) -> Column:
+def row_hash(*parts: str) -> Column:
     """MD5 of the values joined by '|'. A null keeps its place as empty text, so the hash is never null."""
     return _digest(parts, "|", "")
 
 
-def surrogate_key(*parts: ColumnOrName) -> Column:
+def surrogate_key(*parts: str) -> Column:
     """A dimension's key: MD5 of the business key's parts joined by '-', with '_null_' for a null."""
     return _digest(parts, "-", "_null_")
 
 
-def exact_key(*parts: ColumnOrName) -> Column:
+def foreign_key(value: str) -> Column:
+    """The surrogate key that a fact's value points to; null for a null value, which matches no dimension row."""
+    return F.expr(f"md5(cast({value} AS string))")
+
+
+def exact_key(*parts: str) -> Column:
     """A key for free text: the parts are hashed as JSON, so no separator or null can make two rows collide."""
     return F.md5(F.to_json(F.array(*parts)))
 
 
-def match_text(text: ColumnOrName) -> Column:
+def match_text(text: str) -> Column:
     """Text as it is compared loosely: without outer spaces, in lower case."""
-    return F.lower(F.trim(text))
+    return F.expr(f"lower(trim({text}))")

@@ -1,111 +1,104 @@
 """The business rules of `txmart.rules` as column expressions. A null falls into each rule's last class."""
 
 from collections.abc import Iterable, Mapping
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txmart import rules
-from txmart.functions import ColumnOrName, as_column
+from txmart.functions import quoted
 from txmart.schemas import RATE
 
 
-def first_match(cases: Mapping[Any, Column], default: Any = None) -> Column:
+def first_match(cases: Mapping[str, str], default: str | None = None) -> Column:
     """The first label whose condition holds, else the default."""
-    chain = F
-    for label, condition in cases.items():
-        chain = chain.when(condition, label)
-    return chain.otherwise(default)
+    branches = " ".join(f"WHEN {condition} THEN {quoted(label)}" for label, condition in cases.items())
+    return F.expr(f"CASE {branches} ELSE {'NULL' if default is None else quoted(default)} END")
 
 
-def _class_of(value: ColumnOrName, classes: Mapping[str, Iterable[str]], default: str) -> Column:
-    value = as_column(value)
-    return first_match({label: value.isin(*members) for label, members in classes.items()}, default)
+def _class_of(value: str, classes: Mapping[str, Iterable[str]], default: str) -> Column:
+    return first_match({label: f"{value} IN ({quoted(*members)})" for label, members in classes.items()}, default)
 
 
-def _exceeded(value: ColumnOrName, thresholds: Mapping[str, int], default: str) -> Column:
-    value = as_column(value)
-    return first_match({label: value > threshold for label, threshold in thresholds.items()}, default)
+def _exceeded(value: str, thresholds: Mapping[str, int], default: str) -> Column:
+    return first_match({label: f"{value} > {threshold}" for label, threshold in thresholds.items()}, default)
 
 
-def age_group(age: ColumnOrName) -> Column:
+def age_group(age: str) -> Column:
     """The age band."""
-    age = as_column(age)
-    return first_match({band: age < end for band, end in rules.AGE_BANDS.items()}, rules.OLDEST_AGE_BAND)
+    return first_match({band: f"{age} < {end}" for band, end in rules.AGE_BANDS.items()}, rules.OLDEST_AGE_BAND)
 
 
-def region(state: ColumnOrName) -> Column:
+def region(state: str) -> Column:
     """The region of a two-letter state code."""
     return _class_of(state, rules.REGIONS, "Other")
 
 
-def transaction_tier(amount: ColumnOrName) -> Column:
+def transaction_tier(amount: str) -> Column:
     """The value tier of an amount, whatever its currency."""
     return _exceeded(amount, rules.VALUE_TIERS, rules.LOWEST_VALUE_TIER)
 
 
-def value_category(tier: ColumnOrName) -> Column:
+def value_category(tier: str) -> Column:
     """The daily fact's name for a value tier."""
     return _class_of(tier, rules.VALUE_CATEGORIES, "basic")
 
 
-def spending_pattern(average: ColumnOrName) -> Column:
+def spending_pattern(average: str) -> Column:
     """How much a user spends per payment in a month."""
     return _exceeded(average, rules.SPENDING_PATTERNS, "low_spender")
 
 
-def frequency_pattern(count: ColumnOrName) -> Column:
+def frequency_pattern(count: str) -> Column:
     """How often a user pays in a month."""
     return _exceeded(count, rules.FREQUENCY_PATTERNS, "occasional")
 
 
-def risk_indicator(count: ColumnOrName, average: ColumnOrName) -> Column:
+def risk_indicator(count: str, average: str) -> Column:
     """The risk of a user's month: high where payments are both many and large."""
-    count, average = as_column(count), as_column(average)
-    cases = {label: (count > many) & (average > large) for label, (many, large) in rules.RISK_INDICATORS.items()}
+    bounds = rules.RISK_INDICATORS.items()
+    cases = {label: f"{count} > {many} AND {average} > {large}" for label, (many, large) in bounds}
     return first_match(cases, "low_risk")
 
 
-def business_type(merchant: ColumnOrName) -> Column:
+def business_type(merchant: str) -> Column:
     """The kind of business that a merchant's name suggests. Words match anywhere, even inside other words."""
-    name = F.lower(merchant)
-    return first_match({kind: name.rlike("|".join(words)) for kind, words in rules.BUSINESS_TYPES.items()}, "other")
+    kinds = rules.BUSINESS_TYPES.items()
+    return first_match({kind: f"lower({merchant}) RLIKE {quoted('|'.join(words))}" for kind, words in kinds}, "other")
 
 
-def risk_rating(kind: ColumnOrName, category: ColumnOrName) -> Column:
+def risk_rating(kind: str, category: str) -> Column:
     """A merchant's risk, from its business type and category."""
-    kind = as_column(kind)
-    everyday_retail = (kind == "retail") & as_column(category).isin(rules.LOW_RISK_RETAIL_CATEGORIES)
-    return F.when(kind.isin(rules.LOW_RISK_BUSINESS_TYPES) | everyday_retail, "low").otherwise("medium")
+    everyday_retail = f"{kind} = 'retail' AND {category} IN ({quoted(*rules.LOW_RISK_RETAIL_CATEGORIES)})"
+    return first_match({"low": f"{kind} IN ({quoted(*rules.LOW_RISK_BUSINESS_TYPES)}) OR {everyday_retail}"}, "medium")
 
 
-def category_group(category: ColumnOrName) -> Column:
+def category_group(category: str) -> Column:
     """The group of a category."""
     return _class_of(category, rules.CATEGORY_GROUPS, "other")
 
 
-def business_unit(group: ColumnOrName) -> Column:
+def business_unit(group: str) -> Column:
     """The business unit in charge of a category group."""
     return _class_of(group, rules.BUSINESS_UNITS, "general")
 
 
-def category_type(category: ColumnOrName) -> Column:
+def category_type(category: str) -> Column:
     """Whether a category is income or an expense."""
     return _class_of(category, {"income": rules.CATEGORY_GROUPS["income"]}, "expense")
 
 
-def currency_type(currency: ColumnOrName) -> Column:
+def currency_type(currency: str) -> Column:
     """Whether a currency is major, emerging or neither."""
     return _class_of(currency, rules.CURRENCY_TYPES, "other")
 
 
-def currency_region(currency: ColumnOrName) -> Column:
+def currency_region(currency: str) -> Column:
     """The part of the world to which a currency belongs."""
     return _class_of(currency, rules.CURRENCY_REGIONS, "Other")
 
 
-def exchange_rate(currency: ColumnOrName) -> Column:
+def exchange_rate(currency: str) -> Column:
     """Units of a currency per US dollar."""
-    listed = F.create_map(*[F.lit(item) for entry in rules.EXCHANGE_RATES.items() for item in entry])
-    return F.coalesce(F.try_element_at(listed, as_column(currency)), F.lit(rules.DEFAULT_EXCHANGE_RATE)).cast(RATE)
+    listed = " ".join(f"WHEN {quoted(code)} THEN {rate}" for code, rate in rules.EXCHANGE_RATES.items())
+    return F.expr(f"cast(CASE {currency} {listed} ELSE {rules.DEFAULT_EXCHANGE_RATE} END AS {RATE.simpleString()})")

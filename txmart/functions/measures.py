@@ -3,35 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txmart.functions import ColumnOrName, as_column
 from txmart.schemas import TOTAL
 
 
-def total(amount: ColumnOrName) -> Column:
+def total(amount: str) -> Column:
     """The sum of the non-null amounts; null if there is none."""
-    return F.sum(amount).cast(TOTAL)
+    return F.expr(f"cast(sum({amount}) AS {TOTAL.simpleString()})")
 
 
-def total_or_zero(amount: ColumnOrName) -> Column:
+def total_or_zero(amount: str) -> Column:
     """The sum of the non-null amounts; 0 if there is none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
+    return F.expr(f"cast(coalesce(sum({amount}), 0) AS {TOTAL.simpleString()})")
 
 
-def tally(count: ColumnOrName) -> Column:
+def tally(count: str) -> Column:
     """The sum of partial counts; 0 if there is none."""
-    return F.coalesce(F.sum(count), F.lit(0))
+    return F.expr(f"coalesce(sum({count}), 0L)")
 
 
-def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def ratio(part: str, whole: str) -> Column:
     """A quotient as a double; null if the divisor is 0."""
-    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+    return F.expr(f"try_divide(cast({part} AS double), cast({whole} AS double))")
 
 
-def amount_figures() -> list[Column]:
+def amount_figures() -> dict[str, Column | str]:
     """Sum, mean, least and greatest of `amount`, as the facts report them."""
-    return [
-        total("amount").alias("total_amount"),
-        ratio(F.sum("amount"), F.count("amount")).alias("avg_amount"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-    ]
+    return {
+        "total_amount": total("amount"),
+        "avg_amount": ratio("sum(amount)", "count(amount)"),
+        "min_amount": "min(amount)",
+        "max_amount": "max(amount)",
+    }

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from txmart import rules
+from txmart.functions import quoted
 from txmart.schemas import AMOUNT, FLAG, INT, TIME
 
-# A date, then perhaps a clock time with up to six fraction digits, then perhaps a zone.
-_ISO_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?)(?:(?<=.{19})(?:Z|[+-]\d\d:\d\d))?\z"
+# A date, then perhaps a clock time with up to six fraction digits, which a zone may follow.
+_ISO_TIME = r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?))(?:Z|[+-]\d\d:\d\d)?\z"
 _SHAPES = {
-    AMOUNT: r"\A[+-]?\d+(?:\.\d+)?\z",
-    INT: r"\A[+-]?\d+\z",
+    AMOUNT: r"\A[+-]?\d++(?:\.\d++)?\z",
+    INT: r"\A[+-]?\d++\z",
     FLAG: r"(?i)\A(?:true|false)\z",
 }
 
@@ -24,30 +25,31 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def read_value(text: Column, kind: DataType) -> Column:
+def read_value(text: str, kind: DataType) -> Column:
     """Text as a value of a declared type.
 
     Amounts are rounded half away from zero. A time keeps its written clock time, whatever its zone.
     """
     if kind == TIME:
-        return F.regexp_extract(text, _ISO_TIME, 1).try_cast(TIME)
+        return F.expr(f"try_cast(regexp_extract({text}, {quoted(_ISO_TIME)}, 1) AS timestamp_ntz)")
     if kind in _SHAPES:
-        return F.when(text.rlike(_SHAPES[kind]), text.try_cast(kind))
-    return text
+        return F.expr(f"if({text} RLIKE {quoted(_SHAPES[kind])}, try_cast({text} AS {kind.simpleString()}), NULL)")
+    return F.expr(text)
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: str) -> Column:
     """The fields of one comma-separated line, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
-
-
-def unquoted(field: Column) -> Column:
-    """The text of a CSV field."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def without_null_tokens(text: Column) -> Column:
-    """Text, with every spelling of null turned into null."""
-    return F.when(~text.isin(*rules.NULL_TOKENS), text)
+    return F.expr(f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE {quoted(_RECORD)} THEN regexp_extract_all(',' || {line}, {quoted(f",({_FIELD})")}, 1)
+    END""")
+
+
+def field_text(field: str) -> Column:
+    """The text of a CSV field without its quotes; null for every spelling of null, quoted or not."""
+    nulls = [spelling for token in rules.NULL_TOKENS for spelling in (token, f'"{token}"')]
+    return F.expr(f"""CASE
+        WHEN {field} IN ({quoted(*nulls)}) THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END""")

@@ -10,78 +10,91 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txmart import rules
-from txmart.functions import ColumnOrName, as_column
-from txmart.schemas import TIME
 
-EPOCH = datetime(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def time_literal(moment: datetime) -> Column:
     """A naive datetime as a timestamp_ntz constant."""
-    return F.lit(moment.isoformat(sep=" ")).cast(TIME)
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def day_of(time: ColumnOrName) -> Column:
+def interval(length: timedelta) -> str:
+    """A length of time as a SQL literal."""
+    return f"INTERVAL '{length.total_seconds():.6f}' SECOND"
+
+
+def day_of(time: str) -> Column:
     """The date of a time."""
-    return as_column(time).cast("date")
+    return F.expr(f"cast({time} AS date)")
 
 
-def month_of(time: ColumnOrName) -> Column:
+def month_of(time: str) -> Column:
     """The first day of a time's month, as a date."""
-    return F.trunc(day_of(time), "month")
+    return F.expr(f"trunc(cast({time} AS date), 'month')")
 
 
-def day_start(time: ColumnOrName) -> Column:
+def day_start(time: str) -> Column:
     """A time cut to midnight."""
-    return day_of(time).cast(TIME)
+    return day_of(time).cast("timestamp_ntz")
+
 
+def month_start(time: str) -> Column:
+    """A time cut to the first instant of its month."""
+    return month_of(time).cast("timestamp_ntz")
 
-def slot_start(time: ColumnOrName, length: timedelta) -> Column:
-    """A time cut to the start of its slot, where slots of whole minutes divide the day evenly."""
-    minutes, rest = divmod(length, timedelta(minutes=1))
-    if rest or minutes < 1 or 24 * 60 % minutes:
-        raise ValueError(f"slots of {length} do not divide a day into whole minutes")
-    minute_of_day = F.hour(time) * 60 + F.minute(time)
-    return day_start(time) + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
 
+def slot_start(time: str, length: timedelta) -> Column:
+    """A time cut to the start of its slot, where slots of whole seconds divide the day evenly."""
+    seconds, rest = divmod(length, timedelta(seconds=1))
+    if rest or seconds < 1 or timedelta(days=1) % length:
+        raise ValueError(f"slots of {length} do not divide a day into whole seconds")
+    slot = f"(hour({time}) * 3600 + minute({time}) * 60 + second({time})) div {seconds}"
+    return F.expr(f"cast(cast({time} AS date) AS timestamp_ntz) + ({slot}) * {interval(length)}")
 
-def hour_start(time: ColumnOrName) -> Column:
+
+def hour_start(time: str) -> Column:
     """A time cut to the hour."""
-    return slot_start(time, timedelta(hours=1))
+    return F.expr(f"cast(cast({time} AS date) AS timestamp_ntz) + hour({time}) * INTERVAL 1 HOUR")
 
 
-def seconds_of(interval: Column) -> Column:
-    """The exact length of a difference of times, in seconds."""
-    return interval.cast("decimal(19,6)")
+def seconds_between(start: str, end: str) -> Column:
+    """The seconds from one time to another, with their fraction."""
+    return F.expr(f"cast(cast({end} - ({start}) AS decimal(19,6)) AS double)")
 
 
-def as_instant(time: ColumnOrName) -> Column:
+def as_instant(time: str) -> Column:
     """A wall-clock time read as UTC, in the timestamp type that watermarks need."""
-    return F.timestamp_seconds(seconds_of(as_column(time) - time_literal(EPOCH)))
+    return F.expr(f"timestamp_seconds(cast({time} - {_EPOCH} AS decimal(19,6)))")
 
 
-def as_utc_time(instant: ColumnOrName) -> Column:
+def as_utc_time(instant: str) -> Column:
     """The UTC wall-clock time of an instant; the inverse of `as_instant`."""
-    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
-    return time_literal(EPOCH) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.expr(f"{_EPOCH} + unix_micros({instant}) * {interval(timedelta(microseconds=1))}")
 
 
-def in_calendar(time: ColumnOrName) -> Column:
+def in_calendar(time: str) -> Column:
     """Whether the business calendar holds a time's date."""
-    return day_of(time).between(rules.CALENDAR_START, rules.CALENDAR_END)
+    return F.expr(f"cast({time} AS date) BETWEEN DATE '{rules.CALENDAR_START}' AND DATE '{rules.CALENDAR_END}'")
+
+
+def day_of_week(time: str) -> Column:
+    """The weekday, from 1 for Sunday to 7 for Saturday."""
+    return F.expr(f"dayofweek(cast({time} AS date))")
 
 
-def is_weekend(day: ColumnOrName) -> Column:
-    """Whether a date is a Saturday or a Sunday."""
-    return F.dayofweek(day).isin(1, 7)
+def is_weekend(time: str) -> Column:
+    """Whether a time or date falls on a Saturday or a Sunday."""
+    return day_of_week(time).isin(1, 7)
 
 
-def fiscal_periods(day: ColumnOrName) -> dict[str, Column]:
+def fiscal_periods(day: str) -> dict[str, Column]:
     """Fiscal year, month and quarter. A fiscal year is named after the calendar year in which it ends."""
     shifted = F.add_months(day, (13 - rules.FISCAL_YEAR_START_MONTH) % 12)
     return {"fiscal_year": F.year(shifted), "fiscal_month": F.month(shifted), "fiscal_quarter": F.quarter(shifted)}
 
 
-def month_partition(time: ColumnOrName) -> Column:
-    """The storage partition of a time: 'yyyy-MM', or 'other' so that stray dates make no folders of their own."""
-    return F.when(in_calendar(time), F.substring(day_of(time).cast("string"), 1, 7)).otherwise("other")
+def month_partition(time: str) -> Column:
+    """The storage partition of a time, such as 202506. Missing times and stray ones from before the calendar share 0."""
+    day = f"cast({time} AS date)"
+    return F.expr(f"if({day} >= DATE '{rules.CALENDAR_START}', year({day}) * 100 + month({day}), 0)")

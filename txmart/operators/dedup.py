@@ -1,28 +1,21 @@
-"""Keeping one row per key."""
+"""Keeping the first row, or the first few, of each key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from txmart.functions import ColumnOrName
 
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, rank: str) -> DataFrame:
+    """The `count` rows of each key that sort first, numbered from 1 in the column `rank`.
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The row of each key that sorts first. Null is a key like any other.
-
-    Spark plans `row_number() = 1` as a group limit on both sides of the shuffle, so each input
-    partition sends one row per key, however many copies it holds.
+    `order` holds SQL sort terms such as "loaded_at DESC". Null is a key like any other. Spark plans this
+    as a group limit on both sides of the shuffle, so an input partition sends at most `count` rows per
+    key, however many it holds.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
-
+    position = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{position} AS {rank}").where(f"{rank} <= {count}")
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose non-null key isn't stored yet.
 
-    An anti join can only broadcast its right side, which here is the long history. Narrowing that to
-    the new keys first lets Spark broadcast the increment when it is small and merely scan the history.
-    """
-    key = list(key)
-    return rows.join(stored.select(*key).join(rows.select(*key), key, "left_semi").distinct(), key, "left_anti")
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts first."""
+    return top_per_key(rows, key, order, 1, "_position").drop("_position")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmart.schemas import INT, LONG, record
@@ -11,6 +11,8 @@ from txmart.session import local_rows, shuffle_partitions
 # A key is cut into slices of at most one task's even share of the rows divided by this number.
 SLICES_PER_TASK = 4
 
+HeavyKeys = list[tuple[int, int]]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold, so that it will broadcast."""
@@ -18,30 +20,48 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def slice_count(key_rows: Column, all_rows: int, slices: int) -> Column:
-    """Into how many of `slices` even slices of all rows a key with `key_rows` rows must be cut."""
-    return F.ceil(key_rows / max(all_rows / slices, 1)).cast("int")
-
-
-def heavy_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash and slice count of every key that is larger than one slice.
+def heavy_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys:
+    """The hash and slice count of every key that is larger than one slice; none if all rows are few.
 
     There are fewer such keys than slices, so the list's size depends on the cluster and not on the data.
     """
+    if fits_broadcast(rows.select(*key)):
+        return []
     slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK
     counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
-    largest = counts.orderBy(F.desc("count")).limit(slices + 1).collect()
-    slice_rows = -(-largest[0]["count"] // slices) if largest else 0
-    return [
-        (row.hash, -(-row["count"] // slice_rows))
-        for row in largest
-        if row.hash is not None and row["count"] > slice_rows
-    ]
+    largest = dict(counts.orderBy(F.desc("count")).take(slices + 1))
+    slice_rows = -(-largest.pop(None, 0) // slices)
+    return [(key_hash, -(-count // slice_rows)) for key_hash, count in largest.items() if count > slice_rows]
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    heavy: HeavyKeys,
+    how: str = "left",
+    where: str = "true",
+    equals: str = "=",
+) -> DataFrame:
+    """Join with the facts of each heavy key spread over its slices, and its dimension rows repeated in each.
+
+    The salt is a hash of the columns `spread_by`, so a retried task sends each row to the same place.
+    """
+    key = list(on)
+    if heavy:
+        slices = F.broadcast(local_rows(facts.sparkSession, heavy, record(_hash=LONG, _slices=INT)))
 
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            marked = rows.join(slices, F.xxhash64(*on) == F.col("_hash"), "left")
+            return marked.selectExpr("* EXCEPT (_hash, _slices)", f"{salt} AS _salt")
 
-def _with_slice_count(rows: DataFrame, key: Sequence[str], heavy: DataFrame) -> DataFrame:
-    marked = rows.join(F.broadcast(heavy), F.xxhash64(*key) == F.col("_hash"), "left")
-    return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hash")
+        facts = salted(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1)))")
+        dimension = salted(dimension, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+        key.append("_salt")
+    renamed = {name: f"_other_{name}" for name in key}
+    match = " AND ".join([*(f"{name} {equals} {other}" for name, other in renamed.items()), f"({where})"])
+    return facts.join(dimension.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values(), "_salt")
 
 
 def lookup(
@@ -50,34 +70,44 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    where: Column | None = None,
+    where: str = "true",
+    equals: str = "=",
     count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to the one or few dimension rows of their key, without a hot task.
 
-    A dimension of a checked, small size is broadcast. Otherwise the keys are counted, the facts of each
-    heavy key are salted by the columns `spread_by`, and its dimension rows are repeated once per salt.
-    The salt is a hash, so a retried task sends each row to the same place.
-
-    `where` is a further join condition. `count_in` may hold the same keys as `facts` and be cheaper to scan.
+    Spark broadcasts a dimension whose size is checked to be small. Otherwise the keys are counted and the
+    heavy ones salted. `where` is a further join condition, and `equals` may be "<=>" to let null match null.
+    `count_in` may name rows that hold the keys about as often as `facts` does and are cheaper to scan.
     """
-    dimension_key = [f"_{name}" for name in on]
-    match = [F.col(left) == F.col(right) for left, right in zip(on, dimension_key)]
-    if where is not None:
-        match.append(where)
-    dimension = dimension.withColumnsRenamed(dict(zip(on, dimension_key)))
     heavy = [] if fits_broadcast(dimension) else heavy_keys(facts if count_in is None else count_in, on)
-    if heavy:
-        slices = local_rows(facts.sparkSession, heavy, record(_hash=LONG, _slices=INT))
-        salt = F.pmod(F.xxhash64(*spread_by), F.col("_slices")).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        facts = _with_slice_count(facts, on, slices).withColumn("_salt", salt).drop("_slices")
-        dimension = _with_slice_count(dimension, dimension_key, slices).withColumn("_copy", every_salt).drop("_slices")
-        match.append(F.col("_salt") == F.col("_copy"))
-    return facts.join(dimension, match, how).drop(*dimension_key, "_salt", "_copy")
+    return salted_join(facts, dimension, on, spread_by, heavy, how, where, equals)
+
+
+def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """A long history cut down to a few new keys before it is joined to them; unchanged if the keys are many.
+
+    An outer or anti join can only broadcast its right side, which is the history. Cutting that down
+    first, by a broadcast of the new keys, means that it is only scanned and never shuffled.
+    """
+    return matching(history, keys) if not fits_broadcast(history) and fits_broadcast(keys) else history
+
+
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose non-null key isn't among `stored`, which holds each key once and no other columns."""
+    return _filter_join(rows, narrowed(stored, rows.select(*stored.columns)), "=", "left_anti")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns, where null equals null."""
-    wanted = keys.toDF(*[f"_{name}" for name in keys.columns])
-    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns], "left_semi")
+    return _filter_join(rows, keys, "<=>", "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    return _filter_join(rows, keys, "<=>", "left_anti")
+
+
+def _filter_join(rows: DataFrame, keys: DataFrame, equals: str, how: str) -> DataFrame:
+    match = " AND ".join(f"{name} {equals} _other_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*[f"_other_{name}" for name in keys.columns]), F.expr(match), how)

@@ -1,14 +1,28 @@
-"""Control over where costly expressions are evaluated."""
+"""Adding columns, and stacking frames."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txmart.functions import named
+
+
+def with_columns(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add columns at the end. An expression may use the columns added before it."""
+    return rows.select("*", *named(**columns))
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+
+def computed_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
 
     Catalyst pushes a filter below a projection by pasting the projection's expressions into it, which
     would parse a line anew for every field that the filter reads. It doesn't look through a generator.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)

@@ -9,6 +9,7 @@ STREAM = "streaming_kafka"
 
 # Landed files: what is loaded, what marks a file of users, and the spellings of null.
 CSV_SUFFIX = ".csv"
+STATEMENT_SUFFIX = ".pdf"
 USER_FILE_MARK = "user_registrations"
 NULL_TOKENS = ("", "NULL", "null")
 
@@ -102,3 +103,10 @@ KNOWN_CATEGORIES = """
 # Service goals: how late each channel may deliver, and the share of unusable records.
 FRESHNESS_GOALS = {BATCH: timedelta(hours=24), STREAM: timedelta(minutes=5)}
 ERROR_RATE_GOAL = 0.005
+
+# Live monitors: how far from its arrival a payment's time may lie, how many payments within
+# what time raise an alert, and how long a silence ends a session.
+TIMELY_WITHIN = timedelta(hours=24)
+VELOCITY_LIMIT = 4
+VELOCITY_WINDOW = timedelta(minutes=10)
+SESSION_GAP = timedelta(minutes=30)

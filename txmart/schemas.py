@@ -66,6 +66,34 @@ RAW_STREAM = record(SINK, airflow_ingested_at=TIME)
 COMPACTED_STREAM = record(RAW_STREAM, first_copied_at=TIME, copy_count=LONG)
 RAW_USERS = record(USER, ingested_at=TIME)
 
+DEAD_LETTER = record(MESSAGE, status=TEXT)
+CONSUMER_COUNTS = record(
+    batch=TEXT,
+    topic_partition=LONG,
+    received_hour=TIME,
+    message_count=LONG,
+    processed=LONG,
+    attempted=LONG,
+    written=LONG,
+    skipped=LONG,
+    errors=LONG,
+)
+LANDED_FILE = record(file_name=TEXT, file_size=LONG, file_modified=LONG)
+FILE_LOAD = record(
+    LANDED_FILE,
+    checksum=TEXT,
+    target_table=TEXT,
+    status=TEXT,
+    rows_processed=LONG,
+    rows_loaded=LONG,
+    rows_rejected=LONG,
+    first_rejected_line=LONG,
+    ingested_at=TIME,
+)
+QUARANTINED_LINE = record(
+    file_name=TEXT, line_no=LONG, target_table=TEXT, reason=TEXT, line_text=TEXT, ingested_at=TIME
+)
+
 INPUT_TABLES = {
     "topic_messages": MESSAGE,
     "landing_lines": record(file_name=TEXT, line_no=LONG, line_text=TEXT),

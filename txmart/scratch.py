@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmart.warehouse.files import Location, literal_path
+from txmart.files import Location, literal_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,31 +30,31 @@ class ScratchFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows into the folder and read them back."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(path))
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
 
-def _write(rows: DataFrame, folder: Location) -> DataFrame:
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from the shared folder.
 
     That cuts their lineage in a way that outlives any executor, and tells Spark their true size.
     """
-    return _write(rows, ScratchFolder(rows.sparkSession, "rows"))
+    return ScratchFolder(rows.sparkSession, "rows").store(rows)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for jobs that run on and on: the copy is removed at the end of the block."""
-    folder = ScratchFolder(rows.sparkSession, "rows")
+def workspace(spark: SparkSession) -> Iterator[ScratchFolder]:
+    """A scratch folder for one step of a job that runs on and on; it is removed at the end of the block."""
+    folder = ScratchFolder(spark, "step")
     try:
-        yield _write(rows, folder)
+        yield folder
     finally:
         folder.discard()

@@ -1,11 +1,14 @@
 """The Spark session, and small helpers for working with it."""
 
-from collections.abc import Callable, Iterable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -25,6 +29,11 @@ def start_session(name: str = "txmart", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def utc_now() -> datetime:
+    """The present time as the warehouse keeps times: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -37,6 +46,21 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Struc
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def ship_by_value(function: Callable) -> Callable:
+    """Have a task function travel with its module's code, so that executors needn't have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent steps side by side and return their results in order.
 

@@ -1,42 +1,28 @@
 """The warehouse's layers and tables."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from txmart import schemas
-from txmart.warehouse.files import Location
-from txmart.warehouse.scratch import ScratchFolder
-from txmart.warehouse.table import Table
-
-MONTH_PARTITION = "tx_month"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """Where a table lives and how it is stored."""
-
-    layer: str
-    schema: StructType | None = None
-    key: tuple[str, ...] = ()
-    partition_by: str | None = None
-
+from txmart.files import Location
+from txmart.scratch import ScratchFolder
+from txmart.sources.dataset import table_path
+from txmart.warehouse.table import Table, TableSpec
 
 TABLES = {
     "transactions_sink": TableSpec("operational", schemas.record(schemas.SINK, schemas.MESSAGE_POSITION)),
-    "dead_letters": TableSpec("operational"),
-    "consumer_batches": TableSpec("operational"),
+    "dead_letters": TableSpec("operational", schemas.DEAD_LETTER),
+    "consumer_counts": TableSpec("operational", schemas.CONSUMER_COUNTS),
     "raw_transactions_batch": TableSpec("raw", schemas.RAW_BATCH),
     "raw_transactions_stream": TableSpec("raw", schemas.RAW_STREAM),
     "raw_user_registrations": TableSpec("raw", schemas.RAW_USERS),
     "fraud_reviews": TableSpec("raw", schemas.INPUT_TABLES["fraud_reviews"]),
-    "int_transactions": TableSpec("intermediate", partition_by=MONTH_PARTITION),
+    "int_transactions": TableSpec("intermediate", by_month=True),
     "int_transactions_metrics": TableSpec("intermediate", key=("metric_key",)),
     "int_users_snapshot": TableSpec("intermediate", key=("user_id", "valid_from")),
     "int_merchants_snapshot": TableSpec("intermediate", key=("merchant_id", "valid_from")),
-    "int_dimension_values": TableSpec("intermediate"),
-    "current_transactions": TableSpec("intermediate", key=("source_system", "tx_id")),
+    "current_transactions": TableSpec("intermediate", key=("tx_id", "source_system")),
     "daily_sketches": TableSpec("intermediate"),
     "dim_users_scd2": TableSpec("marts"),
     "dim_users": TableSpec("marts"),
@@ -47,9 +33,9 @@ TABLES = {
     "dim_locations": TableSpec("marts"),
     "dim_user_segments": TableSpec("marts"),
     "bridge_user_category": TableSpec("marts"),
-    "fct_transactions": TableSpec("marts", partition_by=MONTH_PARTITION),
+    "fct_transactions": TableSpec("marts", by_month=True),
     "fct_daily_transactions": TableSpec("marts"),
-    "fct_user_metrics": TableSpec("marts"),
+    "fct_user_metrics": TableSpec("marts", key=("user_id", "month_start")),
     "window_totals": TableSpec("live", key=("window_start", "currency")),
     "untimely_transactions": TableSpec("live"),
     "velocity_alerts": TableSpec("live", key=("tx_id",)),
@@ -57,16 +43,15 @@ TABLES = {
     "user_sessions": TableSpec("live", key=("user_id", "session_start")),
     "spending_profiles": TableSpec("live"),
     "enriched_transactions": TableSpec("live"),
-    "monthly_activity": TableSpec("live"),
-    "live_user_metrics": TableSpec("live", key=("user_id", "month_start")),
     "stream_freshness": TableSpec("live", key=("received_hour",)),
     "deduplicated_messages": TableSpec("live"),
-    "file_claims": TableSpec("audit"),
-    "file_loads": TableSpec("audit"),
-    "quarantined_lines": TableSpec("audit"),
+    "file_claims": TableSpec("audit", schemas.LANDED_FILE),
+    "file_loads": TableSpec("audit", schemas.FILE_LOAD),
+    "quarantined_lines": TableSpec("audit", schemas.QUARANTINED_LINE),
     "user_key_issues": TableSpec("audit"),
     "test_results": TableSpec("audit"),
     "accuracy_failures": TableSpec("audit"),
+    "accuracy_summary": TableSpec("audit"),
     "unusual_transactions": TableSpec("audit"),
 }
 
@@ -74,27 +59,31 @@ TABLES = {
 class Warehouse:
     """The tables under one root folder, as `<root>/<layer>/<table>`, and the staging views over them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self._initial = dict(initial or {})
         self._views: dict[str, DataFrame] = {}
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder that lasts as long as the application."""
-        return cls(spark, ScratchFolder(spark, "warehouse").path)
+    def sandbox(cls, spark: SparkSession, data_dir: str = "", *tables: str) -> "Warehouse":
+        """A warehouse in the shared folder that lasts as long as the application.
+
+        The named tables start with their rows in the dataset `data_dir`, which is neither copied nor changed.
+        """
+        return cls(spark, ScratchFolder(spark, "warehouse").path, {name: table_path(data_dir, name) for name in tables})
 
     def __getitem__(self, name: str) -> Table:
         spec = TABLES[name]
-        return Table(self.root / f"{spec.layer}/{name}", spec.schema, spec.key, spec.partition_by)
+        return Table(self.root / spec.layer / name, spec, self._initial.get(name))
 
-    def create_raw_tables(self) -> None:
-        """Make the three raw tables where they are missing."""
-        for name in schemas.RAW_TABLES:
+    def create_inputs(self) -> None:
+        """Make the sink and the raw tables, with their fixed schemas, where they are missing."""
+        for name in TABLES.keys() & schemas.INPUT_TABLES.keys():
             self[name].create()
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Offer rows as a staging view: to `read` under their name, and to SQL as `staging_<name>`."""
+        """Offer rows as a view of the staging layer: to `read` under their name, and to SQL as `staging_<name>`."""
         rows.createOrReplaceTempView(f"staging_{name}")
         self._views[name] = rows
         return rows
@@ -111,4 +100,4 @@ class Warehouse:
 
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job records its progress."""
-        return f"{self.root.path}/_checkpoints/{job}"
+        return f"{self.root.path}/checkpoints/{job}"

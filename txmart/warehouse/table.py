@@ -1,14 +1,14 @@
 """A table as a folder of Parquet loads.
 
-Plain Parquet has no transactions, and every job here must survive being stopped at any moment.
-So a write goes to a hidden folder and becomes a load by one rename: readers see all of it or none.
-A load carries a label, such as a micro-batch's id, and writing a label again does nothing.
+Spark's own append and overwrite leave half a write behind when a job is stopped, and every job here
+must survive that. So a write goes to a hidden folder and becomes a load by one rename: readers see all of
+it or none. A load may carry a label, such as a micro-batch's id, and writing a label again does nothing.
 
     <table>/load=00000001.000-full-<label>/part-*.parquet    supersedes the loads before it
     <table>/load=00000002.000-add-<label>/part-*.parquet     adds rows to them
 
-Nothing is changed in place or removed, so running readers are never disturbed. A table has one
-writer at a time. Renames must be atomic, as for Structured Streaming's checkpoints.
+Nothing is changed in place or removed, so running readers are never disturbed. Renames must be
+atomic, as for Structured Streaming's checkpoints.
 """
 
 import json
@@ -19,26 +19,41 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txmart.files import Location, literal_path
+from txmart.functions.times import month_partition
 from txmart.operators.dedup import first_per_key
-from txmart.operators.joins import matching
-from txmart.schemas import FLAG, TEXT, record
+from txmart.operators.joins import not_matching
+from txmart.schemas import FLAG, record
 from txmart.session import local_rows
-from txmart.warehouse.files import Location, literal_path
 
-_LOAD_FOLDER = re.compile(r"load=(\d+)\.(\d+)-(add|full|link)-([\w.-]+)")
-_SCHEMA_FILE = "_schema.json"
-_LINK_FILE = "_link.txt"
+MONTH = "tx_month"
 REMOVED = "_removed"
 
+_LOAD_FOLDER = re.compile(r"load=(\d+)\.(\d+)-(add|full)-([\w.-]+)")
+_SCHEMA_FILE = "_schema.json"
+
 
 def run_label(run_time: datetime) -> str:
-    """A run's time as a label. Labels sort as the times do."""
+    """A run's time as a label. Such labels sort as the times do."""
     return "run-" + re.sub(r"[-:]", "", run_time.isoformat(timespec="microseconds"))
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """Where a table lives and how it is stored.
+
+    Without a declared `schema` a table has that of its latest write. With a `key`, a row replaces earlier rows
+    of its key, so an upsert writes only what it changes. `by_month` partitions by the month of tx_timestamp.
+    """
+
+    layer: str = "raw"
+    schema: StructType | None = None
+    key: tuple[str, ...] = ()
+    by_month: bool = False
+
+
 @dataclass(frozen=True, order=True)
 class Load:
     """One finished write. A rewrite keeps the number of the last load it covers and raises the revision."""
@@ -47,31 +62,17 @@ class Load:
     revision: int
     kind: str
     label: str
-
-    @property
-    def folder(self) -> str:
-        return f"load={self.number:08d}.{self.revision:03d}-{self.kind}-{self.label}"
+    path: str
 
 
 class Table:
-    """Reads and writes one table.
-
-    Without a declared `schema` the table has that of its latest write. With a `key`, a row replaces
-    earlier rows of its key, so a merge costs only the rows it changes; `compact` folds them in.
-    """
+    """Reads and writes one table. `initial` names Parquet data elsewhere that counts as its first load."""
 
-    def __init__(
-        self,
-        location: Location,
-        schema: StructType | None = None,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-    ):
+    def __init__(self, location: Location, spec: TableSpec, initial: str | None = None):
         self.location = location
         self.spark = location.spark
-        self.schema = schema
-        self.key = tuple(key)
-        self.partition_by = partition_by
+        self.spec = spec
+        self._initial = [Load(0, 0, "full", "initial", initial)] if initial else []
 
     def create(self) -> "Table":
         """Make the table, empty, unless it exists."""
@@ -79,126 +80,108 @@ class Table:
         return self
 
     def exists(self) -> bool:
-        """Whether the table can be read: it has a declared schema and was created, or it was written."""
-        return self.location.exists() if self.schema else bool(self.history())
+        """Whether the table can be read: it has rows, or it has a declared schema and was created."""
+        return bool(self.history()) or (self.spec.schema is not None and self.location.exists())
 
     def history(self) -> list[Load]:
         """All loads, superseded ones too, oldest first."""
-        found = filter(None, map(_LOAD_FOLDER.fullmatch, self.location.names()))
-        return sorted(Load(int(name[1]), int(name[2]), name[3], name[4]) for name in found)
+        names = filter(None, map(_LOAD_FOLDER.fullmatch, self.location.names()))
+        found = [Load(int(at[1]), int(at[2]), at[3], at[4], f"{self.location.path}/{at[0]}") for at in names]
+        return sorted(self._initial + found)
 
     def loads(self) -> list[Load]:
         """The loads that make up the table now, oldest first."""
         history = self.history()
-        start = max((index for index, load in enumerate(history) if load.kind != "add"), default=0)
-        return history[start:]
+        return history[max((index for index, load in enumerate(history) if load.kind == "full"), default=0) :]
 
     def superseded_paths(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
+        """The table's folders that new readers no longer need, for a retention policy to expire."""
         current = self.loads()
-        return [self._path(load) for load in self.history() if current and load < current[0]]
+        return [load.path for load in self.history() if current and load < current[0] and load not in self._initial]
 
     def find(self, label: str) -> Load | None:
         """The load with that label, if it was finished."""
         return next((load for load in self.history() if load.label == label), None)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. `only` holds values of some key columns and narrows the rows to those."""
-        loads = self.loads()
+    def read(self, loads: Sequence[Load] | None = None, schema: StructType | None = None) -> DataFrame:
+        """The table as it is now, or as made up of some loads. A column of `schema` that a load lacks is null."""
+        loads = self.loads() if loads is None else loads
         if not loads and not self.exists():
             raise FileNotFoundError(f"no table at {self.location.path}")
-        return self.read_loads(loads, only)
-
-    def read_loads(
-        self, loads: Sequence[Load], only: DataFrame | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """The rows of some loads. A column of `schema` that a load lacks reads as null."""
-        schema = schema or self.schema or self._stored_schema(loads[-1])
+        schema = schema or self.spec.schema or self._written_schema((loads or self.loads())[-1])
         if not loads:
             return local_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema)
-        if self.key or self.partition_by:
-            reader = reader.schema(record(schema, **{REMOVED: FLAG, "load": TEXT}))
-            reader = reader.option("basePath", self.location.path)
-        rows = reader.parquet(*[literal_path(self._data_path(load)) for load in loads])
-        if only is not None:
-            rows = matching(rows, only)
-        if self.key:
-            rows = first_per_key(rows, self.key, [F.desc("load")]) if len(loads) > 1 else rows
-            rows = rows.where(~F.col(REMOVED).eqNullSafe(True))
-        return rows.select(*schema.names)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows, all or none, unless `label` was written before. Returns that load's rows as stored."""
-        load = self.find(label) if label else None
-        return self.read_loads([load or self._write(self._conform(rows), self._next("add", label))])
-
-    def merge(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace rows by key, all or none. A row whose `REMOVED` column is true deletes its key."""
-        if not self.key:
-            raise ValueError(f"{self.location.path} has no key to merge on")
-        if not (label and self.find(label)):
-            self._write(self._conform(rows), self._next("add", label))
+        if not self.spec.key:
+            return self._scan(loads, schema).drop("load")
+        marked = record(schema, **{REMOVED: FLAG})
+        rows = self._scan(loads[:1], marked)
+        if len(loads) > 1:
+            changes = self._scan(loads[1:], marked)
+            unchanged = not_matching(rows, changes.select(*self.spec.key))
+            rows = unchanged.unionByName(first_per_key(changes, self.spec.key, ["load DESC"]))
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "load")
+
+    def follow(self) -> DataFrame:
+        """A stream of the rows that are appended to the table. Its micro-batches hold whole loads."""
+        return self.spark.readStream.schema(self.spec.schema).parquet(f"{literal_path(self.location.path)}/load=*-add-*")
+
+    def append(self, rows: DataFrame, label: str | None = None) -> Load:
+        """Add rows, all or none, unless `label` was written before."""
+        return (self.find(label) if label else None) or self._write(self._conform(rows), "add", label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> Load:
+        """Insert or replace rows, given once per key. A row whose column `REMOVED` is true deletes its key."""
+        if not self.spec.key:
+            raise ValueError(f"{self.location.path} has no key to match rows on")
+        return self.append(rows, label)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table; the old rows stay readable until the new ones are complete."""
-        return self.read_loads([self._write(self._conform(rows), self._next("full"))])
-
-    def link(self, path: str) -> None:
-        """Make existing Parquet data the whole table, without copying it."""
-        if self.key or self.partition_by or not self.schema:
-            raise ValueError("only a plain table with a declared schema can be linked to existing data")
-        pending = self._pending()
-        (pending / _LINK_FILE).write_text(Location(self.spark, path).path)
-        pending.rename_to(self.location / self._next("link").folder)
-
-    def rewrite(self, transform: Callable[[list[Load]], DataFrame]) -> Load | None:
-        """Supersede the current loads by `transform(loads)`. Loads that are added meanwhile are kept."""
-        loads = self.loads()
-        if not loads:
-            return None
-        return self._write(transform(loads), Load(loads[-1].number, loads[-1].revision + 1, "full", uuid.uuid4().hex))
-
-    def compact(self, above: int = 1) -> None:
-        """Fold the table into one load of well-sized files if it has more than `above` loads."""
-        if len(self.loads()) > above:
-            self.rewrite(lambda loads: self.read_loads(loads).hint("rebalance"))
-
-    def _path(self, load: Load) -> str:
-        return f"{self.location.path}/{load.folder}"
+        """Make `rows` the whole table and read them back. The old rows stay readable until the new are complete."""
+        return self.read([self._write(self._conform(rows), "full")])
 
-    def _data_path(self, load: Load) -> str:
-        return (self.location / f"{load.folder}/{_LINK_FILE}").read_text() if load.kind == "link" else self._path(load)
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> None:
+        """Supersede the current loads by a transform of their rows. Loads that are added meanwhile are kept."""
+        if loads := self.loads():
+            self._write(transform(self.read(loads, schema)), "full", covering=loads[-1])
 
-    def _stored_schema(self, load: Load) -> StructType:
-        return StructType.fromJson(json.loads((self.location / f"{load.folder}/{_SCHEMA_FILE}").read_text()))
+    def compact(self) -> None:
+        """Fold the table's loads into one, in files of a good size."""
+        if len(self.loads()) > 1:
+            self.rewrite(lambda rows: rows.hint("rebalance"))
 
-    def _pending(self) -> Location:
-        return self.location / f"_pending/{uuid.uuid4().hex}"
+    def _scan(self, loads: Sequence[Load], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if self.spec.key or self.spec.by_month:
+            reader = reader.option("basePath", self.location.path)
+        return reader.parquet(*[literal_path(load.path) for load in loads])
 
-    def _next(self, kind: str, label: str | None = None) -> Load:
-        number = max((load.number for load in self.history()), default=0) + 1
-        load = Load(number, 0, kind, label or uuid.uuid4().hex)
-        if not _LOAD_FOLDER.fullmatch(load.folder):
-            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        return load
+    def _written_schema(self, load: Load) -> StructType:
+        return StructType.fromJson(json.loads((Location(self.spark, load.path) / _SCHEMA_FILE).read_text()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        if not self.schema:
+        if self.spec.schema is None:
             return rows
         given = {field.name: field.dataType for field in rows.schema}
-        wrong = [field.name for field in self.schema if given.get(field.name) != field.dataType]
-        if wrong:
+        if wrong := [field.name for field in self.spec.schema if given.get(field.name) != field.dataType]:
             raise ValueError(f"{self.location.path}: missing or wrongly typed columns {wrong}")
-        return rows.select(*self.schema.names, *given.keys() & {REMOVED})
+        return rows.selectExpr(*self.spec.schema.names)
 
-    def _write(self, rows: DataFrame, load: Load) -> Load:
-        pending = self._pending()
-        if self.partition_by:
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(pending.path)
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None, covering: Load | None = None) -> Load:
+        label = label or uuid.uuid4().hex
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
+        pending = self.location / f"_pending-{uuid.uuid4().hex}"
+        if self.spec.by_month:
+            rows = rows.withColumn(MONTH, month_partition("tx_timestamp"))
+            rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(pending.path)
         else:
             rows.write.parquet(pending.path)
-        if not self.schema:
-            (pending / _SCHEMA_FILE).write_text(rows.drop(REMOVED).schema.toNullable().json())
-        pending.rename_to(self.location / load.folder)
-        return load
+        if self.spec.schema is None:
+            (pending / _SCHEMA_FILE).write_text(rows.drop(REMOVED).schema.json())
+        if covering:
+            number, revision = covering.number, covering.revision + 1
+        else:
+            number, revision = max((load.number for load in self.history()), default=0) + 1, 0
+        folder = self.location / f"load={number:08d}.{revision:03d}-{kind}-{label}"
+        pending.rename_to(folder)
+        return Load(number, revision, kind, label, folder.path)
