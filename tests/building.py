@@ -1,8 +1,7 @@
 """Short ways to write down test input. Every person, merchant and payment in the tests is made up."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -76,16 +75,3 @@ def write_dataset(folder: Path, **tables: Sequence[Mapping]) -> str:
     for name, schema in schemas.INPUT_TABLES.items():
         write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

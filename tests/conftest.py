@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.building import configured, write_dataset
+from tests.building import write_dataset
 from txmart.session import start_session
 from txmart.warehouse import Warehouse
 
@@ -56,14 +56,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Make small data take the paths of large data, where nothing fits a broadcast, in a zone with daylight saving."""
+@pytest.fixture(scope="session")
+def as_if_large(spark) -> SparkSession:
+    """A session in which nothing fits a broadcast, as with large data, in a zone with daylight saving."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    with configured(spark, settings):
-        yield
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns exactly what the definition states."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,18 +16,26 @@ JOBS = {
     for name, job in vars(import_module(f"txmart.{package}.queries")).items()
     if name in definitions.names() and callable(job)
 }
+# On so few rows one job leaves most cores idle.
+JOBS_AT_ONCE = 5
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_as_defined(JOBS[name](spark, sample_dir), sample_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, as_if_large, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """The comparison of each selected test, all started ahead and run a few at a time."""
+    datasets = {"sample": (spark, sample_dir), "awkward": (as_if_large, awkward_dir), "empty": (spark, empty_dir)}
 
+    def compare(name: str, dataset: str) -> None:
+        session, data_dir = datasets[dataset]
+        assert_as_defined(JOBS[name](session, data_dir), data_dir, name)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert_as_defined(JOBS[name](spark, awkward_dir), awkward_dir, name)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(JOBS[name](spark, empty_dir), empty_dir, name)
+def test_job_returns_what_its_definition_states(comparisons, name, dataset):
+    comparisons[name, dataset].result()
