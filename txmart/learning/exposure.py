@@ -1,39 +1,65 @@
 """How close each user and merchant is to confirmed fraud, in the network of who pays whom."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from txmart.functions import named
-from txmart.operators.joins import heavy_keys, salted_join
-from txmart.scratch import materialize
+from txmart.operators.joins import Salting
+from txmart.scratch import materialize, workspace
+from txmart.session import cached, shuffle_partitions
 
 # The weight of a user's own record against that of their merchants.
 OWN_WEIGHT = 0.15
-# Passes within one plan share the shuffled links; cutting the plan keeps it short and recovery cheap.
-PASSES_PER_PLAN = 3
+# Scores are stored after so many passes, which keeps plans short and the loss of an executor cheap.
+PASSES_PER_PLAN = 2
+
+_OWN_RECORD = "double(max(had_fraud))"
+_MERCHANT_SCORE = "avg(exposure)"
+_USER_SCORE = f"{OWN_WEIGHT} * {_OWN_RECORD} + {1 - OWN_WEIGHT} * avg(exposure)"
+
+
+@contextmanager
+def _passing_on(links: DataFrame, source: str, target: str, score: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that sends the scores of one side along the links, and gives each node of the other side its `score`.
+
+    The links are shuffled and sorted once and kept, so a pass moves only scores. Those of a chain merchant or a
+    very busy user are salted over many tasks.
+    """
+    salting = Salting.of(links, [source])
+    placed = salting.spread(links, [target]).repartition(shuffle_partitions(links.sparkSession), *salting.key)
+    with cached(placed.sortWithinPartitions(*salting.key)) as ready:
+
+        def pass_on(scores: DataFrame) -> DataFrame:
+            sent = ready.join(salting.repeat(scores.select(source, "exposure")).hint("merge"), salting.key)
+            return sent.groupBy(target).agg(*named(neighbour_count="count(*)", exposure=f"least({score}, 1)"))
+
+        yield pass_on
 
 
 def fraud_exposure(transactions: DataFrame, verdicts: DataFrame, passes: int = 10) -> DataFrame:
     """Spread fraud from the users who had any: a personalised PageRank by averaging.
 
     In each pass a merchant takes the mean score of its users, and then a user a mix of their own record and the
-    mean score of their merchants. The links of a chain merchant or a very busy user are spread over many tasks.
+    mean score of their merchants.
     """
+    if passes < 1:
+        raise ValueError("merchants get their first score in the first pass")
     judged = transactions.dropna(subset=["user_id", "merchant"]).join(verdicts.where("is_fraud"), "tx_id", "left")
-    links = materialize(judged.groupBy("user_id", "merchant").agg(*named(had_fraud="max(is_fraud IS TRUE)")))
-    heavy = {side: heavy_keys(links, [side]) for side in ("user_id", "merchant")}
-
-    def pass_on(scores: DataFrame, source: str, target: str, score: str) -> DataFrame:
-        sent = salted_join(links, scores.select(source, "exposure"), [source], [target], heavy[source], "inner")
-        return sent.groupBy(target).agg(*named(neighbour_count="count(*)", exposure=f"least({score}, 1)"))
-
-    own_record = "double(max(had_fraud))"
-    users = links.groupBy("user_id").agg(*named(exposure=own_record))
-    for left in reversed(range(passes)):
-        merchants = pass_on(users, "user_id", "merchant", "avg(exposure)")
-        if left % PASSES_PER_PLAN == 0:
-            merchants = materialize(merchants)
-        users = pass_on(merchants, "merchant", "user_id", f"{OWN_WEIGHT} * {own_record} + {1 - OWN_WEIGHT} * avg(exposure)")
-
-    figures = ["neighbour_count", "exposure"]
-    scored_users = users.selectExpr("'user' AS node_type", "user_id AS node_id", *figures)
-    return scored_users.union(merchants.selectExpr("'merchant'", "merchant", *figures))
+    with workspace(transactions.sparkSession) as scratch:
+        links = scratch.store(judged.groupBy("user_id", "merchant").agg(*named(had_fraud="max(is_fraud IS TRUE)")))
+        users = links.groupBy("user_id").agg(*named(exposure=_OWN_RECORD))
+        with (
+            _passing_on(links, "user_id", "merchant", _MERCHANT_SCORE) as to_merchants,
+            _passing_on(links, "merchant", "user_id", _USER_SCORE) as to_users,
+        ):
+            for done in range(passes):
+                if done and done % PASSES_PER_PLAN == 0:
+                    users = scratch.store(users)
+                merchants = to_merchants(users)
+                users = to_users(merchants)
+
+            figures = ["neighbour_count", "exposure"]
+            scored_users = users.selectExpr("'user' AS node_type", "user_id AS node_id", *figures)
+            return materialize(scored_users.union(merchants.selectExpr("'merchant'", "merchant", *figures)))

@@ -3,9 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txmart.functions.times import time_literal
 from txmart.learning import exposure, segments
 from txmart.learning.forecast import forecast_volume
 from txmart.learning.fraud import score_fraud
@@ -34,8 +32,7 @@ def behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new merchants for each user, learned from the earlier transactions."""
-    transactions = read_transactions(spark, data_dir)
-    return suggest_merchants(transactions.where(F.col("tx_timestamp") < time_literal(LEARN_BEFORE)))
+    return suggest_merchants(read_transactions(spark, data_dir), LEARN_BEFORE)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ user-merchant links: neither two merchants nor two users are ever paired.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from txmart.functions import named
+from txmart.functions.times import time_literal
 from txmart.operators.dedup import first_per_key, top_per_key
 from txmart.operators.joins import lookup
 from txmart.operators.ordered import in_even_slices, running_totals
@@ -65,9 +67,11 @@ def _free_places(links: DataFrame, members: DataFrame, rankings: DataFrame, coun
     return top_per_key(places.where("is_free"), ["user_id"], ["place"], count, "suggestion_rank")
 
 
-def suggest_merchants(transactions: DataFrame, count: int = 5, groups: int = 12, passes: int = 3) -> DataFrame:
-    """For each user who has paid, `count` merchants that are new to them, best first; fewer if there aren't as many."""
-    paid = transactions.dropna(subset=["user_id", "merchant"])
+def suggest_merchants(
+    transactions: DataFrame, as_of: datetime, count: int = 5, groups: int = 12, passes: int = 3
+) -> DataFrame:
+    """For each user who paid before `as_of`, up to `count` merchants that were new to them then, best first."""
+    paid = transactions.dropna(subset=["user_id", "merchant"]).where(F.col("tx_timestamp") < time_literal(as_of))
     links = materialize(paid.groupBy("user_id", "merchant").agg(*named(payments="count(*)")))
     tastes = _first_tastes(links, groups)
     for _ in range(passes):

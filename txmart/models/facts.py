@@ -9,9 +9,10 @@ from txmart.functions.keys import foreign_key
 from txmart.functions.measures import amount_figures
 from txmart.models.intermediate import METRIC_COUNTS, METRIC_GROUP
 from txmart.operators.joins import lookup
-from txmart.operators.projection import union_all, with_columns
+from txmart.operators.projection import with_columns
 from txmart.schemas import TOTAL
 from txmart.scratch import materialize
+from txmart.session import fits_broadcast
 
 USER_MONTH = ("user_id", "month_start")
 
@@ -49,17 +50,17 @@ def transaction_fact(
 def without_retired_values(transactions: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Blank the values that a dimension no longer lists, so that no key of the fact dangles.
 
-    `dimensions` gives the listed values for each column. A value retires when all its transactions were
-    corrected but their old rows are still stored. Such values are few, so they are joined, not the dimensions.
+    `dimensions` gives the listed values for each column. A value retires when all its transactions were corrected
+    but their old rows are still stored. Such values are few, so they are joined in place of a large dimension.
     """
-    used = transactions.unpivot([], list(dimensions), "dimension", "value").dropna().distinct()
-    listed = union_all(values.toDF("value").withColumn("dimension", F.lit(name)) for name, values in dimensions.items())
-    retired = materialize(used.join(listed, ["dimension", "value"], "left_anti"))
     rows = transactions
-    for name in dimensions:
-        gone = retired.where(f"dimension = '{name}'").selectExpr(f"value AS {name}", "true AS _retired")
-        rows = lookup(rows, gone, [name], ["tx_id"], count_in=transactions)
-        rows = rows.withColumn(name, F.expr(f"if(_retired, NULL, {name})")).drop("_retired")
+    for name, dimension in dimensions.items():
+        values, kept = dimension.toDF(name), "_found"
+        if not fits_broadcast(values):
+            retired = transactions.select(name).distinct().join(values, name, "left_anti")
+            values, kept = materialize(retired), "_found IS NULL"
+        marked = lookup(rows, with_columns(values, _found="true"), [name], ["tx_id"], count_in=transactions)
+        rows = marked.withColumn(name, F.expr(f"if({kept}, {name}, NULL)")).drop("_found")
     return rows
 
 

@@ -25,9 +25,9 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("built_at", time_literal(run_time))
 
 
-def months_in(rows: DataFrame, time: str) -> list[int]:
-    """The month partitions into which the times in a column fall."""
-    return [month for (month,) in rows.select(month_partition(time)).distinct().collect()]
+def months_in(times: DataFrame) -> list[int]:
+    """The month partitions into which a single column of times falls."""
+    return [month for (month,) in times.select(month_partition(*times.columns)).distinct().collect()]
 
 
 def add_new_transactions(
@@ -58,12 +58,17 @@ def _uncovered_transactions(warehouse: Warehouse) -> tuple[DataFrame, str]:
     return table.read([load for load in loads if load.number > covered]), f"{_COVERS}{loads[-1].number}"
 
 
+def _groups(rows: DataFrame) -> DataFrame:
+    """The keys of distinct daily groups. A day has six at most, so they can be broadcast to the transactions."""
+    return F.broadcast(rows.select(*METRIC_GROUP))
+
+
 def add_new_metrics(warehouse: Warehouse, run_time: datetime) -> None:
     """Append the daily groups that aren't stored yet. A stored group keeps its figures, whatever arrives late."""
     table = warehouse["int_transactions_metrics"]
     transactions, label = _uncovered_transactions(warehouse)
     if table.exists():
-        transactions = not_matching(transactions, table.read().select(*METRIC_GROUP))
+        transactions = not_matching(transactions, _groups(table.read()))
     table.append(stamped(dated_metrics(transactions), run_time), label)
 
 
@@ -73,8 +78,8 @@ def refresh_metrics(warehouse: Warehouse, run_time: datetime) -> None:
     transactions, label = _uncovered_transactions(warehouse)
     with cached(transactions.select(*METRIC_GROUP).distinct()) as touched:
         if table.exists():
-            in_months = F.col(MONTH).isin(months_in(touched, "transaction_date"))
-            transactions = matching(warehouse.read("int_transactions").where(in_months), touched)
+            in_months = F.col(MONTH).isin(months_in(touched.select("transaction_date")))
+            transactions = matching(warehouse.read("int_transactions").where(in_months), _groups(touched))
         table.upsert(stamped(dated_metrics(transactions), run_time), label)
 
 

@@ -10,7 +10,7 @@ from txmart.functions import labels
 from txmart.functions.keys import row_hash
 from txmart.functions.times import time_literal
 from txmart.operators.dedup import first_per_key
-from txmart.operators.projection import union_all, with_columns
+from txmart.operators.projection import with_columns
 from txmart.schemas import TRANSACTION_COLUMNS, USER_ATTRIBUTES, USER_COLUMNS
 from txmart.sources.dataset import read_raw_transactions, read_table
 
@@ -65,6 +65,11 @@ def stage_transactions(raw_batch: DataFrame, raw_stream: DataFrame) -> DataFrame
     return unify(stage_batch(raw_batch), stage_stream(raw_stream))
 
 
+def payers(raw_batch: DataFrame, raw_stream: DataFrame) -> DataFrame:
+    """The user_id of every raw transaction row: enough to spot very busy users without staging anything."""
+    return raw_batch.select("user_id").union(raw_stream.select("user_id"))
+
+
 def with_demographics(users: DataFrame) -> DataFrame:
     """Add each user's age band and region."""
     return with_columns(users, age_group=labels.age_group("age"), region=labels.region("state"))
@@ -104,5 +109,5 @@ def read_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user_id of every raw transaction row: enough to spot very busy users without staging anything."""
-    return union_all(raw.select("user_id") for raw in read_raw_transactions(spark, data_dir))
+    """The user_id of each of a dataset's raw transaction rows."""
+    return payers(*read_raw_transactions(spark, data_dir))

@@ -1,67 +1,64 @@
-"""Joins that hold up when a few keys carry most of the rows."""
+"""Joins that hold up when a few keys carry most of the rows, or when one side is a long history."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmart.schemas import INT, LONG, record
-from txmart.session import local_rows, shuffle_partitions
+from txmart.session import estimated_bytes, fits_broadcast, local_rows, shuffle_partitions
 
 # A key is cut into slices of at most one task's even share of the rows divided by this number.
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 
-HeavyKeys = list[tuple[int, int]]
+# A Bloom filter never has more 64-bit words than this. With five million keys it lets one other in a hundred pass.
+FILTER_WORDS = 2**20
+# Building the filter pays if the history is at least this many times as large as the keys.
+FILTER_PAYS_FROM = 8
 
+_SALT = "_salt"
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within spark.sql.autoBroadcastJoinThreshold, so that it will broadcast."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
+@dataclass(frozen=True)
+class Salting:
+    """How the heavy keys of the columns `on` are cut up: `slices` has the number of slices for each one's hash."""
 
-def heavy_keys(rows: DataFrame, key: Sequence[str]) -> HeavyKeys:
-    """The hash and slice count of every key that is larger than one slice; none if all rows are few.
+    on: Sequence[str]
+    slices: Mapping[int, int]
 
-    There are fewer such keys than slices, so the list's size depends on the cluster and not on the data.
-    """
-    if fits_broadcast(rows.select(*key)):
-        return []
-    slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK
-    counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(slices + 1))
-    slice_rows = -(-largest.pop(None, 0) // slices)
-    return [(key_hash, -(-count // slice_rows)) for key_hash, count in largest.items() if count > slice_rows]
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "Salting":
+        """Count the keys and find those that are larger than one slice; none if all rows are few.
 
+        There are fewer such keys than slices, so their number depends on the cluster and not on the data.
+        """
+        if fits_broadcast(rows.select(*on)):
+            return cls(on, {})
+        counts = rows.groupBy(F.xxhash64(*on).alias("hash")).count()
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        slices = F.ceil(share * shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK)
+        return cls(on, dict(counts.select("hash", slices.alias("slices")).where("slices > 1").collect()))
 
-def salted_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    heavy: HeavyKeys,
-    how: str = "left",
-    where: str = "true",
-    equals: str = "=",
-) -> DataFrame:
-    """Join with the facts of each heavy key spread over its slices, and its dimension rows repeated in each.
+    @property
+    def key(self) -> list[str]:
+        """The columns on which spread and repeated rows are joined."""
+        return [*self.on, _SALT] if self.slices else list(self.on)
 
-    The salt is a hash of the columns `spread_by`, so a retried task sends each row to the same place.
-    """
-    key = list(on)
-    if heavy:
-        slices = F.broadcast(local_rows(facts.sparkSession, heavy, record(_hash=LONG, _slices=INT)))
-
-        def salted(rows: DataFrame, salt: str) -> DataFrame:
-            marked = rows.join(slices, F.xxhash64(*on) == F.col("_hash"), "left")
-            return marked.selectExpr("* EXCEPT (_hash, _slices)", f"{salt} AS _salt")
-
-        facts = salted(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1)))")
-        dimension = salted(dimension, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-        key.append("_salt")
-    renamed = {name: f"_other_{name}" for name in key}
-    match = " AND ".join([*(f"{name} {equals} {other}" for name, other in renamed.items()), f"({where})"])
-    return facts.join(dimension.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values(), "_salt")
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Deal rows out over their key's slices by a hash of the columns `by`, so that a retried task deals alike."""
+        return self._salted(rows, f"int(pmod(xxhash64({', '.join(by)}), coalesce(_slices, 1)))")
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows in each of their key's slices."""
+        return self._salted(rows, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        if not self.slices:
+            return rows
+        heavy = local_rows(rows.sparkSession, self.slices.items(), record(_hash=LONG, _slices=INT))
+        marked = rows.join(F.broadcast(heavy), F.xxhash64(*self.on) == F.col("_hash"), "left")
+        return marked.selectExpr("* EXCEPT (_hash, _slices)", f"{salt} AS {_SALT}")
 
 
 def lookup(
@@ -80,34 +77,58 @@ def lookup(
     heavy ones salted. `where` is a further join condition, and `equals` may be "<=>" to let null match null.
     `count_in` may name rows that hold the keys about as often as `facts` does and are cheaper to scan.
     """
-    heavy = [] if fits_broadcast(dimension) else heavy_keys(facts if count_in is None else count_in, on)
-    return salted_join(facts, dimension, on, spread_by, heavy, how, where, equals)
+    if fits_broadcast(dimension):
+        return _join(facts, dimension, on, how, equals, where)
+    salting = Salting.of(facts if count_in is None else count_in, on)
+    joined = _join(salting.spread(facts, spread_by), salting.repeat(dimension), salting.key, how, equals, where)
+    return joined.drop(_SALT)
+
+
+def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that `matching` keeps and a few others, found without shuffling `rows`.
+
+    The keys are folded into a Bloom filter, in which each sets four bits of one word. However many they
+    are, at most `FILTER_WORDS` rows are broadcast. The columns must have the same types on both sides.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48, 56)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
 def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """A long history cut down to a few new keys before it is joined to them; unchanged if the keys are many.
+    """A history without most of the rows that a join with some new keys can't use, if it is much longer than they are.
 
-    An outer or anti join can only broadcast its right side, which is the history. Cutting that down
-    first, by a broadcast of the new keys, means that it is only scanned and never shuffled.
+    An outer or anti join can't broadcast its left side, so it would shuffle all the history for every small
+    increment. Narrowed first, the history is only scanned.
     """
-    return matching(history, keys) if not fits_broadcast(history) and fits_broadcast(keys) else history
+    known = history.select(*keys.columns)
+    if fits_broadcast(history) or estimated_bytes(known) < FILTER_PAYS_FROM * estimated_bytes(keys):
+        return history
+    return possibly_matching(history, keys)
 
 
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose non-null key isn't among `stored`, which holds each key once and no other columns."""
-    return _filter_join(rows, narrowed(stored, rows.select(*stored.columns)), "=", "left_anti")
+    return _join(rows, narrowed(stored, rows.select(*stored.columns)), stored.columns, "left_anti", "=")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns, where null equals null."""
-    return _filter_join(rows, keys, "<=>", "left_semi")
+    return _join(rows, keys, keys.columns, "left_semi", "<=>")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    return _filter_join(rows, keys, "<=>", "left_anti")
+    return _join(rows, keys, keys.columns, "left_anti", "<=>")
 
 
-def _filter_join(rows: DataFrame, keys: DataFrame, equals: str, how: str) -> DataFrame:
-    match = " AND ".join(f"{name} {equals} _other_{name}" for name in keys.columns)
-    return rows.join(keys.toDF(*[f"_other_{name}" for name in keys.columns]), F.expr(match), how)
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, equals: str, where: str = "true"
+) -> DataFrame:
+    """A join on columns of the same name, of which the left side's are kept in their places."""
+    renamed = {name: f"_other_{name}" for name in on}
+    match = " AND ".join([*(f"{name} {equals} {other}" for name, other in renamed.items()), f"({where})"])
+    return left.join(right.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())

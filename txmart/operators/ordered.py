@@ -23,9 +23,13 @@ SLICE = "_slice"
 _SLICES_PER_E_FOLD = 1000
 
 
-def in_even_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut rows into slices of about equal size. The bounds come from a sample, so the result is stored to fix them."""
-    return materialize(rows.repartitionByRange(*key, *order).withColumn(SLICE, F.spark_partition_id()))
+def in_even_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int = 2**15) -> DataFrame:
+    """Sort rows across all tasks and cut them into slices of at most `slice_rows`.
+
+    Spark may pick other ranges for the tasks each time, so the result is stored to fix the slices.
+    """
+    in_order = rows.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
+    return materialize(in_order.withColumn(SLICE, F.expr(f"monotonically_increasing_id() div {slice_rows}")))
 
 
 def _over_slices(

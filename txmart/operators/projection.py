@@ -1,12 +1,14 @@
-"""Adding columns, and stacking frames."""
+"""Adding columns, stacking frames, and grouping so that no expected group is missing."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from txmart.functions import named
+from txmart.schemas import TEXT, record
+from txmart.session import local_rows
 
 
 def with_columns(rows: DataFrame, **columns: Column | str) -> DataFrame:
@@ -26,3 +28,9 @@ def computed_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def grouped_by_all(rows: DataFrame, key: Sequence[str], groups: Iterable[Sequence[str]]) -> GroupedData:
+    """Rows grouped by some text columns. Each of `groups` gains a row of nulls, so that it is there even if empty."""
+    fillers = local_rows(rows.sparkSession, groups, record(**dict.fromkeys(key, TEXT))).coalesce(1)
+    return rows.unionByName(fillers, allowMissingColumns=True).groupBy(*key)

@@ -33,8 +33,8 @@ def interrupted_consumer(warehouse: Warehouse, replay: Replay) -> None:
     play(replay, consume(replay.messages, warehouse))
 
 
-def interrupted_build(build: NightlyBuild, after: str = "int_transactions") -> None:
-    """Run a build that fails once the model `after` is written, and then run it again."""
+def fail_build(build: NightlyBuild, after: str = "int_transactions") -> None:
+    """Start a build and make it fail once the model `after` is written. It is for the caller to run it again."""
 
     def stop_after(model: str) -> None:
         if model == after:
@@ -42,4 +42,3 @@ def interrupted_build(build: NightlyBuild, after: str = "int_transactions") -> N
 
     with suppress(PlannedStop):
         replace(build, on_built=stop_after).run()
-    build.run()

@@ -1,12 +1,12 @@
 """The nightly build: from the raw tables through staging and the carried tables to the star schema."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from graphlib import TopologicalSorter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from txmart.functions import named
@@ -15,19 +15,17 @@ from txmart.functions.times import time_literal
 from txmart.models import dimensions, facts, incremental, snapshots, staging
 from txmart.models.incremental import stamped
 from txmart.models.intermediate import enrich
-from txmart.operators.projection import union_all, with_columns
-from txmart.quality.data_tests import EXPECTATIONS, run_tests
+from txmart.operators.projection import grouped_by_all, union_all, with_columns
+from txmart.quality.data_tests import run_tests
 from txmart.reports import sketches
 from txmart.schemas import RAW_TABLES, TOTAL
 from txmart.scratch import materialize
-from txmart.session import in_parallel
-from txmart.streaming.users import spending_profiles
 from txmart.warehouse import Warehouse
 from txmart.warehouse.catalog import TABLES
 
 log = logging.getLogger(__name__)
 
-# Every model and the models that it reads. `NightlyBuild` has a method of the same name for each.
+# Every model, after the models that it reads. `NightlyBuild` has a method of the same name for each.
 MODEL_INPUTS = {
     "stg_transactions_batch": (),
     "stg_transactions_stream": (),
@@ -73,10 +71,14 @@ def layer_of(model: str) -> str:
 
 
 def select_models(choice: Iterable[str], with_inputs: bool = True) -> list[str]:
-    """The models that some names of models or layers stand for, with all they depend on or else just their views."""
+    """The models that some names stand for, with all they depend on or else just the views among that.
+
+    A name is that of a model, that of a layer for its core models, "core" or "all".
+    """
+    groups = {"core": CORE_MODELS, "all": tuple(MODEL_INPUTS)} | {model: (model,) for model in MODEL_INPUTS}
     chosen = set()
     for name in choice:
-        matches = [name] if name in MODEL_INPUTS else [model for model in CORE_MODELS if layer_of(model) == name]
+        matches = groups.get(name) or [model for model in CORE_MODELS if layer_of(model) == name]
         if not matches:
             raise ValueError(f"no model or layer is called {name!r}")
         for model in matches:
@@ -103,32 +105,44 @@ class NightlyBuild:
 
     def run(self, choice: Iterable[str] = CORE_MODELS, with_inputs: bool = True) -> DataFrame:
         """Build the chosen models, then test them and the raw tables. Failed tests are returned and stop nothing."""
-        return check_models(self.warehouse, self.run_time, self.build(choice, with_inputs))
+        return check_models(self.warehouse, self.build(choice, with_inputs), self.run_time)
+
+    def build(self, choice: Iterable[str] = CORE_MODELS, with_inputs: bool = True) -> dict[str, DataFrame]:
+        """Build the chosen models, each as soon as its inputs are there, and return them as read back.
 
-    def build(self, choice: Iterable[str] = CORE_MODELS, with_inputs: bool = True) -> list[str]:
-        """Build the chosen models, each after its inputs and independent ones side by side. Returns their names."""
+        A failure stops the models that depend on the failed one, and is raised when the others are done.
+        """
         models = select_models(choice, with_inputs)
-        order = TopologicalSorter({model: set(MODEL_INPUTS[model]) & set(models) for model in models})
-        order.prepare()
-        while ready := order.get_ready():
-            in_parallel(self.warehouse.spark, [partial(self._build_model, model) for model in ready])
-            order.done(*ready)
-        return models
-
-    def _build_model(self, model: str) -> None:
-        rows = getattr(self, model)(*map(self.warehouse.read, MODEL_INPUTS[model]))
-        if layer_of(model) == "staging":
-            self.warehouse.publish_view(model, rows)
-        elif rows is not None:
-            self.warehouse[model].replace(stamped(rows, self.run_time))
+        started: dict[str, Future[DataFrame]] = {}
+
+        def after_inputs(model: str) -> DataFrame:
+            sources = MODEL_INPUTS[model]
+            inputs = [started[name].result() if name in started else self.warehouse.read(name) for name in sources]
+            return self._build_model(model, inputs)
+
+        with ThreadPoolExecutor(len(MODEL_INPUTS)) as pool:
+            for model in models:
+                started[model] = pool.submit(inheritable_thread_target(self.warehouse.spark)(after_inputs), model)
+        return {model: rows.result() for model, rows in started.items()}
+
+    def _build_model(self, model: str, inputs: Iterable[DataFrame]) -> DataFrame:
+        rows = getattr(self, model)(*inputs)
+        if rows is None:
+            built = self.warehouse.read(model)
+        elif layer_of(model) == "staging":
+            built = self.warehouse.publish_view(model, rows)
+        else:
+            built = self.warehouse[model].replace(stamped(rows, self.run_time))
         self.on_built(model)
+        return built
 
     def _raw(self, table: str) -> DataFrame:
         return staging.loaded_between(self.warehouse.read(table), table, None, self.loaded_before)
 
     def _in_force(self, dimension: DataFrame) -> DataFrame:
         """A dimension without a history has one version of each row, in force from this build on."""
-        return with_columns(dimension, effective_date=time_literal(self.run_time), end_date="cast(NULL AS timestamp_ntz)")
+        since = time_literal(self.run_time)
+        return with_columns(dimension, effective_date=since, end_date="cast(NULL AS timestamp_ntz)")
 
     # Each method below returns the rows that replace its model, or nothing if it has updated a carried table itself.
     # The two channels are staged once into the shared folder, since many models and tests read them.
@@ -219,7 +233,7 @@ class NightlyBuild:
         return dimensions.user_category_bridge(users)
 
     def spending_profiles(self, staged: DataFrame, users: DataFrame) -> DataFrame:
-        return spending_profiles(staged, users)
+        return dimensions.spending_profiles(staged, users)
 
 
 def publish_staging(warehouse: Warehouse, run_time: datetime) -> None:
@@ -232,22 +246,32 @@ def publish_staging(warehouse: Warehouse, run_time: datetime) -> None:
     warehouse.publish_view("stg_users", staging.stage_users(warehouse.read("raw_user_registrations"), run_time))
 
 
-def check_models(warehouse: Warehouse, run_time: datetime, models: Iterable[str] = CORE_MODELS) -> DataFrame:
+def stored_models(warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
+    """The core models that earlier builds left in a warehouse, with the staging views as they are now."""
+    publish_staging(warehouse, run_time)
+    present = [model for model in CORE_MODELS if layer_of(model) == "staging" or warehouse[model].exists()]
+    return {model: warehouse.read(model) for model in present}
+
+
+def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
     """Run the tests declared on the raw tables and some models, add the results to `test_results` and return them."""
-    tables = {name: warehouse.read(name) for name in (*RAW_TABLES, *models) if name in EXPECTATIONS}
+    tables = {name: warehouse.read(name) for name in RAW_TABLES} | dict(models)
     results = warehouse["test_results"]
     return results.read([results.append(stamped(run_tests(tables), run_time))])
 
 
-def model_summary(warehouse: Warehouse, models: Iterable[str] = CORE_MODELS) -> DataFrame:
-    """Each model's layer, number of rows and sum of amounts, as read back from the warehouse now."""
+def model_summary(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Each model's layer, number of rows and sum of amounts."""
 
-    def summary(model: str) -> DataFrame:
-        rows = warehouse.read(model)
-        amount = next((name for name in ("amount", "total_amount") if name in rows.columns), None)
-        total_amount = total(amount) if amount else f"cast(NULL AS {TOTAL.simpleString()})"
-        return rows.select(
-            *named(model=f"'{model}'", layer=f"'{layer_of(model)}'", row_count="count(*)", total_amount=total_amount)
+    def amounts(model: str, rows: DataFrame) -> DataFrame:
+        amount = next((name for name in ("amount", "total_amount") if name in rows.columns), "NULL")
+        return rows.selectExpr(
+            f"'{model}' AS model",
+            f"'{layer_of(model)}' AS layer",
+            "true AS is_row",
+            f"cast({amount} AS {TOTAL.simpleString()}) AS amount",
         )
 
-    return union_all(map(summary, models))
+    rows = union_all(amounts(model, rows) for model, rows in models.items())
+    summaries = grouped_by_all(rows, ["model", "layer"], [(model, layer_of(model)) for model in models])
+    return summaries.agg(*named(row_count="count(is_row)", total_amount=total("amount")))

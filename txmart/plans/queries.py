@@ -1,7 +1,5 @@
 """Each scheduled job run on a dataset: once, or as a backfill of the three builds in `BUILD_TIMES`."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txmart import schemas
@@ -9,9 +7,9 @@ from txmart.functions import named
 from txmart.ingest.queries import incoming_folder
 from txmart.operators.projection import union_all, with_columns
 from txmart.plans import drills, increments
-from txmart.plans.increments import Run, run_number, successive_runs
+from txmart.plans.increments import past_runs, run_number
 from txmart.plans.ingest import run_ingest
-from txmart.plans.nightly import CORE_MODELS, NightlyBuild, layer_of, model_summary
+from txmart.plans.nightly import NightlyBuild, check_models, layer_of, model_summary
 from txmart.plans.refresh import refresh_everything
 from txmart.sources.dataset import BUILD_TIME, BUILD_TIMES, INGEST_TIME, stream_table
 from txmart.streaming.queries import replay_topic
@@ -19,10 +17,9 @@ from txmart.warehouse import Warehouse
 from txmart.warehouse.table import MONTH
 
 
-def _backfilled(spark: SparkSession, data_dir: str, step: Callable[[Warehouse, Run], None]) -> Warehouse:
-    warehouse = Warehouse.sandbox(spark, data_dir, *increments.TRANSACTION_TABLES)
-    for run in successive_runs(BUILD_TIMES):
-        step(warehouse, run)
+def _backfilled(spark: SparkSession, data_dir: str, step: increments.Step) -> Warehouse:
+    warehouse = Warehouse.sandbox(spark, data_dir, *schemas.RAW_TRANSACTION_TABLES)
+    increments.backfill(warehouse, step, BUILD_TIMES)
     return warehouse
 
 
@@ -57,21 +54,15 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_merchants_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each merchant's category and risk rating over three runs."""
-    return (
-        _backfilled(spark, data_dir, increments.track_merchants)
-        .read("int_merchants_snapshot")
-        .select(
-            "merchant_id",
-            *named(
-                from_run=run_number("valid_from", BUILD_TIMES),
-                to_run=run_number("valid_to", BUILD_TIMES),
-                is_current="valid_to IS NULL",
-            ),
-            "merchant_category",
-            "business_type",
-            "risk_rating",
-        )
+    warehouse = Warehouse.sandbox(spark, data_dir, *schemas.RAW_TRANSACTION_TABLES)
+    increments.backfill_merchants(warehouse, BUILD_TIMES)
+    in_force = named(
+        from_run=run_number("valid_from", BUILD_TIMES),
+        to_run=run_number("valid_to", BUILD_TIMES),
+        is_current="valid_to IS NULL",
     )
+    versions = warehouse.read("int_merchants_snapshot")
+    return versions.select("merchant_id", *in_force, "merchant_category", "business_type", "risk_rating")
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,27 +74,29 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's rows and amount after a first nightly build."""
     warehouse = Warehouse.sandbox(spark, data_dir, *schemas.RAW_TABLES)
-    NightlyBuild(warehouse, BUILD_TIME).run()
-    return model_summary(warehouse)
+    models = NightlyBuild(warehouse, BUILD_TIME).build()
+    check_models(warehouse, models, BUILD_TIME)
+    return model_summary(models)
 
 
 def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the declared tests on the raw tables and on the models of a first nightly build."""
-    return NightlyBuild(Warehouse.sandbox(spark, data_dir, *schemas.RAW_TABLES), BUILD_TIME).run().drop("built_at")
+    warehouse = Warehouse.sandbox(spark, data_dir, *schemas.RAW_TABLES)
+    return check_models(warehouse, NightlyBuild(warehouse, BUILD_TIME).build(), BUILD_TIME).drop("built_at")
 
 
 def nightly_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's rows and amount after each of three builds, of which the second fails and is restarted."""
     warehouse = Warehouse.sandbox(spark, data_dir, *schemas.RAW_TABLES)
-    stored = [model for model in CORE_MODELS if layer_of(model) != "staging"]
     summaries = []
-    for number, run in enumerate(successive_runs(BUILD_TIMES), start=1):
+    for number, run in enumerate(past_runs(BUILD_TIMES), start=1):
         build = NightlyBuild(warehouse, run.time, loaded_before=run.until)
         if number == 2:
-            drills.interrupted_build(build)
-        else:
-            build.run()
-        summaries.append(model_summary(warehouse, stored).selectExpr(f"{number} AS build_no", "* EXCEPT (layer)"))
+            drills.fail_build(build)
+        models = build.build()
+        check_models(warehouse, models, run.time)
+        stored = {model: rows for model, rows in models.items() if layer_of(model) != "staging"}
+        summaries.append(model_summary(stored).selectExpr(f"{number} AS build_no", "* EXCEPT (layer)"))
     return union_all(summaries)
 
 

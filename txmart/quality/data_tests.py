@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from txmart.functions import named
-from txmart.operators.projection import union_all
-from txmart.schemas import TEXT, USER_ATTRIBUTES, record
-from txmart.session import local_rows
+from txmart.functions.measures import tally
+from txmart.operators.projection import grouped_by_all, union_all, with_columns
+from txmart.schemas import USER_ATTRIBUTES
 
-TEST = record(model=TEXT, column_name=TEXT, test_name=TEXT)
+TEST = ("model", "column_name", "test_name")
 
 
 @dataclass(frozen=True)
@@ -63,11 +63,15 @@ def run_tests(tables: Mapping[str, DataFrame], expectations: Mapping[str, Expect
 
     A not-null test fails once per row with a null, a uniqueness test once per value that repeats.
     """
-    values = union_all(_suspect_values(model, rows, expectations[model]) for model, rows in tables.items())
+    tested = [model for model in tables if model in expectations]
+    values = union_all(_suspect_values(model, tables[model], expectations[model]) for model in tested)
     counts = values.groupBy("model", "column_name", "value").count().where("value IS NULL OR count > 1")
-    failed = counts.groupBy("model", "column_name", *named(test_name="if(value IS NULL, 'not_null', 'unique')")).agg(
-        *named(found="sum(if(value IS NULL, count, 1))")
+    found = counts.selectExpr(
+        "model",
+        "column_name",
+        "if(value IS NULL, 'not_null', 'unique') AS test_name",
+        "if(value IS NULL, count, 1) AS failures",
     )
-    declared = [(model, *test) for model in tables for test in expectations[model].tests]
-    results = local_rows(values.sparkSession, declared, TEST).join(failed, TEST.names, "left")
-    return results.selectExpr(*TEST.names, "coalesce(found, 0) AS failures", "found IS NULL AS passed")
+    declared = [(model, *test) for model in tested for test in expectations[model].tests]
+    results = grouped_by_all(found, TEST, declared).agg(*named(failures=tally("failures")))
+    return with_columns(results, passed="failures = 0")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,9 @@ from txmart import rules
 from txmart.functions import named, quoted, times
 from txmart.functions.keys import match_text
 from txmart.functions.measures import tally
-from txmart.operators.projection import union_all, with_columns
+from txmart.operators.projection import grouped_by_all, union_all, with_columns
 from txmart.reports.channels import channel_activity
-from txmart.schemas import TEXT, TOTAL, TRANSACTION_COLUMNS, record
-from txmart.session import local_rows
+from txmart.schemas import TOTAL, TRANSACTION_COLUMNS
 from txmart.warehouse import Warehouse
 
 # Each foreign key, and the dimension and column in which its source value is looked up.
@@ -39,6 +39,7 @@ FOREIGN_KEYS = {
     "fct_daily_transactions": ("fct_daily_transactions", {"date_key": "date(transaction_date)"}),
     "fct_user_metrics": ("fct_user_metrics", {"user_key": "user_id"}),
 }
+STAR_TABLES = [table for table, _ in (*LOOKUPS.values(), *FOREIGN_KEYS.values())]
 
 _KNOWN_CURRENCIES = [code for codes in rules.CURRENCY_TYPES.values() for code in codes]
 # When a transaction breaks each rule of accuracy. A null breaks none.
@@ -69,11 +70,17 @@ def failures_per_rule(failures: DataFrame) -> DataFrame:
     return with_columns(counts.unpivot([], list(ACCURACY_RULES), "rule_name", "failures"), passed="failures = 0")
 
 
-def accuracy(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    """Keep the failures of accuracy and their number per rule in the audit layer, and return the failures."""
+class Accuracy(NamedTuple):
+    """The failures of accuracy, and their number per rule."""
+
+    failures: DataFrame
+    summary: DataFrame
+
+
+def accuracy(warehouse: Warehouse, transactions: DataFrame) -> Accuracy:
+    """Check the transactions' accuracy and keep the findings in the audit layer."""
     failures = warehouse["accuracy_failures"].replace(accuracy_failures(transactions))
-    warehouse["accuracy_summary"].replace(failures_per_rule(failures))
-    return failures
+    return Accuracy(failures, warehouse["accuracy_summary"].replace(failures_per_rule(failures)))
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,11 +98,11 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         tables[dimension].selectExpr(f"'{key}' AS key_column", f"cast({column} AS string) AS value", "true AS listed")
         for key, (dimension, column) in LOOKUPS.items()
     )
-    values = used.groupBy("fact", "key_column", "value").count().join(listed.distinct(), ["key_column", "value"], "left")
+    counts = used.groupBy("fact", "key_column", "value").count()
+    values = counts.join(listed.distinct(), ["key_column", "value"], "left")
     declared = [(fact, key) for fact, (_, keys) in FOREIGN_KEYS.items() for key in keys]
-    without_rows = local_rows(used.sparkSession, declared, record(fact=TEXT, key_column=TEXT))
     orphaned = "value IS NOT NULL AND listed IS NULL"
-    keys = values.unionByName(without_rows, allowMissingColumns=True).groupBy("fact", "key_column")
+    keys = grouped_by_all(values, ["fact", "key_column"], declared)
     figures = named(
         row_count=tally("count"),
         null_source_rows=tally("if(value IS NULL, count, 0)"),

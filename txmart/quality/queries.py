@@ -44,7 +44,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with an amount out of range, an unknown category or currency, or an impossible date."""
-    return model_checks.accuracy(Warehouse.sandbox(spark), read_transactions(spark, data_dir))
+    return model_checks.accuracy(Warehouse.sandbox(spark), read_transactions(spark, data_dir)).failures
 
 
 def check_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:

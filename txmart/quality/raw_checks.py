@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from txmart import rules, schemas
 from txmart.functions import labels, named, times
-from txmart.functions.measures import ratio, total_or_zero
+from txmart.functions.measures import ratio, tally, total_or_zero
 from txmart.models.staging import stage_batch, stage_stream, stage_transactions
-from txmart.operators.projection import union_all, with_columns
-from txmart.session import local_rows
+from txmart.operators.projection import grouped_by_all, union_all, with_columns
 
 DECLARED_KEYS = {
     "raw_transactions_batch": "tx_id",
@@ -102,14 +101,13 @@ def error_rates(file_report: DataFrame, message_counts: DataFrame) -> DataFrame:
     `file_report` is a load report, and `message_counts` holds numbers of messages: `message_count` in all and
     `attempted`, the valid ones.
     """
-    kinds = {"user_files": "target_table = 'raw_user_registrations'"}
-    files = file_report.select(labels.first_match(kinds, "transaction_files"), "rows_processed", "rows_rejected")
+    kind = labels.first_match({"user_files": "target_table = 'raw_user_registrations'"}, "transaction_files")
+    files = file_report.select(*named(source_name=kind, records="rows_processed", errors="rows_rejected"))
     messages = message_counts.selectExpr("'messages'", "message_count", "message_count - attempted")
-    counts = schemas.record(source_name=schemas.TEXT, records=schemas.LONG, errors=schemas.LONG)
-    nothing = [(name, 0, 0) for name in ("transaction_files", "user_files", "messages")]
-    sources = local_rows(files.sparkSession, nothing, counts).union(files).union(messages).groupBy("source_name")
+    expected = [("transaction_files",), ("user_files",), ("messages",)]
+    sources = grouped_by_all(files.union(messages), ["source_name"], expected)
     return with_columns(
-        sources.agg(*named(record_count="sum(records)", error_count="sum(errors)")),
+        sources.agg(*named(record_count=tally("records"), error_count=tally("errors"))),
         error_rate=ratio("error_count", "record_count"),
         passed=f"(error_rate < {rules.ERROR_RATE_GOAL}) IS NOT FALSE",
     )

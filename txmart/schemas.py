@@ -112,3 +112,4 @@ LOAD_TIME = {
     "raw_user_registrations": "ingested_at",
 }
 RAW_TABLES = tuple(LOAD_TIME)
+RAW_TRANSACTION_TABLES = ("raw_transactions_batch", "raw_transactions_stream")

@@ -42,6 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of some rows. It knows files and cached rows well, and errs high on the rest."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within spark.sql.autoBroadcastJoinThreshold, so that Spark will broadcast them in a join."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few rows as a literal relation, whose exact size Spark knows and which needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

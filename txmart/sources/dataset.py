@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txmart.files import literal_path
-from txmart.schemas import INPUT_TABLES, RAW_TABLES
+from txmart.schemas import INPUT_TABLES, RAW_TABLES, RAW_TRANSACTION_TABLES
 
 # The clock of jobs that run on a dataset, fixed so that their results can be reproduced:
 # the ingest run and the nightly build after the capture, and two earlier builds.
@@ -38,6 +38,6 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
 
 
-def read_raw_transactions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_raw_transactions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The raw rows of the file channel and of the stream channel."""
-    return read_table(spark, data_dir, "raw_transactions_batch"), read_table(spark, data_dir, "raw_transactions_stream")
+    return [read_table(spark, data_dir, name) for name in RAW_TRANSACTION_TABLES]

@@ -11,7 +11,7 @@ from txmart.functions.times import hour_start
 from txmart.operators.dedup import first_per_key
 from txmart.operators.joins import unseen
 from txmart.operators.projection import with_columns
-from txmart.session import cached, in_parallel
+from txmart.session import cached
 from txmart.sources.topic import MESSAGE_ORDER
 from txmart.streaming.messages import decode
 from txmart.streaming.running import CONTINUOUSLY, start_job
@@ -38,12 +38,11 @@ def consume(
 
     def store(decoded: DataFrame, label: str) -> None:
         with cached(decoded):
+            # This first write fills the cache, so that the batch's true size is known when the join is planned.
+            dead_letters.append(decoded.where("status <> 'ok'"), label)
             firsts = first_per_key(decoded.where("status = 'ok'"), ["tx_id"], MESSAGE_ORDER)
-            new = unseen(firsts, sink.read().select("tx_id")).withColumnRenamed("received_at", "ingested_at")
-            inserted, _ = in_parallel(
-                warehouse.spark,
-                [lambda: sink.append(new, label), lambda: dead_letters.append(decoded.where("status <> 'ok'"), label)],
-            )
+            new = unseen(firsts, sink.read().select("tx_id"))
+            inserted = sink.append(new.withColumnRenamed("received_at", "ingested_at"), label)
             on_inserted()
             counts.append(with_columns(_batch_counts(decoded, sink.read([inserted])), batch=quoted(label)), label)
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txmart.files import Entry
-from txmart.ingest.loader import among, listing, load_files
+from txmart.ingest.loader import load_files
 from txmart.ingest.records import TRANSACTION_FILES
 from txmart.operators.joins import unseen
 from txmart.session import utc_now
-from txmart.sources.landing import landed_files, watch_listing
+from txmart.sources.landing import among, landed_files, listing, watch_listing
 from txmart.streaming.running import CONTINUOUSLY, start_job
 from txmart.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ def watch_folder(
         files = [file for file in arrived if TRANSACTION_FILES.takes(file.name)]
         if files:
             earlier = raw.read([load for load in raw.loads() if load.label != label])
-            new = unseen(listing(warehouse, files), earlier.selectExpr("source_file AS file_name").distinct())
+            new = unseen(listing(warehouse.spark, files), earlier.selectExpr("source_file AS file_name").distinct())
             load_files(warehouse, among(files, new), clock(), TRANSACTION_FILES, label)
 
     return start_job(warehouse, "landed_files", watch_listing(warehouse.spark, folder), load, every)

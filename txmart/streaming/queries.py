@@ -10,6 +10,7 @@ from txmart.files import Location
 from txmart.functions import named
 from txmart.functions.measures import total
 from txmart.ingest.queries import incoming_folder
+from txmart.models.dimensions import spending_profiles
 from txmart.models.staging import read_transactions, read_users
 from txmart.operators.projection import with_columns
 from txmart.plans.nightly import NightlyBuild
@@ -71,7 +72,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed transactions with their user's profile, flagged if they top all that the user paid before."""
     warehouse = Warehouse.sandbox(spark)
-    profiles = users.spending_profiles(read_transactions(spark, data_dir), read_users(spark, data_dir))
+    profiles = spending_profiles(read_transactions(spark, data_dir), read_users(spark, data_dir))
     warehouse["spending_profiles"].replace(profiles)
     return _consumed(warehouse, data_dir, users.enrich_transactions).read("enriched_transactions")
 

@@ -40,6 +40,17 @@ def start_job(
     return writer.foreachBatch(write_batch).start()
 
 
+def wait_for(*jobs: StreamingQuery) -> None:
+    """Wait until all jobs have ended. If one fails, the others are stopped and its failure is raised."""
+    running = list(jobs)
+    try:
+        while running:
+            running = [job for job in running if not job.awaitTermination(1)]
+    finally:
+        for job in jobs:
+            job.stop()
+
+
 def catch_up(job: StreamingQuery) -> None:
     """Wait until a running job has processed all that has arrived.
 

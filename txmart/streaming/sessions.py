@@ -1,8 +1,9 @@
 """Users' payment sessions, which end after a quiet half hour.
 
-Spark's session_window would send all payments of a user to one task and report a session only once it
-has closed. Here payments are first summed up per slot of one gap's length, within which they can't but belong
-to one session. However busy a user is, that leaves one row per slot and category to be chained together.
+Spark's session_window would send all payments of a user to one task and report a session only once it has
+closed. Here a session is stored in parts, one for each of its categories, that can be added up again. A
+micro-batch is summed up into such parts too, and chained with the stored sessions that it can reach. So the work
+for a user depends neither on how busy they are nor on how long their session has lasted.
 """
 
 from datetime import timedelta
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txmart.functions import named
-from txmart.functions.measures import total_or_zero
+from txmart.functions.measures import total, total_or_zero
 from txmart.functions.times import interval, slot_start
+from txmart.operators.joins import narrowed
 from txmart.operators.projection import with_columns
 from txmart.rules import SESSION_GAP
-from txmart.session import cached
+from txmart.scratch import workspace
 from txmart.streaming.monitors import TIMELY
 from txmart.streaming.running import CONTINUOUSLY, start_job
 from txmart.warehouse import Warehouse
@@ -24,46 +26,68 @@ from txmart.warehouse.table import REMOVED
 _GAP = interval(SESSION_GAP)
 
 
-def slot_summaries(payments: DataFrame) -> DataFrame:
-    """Per user, slot and category: the first and last time of payment, and the payments' number and sum."""
+def _new_parts(payments: DataFrame) -> DataFrame:
+    """Payments summed up per user, category and slot of one gap's length, within which no session can end."""
     slots = payments.groupBy("user_id", "category", *named(slot=slot_start("tx_timestamp", SESSION_GAP)))
-    return slots.agg(
-        *named(first_at="min(tx_timestamp)", last_at="max(tx_timestamp)", payments="count(*)", amount="sum(amount)")
+    figures = named(
+        session_start="min(tx_timestamp)", session_end="max(tx_timestamp)", payments="count(*)", amount=total("amount")
     )
+    return with_columns(slots.agg(*figures).drop("slot"), is_stored="false")
 
 
-def chain_sessions(summaries: DataFrame) -> DataFrame:
-    """The sessions that slot summaries form."""
-    in_turn = "PARTITION BY user_id ORDER BY first_at"
-    active_until = f"max(last_at) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    openings = with_columns(summaries, opening=f"if(first_at <= {active_until} + {_GAP}, NULL, first_at)")
-    chained = with_columns(openings, session_start=f"max(opening) OVER ({in_turn})")
-    return chained.groupBy("user_id", "session_start").agg(
+def _within_reach(stored: DataFrame, payments: DataFrame) -> DataFrame:
+    """The stored parts of the sessions that some new payments could extend."""
+    earliest = payments.groupBy("user_id").agg(*named(since="min(tx_timestamp)"))
+    of_users = narrowed(stored, earliest.select("user_id")).join(earliest, "user_id")
+    return with_columns(of_users.where(f"session_end + {_GAP} >= since").drop("since"), is_stored="true")
+
+
+def _chained(parts: DataFrame) -> DataFrame:
+    """The parts of the sessions that some parts form together, and the removal of each stored one that was absorbed."""
+    in_turn = "PARTITION BY user_id ORDER BY session_start"
+    active_until = f"max(session_end) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opened = with_columns(parts, opening=f"if(session_start <= {active_until} + {_GAP}, NULL, session_start)")
+    started = with_columns(opened, first_at=f"max(opening) OVER ({in_turn})")
+    ended = with_columns(started, last_at="max(session_end) OVER (PARTITION BY user_id, first_at)")
+    in_new_and_old_session = ended.selectExpr(
+        "user_id",
+        "category",
+        """stack(2,
+            true, first_at, last_at, payments, amount,
+            is_stored, session_start, NULL, NULL, NULL
+        ) AS (applies, session_start, session_end, payments, amount)""",
+    )
+    merged = in_new_and_old_session.where("applies").groupBy("user_id", "session_start", "category")
+    figures = named(session_end="max(session_end)", payments="sum(payments)", amount=total("amount"))
+    return with_columns(merged.agg(*figures), **{REMOVED: "payments IS NULL"})
+
+
+def _sessions(parts: DataFrame) -> DataFrame:
+    """The sessions that `_chained` parts add up to. A session is removed if all its parts are."""
+    return parts.groupBy("user_id", "session_start").agg(
         *named(
-            session_end="max(last_at)",
+            session_end="max(session_end)",
             transaction_count="sum(payments)",
-            category_count="count(DISTINCT category)",
+            category_count=f"count(category) FILTER (WHERE NOT {REMOVED})",
             total_amount=total_or_zero("amount"),
+            **{REMOVED: f"bool_and({REMOVED})"},
         )
     )
 
 
 def monitor_sessions(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep `user_sessions` current, open ones too. A late payment can extend a session or join two into one."""
-    summaries, sessions = warehouse["session_slots"], warehouse["user_sessions"]
+    stored_parts, sessions = warehouse["session_parts"], warehouse["user_sessions"]
 
     def update(transactions: DataFrame, label: str) -> None:
         payments = transactions.where(f"user_id IS NOT NULL AND {TIMELY}")
-        new = summaries.read([summaries.append(slot_summaries(payments), label)])
-        if not sessions.exists():
-            sessions.upsert(chain_sessions(new), label)
-            return
-        earliest = new.groupBy("user_id").agg(*named(since="min(first_at)"))
-        within_reach = sessions.read().join(earliest, "user_id").where(f"session_end + {_GAP} >= since")
-        with cached(within_reach.select(*sessions.spec.key)) as reopened:
-            starts = earliest.union(reopened).groupBy("user_id").agg(*named(since="min(since)"))
-            redone = chain_sessions(summaries.read().join(starts, "user_id").where("first_at >= since"))
-            changes = redone.join(reopened, list(sessions.spec.key), "full")
-            sessions.upsert(with_columns(changes, **{REMOVED: "session_end IS NULL"}), label)
+        parts = _new_parts(payments)
+        if stored_parts.exists():
+            parts = parts.unionByName(_within_reach(stored_parts.read(), payments))
+        with workspace(warehouse.spark) as scratch:
+            changes = scratch.store(_chained(parts))
+            # The parts go last: until they are written, a batch that is run again finds the same changes.
+            sessions.upsert(_sessions(changes), label)
+            stored_parts.upsert(changes, label)
 
     return start_job(warehouse, "sessions", warehouse["transactions_sink"].follow(), update, every)

@@ -19,13 +19,6 @@ from txmart.warehouse import Warehouse
 from txmart.warehouse.table import MONTH
 
 
-def spending_profiles(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """One row for everyone who registered or paid: their profile, if any, and the most they ever paid."""
-    highest = transactions.where("user_id IS NOT NULL").groupBy("user_id").agg(*named(past_max_amount="max(amount)"))
-    profiles = users.selectExpr("user_id", "true AS known_user", "customer_tier", "risk_profile", "region")
-    return profiles.join(highest, "user_id", "full")
-
-
 def with_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Transactions with their value tier, their user's profile, and whether they top all that the user paid before."""
     return lookup(transactions, narrowed(profiles, transactions.select("user_id")), ["user_id"], ["tx_id"]).select(
@@ -53,7 +46,8 @@ def enrich_transactions(warehouse: Warehouse, every: timedelta | None = CONTINUO
 
 def _in_user_months(transactions: DataFrame, touched: DataFrame) -> DataFrame:
     dated = transactions.select(*TRANSACTION_COLUMNS, *named(month_start=times.month_start("tx_timestamp")))
-    return lookup(dated, touched, USER_MONTH, ["tx_id"], "left_semi", equals="<=>").drop("month_start")
+    wanted = lookup(narrowed(dated, touched), touched, USER_MONTH, ["tx_id"], "left_semi", equals="<=>")
+    return wanted.drop("month_start")
 
 
 def update_user_metrics(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
@@ -67,8 +61,10 @@ def update_user_metrics(warehouse: Warehouse, every: timedelta | None = CONTINUO
     def update(new: DataFrame, label: str) -> None:
         built = warehouse.read("int_transactions")
         taken_in = built.where(F.col("source_system") == rules.STREAM).select("tx_id").distinct()
-        with cached(new.select("user_id", *named(month_start=times.month_start("tx_timestamp"))).distinct()) as touched:
-            past = _in_user_months(built.where(F.col(MONTH).isin(months_in(touched, "month_start"))), touched)
+        user_months = new.select("user_id", *named(month_start=times.month_start("tx_timestamp")))
+        with cached(user_months.distinct()) as touched:
+            in_months = F.col(MONTH).isin(months_in(touched.select("month_start")))
+            past = _in_user_months(built.where(in_months), touched)
             streamed = unseen(_in_user_months(sink.read(), touched), taken_in)
             rows = with_columns(past, streamed="false").union(with_columns(streamed, streamed="true"))
             metrics = user_metrics_fact(rows, warehouse.read("dim_users"), streamed_count="count_if(streamed)")

@@ -39,7 +39,7 @@ TABLES = {
     "window_totals": TableSpec("live", key=("window_start", "currency")),
     "untimely_transactions": TableSpec("live"),
     "velocity_alerts": TableSpec("live", key=("tx_id",)),
-    "session_slots": TableSpec("live"),
+    "session_parts": TableSpec("live", key=("user_id", "session_start", "category")),
     "user_sessions": TableSpec("live", key=("user_id", "session_start")),
     "spending_profiles": TableSpec("live"),
     "enriched_transactions": TableSpec("live"),
@@ -54,6 +54,7 @@ TABLES = {
     "accuracy_summary": TableSpec("audit"),
     "unusual_transactions": TableSpec("audit"),
 }
+INPUTS = [name for name in TABLES if name in schemas.INPUT_TABLES]
 
 
 class Warehouse:
@@ -79,7 +80,7 @@ class Warehouse:
 
     def create_inputs(self) -> None:
         """Make the sink and the raw tables, with their fixed schemas, where they are missing."""
-        for name in TABLES.keys() & schemas.INPUT_TABLES.keys():
+        for name in INPUTS:
             self[name].create()
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
