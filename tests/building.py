@@ -2,9 +2,11 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txmart import schemas
+from txmart.files import Location
 from txmart.models.staging import stage_transactions
 from txmart.session import local_rows
 
@@ -75,3 +78,19 @@ def write_dataset(folder: Path, **tables: Sequence[Mapping]) -> str:
     for name, schema in schemas.INPUT_TABLES.items():
         write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
     return str(folder)
+
+
+class Stop(Exception):
+    """The failure that a test brings about."""
+
+
+def failing_write(table: str) -> AbstractContextManager:
+    """Within this block a write to the table fails at its last step, when all its files are there."""
+    rename = Location.rename_to
+
+    def rename_unless_in_table(source: Location, target: Location) -> None:
+        if f"/{table}/load=" in target.path:
+            raise Stop
+        rename(source, target)
+
+    return patch.object(Location, "rename_to", rename_unless_in_table)

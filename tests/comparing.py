@@ -1,10 +1,12 @@
-"""Comparing a job's rows with those of its SQL definition."""
+"""Comparing a job's rows with expected ones or with those of its SQL definition, and looking at its plan."""
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from txmart import definitions
 from txmart.schemas import INPUT_TABLES
@@ -27,6 +29,13 @@ def defined_rows(data_dir: str, name: str, columns: str = "*", where: str = "tru
     return run_sql(data_dir, f"SELECT {columns} FROM ({definitions.sql_for(name)}) WHERE {where}")[1]
 
 
+def defined_transactions(data_dir: str, *filled: str) -> list[Row]:
+    """A dataset's staged transactions, as their definition gives them, that have a value in the columns `filled`."""
+    columns, rows = run_sql(data_dir, definitions.sql_for("stg_transactions_unified"))
+    transactions = [Row(**dict(zip(dict(columns), row))) for row in rows]
+    return [row for row in transactions if all(row[name] is not None for name in filled)]
+
+
 def _order(row: Sequence) -> list:
     return [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
 
@@ -54,3 +63,10 @@ def assert_as_defined(rows: DataFrame, data_dir: str, name: str) -> None:
     found = [(column, SQL_TYPES.get(kind, kind)) for column, kind in rows.dtypes]
     assert found == columns, f"\nfound    {found}\nexpected {columns}"
     assert_same_rows(rows, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with which Spark would start on some rows."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.select("*").explain()
+    return printed.getvalue()
