@@ -13,6 +13,7 @@ AMOUNTS = ["0", "-0.50", "100", "100.01", "1000", "1000.01", "-200.01", "3000",
 CURRENCIES = ["USD", "USD", "EUR", "JPY", "MXN", "CAD", "usd", " EUR", "", None]
 MERCHANTS = ["Vargas & Banks", "MINI MARKET", "Café Zoë", "a|b", 'The "Health" Hotel, Inc', "雲" * 900, "😀", "", None]
 CATEGORIES = ["groceries", "utilities", "salary", "investment", "travel", "health", "gaming", "Rent", " ", "", None]
+PLACEHOLDER_EMAILS = [" NONE@mail.example", "none@mail.example", " ", None]
 # The first lies in an hour that New York's clocks skip, the second in one that they repeat.
 PAYMENT_TIMES = ["2025-03-09 02:30", "2024-11-03 01:30:00.25", "1969-12-31 23:59:59.999999", "2023-12-31 23:59:59"]
 PAYMENT_TIMES += ["2024-01-01", "2024-06-30 23:59:59", "2024-07-01", "2026-09-26 23:59:59", "2026-09-27", "2025-05-01"]
@@ -52,7 +53,7 @@ def _profile(random: Random, user_id: str | None) -> dict:
         user_id,
         first_name=own.choice(["Ann", " ann ", "Bo", "", None]),
         last_name=own.choice(["Lee", "LEE", "Ünal"]),
-        email=own.choice([f"{own.randrange(20)}@mail.example"] * 4 + [" NONE@mail.example", "none@mail.example", " ", None]),
+        email=own.choice([f"{own.randrange(20)}@mail.example"] * 4 + PLACEHOLDER_EMAILS),
         age=own.choice([-3, 17, 24, 25, 34, 35, 44, 45, 54, 55, 64, 65, None]),
         income_bracket=own.choice(["low", "high", None]),
         customer_tier=random.choice([own.choice(["gold", "silver", "Gold", ""])] * 5 + [None]),
@@ -73,7 +74,8 @@ def _messages(random: Random) -> list[dict]:
     day, tick = timedelta(days=1), timedelta(microseconds=1)
     rows = []
     for offset in random.sample(range(5000), 700):
-        received_at = start + timedelta(minutes=random.choice([5 * random.randrange(80)] * 5 + [random.randrange(20000)]))
+        minutes = random.choice([5 * random.randrange(80)] * 5 + [random.randrange(20000)])
+        received_at = start + timedelta(minutes=minutes)
         delay = random.choice([timedelta(minutes=5 * random.randrange(40))] * 12 + [day, -day, day + tick, tick, -tick])
         text = payload(
             random.choice(["retried"] * 4 + [f"t{random.randrange(500, 1200)}"] * 12 + ["", None, 7]),
@@ -84,7 +86,8 @@ def _messages(random: Random) -> list[dict]:
             category=random.choice(CATEGORIES),
             timestamp=random.choice([received_at - delay] * 20 + ["2025-02-30", "", None, 5]),
         )
-        broken = [None, "", text[:-1], f"[{text}]", text.replace("currency", "Currency"), text.replace("timestamp", "t")]
+        broken = [None, "", text[:-1], f"[{text}]"]
+        broken += [text.replace("currency", "Currency"), text.replace("timestamp", "t")]
         rows.append(message(offset, random.choice([text] * 50 + broken), received_at, random.randrange(3)))
     return rows
 
@@ -95,8 +98,10 @@ def _landed_lines(random: Random) -> list[dict]:
 
     def transaction() -> str:
         amount = random.choice(["1.005", "-1.005", "+3", '"12.5"', '""', "null"] * 3 + [" 1", "1e3", ".5", "1" * 17])
-        merchant = random.choice(['"a, ""b"""', " Zoë ", '"NULL"', "Null", "a\rb"] * 3 + ['"open', 'a"b', '"a"b', "a,b"])
-        return f"t{random.randrange(900)},{random.choice(USERS) or ''},{amount},USD,{merchant},rent,{random.choice(times)}"
+        readable = ['"a, ""b"""', " Zoë ", '"NULL"', "Null", "a\rb"]
+        merchant = random.choice(readable * 3 + ['"open', 'a"b', '"a"b', "a,b"])
+        ids = f"t{random.randrange(900)},{random.choice(USERS) or ''}"
+        return f"{ids},{amount},USD,{merchant},rent,{random.choice(times)}"
 
     def user() -> str:
         age = random.choice(["41", "-1", "+007", ""] * 3 + ["4.0", "2147483648"])
@@ -108,7 +113,7 @@ def _landed_lines(random: Random) -> list[dict]:
         return [header] + [random.choice([make()] * 20 + ["", header]) for _ in range(50)]
 
     files = {name: lines(TRANSACTION_HEADER, transaction) for name in LANDED_NAMES}
-    files["x_USER_Registrations.csv"] = lines("﻿" + USER_HEADER, user)
+    files["x_USER_Registrations.csv"] = lines("\ufeff" + USER_HEADER, user)
     files["user_registrations.csv"] = [USER_HEADER]
     files["no_header.csv"] = lines("t1,ann,1,USD,Shop,rent,2025-09-01", transaction)
     files["blank.csv"] = ["", "", ""]

@@ -14,6 +14,9 @@ from txmart.plans import analyses
 from txmart.sources.dataset import BUILD_TIME, INGEST_TIME, table_path
 from txmart.warehouse.catalog import INPUTS, TABLES
 
+# These definitions read archived extracts, unloaded input or earlier builds, which a new warehouse lacks.
+DEFINED_ON_OTHER_INPUTS = {"transactions_as_of_user", "user_change_audit", "check_error_rate", "daily_metrics_drift"}
+
 
 class Shell:
     """Runs commands on one warehouse."""
@@ -55,11 +58,9 @@ def test_tests_run_on_their_own_and_can_fail_the_command(built, awkward_dir):
 def test_every_analysis_runs_on_the_built_tables(built, awkward_dir, command, names):
     def try_out(name: str) -> None:
         rows = built.rows(command, name, "--built", "--run-time", "2025-05-01T07:00+07:00")
-        assert not rows.isEmpty(), name
-        reads_other_inputs = name in ("transactions_as_of_user", "user_change_audit", "error_rate")
-        for definition in definitions.names() & {name, f"check_{name}"}:
-            if not reads_other_inputs:
-                assert_as_defined(rows, awkward_dir, definition)
+        assert rows.isEmpty() == (name == "daily_metrics_drift"), name
+        for definition in definitions.names() & {name, f"check_{name}"} - DEFINED_ON_OTHER_INPUTS:
+            assert_as_defined(rows, awkward_dir, definition)
 
     with ThreadPoolExecutor(5) as pool:
         list(pool.map(try_out, names))

@@ -34,8 +34,8 @@ def test_row_hash_keeps_the_place_of_nulls_and_spells_values_one_way(spark):
 
 
 def test_a_null_has_a_dimension_key_but_no_foreign_key(spark):
-    usd = md5(b"USD").hexdigest()
-    assert evaluate(spark, surrogate_key("x"), "string", ["USD", None]) == {"USD": usd, None: md5(b"_null_").hexdigest()}
+    usd, null = md5(b"USD").hexdigest(), md5(b"_null_").hexdigest()
+    assert evaluate(spark, surrogate_key("x"), "string", ["USD", None]) == {"USD": usd, None: null}
     assert evaluate(spark, foreign_key("x"), "string", ["USD", None]) == {"USD": usd, None: None}
 
 
@@ -105,7 +105,8 @@ def test_slots_must_divide_the_day(spark):
     [
         (labels.age_group, "int", {-1: "18-24", 24: "18-24", 25: "25-34", 64: "55-64", 65: "65+", None: "65+"}),
         (labels.region, "string", {"NY": "Northeast", "DC": "South", "TX": "Other", "ny": "Other", None: "Other"}),
-        (labels.transaction_tier, "int", {100: "low_value", 1000: "medium_value", 1001: "high_value", None: "low_value"}),
+        (labels.transaction_tier, "int", {None: "low_value", 100: "low_value", 101: "medium_value"}),
+        (labels.transaction_tier, "int", {1000: "medium_value", 1001: "high_value"}),
         (labels.frequency_pattern, "int", {20: "occasional", 21: "regular", 50: "regular", 51: "frequent"}),
         (labels.business_type, "string", {"Vargas": "automotive", "Gas & BANKS": "financial", "Café": "other"}),
         (labels.category_group, "string", {"rent": "essential", "Rent": "other", None: "other"}),

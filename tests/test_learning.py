@@ -47,7 +47,8 @@ def test_exposure_equals_ten_plain_passes(request, session, awkward_dir):
     users = {user: float(user in defrauded) for user in merchants_of}
     for _ in range(10):
         merchants = {merchant: fmean(map(users.get, users_of[merchant])) for merchant in users_of}
-        users = {user: 0.15 * (user in defrauded) + 0.85 * fmean(map(merchants.get, merchants_of[user])) for user in users}
+        around = {user: fmean(map(merchants.get, merchants_of[user])) for user in users}
+        users = {user: 0.15 * (user in defrauded) + 0.85 * around[user] for user in users}
 
     expected = [("user", user, len(merchants_of[user]), score) for user, score in users.items()]
     expected += [("merchant", merchant, len(users_of[merchant]), score) for merchant, score in merchants.items()]
@@ -65,8 +66,8 @@ def test_fraud_scores_rank_later_frauds_above_other_payments(spark, sample_dir):
 def test_every_later_payment_is_scored_and_its_own_verdict_plays_no_part(as_if_large, awkward_dir):
     dated = defined_transactions(awkward_dir, "tx_timestamp")
     scored = queries.fraud_score(as_if_large, awkward_dir).collect()
-    later = [(row.source_system, row.tx_id, row.user_id, row.amount) for row in dated if row.tx_timestamp >= LEARN_BEFORE]
-    assert_same_rows([row[:4] for row in scored], later)
+    later = [row for row in dated if row.tx_timestamp >= LEARN_BEFORE]
+    assert_same_rows([row[:4] for row in scored], [(row.source_system, *row[:3]) for row in later])
     assert all(0 <= row.fraud_score <= 1 for row in scored)
 
     earlier = {row.tx_id for row in dated if row.tx_timestamp < LEARN_BEFORE}

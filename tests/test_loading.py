@@ -62,7 +62,7 @@ def test_every_file_and_line_is_accounted_for(warehouse, incoming, land):
     land("header.csv")
     land("partial.csv.tmp", line("x"))
     (incoming / "empty.csv").touch()
-    (incoming / "windows.csv").write_bytes(f"﻿{TRANSACTION_HEADER}\r\n{line('e')}\r\n".encode())
+    (incoming / "windows.csv").write_bytes(f"\ufeff{TRANSACTION_HEADER}\r\n{line('e')}\r\n".encode())
     (incoming / "latin.csv").write_bytes("\n".join([TRANSACTION_HEADER, line("é"), line("f")]).encode("latin-1"))
     (incoming / "New_User_Registrations.csv").write_text(f"{USER_HEADER}\n{USER_LINE}\n")
 
@@ -74,10 +74,9 @@ def test_every_file_and_line_is_accounted_for(warehouse, incoming, land):
         "latin.csv": ("success", 1, 1),
     }
     assert loaded_ids(warehouse) == ["a", "c", "e", "f"]
-    assert_same_rows(
-        warehouse.read("quarantined_lines").selectExpr("file_name || ':' || line_no", "reason"),
-        {"mixed.csv:3": "quoting", "mixed.csv:5": "field_count", "mixed.csv:6": "value", "latin.csv:2": "encoding"}.items(),
-    )
+    reasons = [("mixed.csv", 3, "quoting"), ("mixed.csv", 5, "field_count"), ("mixed.csv", 6, "value")]
+    quarantined = warehouse.read("quarantined_lines").select("file_name", "line_no", "reason")
+    assert_same_rows(quarantined, [*reasons, ("latin.csv", 2, "encoding")])
     assert load(warehouse, incoming, kind=USER_FILES) == {"New_User_Registrations.csv": ("success", 1, 0)}
     user = warehouse.read("raw_user_registrations").first()
     assert (user.age, user.preferred_categories, user.is_active, user.ingested_at) == (41, "rent,health", True, FIRST)
@@ -150,7 +149,8 @@ def test_the_watcher_loads_each_name_once_across_a_failure(spark, warehouse, inc
 
 def statement(*pages: str, filters: str = "", encode=bytes) -> bytes:
     titles = " ".join(f"({title}) Tj 100 0 Td" for title in COLUMN_TITLES)
-    contents = [f"BT 10 750 Td (A bank) Tj 200 0 Td (September) Tj ET BT 10 700 Td {titles} ET {page}" for page in pages]
+    letterhead = "BT 10 750 Td (A bank) Tj 200 0 Td (September) Tj ET"
+    contents = [f"{letterhead} BT 10 700 Td {titles} ET {page}" for page in pages]
     streams = [
         b"1 0 obj << %b >>\nstream\n%b\nendstream endobj\n" % (filters.encode(), encode(content.encode("cp1252")))
         for content in contents
@@ -230,7 +230,9 @@ def test_the_ingest_runs_loads_fail_apart_and_a_restart_repeats_none(warehouse,
     land("first.csv", line("a"), "bad")
     with failing_write("raw_transactions_stream"), pytest.raises(Stop):
         run_ingest(warehouse, str(incoming), FIRST)
-    assert_same_rows(
-        run_ingest(warehouse, str(incoming), FIRST).select("target_table", "rows_before", "rows_loaded", "rows_after"),
-        [("raw_transactions_batch", 1, 0, 1), ("raw_transactions_stream", 0, 1, 1), ("raw_user_registrations", 0, 0, 0)],
-    )
+    summary = run_ingest(warehouse, str(incoming), FIRST).collect()
+    assert {table.target_table: (table.rows_before, table.rows_loaded, table.rows_after) for table in summary} == {
+        "raw_transactions_batch": (1, 0, 1),
+        "raw_transactions_stream": (0, 1, 1),
+        "raw_user_registrations": (0, 0, 0),
+    }

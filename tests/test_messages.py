@@ -49,13 +49,15 @@ def test_every_kind_of_value_under_every_key(spark):
     values = """null "null" "null|" "" "|" true "true" 0 -0 12 "12" "+1.005" "1e2" 1.005 -1005e-3 1E+2 1e-400 1e400
         9999999999999999.994 9999999999999999.995 0.00499999999999999999999999999999999999999999 01 1. .5 +1 NaN
         [] {} ["a"] {"x":1,"x":2} 'a' "\\u0041\\n" "\\ud83d\\ude00" "\\q" "\\\\" nullx"""
-    assert_decoded_as_by_python(spark, [f'{VALID[:-1]}, "{key}": {value}}}' for key in KEYS for value in values.split()])
+    texts = [f'{VALID[:-1]}, "{key}": {value}}}' for key in KEYS for value in values.split()]
+    assert_decoded_as_by_python(spark, texts)
 
 
 def test_only_one_whole_object_is_a_message(spark):
     after = ["", " \n", " x", ",", "}", "]", VALID, f",{VALID}", ', {"closing": true}]}', f'], "items": [{VALID}']
-    others = ["", " ", "null", "7", '"text"', "{}", f"[{VALID}]", f"﻿{VALID}", VALID.replace("tx_id", "\\u0074x_id")]
-    assert_decoded_as_by_python(spark, [VALID + text for text in after] + others + ["{1: 2}", "{null: 2}"])
+    others = ["", " ", "null", "7", '"text"', "{}", "{1: 2}", "{null: 2}", f"[{VALID}]", f"\ufeff{VALID}"]
+    escaped_key = VALID.replace("tx_id", "\\u0074x_id")
+    assert_decoded_as_by_python(spark, [VALID + text for text in after] + others + [escaped_key])
 
 
 def test_payloads_damaged_at_any_place(spark):

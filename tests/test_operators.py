@@ -105,9 +105,8 @@ def test_exact_percentiles_agree_with_numpy(spark):
     groups = {"one": [5], "two": [-1, 2], "many": [0] * 400 + [random.randrange(-(10**4), 10**6) for _ in range(800)]}
     counts = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
     histogram = frame(spark, "key string, value long, n long", counts)
-    sliced = histogram.withColumn(ordered.SLICE, ordered.magnitude_slice("value"))
     fractions = [0.0, 0.25, 0.5, 0.95, 1.0]
-    ranked = ordered.running_totals(sliced, ["key"], ["value"], ["n"]).groupBy("key")
+    ranked = ordered.cumulative_histogram(histogram, ["key"], "value", ["n"]).groupBy("key")
     assert_same_rows(
         ranked.agg(*[ordered.exact_percentile("value", "n", fraction) for fraction in fractions]),
         [(key, *np.quantile(values, fractions).tolist()) for key, values in groups.items()],

@@ -73,7 +73,8 @@ def test_percentiles_are_paid_amounts_within_half_a_percent_of_their_rank(spark,
 def test_heavy_merchants_are_all_found_and_light_ones_left_out(spark, data_dir):
     rows = defined_transactions(data_dir, "merchant")
     channels = Counter(row.source_system for row in rows)
-    shares = {key: count / channels[key[0]] for key, count in Counter((row.source_system, row.merchant) for row in rows).items()}
+    counts = Counter((row.source_system, row.merchant) for row in rows)
+    shares = {(channel, merchant): count / channels[channel] for (channel, merchant), count in counts.items()}
 
     reported = queries.approx_heavy_merchants(spark, data_dir).collect()
     assert {key for key, share in shares.items() if share >= 0.01} <= {merchant[:2] for merchant in reported}

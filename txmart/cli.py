@@ -1,6 +1,7 @@
 """The command line: `txmart COMMAND --warehouse FOLDER ...`, one command for each job that a scheduler starts."""
 
 import logging
+import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -12,7 +13,7 @@ from txmart.ingest.records import CSV_FILES, FILE_KINDS
 from txmart.plans import analyses
 from txmart.session import start_session, utc_now
 from txmart.warehouse import Warehouse
-from txmart.warehouse.catalog import INPUTS, TABLES
+from txmart.warehouse.catalog import INPUTS
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -35,6 +36,12 @@ def _add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
     parser.add_argument(flag, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
+def _add_warehouse(parser: ArgumentParser) -> None:
+    usual = os.environ.get("TXMART_WAREHOUSE")
+    meaning = "the warehouse's root folder (default: $TXMART_WAREHOUSE)"
+    parser.add_argument("--warehouse", default=usual, required=not usual, metavar="FOLDER", help=meaning)
+
+
 def _add_run_time(parser: ArgumentParser) -> None:
     meaning = "the run's time, in UTC unless it names a zone; give a retry the same one (default: now)"
     parser.add_argument("--run-time", type=_utc_time, default=utc_now(), metavar="TIME", help=meaning)
@@ -80,7 +87,7 @@ def make_parser() -> ArgumentParser:
         purpose = purpose or action.__doc__
         own = choices.add_parser(name or action.__name__, help=purpose, description=purpose)
         own.set_defaults(action=action, strict=False)
-        own.add_argument("--warehouse", required=True, metavar="FOLDER", help="the warehouse's root folder")
+        _add_warehouse(own)
         _add_settings(own, "--conf", "a Spark setting")
         for add_arguments in shared:
             add_arguments(own)
@@ -123,7 +130,7 @@ def make_parser() -> ArgumentParser:
 
     command(commands.sql, _add_run_time, _add_output).add_argument("statement")
     compact = command(commands.compact, _add_output)
-    compact.add_argument("tables", nargs="*", choices=TABLES, metavar="TABLE", help="(default: all)")
+    compact.add_argument("tables", nargs="*", choices=commands.COMPACTED_TABLES, metavar="TABLE", help="(default: all)")
     return parser
 
 

@@ -43,6 +43,9 @@ INCREMENTS = {
     "current_transactions": increments.merge_transactions,
 }
 
+# The loader tells from the labels of these two tables' loads what is left to do, so they stay as they are.
+COMPACTED_TABLES = [name for name in TABLES if name not in ("file_claims", "file_loads")]
+
 
 def _messages(warehouse: Warehouse, given: Namespace) -> DataFrame:
     if given.kafka:
@@ -134,7 +137,7 @@ def sql(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 def compact(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Fold tables' small loads into one, and list the folders that are superseded and may be expired."""
-    tables = given.tables or [name for name in TABLES if name not in ("file_claims", "file_loads")]
+    tables = given.tables or COMPACTED_TABLES
     for name in tables:
         log.info("compacting %s", name)
         if name == "raw_transactions_stream":

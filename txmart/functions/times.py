@@ -95,6 +95,6 @@ def fiscal_periods(day: str) -> dict[str, Column]:
 
 
 def month_partition(time: str) -> Column:
-    """The storage partition of a time, such as 202506. Missing times and stray ones from before the calendar share 0."""
+    """The storage partition of a time, such as 202506. Missing times and those before the calendar share 0."""
     day = f"cast({time} AS date)"
     return F.expr(f"if({day} >= DATE '{rules.CALENDAR_START}', year({day}) * 100 + month({day}), 0)")

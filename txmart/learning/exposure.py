@@ -13,7 +13,7 @@ from txmart.session import cached, shuffle_partitions
 # The weight of a user's own record against that of their merchants.
 OWN_WEIGHT = 0.15
 # Scores are stored after so many passes, which keeps plans short and the loss of an executor cheap.
-PASSES_PER_PLAN = 2
+PASSES_PER_PLAN = 4
 
 _OWN_RECORD = "double(max(had_fraud))"
 _MERCHANT_SCORE = "avg(exposure)"
@@ -54,10 +54,10 @@ def fraud_exposure(transactions: DataFrame, verdicts: DataFrame, passes: int = 1
             _passing_on(links, "user_id", "merchant", _MERCHANT_SCORE) as to_merchants,
             _passing_on(links, "merchant", "user_id", _USER_SCORE) as to_users,
         ):
-            for done in range(passes):
-                if done and done % PASSES_PER_PLAN == 0:
-                    users = scratch.store(users)
+            for passes_left in reversed(range(passes)):
                 merchants = to_merchants(users)
+                if passes_left % PASSES_PER_PLAN == 0:
+                    merchants = scratch.store(merchants)
                 users = to_users(merchants)
 
             figures = ["neighbour_count", "exposure"]

@@ -1,9 +1,15 @@
-"""A forecast of each category's daily number of transactions: a weekly trend, shared out over the weekdays."""
+"""A forecast of each category's daily number of transactions.
+
+A straight line is fitted to the category's weekly totals, with recent weeks weighing more. The line gives the
+total of a future week, and the category's weekday pattern shares that out over the days. All categories are
+fitted at once, by one aggregation.
+"""
 
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from txmart.functions import named
 from txmart.functions.times import day_of
@@ -16,17 +22,42 @@ HALF_LIFE_WEEKS = 10
 COMMON_PATTERN_WEIGHT = 500
 BASELINE_DAYS = 28
 
+_PAYMENTS_BY_WEEKDAY = f"array({', '.join(f'sum(if(weekday(day) = {day}, payments, 0))' for day in range(7))})"
+
 
-def _trend_weights(weeks: int) -> list[str]:
-    """What each week's total adds to the last week's level and to the weekly slope, as two SQL arrays.
+def _trend(weeks: int) -> dict[str, Column]:
+    """Two aggregates of daily counts: the line's `level` in the last week, and its `slope` per week.
 
-    A weighted least-squares line is linear in the totals, so it is one sum per category, and empty weeks count as 0.
+    A weighted least-squares fit is linear in the weekly totals, with coefficients that depend only on the
+    number of weeks. So each is one weighted sum, to which a week without rows rightly adds nothing.
     """
     weeks_back = np.arange(weeks)
     root_weights = np.sqrt(0.5 ** (weeks_back / HALF_LIFE_WEEKS))
     design = np.column_stack([np.ones(weeks), -weeks_back])
-    estimator = np.linalg.pinv(design * root_weights[:, None]) * root_weights
-    return [f"array({', '.join(f'{weight!r}D' for weight in row)})" for row in estimator.tolist()]
+    level, slope = (np.linalg.pinv(design * root_weights[:, None]) * root_weights).tolist()
+
+    def weighted_sum(coefficients: list[float]) -> Column:
+        by_week = f"array({', '.join(f'{coefficient!r}D' for coefficient in coefficients)})"
+        return F.expr(f"coalesce(sum(payments * get({by_week}, int(days_back div 7))), 0)")
+
+    return {"level": weighted_sum(level), "slope": weighted_sum(slope)}
+
+
+def _fit(past: DataFrame, weeks: int) -> DataFrame:
+    """One row per category: its trend, each weekday's share of a week, and its recent daily mean."""
+    categories = past.groupBy("category").agg(
+        *named(
+            **_trend(weeks),
+            by_weekday=_PAYMENTS_BY_WEEKDAY,
+            overall="sum(payments)",
+            baseline_count=f"sum(if(days_back < {BASELINE_DAYS}, payments, 0)) / {BASELINE_DAYS}",
+        )
+    )
+    everything = past.agg(*named(by_weekday=_PAYMENTS_BY_WEEKDAY, overall="sum(payments)"))
+    common_shares = everything.selectExpr("transform(by_weekday, payments -> payments / overall)").scalar()
+    blend = f"(own, common) -> (own + {COMMON_PATTERN_WEIGHT} * common) / (overall + {COMMON_PATTERN_WEIGHT})"
+    compared = categories.withColumn("common_shares", common_shares)
+    return with_columns(compared, weekday_shares=f"zip_with(by_weekday, common_shares, {blend})")
 
 
 def forecast_volume(transactions: DataFrame, first_day: date, last_day: date, days_ahead: int = 28) -> DataFrame:
@@ -35,33 +66,20 @@ def forecast_volume(transactions: DataFrame, first_day: date, last_day: date, da
     if weeks < 1:
         raise ValueError("a forecast needs at least one week to learn from")
     dated = with_columns(transactions.where("category IS NOT NULL"), day=day_of("tx_timestamp"))
-    in_reach = dated.where(f"day BETWEEN DATE '{first_day}' AND DATE '{last_day + timedelta(days_ahead)}'")
+    in_reach = dated.where(F.col("day").between(first_day, last_day + timedelta(days_ahead)))
     counts = materialize(in_reach.groupBy("category", "day").agg(*named(payments="count(*)")))
-    past = with_columns(counts, days_back=f"datediff(DATE '{last_day}', day)").where("days_back >= 0")
+    past = with_columns(counts, days_back=F.datediff(F.lit(last_day), "day")).where("days_back >= 0")
 
-    by_weekday = [f"sum(if(weekday(day) = {weekday}, payments, 0))" for weekday in range(7)]
-    common_pattern = past.selectExpr(f"array({', '.join(f'{count} / sum(payments)' for count in by_weekday)})").scalar()
-    level, slope = (f"coalesce(sum(payments * get({row}, int(days_back div 7))), 0)" for row in _trend_weights(weeks))
-    series = past.groupBy("category").agg(
-        *named(
-            level=level,
-            slope=slope,
-            payments="sum(payments)",
-            by_weekday=f"array({', '.join(by_weekday)})",
-            baseline_count=f"sum(if(days_back < {BASELINE_DAYS}, payments, 0)) / {BASELINE_DAYS}",
-        )
-    )
-    prior = COMMON_PATTERN_WEIGHT
-    ahead = with_columns(
-        series.withColumn("common", common_pattern).selectExpr("*", f"explode(sequence(1, {days_ahead})) AS ahead"),
-        day=f"date_add(DATE '{last_day}', ahead)",
-        share=f"(by_weekday[weekday(day)] + {prior} * common[weekday(day)]) / (payments + {prior})",
+    # The level belongs to the middle of the last week, which is three days before its end.
+    days = with_columns(
+        _fit(past, weeks).selectExpr("*", f"explode(sequence(1, {days_ahead})) AS ahead"),
+        day=F.date_add(F.lit(last_day), "ahead"),
         week_total="greatest(level + slope * (ahead + 3) / 7, 0)",
     )
-    return ahead.join(counts.withColumnRenamed("payments", "actual"), ["category", "day"], "left").selectExpr(
+    return days.join(counts, ["category", "day"], "left").selectExpr(
         "category",
         "day AS forecast_date",
-        "week_total * share AS forecast_count",
+        "week_total * weekday_shares[weekday(day)] AS forecast_count",
         "baseline_count",
-        "coalesce(actual, 0) AS actual_count",
+        "coalesce(payments, 0) AS actual_count",
     )

@@ -1,4 +1,8 @@
-"""A fraud score for transactions, learned from the verdicts on earlier ones."""
+"""A fraud score for transactions, learned from the verdicts on earlier ones.
+
+A payment is described by how it stands out: from the user's usual amounts, currencies and pace, and from the
+amounts in its category. That evidence draws on all payments but on no verdict. A logistic regression weighs it.
+"""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from txmart.functions import named, times
 from txmart.operators.joins import lookup
 from txmart.operators.projection import with_columns
-from txmart.scratch import materialize
+from txmart.scratch import ScratchFolder, materialize, workspace
 from txmart.session import in_parallel
 
 BURST_SLOT = timedelta(minutes=10)
@@ -59,38 +63,48 @@ def _bursts(payments: DataFrame) -> DataFrame:
     return counted.where("is_used AND nearby_payments > 1").drop("is_used")
 
 
-def _evidence(wanted: DataFrame, payments: DataFrame, users: DataFrame) -> DataFrame:
-    """The `FIGURES` and `CLASSES` of some payments, which set them against all payments but against no verdict."""
-    usual = payments.groupBy("category").agg(*named(category_log_amount="avg(log_amount)"))
-    contexts = {("category",): usual, ("user_id", "currency"): _habits(payments, users), ("user_id", "slot"): _bursts(payments)}
-    stored = in_parallel(payments.sparkSession, [partial(materialize, context) for context in contexts.values()])
+def _evidence(wanted: DataFrame, payments: DataFrame, users: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """The `FIGURES` and `CLASSES` of the wanted payments. Each context is stored first, so that its size is known."""
+    contexts = {
+        ("category",): payments.groupBy("category").agg(*named(category_log_amount="avg(log_amount)")),
+        ("user_id", "currency"): _habits(payments, users),
+        ("user_id", "slot"): _bursts(payments),
+    }
+    stored = in_parallel(payments.sparkSession, [partial(scratch.store, context) for context in contexts.values()])
     for key, context in zip(contexts, stored):
         wanted = lookup(wanted, context, key, ["tx_id"], count_in=payments)
     figures = [f"coalesce(double({figure}), 0) AS {name}" for name, figure in FIGURES.items()]
     return wanted.selectExpr(*dict.fromkeys(IDENTITY + CLASSES), "label", *figures)
 
 
+def _classifier() -> Pipeline:
+    """The untrained model. Classes are hashed, so that it needs no list of them and takes unseen ones."""
+    return Pipeline(
+        stages=[
+            FeatureHasher(inputCols=list(CLASSES), outputCol="classes", numFeatures=HASHED_CLASSES),
+            VectorAssembler(inputCols=[*FIGURES, "classes"], outputCol="features"),
+            LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+        ]
+    )
+
+
 def score_fraud(transactions: DataFrame, users: DataFrame, verdicts: DataFrame, since: datetime) -> DataFrame:
-    """Score every transaction from `since` on, by a logistic regression on the verdicts of those before.
+    """Score every transaction from `since` on, by what the verdicts on those before teach.
 
     Unless both verdicts occur among those there is nothing to tell apart, and all get the smoothed rate of fraud.
     """
     dated = transactions.where("tx_timestamp IS NOT NULL").select(*IDENTITY, "currency", "category", "tx_timestamp")
     slot = times.slot_start("tx_timestamp", BURST_SLOT)
-    payments = materialize(with_columns(dated, log_amount="log1p(abs(amount))", slot=slot))
     is_later = F.col("tx_timestamp") >= times.time_literal(since)
-    judged = payments.where(~is_later).join(verdicts.selectExpr("tx_id", "double(is_fraud) AS label"), "tx_id")
-    wanted = judged.unionByName(payments.where(is_later), allowMissingColumns=True)
-    evidence = materialize(_evidence(wanted, payments, users))
+    with workspace(transactions.sparkSession) as scratch:
+        payments = scratch.store(with_columns(dated, log_amount="log1p(abs(amount))", slot=slot))
+        judged = payments.where(~is_later).join(verdicts.selectExpr("tx_id", "double(is_fraud) AS label"), "tx_id")
+        wanted = judged.unionByName(payments.where(is_later), allowMissingColumns=True)
+        evidence = materialize(_evidence(wanted, payments, users, scratch))
     training, later = evidence.where("label IS NOT NULL"), evidence.where("label IS NULL")
 
     cases, frauds = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if frauds in (0, cases):
         return later.select(*IDENTITY, F.lit((frauds + 1) / (cases + 2)).alias("fraud_score"))
-    stages = [
-        FeatureHasher(inputCols=list(CLASSES), outputCol="classes", numFeatures=HASHED_CLASSES),
-        VectorAssembler(inputCols=[*FIGURES, "classes"], outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
-    ]
-    scored = Pipeline(stages=stages).fit(training).transform(later)
+    scored = _classifier().fit(training).transform(later)
     return scored.select(*IDENTITY, vector_to_array("probability")[1].alias("fraud_score"))

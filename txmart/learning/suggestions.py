@@ -18,7 +18,7 @@ from txmart.operators.dedup import first_per_key, top_per_key
 from txmart.operators.joins import lookup
 from txmart.operators.ordered import in_even_slices, running_totals
 from txmart.schemas import TEXT, record
-from txmart.scratch import materialize
+from txmart.scratch import materialize, workspace
 from txmart.session import local_rows
 
 
@@ -30,12 +30,19 @@ def _first_tastes(links: DataFrame, groups: int) -> DataFrame:
     return local_rows(links.sparkSession, rows, record(merchant=TEXT, weights=ArrayType(DoubleType())))
 
 
+def _lengths(tastes: DataFrame, groups: int) -> list[float]:
+    """The length of each group's taste, as a vector over all merchants; 1 for a group without members."""
+    lengths = tastes.selectExpr(*[f"sqrt(sum(pow(weights[{group}], 2)))" for group in range(groups)]).first()
+    return [length or 1.0 for length in lengths]
+
+
 def _members(links: DataFrame, tastes: DataFrame, lengths: Sequence[float]) -> DataFrame:
     """Each user's number of merchants, and the group whose taste is closest to theirs by cosine."""
-    fits = ", ".join(f"sum(sqrt(payments) * weights[{group}]) / {length!r}D" for group, length in enumerate(lengths))
+    fits = [F.expr(f"sum(sqrt(payments) * weights[{group}]) / {length!r}D") for group, length in enumerate(lengths)]
     users = lookup(links, tastes, ["merchant"], ["user_id"]).groupBy("user_id")
-    fitted = users.agg(*named(merchants="count(*)", fits=f"array({fits})"))
-    return fitted.selectExpr("user_id", "merchants", "int(coalesce(array_position(fits, array_max(fits)) - 1, 0)) AS taste")
+    fitted = users.agg(*named(merchants="count(*)", fits=F.array(*fits)))
+    closest = "int(array_position(fits, array_max(fits))) - 1"
+    return fitted.selectExpr("user_id", "merchants", f"coalesce({closest}, 0) AS taste")
 
 
 def _tastes(links: DataFrame, members: DataFrame, groups: int) -> DataFrame:
@@ -72,13 +79,13 @@ def suggest_merchants(
 ) -> DataFrame:
     """For each user who paid before `as_of`, up to `count` merchants that were new to them then, best first."""
     paid = transactions.dropna(subset=["user_id", "merchant"]).where(F.col("tx_timestamp") < time_literal(as_of))
-    links = materialize(paid.groupBy("user_id", "merchant").agg(*named(payments="count(*)")))
-    tastes = _first_tastes(links, groups)
-    for _ in range(passes):
-        lengths = tastes.selectExpr(*[f"sqrt(sum(pow(weights[{group}], 2)))" for group in range(groups)]).first()
-        members = materialize(_members(links, tastes, [length or 1.0 for length in lengths]))
-        tastes = materialize(_tastes(links, members, groups))
-    rankings = materialize(_rankings(tastes))
-    places = materialize(_free_places(links, members, rankings, count))
+    with workspace(transactions.sparkSession) as scratch:
+        links = scratch.store(paid.groupBy("user_id", "merchant").agg(*named(payments="count(*)")))
+        tastes = _first_tastes(links, groups)
+        for _ in range(max(passes, 1)):
+            members = scratch.store(_members(links, tastes, _lengths(tastes, groups)))
+            tastes = scratch.store(_tastes(links, members, groups))
+        rankings = materialize(_rankings(tastes))
+        places = materialize(_free_places(links, members, rankings, count))
     suggestions = lookup(places, rankings, ["taste", "place"], ["user_id"], "inner")
     return suggestions.select("user_id", "suggestion_rank", "merchant")

@@ -65,13 +65,17 @@ def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], co
     return _over_slices(rows, carried, key, order, running | overall)
 
 
-def magnitude_slice(value: str) -> Column:
-    """A slice for ordering distinct amounts, which needs no look at the data."""
-    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD})")
+def cumulative_histogram(histogram: DataFrame, key: Sequence[str], value: str, columns: Sequence[str]) -> DataFrame:
+    """The `running_totals` of a histogram, which has one row per key and amount, in order of the amounts.
+
+    Distinct amounts can be sliced by their magnitude, which needs no look at the data.
+    """
+    magnitude = F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_SLICES_PER_E_FOLD})")
+    return running_totals(histogram.withColumn(SLICE, magnitude), key, [value], columns)
 
 
 def exact_percentile(value: str, count: str, fraction: float) -> Column:
-    """An aggregate: the interpolated percentile of a histogram to which `running_totals` of `count` were added."""
+    """An aggregate: the interpolated percentile of a `cumulative_histogram` of the column `count`."""
     position = f"{fraction} * (overall_{count} - 1)"
     below = f"double(min({value}) FILTER (WHERE running_{count} > floor({position})))"
     above = f"double(min({value}) FILTER (WHERE running_{count} > ceil({position})))"

@@ -86,6 +86,10 @@ def _orphans(data: Inputs) -> DataFrame:
     return model_checks.orphans({name: data.warehouse.read(name) for name in model_checks.STAR_TABLES})
 
 
+def _metric_drift(data: Inputs) -> DataFrame:
+    return model_checks.metric_drift(data.warehouse.read("int_transactions_metrics"), data.transactions)
+
+
 def _volume_forecast(data: Inputs) -> DataFrame:
     today = data.as_of.date()
     return forecast_volume(data.transactions, today - FORECAST_HISTORY, today - timedelta(days=1))
@@ -133,6 +137,8 @@ CHECKS: dict[str, Analysis] = {
     "references": _orphans,
     "users_across_sources": lambda data: model_checks.unmatched_users(data.transactions, data.users),
     "cross_channel_duplicates": lambda data: model_checks.cross_channel_duplicates(data.transactions),
+    "transaction_corrections": lambda data: model_checks.corrections(*data.raw_transactions),
+    "daily_metrics_drift": _metric_drift,
 }
 
 LEARNED: dict[str, Analysis] = {

@@ -40,7 +40,9 @@ def check_inputs(warehouse: Warehouse, folder: str, kinds: Sequence[FileKind] =
 
 
 def _row_counts(warehouse: Warehouse, column: str) -> list[DataFrame]:
-    return [warehouse.read(name).selectExpr(f"'{name}' AS target_table", f"count(*) AS {column}") for name in RAW_TABLES]
+    """Each raw table's number of rows. A read is tied to the loads that exist now, whenever it is run."""
+    tables = {name: warehouse.read(name) for name in RAW_TABLES}
+    return [rows.selectExpr(f"'{name}' AS target_table", f"count(*) AS {column}") for name, rows in tables.items()]
 
 
 def run_ingest(

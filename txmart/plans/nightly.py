@@ -9,16 +9,16 @@ from datetime import datetime
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from txmart.functions import named
+from txmart.functions import named, quoted
 from txmart.functions.measures import total
 from txmart.functions.times import time_literal
 from txmart.models import dimensions, facts, incremental, snapshots, staging
 from txmart.models.incremental import stamped
 from txmart.models.intermediate import enrich
-from txmart.operators.projection import grouped_by_all, union_all, with_columns
+from txmart.operators.projection import union_all, with_columns
 from txmart.quality.data_tests import run_tests
 from txmart.reports import sketches
-from txmart.schemas import RAW_TABLES, TOTAL
+from txmart.schemas import RAW_TABLES
 from txmart.scratch import materialize
 from txmart.warehouse import Warehouse
 from txmart.warehouse.catalog import TABLES
@@ -263,15 +263,9 @@ def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame], run_time
 def model_summary(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's layer, number of rows and sum of amounts."""
 
-    def amounts(model: str, rows: DataFrame) -> DataFrame:
+    def summary(model: str, rows: DataFrame) -> DataFrame:
         amount = next((name for name in ("amount", "total_amount") if name in rows.columns), "NULL")
-        return rows.selectExpr(
-            f"'{model}' AS model",
-            f"'{layer_of(model)}' AS layer",
-            "true AS is_row",
-            f"cast({amount} AS {TOTAL.simpleString()}) AS amount",
-        )
+        names = named(model=quoted(model), layer=quoted(layer_of(model)))
+        return rows.select(*names, *named(row_count="count(*)", total_amount=total(amount)))
 
-    rows = union_all(amounts(model, rows) for model, rows in models.items())
-    summaries = grouped_by_all(rows, ["model", "layer"], [(model, layer_of(model)) for model in models])
-    return summaries.agg(*named(row_count="count(is_row)", total_amount=total("amount")))
+    return union_all(summary(model, rows) for model, rows in models.items())

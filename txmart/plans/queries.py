@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from txmart import schemas
 from txmart.functions import named
 from txmart.ingest.queries import incoming_folder
+from txmart.models.staging import read_transactions
 from txmart.operators.projection import union_all, with_columns
 from txmart.plans import drills, increments
 from txmart.plans.increments import past_runs, run_number
 from txmart.plans.ingest import run_ingest
 from txmart.plans.nightly import NightlyBuild, check_models, layer_of, model_summary
 from txmart.plans.refresh import refresh_everything
+from txmart.quality.model_checks import metric_drift
 from txmart.sources.dataset import BUILD_TIME, BUILD_TIMES, INGEST_TIME, stream_table
 from txmart.streaming.queries import replay_topic
 from txmart.warehouse import Warehouse
@@ -46,6 +48,12 @@ def daily_metrics_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_run_numbers(warehouse.read("int_transactions_metrics"), run_no="built_at")
 
 
+def daily_metrics_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily groups that three insert-only runs leave with other figures than the valid transactions give."""
+    stored = _backfilled(spark, data_dir, increments.append_metrics).read("int_transactions_metrics")
+    return metric_drift(stored, read_transactions(spark, data_dir))
+
+
 def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics after three runs that each replace the groups they touch."""
     rows = _backfilled(spark, data_dir, increments.refresh_metrics).read("int_transactions_metrics")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from txmart.functions import named
+from txmart.functions import named, quoted
 from txmart.functions.measures import tally
 from txmart.operators.projection import grouped_by_all, union_all, with_columns
 from txmart.schemas import USER_ATTRIBUTES
@@ -20,10 +20,15 @@ class Expectation:
     keys: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All columns under test."""
+        return self.keys + self.required
+
     @property
     def tests(self) -> list[tuple[str, str]]:
         """The column and the name of each test."""
-        return [(name, "not_null") for name in self.keys + self.required] + [(name, "unique") for name in self.keys]
+        return [(name, "not_null") for name in self.columns] + [(name, "unique") for name in self.keys]
 
 
 EXPECTATIONS = {
@@ -48,13 +53,15 @@ EXPECTATIONS = {
 }
 
 
-def _suspect_values(model: str, rows: DataFrame, expected: Expectation) -> DataFrame:
-    """Every value of a key and every null of a required column. Without keys the scan can skip files without nulls."""
-    columns = expected.keys + expected.required
+def _suspect_values(rows: DataFrame, expected: Expectation, numbers: Mapping[str, int]) -> DataFrame:
+    """Every value of a key and every null of a required column, each with its column's number.
+
+    Where a table has no keys, the scan skips the files without nulls.
+    """
     if not expected.keys:
-        rows = rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
-    cells = ", ".join(f"'{name}', {name in expected.keys}, cast({name} AS string)" for name in columns)
-    values = rows.selectExpr(f"'{model}' AS model", f"stack({len(columns)}, {cells}) AS (column_name, is_key, value)")
+        rows = rows.where(" OR ".join(f"{name} IS NULL" for name in expected.columns))
+    cells = ", ".join(f"{number}, {name in expected.keys}, string({name})" for name, number in numbers.items())
+    values = rows.selectExpr(f"stack({len(numbers)}, {cells}) AS (number, is_key, value)")
     return values.where("is_key OR value IS NULL")
 
 
@@ -64,11 +71,17 @@ def run_tests(tables: Mapping[str, DataFrame], expectations: Mapping[str, Expect
     A not-null test fails once per row with a null, a uniqueness test once per value that repeats.
     """
     tested = [model for model in tables if model in expectations]
-    values = union_all(_suspect_values(model, tables[model], expectations[model]) for model in tested)
-    counts = values.groupBy("model", "column_name", "value").count().where("value IS NULL OR count > 1")
-    found = counts.selectExpr(
-        "model",
-        "column_name",
+    columns = [(model, name) for model in tested for name in expectations[model].columns]
+
+    def suspects(model: str) -> DataFrame:
+        numbers = {name: number for number, (owner, name) in enumerate(columns) if owner == model}
+        return _suspect_values(tables[model], expectations[model], numbers)
+
+    counts = union_all(map(suspects, tested)).groupBy("number", "value").count()
+    models, names = zip(*columns)
+    found = counts.where("value IS NULL OR count > 1").selectExpr(
+        f"array({quoted(*models)})[number] AS model",
+        f"array({quoted(*names)})[number] AS column_name",
         "if(value IS NULL, 'not_null', 'unique') AS test_name",
         "if(value IS NULL, count, 1) AS failures",
     )

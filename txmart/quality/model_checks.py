@@ -1,16 +1,19 @@
-"""Checks on the staged and built data: accuracy, referential integrity, and agreement between the sources."""
+"""Checks on the staged and built data: accuracy, referential integrity, agreement between sources, and corrections."""
 
 from collections.abc import Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmart import rules
 from txmart.functions import named, quoted, times
 from txmart.functions.keys import match_text
-from txmart.functions.measures import tally
+from txmart.functions.measures import tally, total_or_zero
+from txmart.models.intermediate import METRIC_GROUP, enrich
+from txmart.models.staging import stage_batch, stage_stream
+from txmart.operators.joins import lookup
 from txmart.operators.projection import grouped_by_all, union_all, with_columns
 from txmart.reports.channels import channel_activity
 from txmart.schemas import TOTAL, TRANSACTION_COLUMNS
@@ -127,29 +130,69 @@ def unmatched_users(transactions: DataFrame, users: DataFrame) -> DataFrame:
     return issues.join(spellings, alike, "left").drop("spelling")
 
 
+def _differing_fields(one: str, other: str) -> Column:
+    """The names of the fields in which two aliased transactions differ, joined by commas."""
+    names = [f"if({one}.{name} <=> {other}.{name}, NULL, '{name}')" for name in TRANSACTION_COLUMNS[1:]]
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
+
+
 def cross_channel_duplicates(transactions: DataFrame) -> DataFrame:
     """The transactions that came by both channels, and the fields in which the two disagree.
 
     Times are compared to the second, since files seldom carry fractions.
     """
+    in_seconds = transactions.withColumn("tx_timestamp", times.slot_start("tx_timestamp", timedelta(seconds=1)))
+    batch = in_seconds.where(F.col("source_system") == rules.BATCH).alias("batch")
+    stream = in_seconds.where(F.col("source_system") == rules.STREAM).alias("stream")
+    comparison = named(
+        batch_amount="batch.amount",
+        stream_amount="stream.amount",
+        amount_gap=F.expr("batch.amount - stream.amount").cast(TOTAL),
+        differing_fields=_differing_fields("batch", "stream"),
+    )
+    return batch.join(stream, "tx_id").select("tx_id", "batch.source_file", *comparison)
 
-    def side(channel: str, name: str) -> DataFrame:
-        rows = transactions.where(F.col("source_system") == channel)
-        rows = rows.withColumn("tx_timestamp", times.slot_start("tx_timestamp", timedelta(seconds=1)))
-        return rows.alias(name)
 
-    differing = ", ".join(f"if(batch.{name} <=> stream.{name}, NULL, '{name}')" for name in TRANSACTION_COLUMNS[1:])
-    return (
-        side(rules.BATCH, "batch")
-        .join(side(rules.STREAM, "stream"), "tx_id")
-        .select(
+def corrections(raw_batch: DataFrame, raw_stream: DataFrame) -> DataFrame:
+    """The audit trail of transactions: each content that was loaded but doesn't count, beside the one that does.
+
+    Staging drops these silently, so this is where to look when a figure for a past day has changed.
+    Rows without a tx_id correct nothing and are left out.
+    """
+
+    def of_channel(channel: str, raw: DataFrame, staged: DataFrame, load_time: str) -> DataFrame:
+        contents = raw.groupBy(*TRANSACTION_COLUMNS).agg(*named(first_loaded_at=f"min({load_time})"))
+        valid = staged.selectExpr("tx_id", f"struct({', '.join(TRANSACTION_COLUMNS[1:])}, {load_time}) AS valid")
+        compared = lookup(contents.alias("old"), valid, ["tx_id"], TRANSACTION_COLUMNS, "inner", count_in=raw)
+        return compared.select(
+            F.lit(channel).alias("source_system"),
             "tx_id",
-            "batch.source_file",
+            "first_loaded_at",
             *named(
-                batch_amount="batch.amount",
-                stream_amount="stream.amount",
-                amount_gap=F.expr("batch.amount - stream.amount").cast(TOTAL),
-                differing_fields=f"concat_ws(',', {differing})",
+                valid_loaded_at=f"valid.{load_time}",
+                changed_fields=_differing_fields("old", "valid"),
+                old_amount="old.amount",
+                valid_amount="valid.amount",
             ),
         )
+
+    from_files = of_channel(rules.BATCH, raw_batch, stage_batch(raw_batch), "ingested_at")
+    streamed = of_channel(rules.STREAM, raw_stream, stage_stream(raw_stream), "airflow_ingested_at")
+    return from_files.union(streamed).where("changed_fields <> ''")
+
+
+def metric_drift(stored_metrics: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The daily groups whose stored count or amount is no longer what the valid transactions add up to.
+
+    Insert-only metrics miss late rows and keep corrected ones. This shows by how much, and so when to refresh them.
+    """
+    stored = stored_metrics.selectExpr(*METRIC_GROUP, "true AS is_stored", "transaction_count", "total_amount")
+    actual = enrich(transactions).selectExpr(*METRIC_GROUP, "false", "1", "amount")
+    figures = named(
+        stored_count=tally("if(is_stored, transaction_count, 0)"),
+        actual_count=tally("if(is_stored, 0, transaction_count)"),
+        stored_amount=total_or_zero("if(is_stored, total_amount, 0)"),
+        actual_amount=total_or_zero("if(is_stored, 0, total_amount)"),
     )
+    groups = stored.union(actual).groupBy(*METRIC_GROUP).agg(*figures)
+    return groups.where("stored_count <> actual_count OR stored_amount <> actual_amount")

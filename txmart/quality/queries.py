@@ -78,3 +78,8 @@ def check_users_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_channel_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that came by both channels and so count twice in the facts."""
     return model_checks.cross_channel_duplicates(read_transactions(spark, data_dir))
+
+
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each content of a transaction that another has replaced, and the fields that changed."""
+    return model_checks.corrections(*read_raw_transactions(spark, data_dir))

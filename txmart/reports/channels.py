@@ -85,13 +85,8 @@ def spend_by_source(transactions: DataFrame) -> DataFrame:
         *named(payments="if(grouping(amount) = 0, count(*), 0)")
     )
     histogram = counts.groupBy("source_system", "amount").agg(*named(payments="sum(payments)", users="count(user_id)"))
-    histogram = with_columns(
-        histogram,
-        amounts="if(amount IS NULL, 0, payments)",
-        spent="amount * payments",
-        **{ordered.SLICE: ordered.magnitude_slice("amount")},
-    )
-    ranked = ordered.running_totals(histogram, ["source_system"], ["amount"], ["amounts", "spent"])
+    weighted = with_columns(histogram, amounts="if(amount IS NULL, 0, payments)", spent="amount * payments")
+    ranked = ordered.cumulative_histogram(weighted, ["source_system"], "amount", ["amounts", "spent"])
     squares = "sum(amounts * pow(amount - try_divide(double(overall_spent), overall_amounts), 2))"
     return ranked.groupBy("source_system").agg(
         *named(

@@ -7,7 +7,7 @@ from txmart.functions import labels, named
 from txmart.functions.measures import ratio, tally, total, total_or_zero
 from txmart.functions.times import month_of
 from txmart.models.dimensions import user_category_bridge
-from txmart.operators.ordered import SLICE, exact_percentile, magnitude_slice, running_totals
+from txmart.operators.ordered import cumulative_histogram, exact_percentile
 from txmart.operators.projection import with_columns
 from txmart.reports.rollups import month_before, over_users, per_user
 from txmart.schemas import TOTAL
@@ -40,7 +40,7 @@ def lifetime_value_by_risk(transactions: DataFrame, users: DataFrame) -> DataFra
     histogram = valued.groupBy("risk_profile", *named(value="coalesce(amount, 0)")).agg(
         *named(users="count(*)", paying="count(payments)")
     )
-    ranked = running_totals(histogram.withColumn(SLICE, magnitude_slice("value")), ["risk_profile"], ["value"], ["users"])
+    ranked = cumulative_histogram(histogram, ["risk_profile"], "value", ["users"])
     return ranked.groupBy("risk_profile").agg(
         *named(
             user_count="sum(users)",
@@ -81,7 +81,10 @@ def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
 
 
 def preference_vs_spend(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """For each preferred category, how much of its fans' money really goes there."""
+    """For each preferred category, how much of its fans' money really goes there.
+
+    One pass sums up each user's spending both per category and overall. A preference then looks up these two rows.
+    """
     levels = [["user_id", "category"], ["user_id"]]
     spending = transactions.groupingSets(levels, "user_id", "category").agg(
         *named(is_overall="grouping(category) = 1", payments="count(*)", spent="sum(amount)")
@@ -89,18 +92,14 @@ def preference_vs_spend(transactions: DataFrame, users: DataFrame) -> DataFrame:
     wanted = user_category_bridge(users).selectExpr(
         "user_id", "category_name", "stack(2, category_name, false, '', true) AS (category, is_overall)"
     )
-    spending = spending.fillna("", ["category"])
-    figures = (
-        wanted.join(spending, ["user_id", "category", "is_overall"], "left")
-        .groupBy("category_name")
-        .agg(
-            *named(
-                preferring_users="count_if(is_overall)",
-                buying_users="count_if(NOT is_overall AND payments > 0)",
-                transaction_count=tally("if(is_overall, 0, payments)"),
-                matched_amount=total_or_zero("if(is_overall, 0, spent)"),
-                overall_amount=total_or_zero("if(is_overall, spent, 0)"),
-            )
+    found = wanted.join(spending.fillna("", ["category"]), ["user_id", "category", "is_overall"], "left")
+    figures = found.groupBy("category_name").agg(
+        *named(
+            preferring_users="count_if(is_overall)",
+            buying_users="count_if(NOT is_overall AND payments > 0)",
+            transaction_count=tally("if(is_overall, 0, payments)"),
+            matched_amount=total_or_zero("if(is_overall, 0, spent)"),
+            overall_amount=total_or_zero("if(is_overall, spent, 0)"),
         )
     )
     return with_columns(figures, wallet_share=ratio("matched_amount", "overall_amount"))

@@ -8,7 +8,7 @@ from txmart.functions.measures import ratio, tally, total_or_zero
 from txmart.models.facts import user_months
 from txmart.operators.joins import lookup
 from txmart.operators.projection import with_columns
-from txmart.scratch import materialize
+from txmart.scratch import materialize, workspace
 from txmart.warehouse import Warehouse
 
 UNUSUAL_DEVIATIONS = 3
@@ -40,7 +40,11 @@ def risky_merchants(transactions: DataFrame, top: int = 100) -> DataFrame:
 
 
 def _beyond_norm() -> Column:
-    """Whether `amount` is unusual. Doubles decide, except right at the bound, where exact decimals do."""
+    """Whether `amount` is unusual. Doubles decide, except so close to the bound that their rounding could.
+
+    There the test is made in exact decimals, squared and multiplied out. For n amounts with the sum S and the
+    sum of squares Q, x lies more than k deviations out if (nx - S)² (n - 1) > k² n (nQ - S²).
+    """
     distance, bound = "abs(amount - mean_amount)", f"{UNUSUAL_DEVIATIONS} * deviation"
     scaled = "cast(amounts * amount - spent AS decimal(36,2))"
     spread = "try_subtract(try_multiply(amounts, squares), try_multiply(spent, spent))"
@@ -50,13 +54,8 @@ def _beyond_norm() -> Column:
     return F.expr(f"deviation > 0 AND coalesce({exactly}, {distance} > {bound})")
 
 
-def unusual_spend(warehouse: Warehouse, transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """How often each customer segment pays amounts far from the user's own mean.
-
-    The unusual transactions themselves are written to the audit layer, for someone to look at.
-    """
-    counted = transactions.dropna(subset=["user_id", "amount"])
-    payments = materialize(counted.select("source_system", "tx_id", "user_id", "amount"))
+def _norms(payments: DataFrame, users: DataFrame) -> DataFrame:
+    """Each registered user's segment, and the count, sums, mean and standard deviation of their amounts."""
     habits = payments.groupBy("user_id").agg(
         *named(
             amounts="count(*)",
@@ -66,9 +65,20 @@ def unusual_spend(warehouse: Warehouse, transactions: DataFrame, users: DataFram
             deviation="stddev_samp(amount)",
         )
     )
-    norms = materialize(habits.join(users.select("user_id", "customer_tier", "risk_profile"), "user_id"))
-    compared = lookup(payments, norms, ["user_id"], ["tx_id"], "inner")
-    unusual = warehouse["unusual_transactions"].replace(compared.where(_beyond_norm()).drop("amounts", "spent", "squares"))
+    return habits.join(users.select("user_id", "customer_tier", "risk_profile"), "user_id")
+
+
+def unusual_spend(warehouse: Warehouse, transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """How often each customer segment pays amounts far from the user's own mean.
+
+    The unusual transactions themselves are written to the audit layer, for someone to look at.
+    """
+    counted = transactions.dropna(subset=["user_id", "amount"])
+    with workspace(warehouse.spark) as scratch:
+        payments = scratch.store(counted.select("source_system", "tx_id", "user_id", "amount"))
+        norms = materialize(_norms(payments, users))
+        outliers = lookup(payments, norms, ["user_id"], ["tx_id"], "inner").where(_beyond_norm())
+        unusual = warehouse["unusual_transactions"].replace(outliers.drop("amounts", "spent", "squares"))
 
     per_user = unusual.groupBy("user_id").agg(*named(unusual="count(*)", unusual_amount="sum(amount)"))
     segments = norms.join(per_user, "user_id", "left").groupBy("customer_tier", "risk_profile")

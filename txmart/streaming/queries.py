@@ -112,4 +112,5 @@ def stream_landed_files(spark: SparkSession, data_dir: str, deliveries: int = 2)
     raw = warehouse["raw_transactions_batch"]
     initial, *added = raw.loads()
     rows = with_columns(raw.read([initial]), is_new="false").union(with_columns(raw.read(added), is_new="true"))
-    return rows.groupBy("source_file").agg(*named(row_count="count(*)", total_amount=total("amount"), is_new="min(is_new)"))
+    figures = named(row_count="count(*)", total_amount=total("amount"), is_new="bool_and(is_new)")
+    return rows.groupBy("source_file").agg(*figures)

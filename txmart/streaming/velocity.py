@@ -1,4 +1,8 @@
-"""Alerts on users who pay many times within a few minutes."""
+"""Alerts on users who pay many times within a few minutes.
+
+State kept per user would put all payments of a very busy one into a single task. So the sink serves as the
+memory: each micro-batch looks up the payments near its own, and counts their windows anew.
+"""
 
 from datetime import timedelta
 
@@ -40,7 +44,8 @@ def _surroundings(new: DataFrame, sink: DataFrame) -> DataFrame:
     slots = _slotted(new).selectExpr("user_id", "slot", "explode(array(-1, 0, 1)) AS step")
     near = slots.groupBy("user_id", F.expr(f"slot + step * {length} AS slot")).agg(F.expr("max(step) >= 0 AS affected"))
     earliest = _slotted(new).selectExpr(f"min(slot) - {length}").scalar()
-    return lookup(_slotted(sink.where(F.col("tx_timestamp") >= earliest)), near, ["user_id", "slot"], ["tx_id"], "inner")
+    recent = _slotted(sink.where(F.col("tx_timestamp") >= earliest))
+    return lookup(recent, near, ["user_id", "slot"], ["tx_id"], "inner")
 
 
 def monitor_velocity(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:

@@ -123,7 +123,8 @@ class Table:
 
     def follow(self) -> DataFrame:
         """A stream of the rows that are appended to the table. Its micro-batches hold whole loads."""
-        return self.spark.readStream.schema(self.spec.schema).parquet(f"{literal_path(self.location.path)}/load=*-add-*")
+        appended = f"{literal_path(self.location.path)}/load=*-add-*"
+        return self.spark.readStream.schema(self.spec.schema).parquet(appended)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows, all or none, unless `label` was written before."""
