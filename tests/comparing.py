@@ -65,8 +65,8 @@ def assert_as_defined(rows: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(rows, expected)
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan with which Spark would start on some rows."""
+def plan_of(rows: DataFrame, as_run: bool = False) -> str:
+    """The physical plan with which Spark would start on some rows, or with which it ended when they were collected."""
     with redirect_stdout(StringIO()) as printed:
-        rows.select("*").explain()
-    return printed.getvalue()
+        (rows if as_run else rows.select("*")).explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]

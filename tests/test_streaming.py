@@ -12,8 +12,9 @@ from tests.building import Stop, at, failing_write, message, payload, write_parq
 from tests.comparing import assert_as_defined, assert_same_rows, defined_rows, run_sql
 from txmart import schemas
 from txmart.sources.dataset import read_table
-from txmart.sources.topic import Replay, read_log_folder
+from txmart.sources.topic import read_log_folder
 from txmart.streaming import consumer, monitors, queries, sessions, velocity
+from txmart.streaming.replay import Replay
 from txmart.streaming.running import UNTIL_CAUGHT_UP, wait_for
 
 NOON = at("2025-09-01 12:00")
@@ -48,7 +49,7 @@ def run(messages, warehouse, *followers) -> None:
 
 
 def test_other_cuts_with_a_failure_and_a_restart_in_each_change_nothing(spark, warehouse, awkward_dir):
-    failing = ["transactions_sink", "consumer_counts", "user_sessions", "window_totals", "stream_freshness"]
+    failing = ["transactions_sink", "consumer_counts", "session_parts", "window_totals", "stream_freshness"]
     replay = Replay(read_table(spark, awkward_dir, "topic_messages"), segments=len(failing))
 
     def run_all() -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from txmart.functions import named
 from txmart.operators.joins import Salting
 from txmart.scratch import materialize, workspace
-from txmart.session import cached, shuffle_partitions
+from txmart.session import cached, tasks_for
 
 # The weight of a user's own record against that of their merchants.
 OWN_WEIGHT = 0.15
@@ -28,7 +28,7 @@ def _passing_on(links: DataFrame, source: str, target: str, score: str) -> Itera
     very busy user are salted over many tasks.
     """
     salting = Salting.of(links, [source])
-    placed = salting.spread(links, [target]).repartition(shuffle_partitions(links.sparkSession), *salting.key)
+    placed = salting.spread(links, [target]).repartition(tasks_for(links), *salting.key)
     with cached(placed.sortWithinPartitions(*salting.key)) as ready:
 
         def pass_on(scores: DataFrame) -> DataFrame:

@@ -17,14 +17,15 @@ BEHAVIOUR_LABELS = ("spending_pattern", "frequency_pattern", "risk_indicator")
 _IN_USE = {"is_active": "true", "is_current": "true"}
 
 
-def user_history_dimension(versions: DataFrame) -> DataFrame:
-    """Every version of every user, with a key of its own and the time range in which it was in force."""
+def user_history_dimension(versions: DataFrame, *further: str) -> DataFrame:
+    """Every version of every user, with a key of its own, the time range in which it held, and `further` columns."""
     return versions.withColumn("user_key", surrogate_key("user_id", "valid_from")).selectExpr(
         "user_key",
         *PROFILE_COLUMNS,
         "valid_from AS effective_date",
         "valid_to AS end_date",
         "valid_to IS NULL AS is_current",
+        *further,
     )
 
 

@@ -9,6 +9,7 @@ from datetime import datetime
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txmart.functions.times import time_literal
 from txmart.operators.projection import with_columns
@@ -44,7 +45,7 @@ def versions_from_extracts(extracts: DataFrame, key: str, taken_at: str, run_tim
     """
     state = f"struct({', '.join(name for name in extracts.columns if name not in (key, taken_at))})"
     runs = local_rows(extracts.sparkSession, zip_longest(run_times, run_times[1:]), record(run=TIME, next_run=TIME))
-    seen = extracts.selectExpr(key, f"{state} AS state", f"{taken_at} AS run").join(runs, "run")
+    seen = extracts.selectExpr(key, f"{state} AS state", f"{taken_at} AS run").join(F.broadcast(runs), "run")
     in_turn = f"OVER (PARTITION BY {key} ORDER BY run)"
     edges = with_columns(
         seen,

@@ -2,14 +2,14 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
 
 from txmart.plans.nightly import NightlyBuild
-from txmart.sources.topic import Replay
 from txmart.streaming.consumer import consume
-from txmart.streaming.running import play
+from txmart.streaming.replay import Replay
 from txmart.warehouse import Warehouse
 
 
@@ -26,11 +26,11 @@ def interrupted_consumer(warehouse: Warehouse, replay: Replay) -> None:
             raise PlannedStop
 
     try:
-        play(replay, consume(replay.messages, warehouse, on_inserted=stop_in_the_middle))
+        replay.play(partial(consume, warehouse=warehouse, on_inserted=stop_in_the_middle))
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
-    play(replay, consume(replay.messages, warehouse))
+    replay.play(partial(consume, warehouse=warehouse))
 
 
 def fail_build(build: NightlyBuild, after: str = "int_transactions") -> None:

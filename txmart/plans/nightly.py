@@ -1,4 +1,4 @@
-"""The nightly build: from the raw tables through staging and the carried tables to the star schema."""
+"""The nightly build: from the raw tables through staging and the carried tables to the tested star schema."""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
@@ -11,97 +11,47 @@ from pyspark.sql import DataFrame
 
 from txmart.functions import named, quoted
 from txmart.functions.measures import total
-from txmart.functions.times import time_literal
-from txmart.models import dimensions, facts, incremental, snapshots, staging
+from txmart.models import staging
 from txmart.models.incremental import stamped
-from txmart.models.intermediate import enrich
-from txmart.operators.projection import union_all, with_columns
+from txmart.operators.projection import union_all
+from txmart.plans.nightly_models import MODELS, BuildSettings
 from txmart.quality.data_tests import run_tests
-from txmart.reports import sketches
 from txmart.schemas import RAW_TABLES
-from txmart.scratch import materialize
 from txmart.warehouse import Warehouse
-from txmart.warehouse.catalog import TABLES
 
 log = logging.getLogger(__name__)
 
-# Every model, after the models that it reads. `NightlyBuild` has a method of the same name for each.
-MODEL_INPUTS = {
-    "stg_transactions_batch": (),
-    "stg_transactions_stream": (),
-    "stg_transactions_unified": ("stg_transactions_batch", "stg_transactions_stream"),
-    "stg_users": (),
-    "int_transactions": ("stg_transactions_unified",),
-    "int_transactions_metrics": ("int_transactions",),
-    "int_users_snapshot": (),
-    "dim_users_scd2": ("int_users_snapshot",),
-    "dim_users": ("dim_users_scd2",),
-    "dim_merchants": ("stg_transactions_unified",),
-    "dim_categories": ("stg_transactions_unified",),
-    "dim_currencies": ("stg_transactions_unified",),
-    "dim_dates": (),
-    "fct_transactions": (
-        "int_transactions",
-        "dim_users",
-        "dim_merchants",
-        "dim_categories",
-        "dim_currencies",
-        "dim_dates",
-    ),
-    "fct_daily_transactions": ("int_transactions_metrics", "dim_dates"),
-    "fct_user_metrics": ("int_transactions", "dim_users"),
-}
-CORE_MODELS = tuple(MODEL_INPUTS)
+CORE_MODELS = tuple(name for name, model in MODELS.items() if model.core)
+VIEWS = tuple(name for name, model in MODELS.items() if model.layer == "staging")
 
-# Further models, which are built only when chosen.
-MODEL_INPUTS |= {
-    "current_transactions": ("stg_transactions_unified",),
-    "int_merchants_snapshot": ("dim_merchants",),
-    "daily_sketches": ("stg_transactions_unified",),
-    "dim_locations": ("dim_users",),
-    "dim_user_segments": ("dim_users", "fct_user_metrics"),
-    "bridge_user_category": ("dim_users",),
-    "spending_profiles": ("stg_transactions_unified", "dim_users"),
-}
 
-
-def layer_of(model: str) -> str:
-    """The layer to which a model belongs."""
-    return TABLES[model].layer if model in TABLES else "staging"
+def _models_called(name: str) -> list[str]:
+    if name in MODELS:
+        return [name]
+    if name == "all":
+        return list(MODELS)
+    if matches := [model for model in CORE_MODELS if name in ("core", MODELS[model].layer)]:
+        return matches
+    raise ValueError(f"no model or layer is called {name!r}")
 
 
 def select_models(choice: Iterable[str], with_inputs: bool = True) -> list[str]:
-    """The models that some names stand for, with all they depend on or else just the views among that.
+    """The models that some names stand for, in order, with all they depend on or else just the views among that.
 
     A name is that of a model, that of a layer for its core models, "core" or "all".
     """
-    groups = {"core": CORE_MODELS, "all": tuple(MODEL_INPUTS)} | {model: (model,) for model in MODEL_INPUTS}
-    chosen = set()
-    for name in choice:
-        matches = groups.get(name) or [model for model in CORE_MODELS if layer_of(model) == name]
-        if not matches:
-            raise ValueError(f"no model or layer is called {name!r}")
-        for model in matches:
-            needed = [source for source in MODEL_INPUTS[model] if with_inputs or layer_of(source) == "staging"]
-            chosen |= {model, *select_models(needed, with_inputs)}
-    return [model for model in MODEL_INPUTS if model in chosen]
+    chosen = {model for name in choice for model in _models_called(name)}
+    for name, model in reversed(MODELS.items()):
+        if name in chosen:
+            chosen |= {source for source in model.inputs if with_inputs or source in VIEWS}
+    return [name for name in MODELS if name in chosen]
 
 
 @dataclass(frozen=True)
-class NightlyBuild:
-    """One build of a warehouse. It can be stopped anywhere and run again.
-
-    It sees the raw rows loaded before `loaded_before`, or all. `full_refresh` rebuilds the carried transactions
-    and metrics from scratch. `refresh_metrics` lets late rows correct daily metrics that are stored already.
-    `on_built` is told of each finished model.
-    """
+class NightlyBuild(BuildSettings):
+    """One build of a warehouse. It can be stopped anywhere and run again. `on_built` is told of each finished model."""
 
-    warehouse: Warehouse
-    run_time: datetime
-    loaded_before: datetime | None = None
-    full_refresh: bool = False
-    refresh_metrics: bool = False
-    on_built: Callable[[str], None] = lambda model: log.info("built %s", model)
+    on_built: Callable[[str], None] = lambda name: log.info("built %s", name)
 
     def run(self, choice: Iterable[str] = CORE_MODELS, with_inputs: bool = True) -> DataFrame:
         """Build the chosen models, then test them and the raw tables. Failed tests are returned and stop nothing."""
@@ -112,129 +62,30 @@ class NightlyBuild:
 
         A failure stops the models that depend on the failed one, and is raised when the others are done.
         """
-        models = select_models(choice, with_inputs)
         started: dict[str, Future[DataFrame]] = {}
 
-        def after_inputs(model: str) -> DataFrame:
-            sources = MODEL_INPUTS[model]
-            inputs = [started[name].result() if name in started else self.warehouse.read(name) for name in sources]
-            return self._build_model(model, inputs)
+        def when_ready(name: str) -> DataFrame:
+            return started[name].result() if name in started else self.warehouse.read(name)
+
+        def after_inputs(name: str) -> DataFrame:
+            return self._build_model(name, [when_ready(source) for source in MODELS[name].inputs])
 
-        with ThreadPoolExecutor(len(MODEL_INPUTS)) as pool:
-            for model in models:
-                started[model] = pool.submit(inheritable_thread_target(self.warehouse.spark)(after_inputs), model)
-        return {model: rows.result() for model, rows in started.items()}
+        with ThreadPoolExecutor(len(MODELS)) as pool:
+            for name in select_models(choice, with_inputs):
+                started[name] = pool.submit(inheritable_thread_target(self.warehouse.spark)(after_inputs), name)
+        return {name: rows.result() for name, rows in started.items()}
 
-    def _build_model(self, model: str, inputs: Iterable[DataFrame]) -> DataFrame:
-        rows = getattr(self, model)(*inputs)
+    def _build_model(self, name: str, inputs: Iterable[DataFrame]) -> DataFrame:
+        rows = MODELS[name].make(self, *inputs)
         if rows is None:
-            built = self.warehouse.read(model)
-        elif layer_of(model) == "staging":
-            built = self.warehouse.publish_view(model, rows)
+            built = self.warehouse.read(name)
+        elif name in VIEWS:
+            built = self.warehouse.publish_view(name, rows)
         else:
-            built = self.warehouse[model].replace(stamped(rows, self.run_time))
-        self.on_built(model)
+            built = self.warehouse[name].replace(stamped(rows, self.run_time))
+        self.on_built(name)
         return built
 
-    def _raw(self, table: str) -> DataFrame:
-        return staging.loaded_between(self.warehouse.read(table), table, None, self.loaded_before)
-
-    def _in_force(self, dimension: DataFrame) -> DataFrame:
-        """A dimension without a history has one version of each row, in force from this build on."""
-        since = time_literal(self.run_time)
-        return with_columns(dimension, effective_date=since, end_date="cast(NULL AS timestamp_ntz)")
-
-    # Each method below returns the rows that replace its model, or nothing if it has updated a carried table itself.
-    # The two channels are staged once into the shared folder, since many models and tests read them.
-
-    def stg_transactions_batch(self) -> DataFrame:
-        return materialize(staging.stage_batch(self._raw("raw_transactions_batch")))
-
-    def stg_transactions_stream(self) -> DataFrame:
-        return materialize(staging.stage_stream(self._raw("raw_transactions_stream")))
-
-    def stg_transactions_unified(self, batch: DataFrame, stream: DataFrame) -> DataFrame:
-        return staging.unify(batch, stream)
-
-    def stg_users(self) -> DataFrame:
-        return staging.stage_users(self._raw("raw_user_registrations"), self.run_time)
-
-    def int_transactions(self, staged: DataFrame) -> DataFrame | None:
-        if self.full_refresh:
-            return enrich(staged)
-        return incremental.add_new_transactions(self.warehouse, staged, self.run_time)
-
-    def int_transactions_metrics(self, transactions: DataFrame) -> DataFrame | None:
-        if self.full_refresh:
-            return incremental.dated_metrics(transactions)
-        update = incremental.refresh_metrics if self.refresh_metrics else incremental.add_new_metrics
-        return update(self.warehouse, self.run_time)
-
-    def int_users_snapshot(self) -> None:
-        snapshots.snapshot_users(self.warehouse, self._raw("raw_user_registrations"), self.run_time)
-
-    def dim_users_scd2(self, versions: DataFrame) -> DataFrame:
-        return dimensions.user_history_dimension(versions)
-
-    def dim_users(self, history: DataFrame) -> DataFrame:
-        return dimensions.current_user_dimension(history)
-
-    def dim_merchants(self, staged: DataFrame) -> DataFrame:
-        return self._in_force(dimensions.merchant_dimension(staged))
-
-    def dim_categories(self, staged: DataFrame) -> DataFrame:
-        return self._in_force(dimensions.category_dimension(staged))
-
-    def dim_currencies(self, staged: DataFrame) -> DataFrame:
-        return self._in_force(dimensions.currency_dimension(staged))
-
-    def dim_dates(self) -> DataFrame:
-        return dimensions.date_dimension(self.warehouse.spark)
-
-    def fct_transactions(
-        self,
-        transactions: DataFrame,
-        users: DataFrame,
-        merchants: DataFrame,
-        categories: DataFrame,
-        currencies: DataFrame,
-        dates: DataFrame,
-    ) -> DataFrame:
-        listed = facts.without_retired_values(
-            transactions,
-            merchant=merchants.select("merchant_id"),
-            category=categories.select("category_name"),
-            currency=currencies.select("currency_code"),
-        )
-        return facts.transaction_fact(listed, users, dates, payers=transactions)
-
-    def fct_daily_transactions(self, metrics: DataFrame, dates: DataFrame) -> DataFrame:
-        return facts.daily_fact(metrics, dates)
-
-    def fct_user_metrics(self, transactions: DataFrame, users: DataFrame) -> DataFrame:
-        return facts.user_metrics_fact(transactions, users)
-
-    def current_transactions(self, staged: DataFrame) -> None:
-        incremental.upsert_transactions(self.warehouse, staged, self.run_time)
-
-    def int_merchants_snapshot(self, merchants: DataFrame) -> None:
-        snapshots.snapshot_merchants(self.warehouse, merchants, self.run_time)
-
-    def daily_sketches(self, staged: DataFrame) -> DataFrame:
-        return sketches.daily_sketches(staged)
-
-    def dim_locations(self, users: DataFrame) -> DataFrame:
-        return dimensions.location_dimension(users)
-
-    def dim_user_segments(self, users: DataFrame, months: DataFrame) -> DataFrame:
-        return dimensions.user_segment_dimension(users, months)
-
-    def bridge_user_category(self, users: DataFrame) -> DataFrame:
-        return dimensions.user_category_bridge(users)
-
-    def spending_profiles(self, staged: DataFrame, users: DataFrame) -> DataFrame:
-        return dimensions.spending_profiles(staged, users)
-
 
 def publish_staging(warehouse: Warehouse, run_time: datetime) -> None:
     """Publish the staging views straight over the raw tables, for a session in which no build has run."""
@@ -249,8 +100,7 @@ def publish_staging(warehouse: Warehouse, run_time: datetime) -> None:
 def stored_models(warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
     """The core models that earlier builds left in a warehouse, with the staging views as they are now."""
     publish_staging(warehouse, run_time)
-    present = [model for model in CORE_MODELS if layer_of(model) == "staging" or warehouse[model].exists()]
-    return {model: warehouse.read(model) for model in present}
+    return {name: warehouse.read(name) for name in CORE_MODELS if name in VIEWS or warehouse[name].exists()}
 
 
 def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
@@ -263,9 +113,9 @@ def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame], run_time
 def model_summary(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's layer, number of rows and sum of amounts."""
 
-    def summary(model: str, rows: DataFrame) -> DataFrame:
-        amount = next((name for name in ("amount", "total_amount") if name in rows.columns), "NULL")
-        names = named(model=quoted(model), layer=quoted(layer_of(model)))
-        return rows.select(*names, *named(row_count="count(*)", total_amount=total(amount)))
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        amount = next((column for column in ("amount", "total_amount") if column in rows.columns), "NULL")
+        place = named(model=quoted(name), layer=quoted(MODELS[name].layer))
+        return rows.select(*place, *named(row_count="count(*)", total_amount=total(amount)))
 
-    return union_all(summary(model, rows) for model, rows in models.items())
+    return union_all(summary(name, rows) for name, rows in models.items())

@@ -10,7 +10,7 @@ from txmart.operators.projection import union_all, with_columns
 from txmart.plans import drills, increments
 from txmart.plans.increments import past_runs, run_number
 from txmart.plans.ingest import run_ingest
-from txmart.plans.nightly import NightlyBuild, check_models, layer_of, model_summary
+from txmart.plans.nightly import VIEWS, NightlyBuild, check_models, model_summary
 from txmart.plans.refresh import refresh_everything
 from txmart.quality.model_checks import metric_drift
 from txmart.sources.dataset import BUILD_TIME, BUILD_TIMES, INGEST_TIME, stream_table
@@ -103,7 +103,7 @@ def nightly_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             drills.fail_build(build)
         models = build.build()
         check_models(warehouse, models, run.time)
-        stored = {model: rows for model, rows in models.items() if layer_of(model) != "staging"}
+        stored = {model: rows for model, rows in models.items() if model not in VIEWS}
         summaries.append(model_summary(stored).selectExpr(f"{number} AS build_no", "* EXCEPT (layer)"))
     return union_all(summaries)
 

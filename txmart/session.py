@@ -1,7 +1,8 @@
 """The Spark session, and small helpers for working with it."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -25,6 +26,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BYTES_PER_TASK = 16 * 2**20
+_CONFIGURING = threading.Lock()
+
 
 def start_session(name: str = "txmart", settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Master, memory and partition counts are left to spark-submit."""
@@ -52,6 +56,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The partitions for a shuffle of some rows that Spark can't size itself: fewer than usual if the rows are few."""
+    spark = rows.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _BYTES_PER_TASK)
+    return min(enough, shuffle_partitions(spark))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a short block, one thread at a time. A streaming job that starts in it keeps them."""
+    with _CONFIGURING:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few rows as a literal relation, whose exact size Spark knows and which needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -1,19 +1,15 @@
 """The topic of transaction messages, as streams with the columns of `schemas.MESSAGE`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txmart.files import literal_path
 from txmart.functions import named
-from txmart.functions.times import as_utc_time, time_literal
+from txmart.functions.times import as_utc_time
 from txmart.schemas import MESSAGE
-from txmart.scratch import ScratchFolder
 
 # The order in which messages count as having arrived.
 MESSAGE_ORDER = ("received_at", "topic_partition", "topic_offset")
 
-_LEAST_MESSAGES_PER_FILE = 2000
-
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as messages."""
@@ -37,36 +33,3 @@ def read_kafka(spark: SparkSession, servers: str, topic: str = "transactions", *
 def read_log_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The messages in the Parquet files that appear anywhere below a folder."""
     return spark.readStream.schema(MESSAGE).options(recursiveFileLookup=True, **options).parquet(literal_path(folder))
-
-
-class Replay:
-    """A captured message log played back as the stream `messages`, in order of arrival.
-
-    The log is cut at quantiles of its arrival times into segments, each of which becomes one micro-batch.
-    Cutting needs no shuffle, and a segment is written in enough files to give every core one to decode.
-    """
-
-    def __init__(self, log: DataFrame, segments: int = 3):
-        spark = log.sparkSession
-        folder = ScratchFolder(spark, "replay")
-        self._held, self._released = folder / "held", folder / "released"
-        fractions = [index / segments for index in range(1, segments + 1)]
-        count, ends = log.select(F.count("*"), F.percentile_approx("received_at", fractions)).first()
-        if count:
-            segment = sum((F.col("received_at") > time_literal(end)).cast("int") for end in ends)
-            per_file = max(count // (segments * spark.sparkContext.defaultParallelism), _LEAST_MESSAGES_PER_FILE)
-            writer = log.withColumn("segment", F.format_string("%06d", segment)).write.partitionBy("segment")
-            writer.option("maxRecordsPerFile", per_file).parquet(self._held.path)
-        else:
-            log.write.parquet((self._held / "segment=0").path)
-        self.waiting = [name for name in self._held.names() if name.startswith("segment=")]
-        self._released.make_folder()
-        self.messages = read_log_folder(spark, self._released.path)
-
-    def release(self) -> bool:
-        """Let the next segment arrive; false if none is left."""
-        if not self.waiting:
-            return False
-        name = self.waiting.pop(0)
-        (self._held / name).rename_to(self._released / name)
-        return True

@@ -1,6 +1,7 @@
 """Each streaming job run on a dataset, whose message log is replayed or whose files land anew."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +18,11 @@ from txmart.plans.nightly import NightlyBuild
 from txmart.scratch import ScratchFolder, materialize
 from txmart.sources.dataset import BUILD_TIME, INGEST_TIME, read_table
 from txmart.sources.landing import PARTS_PREFIX
-from txmart.sources.topic import Replay
 from txmart.streaming import consumer, monitors, sessions, users, velocity
 from txmart.streaming.landed_files import watch_folder
 from txmart.streaming.messages import decode
-from txmart.streaming.running import UNTIL_CAUGHT_UP, play
+from txmart.streaming.replay import Replay
+from txmart.streaming.running import UNTIL_CAUGHT_UP
 from txmart.warehouse import Warehouse
 
 
@@ -31,8 +32,8 @@ def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _consumed(warehouse: Warehouse, data_dir: str, *followers: Callable[[Warehouse], StreamingQuery]) -> Warehouse:
-    replay = replay_topic(warehouse.spark, data_dir)
-    play(replay, consumer.consume(replay.messages, warehouse), *[start(warehouse) for start in followers])
+    consume = partial(consumer.consume, warehouse=warehouse)
+    replay_topic(warehouse.spark, data_dir).play(consume, *[partial(start, warehouse) for start in followers])
     return warehouse
 
 
@@ -87,15 +88,15 @@ def stream_user_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's freshness, hour by hour, against the five-minute goal."""
-    warehouse, replay = Warehouse.sandbox(spark), replay_topic(spark, data_dir)
-    play(replay, monitors.monitor_lag(replay.messages, warehouse))
+    warehouse = Warehouse.sandbox(spark)
+    replay_topic(spark, data_dir).play(partial(monitors.monitor_lag, warehouse=warehouse))
     return warehouse.read("stream_freshness")
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages without the repeats that follow within an hour."""
-    warehouse, replay = Warehouse.sandbox(spark), replay_topic(spark, data_dir)
-    play(replay, monitors.drop_recent_repeats(replay.messages, warehouse))
+    warehouse = Warehouse.sandbox(spark)
+    replay_topic(spark, data_dir).play(partial(monitors.drop_recent_repeats, warehouse=warehouse))
     return warehouse.read("deduplicated_messages")
 
 

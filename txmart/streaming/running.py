@@ -1,4 +1,4 @@
-"""Starting streaming jobs so that each micro-batch takes effect exactly once, and driving them through a replay."""
+"""Starting streaming jobs so that each micro-batch takes effect exactly once, and waiting for them."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txmart.sources.topic import Replay
 from txmart.warehouse import Warehouse
 
 # Values of a job's `every`, besides a pause between micro-batches.
@@ -49,25 +48,3 @@ def wait_for(*jobs: StreamingQuery) -> None:
     finally:
         for job in jobs:
             job.stop()
-
-
-def catch_up(job: StreamingQuery) -> None:
-    """Wait until a running job has processed all that has arrived.
-
-    The first wait can be ended by a look at the source that began before the last arrival; the second can't.
-    """
-    job.processAllAvailable()
-    job.processAllAvailable()
-
-
-def play(replay: Replay, reader: StreamingQuery, *followers: StreamingQuery) -> None:
-    """Feed the rest of a replay to the job that reads it, let the jobs downstream finish, and stop them all."""
-    try:
-        catch_up(reader)
-        while replay.release():
-            catch_up(reader)
-        for follower in followers:
-            catch_up(follower)
-    finally:
-        for job in (reader, *followers):
-            job.stop()

@@ -25,6 +25,7 @@ from txmart.files import Location, literal_path
 from txmart.functions.times import month_partition
 from txmart.operators.dedup import first_per_key
 from txmart.operators.joins import not_matching
+from txmart.operators.projection import with_columns
 from txmart.schemas import FLAG, record
 from txmart.session import local_rows
 
@@ -33,6 +34,7 @@ REMOVED = "_removed"
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(\d+)-(add|full)-([\w.-]+)")
 _SCHEMA_FILE = "_schema.json"
+_SLICES_PER_MONTH = 4
 
 
 def run_label(run_time: datetime) -> str:
@@ -40,6 +42,12 @@ def run_label(run_time: datetime) -> str:
     return "run-" + re.sub(r"[-:]", "", run_time.isoformat(timespec="microseconds"))
 
 
+def _gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Transactions placed so that a month is written in few files. Spark splits a slice that is too large further."""
+    sliced = with_columns(rows, _slice=f"pmod(xxhash64(tx_id), {_SLICES_PER_MONTH})")
+    return sliced.hint("rebalance", MONTH, "_slice").drop("_slice")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Where a table lives and how it is stored.
@@ -174,7 +182,7 @@ class Table:
         pending = self.location / f"_pending-{uuid.uuid4().hex}"
         if self.spec.by_month:
             rows = rows.withColumn(MONTH, month_partition("tx_timestamp"))
-            rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(pending.path)
+            _gathered_by_month(rows).write.partitionBy(MONTH).parquet(pending.path)
         else:
             rows.write.parquet(pending.path)
         if self.spec.schema is None:
