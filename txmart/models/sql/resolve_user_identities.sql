@@ -2,14 +2,19 @@ WITH RECURSIVE cleaned AS (
     SELECT user_id, nullif(lower(trim(COLUMNS(['email', 'first_name', 'last_name', 'city', 'state']), ' ')), '')
     FROM ${dim_users}
 ),
+claims AS (
+    SELECT user_id, identifier
+    FROM (SELECT user_id, unnest([[email], [first_name, last_name, city, state]]) AS identifier FROM cleaned)
+    WHERE list_count(identifier) = len(identifier)
+),
 links AS (
-    SELECT a.user_id AS one, b.user_id AS other FROM cleaned AS a JOIN cleaned AS b USING (email)
-    UNION
-    SELECT a.user_id, b.user_id FROM cleaned AS a JOIN cleaned AS b USING (first_name, last_name, city, state)
+    SELECT DISTINCT a.identifier AS one, b.identifier AS other FROM claims AS a JOIN claims AS b USING (user_id)
 ),
-reach (user_id, reached) AS (
-    SELECT user_id, user_id FROM cleaned
+reach (identifier, holder) AS (
+    SELECT identifier, min(user_id) FROM claims GROUP BY identifier
     UNION
-    SELECT user_id, other FROM reach JOIN links ON one = reached
+    SELECT other, holder FROM reach JOIN links ON one = identifier
 )
-SELECT user_id, min(reached) AS person_id, count(*) AS account_count FROM reach GROUP BY user_id
+SELECT user_id, coalesce(min(holder), user_id) AS person_id, count(*) OVER (PARTITION BY person_id) AS account_count
+FROM cleaned LEFT JOIN claims USING (user_id) LEFT JOIN reach USING (identifier)
+GROUP BY user_id

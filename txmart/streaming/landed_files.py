@@ -1,21 +1,28 @@
 """Loading transaction files as they land."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmart.files import Entry
 from txmart.ingest.loader import load_files
 from txmart.ingest.records import TRANSACTION_FILES
-from txmart.operators.joins import unseen
 from txmart.session import utc_now
-from txmart.sources.landing import among, landed_files, listing, watch_listing
+from txmart.sources.landing import LandedFile, landed_files, watch_listing
 from txmart.streaming.running import CONTINUOUSLY, start_job
 from txmart.warehouse import Warehouse
 
 
+def _with_new_names(files: Sequence[LandedFile], raw: DataFrame) -> list[LandedFile]:
+    """The files whose name isn't a source_file yet. The names are pushed down, so the scan skips other files' rows."""
+    known = raw.select("source_file").where(F.col("source_file").isin([file.name for file in files])).distinct()
+    names = {name for (name,) in known.collect()}
+    return [file for file in files if file.name not in names]
+
+
 def watch_folder(
     warehouse: Warehouse, folder: str, every: timedelta | None = CONTINUOUSLY, clock: Callable[[], datetime] = utc_now
 ) -> StreamingQuery:
@@ -30,7 +37,6 @@ def watch_folder(
         files = [file for file in arrived if TRANSACTION_FILES.takes(file.name)]
         if files:
             earlier = raw.read([load for load in raw.loads() if load.label != label])
-            new = unseen(listing(warehouse.spark, files), earlier.selectExpr("source_file AS file_name").distinct())
-            load_files(warehouse, among(files, new), clock(), TRANSACTION_FILES, label)
+            load_files(warehouse, _with_new_names(files, earlier), clock(), TRANSACTION_FILES, label)
 
     return start_job(warehouse, "landed_files", watch_listing(warehouse.spark, folder), load, every)
