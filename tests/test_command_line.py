@@ -100,3 +100,15 @@ def test_a_message_reaches_every_live_table(spark, tmp_path):
     live = [f"live_{name}" for name, spec in TABLES.items() if spec.layer == "live" and name != "spending_profiles"]
     counts = " UNION ALL ".join(f"SELECT count(*) AS found FROM {table}" for table in [*live, "marts_fct_user_metrics"])
     assert shell.rows("sql", counts).where("found = 0").isEmpty()
+
+
+def test_seeding_adapts_another_systems_columns_and_can_be_retried(spark, tmp_path):
+    shell, export = Shell(spark, tmp_path), tmp_path / "export"
+    texts = [f"'x' AS {name}" for name in ("TX_ID", "USER_ID", "CURRENCY", "MERCHANT", "CATEGORY", "NOTE")]
+    times = [f"TIMESTAMP '{INGEST_TIME}' AS {name}" for name in ("TIMESTAMP", "INGESTED_AT")]
+    spark.range(1).selectExpr(*texts, *times, "cast(1.5 AS decimal(38,18)) AS AMOUNT").write.parquet(str(export))
+    for _ in range(2):
+        shell.run("seed", "transactions_sink", export, "--run-time", BUILD_TIME)
+    shell.run("init")
+    stored = shell.rows("sql", "SELECT tx_id, amount, tx_timestamp FROM operational_transactions_sink")
+    assert_same_rows(stored, [("x", 1.5, INGEST_TIME)])

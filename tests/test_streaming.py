@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests.building import Stop, at, failing_write, message, payload, write_parquet
 from tests.comparing import assert_as_defined, assert_same_rows, defined_rows, run_sql
 from txmart import schemas
+from txmart.ingest.sink_copy import copy_sink
+from txmart.plans.nightly import NightlyBuild
 from txmart.sources.dataset import read_table
 from txmart.sources.topic import read_log_folder
-from txmart.streaming import consumer, monitors, queries, sessions, velocity
+from txmart.streaming import consumer, monitors, queries, sessions, users, velocity
 from txmart.streaming.replay import Replay
 from txmart.streaming.running import UNTIL_CAUGHT_UP, wait_for
 
@@ -108,6 +110,21 @@ def test_a_late_payment_raises_an_alert_on_one_stored_before(warehouse, topic):
     assert_same_rows(warehouse.read("velocity_alerts"), [("at 15", "ann", minutes(15), 4, Decimal(40))])
 
 
+def test_live_user_metrics_count_each_payment_once_across_builds(warehouse, topic):
+    def monthly_counts_after(text: str) -> dict:
+        topic.send(text)
+        run(topic.messages, warehouse, users.update_user_metrics)
+        return dict(warehouse.read("fct_user_metrics").select("user_id", "transaction_count").collect())
+
+    warehouse.create_inputs()
+    NightlyBuild(warehouse, minutes(0)).build(["fct_user_metrics"])
+    assert monthly_counts_after(payload("copied")) == {"ann": 1}
+    copy_sink(warehouse, minutes(15))
+    assert monthly_counts_after(payload("not copied", user_id=None)) == {"ann": 1, None: 1}
+    NightlyBuild(warehouse, minutes(20)).build(["fct_user_metrics"])
+    assert monthly_counts_after(payload("new")) == {"ann": 2, None: 1}
+
+
 def test_recent_repeats_are_remembered_across_restarts_and_old_ones_forgotten(warehouse, topic):
     for minute, tx_id in [(0, "a"), (60, "a"), (200, "b"), (300, "a")]:
         topic.send(payload(tx_id), payload(tx_id), received_at=minutes(minute))

@@ -94,7 +94,7 @@ def make_parser() -> ArgumentParser:
         return own
 
     command(commands.init)
-    seed = command(commands.seed)
+    seed = command(commands.seed, _add_run_time)
     seed.add_argument("table", choices=INPUTS)
     seed.add_argument("path", nargs="?", help="where the rows are; not needed for JDBC")
     seed.add_argument("--format", default="parquet", help="any format that Spark reads (default: parquet)")

@@ -22,6 +22,7 @@ from txmart.streaming.landed_files import watch_folder
 from txmart.streaming.running import wait_for
 from txmart.warehouse import Warehouse
 from txmart.warehouse.catalog import TABLES
+from txmart.warehouse.table import run_label
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +64,9 @@ def init(warehouse: Warehouse, given: Namespace) -> None:
 def seed(warehouse: Warehouse, given: Namespace) -> None:
     """Append existing rows, from files or from a database over JDBC, to the sink or a raw table."""
     rows = warehouse.spark.read.format(given.format).options(**dict(given.option)).load(given.path)
+    declared = rows.withColumnRenamed("timestamp", "tx_timestamp").select(*schemas.INPUT_TABLES[given.table].names)
     table = warehouse[given.table]
-    table.append(rows.select(*schemas.INPUT_TABLES[given.table].names).to(table.spec.schema))
+    table.append(declared.to(table.spec.schema), f"seed-{run_label(given.run_time)}")
 
 
 def consume(warehouse: Warehouse, given: Namespace) -> None:

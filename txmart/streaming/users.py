@@ -11,7 +11,6 @@ from txmart.functions import labels, named, times
 from txmart.models.facts import USER_MONTH, user_metrics_fact
 from txmart.models.incremental import months_in, stamped
 from txmart.operators.joins import lookup, narrowed, unseen
-from txmart.operators.projection import with_columns
 from txmart.schemas import TRANSACTION_COLUMNS
 from txmart.session import cached, utc_now
 from txmart.streaming.running import CONTINUOUSLY, start_job
@@ -44,10 +43,13 @@ def enrich_transactions(warehouse: Warehouse, every: timedelta | None = CONTINUO
     return start_job(warehouse, "enrichment", warehouse["transactions_sink"].follow(), enrich, every)
 
 
+def _with_month(transactions: DataFrame, streamed: bool) -> DataFrame:
+    month = times.month_start("tx_timestamp")
+    return transactions.select(*TRANSACTION_COLUMNS, *named(month_start=month, streamed=F.lit(streamed)))
+
+
 def _in_user_months(transactions: DataFrame, touched: DataFrame) -> DataFrame:
-    dated = transactions.select(*TRANSACTION_COLUMNS, *named(month_start=times.month_start("tx_timestamp")))
-    wanted = lookup(narrowed(dated, touched), touched, USER_MONTH, ["tx_id"], "left_semi", equals="<=>")
-    return wanted.drop("month_start")
+    return lookup(narrowed(transactions, touched), touched, USER_MONTH, ["tx_id"], "left_semi", equals="<=>")
 
 
 def update_user_metrics(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
@@ -55,19 +57,21 @@ def update_user_metrics(warehouse: Warehouse, every: timedelta | None = CONTINUO
 
     The months of users that a micro-batch touches are computed anew, from the built transactions and those of
     the sink that no build has taken in yet. That keeps distinct counts exact and can't count anything twice.
+    A build replaces the fact, so the first micro-batch after it also brings back all that the build didn't see.
     """
-    sink = warehouse["transactions_sink"]
+    sink, fact = warehouse["transactions_sink"], warehouse["fct_user_metrics"]
 
     def update(new: DataFrame, label: str) -> None:
-        built = warehouse.read("int_transactions")
+        built, stored = warehouse.read("int_transactions"), _with_month(sink.read(), streamed=True)
         taken_in = built.where(F.col("source_system") == rules.STREAM).select("tx_id").distinct()
-        user_months = new.select("user_id", *named(month_start=times.month_start("tx_timestamp")))
-        with cached(user_months.distinct()) as touched:
-            in_months = F.col(MONTH).isin(months_in(touched.select("month_start")))
-            past = _in_user_months(built.where(in_months), touched)
-            streamed = unseen(_in_user_months(sink.read(), touched), taken_in)
-            rows = with_columns(past, streamed="false").union(with_columns(streamed, streamed="true"))
+        was_rebuilt = len(fact.loads()) == 1
+        arrived = unseen(stored, taken_in) if was_rebuilt else _with_month(new, streamed=True)
+        with cached(arrived.select(*USER_MONTH).distinct()) as touched:
+            in_months = built.where(F.col(MONTH).isin(months_in(touched.select("month_start"))))
+            past = _in_user_months(_with_month(in_months, streamed=False), touched)
+            pending = unseen(_in_user_months(stored, touched), taken_in)
+            rows = past.union(pending).drop("month_start")
             metrics = user_metrics_fact(rows, warehouse.read("dim_users"), streamed_count="count_if(streamed)")
-            warehouse["fct_user_metrics"].upsert(stamped(metrics.where("streamed_count > 0"), utc_now()), label)
+            fact.upsert(stamped(metrics.where("streamed_count > 0"), utc_now()), label)
 
     return start_job(warehouse, "user_metrics", sink.follow(), update, every)
