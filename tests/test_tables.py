@@ -72,6 +72,20 @@ def test_upserts_replace_and_remove_by_key(spark, make_table):
     assert_same_rows(table.read(), expected)
 
 
+def test_a_long_table_is_narrowed_to_new_keys_before_its_loads_are_merged(as_if_large, tmp_path):
+    def rows(count: int, value: int):
+        return as_if_large.range(count).selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    table = Table(Location(as_if_large, str(tmp_path)), TableSpec(key=("key",)))
+    for value, count in enumerate([30000, 20000, 2]):
+        table.upsert(rows(count, value))
+    keys = rows(3, 0).select("key")
+    found = table.read_for(keys)
+    assert_same_rows(found.join(keys, "key").select("value"), [(2,), (2,), (1,)])
+    above_the_scans = plan_of(found).split("FileScan")[:-1]
+    assert above_the_scans and all("LeftSemi" in steps.rpartition("Exchange")[2] for steps in above_the_scans)
+
+
 def test_a_read_of_one_month_opens_only_that_month(spark, make_table):
     times = [at("2025-06-30 23:59:59"), at("2025-07-01"), at("1970-01-01"), None]
     rows = frame(spark, schemas.TRANSACTION, [payment("t", tx_timestamp=time) for time in times])

@@ -20,7 +20,8 @@ typed AS (
         if(regexp_full_match(fields[5], '[+-]?\d+'), try_cast(fields[5] AS INT), NULL) AS age,
         CASE lower(fields[14]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active,
         if(
-            regexp_full_match(time_text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'),
+            regexp_full_match(time_text,
+                '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'),
             try_cast(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP), NULL
         ) AS moment
     FROM cut
@@ -31,6 +32,7 @@ SELECT *, if(of_users, 'raw_user_registrations', 'raw_transactions_batch') AS ta
         WHEN len(fields) <> if(of_users, 15, 7) THEN 'field_count'
         WHEN time_text IS NOT NULL AND moment IS NULL THEN 'value'
         WHEN NOT of_users AND fields[3] IS NOT NULL AND amount IS NULL THEN 'value'
-        WHEN of_users AND (fields[5] IS NOT NULL AND age IS NULL OR fields[14] IS NOT NULL AND is_active IS NULL) THEN 'value'
+        WHEN of_users AND (fields[5] IS NOT NULL AND age IS NULL OR fields[14] IS NOT NULL AND is_active IS NULL)
+            THEN 'value'
     END AS reason
 FROM typed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txmart.functions.times import month_partition, time_literal
 from txmart.models.intermediate import METRIC_GROUP, daily_metrics, enrich
-from txmart.operators.joins import matching, narrowed, not_matching, unseen
+from txmart.operators.joins import matching, not_matching, unseen
 from txmart.session import cached
 from txmart.warehouse import Warehouse
 from txmart.warehouse.table import MONTH
@@ -91,17 +91,13 @@ def upsert_transactions(warehouse: Warehouse, staged: DataFrame, run_time: datet
     table = warehouse["current_transactions"]
     rows = stamped(staged, run_time).withColumn("first_built_at", F.col("built_at"))
     if table.exists():
-        stored = table.read().select(*table.spec.key, "processed_at", "hash_key", "built_at", "first_built_at")
-        stored = narrowed(stored, staged.select(*table.spec.key)).selectExpr("struct(*) AS old")
-        same_key = F.expr("tx_id <=> old.tx_id AND source_system = old.source_system")
-        newer = "processed_at > old.processed_at OR processed_at = old.processed_at AND hash_key < old.hash_key"
-        rows = (
-            rows.join(stored, same_key, "left")
-            .where(f"old IS NULL OR {newer}")
-            .selectExpr(
-                *staged.columns,
-                "if(hash_key = old.hash_key, old.built_at, built_at) AS built_at",
-                "coalesce(old.first_built_at, first_built_at) AS first_built_at",
-            )
+        compared = ", ".join([*table.spec.key, "processed_at", "hash_key", "built_at", "first_built_at"])
+        stored = table.read_for(staged.select(*table.spec.key)).selectExpr(f"struct({compared}) AS old")
+        paired = rows.join(stored, F.expr("tx_id <=> old.tx_id AND source_system = old.source_system"), "left")
+        newer = "processed_at > old.processed_at OR (processed_at = old.processed_at AND hash_key < old.hash_key)"
+        rows = paired.where(f"old IS NULL OR {newer}").selectExpr(
+            *staged.columns,
+            "if(hash_key = old.hash_key, old.built_at, built_at) AS built_at",
+            "coalesce(old.first_built_at, first_built_at) AS first_built_at",
         )
     table.upsert(rows)

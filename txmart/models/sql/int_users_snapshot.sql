@@ -8,7 +8,8 @@ WITH sightings AS (
     FROM ${valid_profiles} JOIN ${extract_runs} USING (snapshot_at)
 ),
 stretches AS (
-    SELECT * EXCLUDE (snapshot_at, next_at), min(snapshot_at) AS valid_from, last(next_at ORDER BY snapshot_at) AS valid_to
+    SELECT * EXCLUDE (snapshot_at, next_at), min(snapshot_at) AS valid_from,
+        last(next_at ORDER BY snapshot_at) AS valid_to
     FROM sightings
     GROUP BY ALL
 )

@@ -17,7 +17,8 @@ staged AS (
 ),
 registered AS (SELECT user_id FROM raw_user_registrations UNION SELECT user_id FROM ${load_user_files})
 SELECT staged.user_id, date_trunc('month', tx_timestamp)::TIMESTAMP AS month_start, md5(registered.user_id) AS user_key,
-    count(*) AS transaction_count, sum(amount)::DECIMAL(28, 2) AS total_amount, sum(amount)::DOUBLE / count(amount) AS avg_amount,
+    count(*) AS transaction_count, sum(amount)::DECIMAL(28, 2) AS total_amount,
+    sum(amount)::DOUBLE / count(amount) AS avg_amount,
     min(amount) AS min_amount, max(amount) AS max_amount,
     count(DISTINCT category) AS unique_categories, count(DISTINCT merchant) AS unique_merchants,
     if(avg_amount > 1000, 'high_spender', if(avg_amount > 100, 'medium_spender', 'low_spender')) AS spending_pattern,

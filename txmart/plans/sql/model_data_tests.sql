@@ -3,12 +3,14 @@ WITH tested (model, keys, required) AS (
         ('raw_user_registrations', [], ['user_id']), ('stg_transactions_batch', [], ['tx_id']),
         ('stg_transactions_stream', [], ['tx_id']), ('stg_transactions_unified', [], ['tx_id']),
         ('stg_users', ['user_id'], [
-            'first_name', 'last_name', 'email', 'age', 'income_bracket', 'customer_tier', 'risk_profile', 'city', 'state',
+            'first_name', 'last_name', 'email', 'age', 'income_bracket', 'customer_tier', 'risk_profile', 'city',
+            'state',
             'country', 'registration_date', 'preferred_categories', 'is_active', 'source_system', 'ingested_at'
         ]),
         ('int_transactions', ['tx_id'], []), ('int_transactions_metrics', [], ['transaction_date']),
         ('dim_users_scd2', ['user_key'], []), ('dim_users', ['user_key', 'user_id'], []),
-        ('dim_merchants', ['merchant_key', 'merchant_id'], []), ('dim_categories', ['category_key', 'category_name'], []),
+        ('dim_merchants', ['merchant_key', 'merchant_id'], []),
+        ('dim_categories', ['category_key', 'category_name'], []),
         ('dim_currencies', ['currency_key', 'currency_code'], []), ('dim_dates', ['date_key', 'full_date'], []),
         ('fct_transactions', ['tx_id'], ['amount']), ('fct_daily_transactions', [], ['transaction_date']),
         ('fct_user_metrics', [], ['user_id', 'month_start'])
@@ -43,7 +45,8 @@ counted AS (
     GROUP BY ALL
 )
 SELECT model, column_name, test_name,
-    sum(if(test_name = 'unique', (value IS NOT NULL AND times > 1)::INT, if(value IS NULL, times, 0)))::BIGINT AS failures,
+    sum(if(test_name = 'unique', (value IS NOT NULL AND times > 1)::INT, if(value IS NULL, times, 0)))::BIGINT
+        AS failures,
     failures = 0 AS passed
 FROM counted
 GROUP BY model, column_name, test_name

@@ -5,7 +5,8 @@ FROM (
     UNION ALL SELECT 'stg_transactions_unified', 'staging', count(*), sum(amount) FROM ${stg_transactions_unified}
     UNION ALL SELECT 'stg_users', 'staging', count(*), NULL FROM ${stg_users}
     UNION ALL SELECT 'int_transactions', 'intermediate', count(*), sum(amount) FROM ${int_transactions}
-    UNION ALL SELECT 'int_transactions_metrics', 'intermediate', count(*), sum(total_amount) FROM ${int_transactions_metrics}
+    UNION ALL SELECT 'int_transactions_metrics', 'intermediate', count(*), sum(total_amount)
+        FROM ${int_transactions_metrics}
     UNION ALL SELECT 'int_users_snapshot', 'intermediate', count(*), NULL FROM ${dim_users}
     UNION ALL SELECT 'dim_users_scd2', 'marts', count(*), NULL FROM ${dim_users}
     UNION ALL SELECT 'dim_users', 'marts', count(*), NULL FROM ${dim_users}

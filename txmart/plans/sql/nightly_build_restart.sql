@@ -11,9 +11,11 @@ profiles AS (
 ),
 -- One entry for each row of some models, with the first and the last build that holds it.
 held (models, first_build, last_build, amount) AS (
-    SELECT ['int_transactions', 'fct_transactions'], run_no, 3, amount::DECIMAL(38, 2) FROM ${int_transactions_incremental}
+    SELECT ['int_transactions', 'fct_transactions'], run_no, 3, amount::DECIMAL(38, 2)
+    FROM ${int_transactions_incremental}
     UNION ALL SELECT ['int_transactions_metrics'], run_no, 3, total_amount FROM ${daily_metrics_frozen}
-    UNION ALL SELECT ['fct_daily_transactions'], run_no, 3, total_amount FROM ${daily_metrics_frozen} WHERE transaction_date IS NOT NULL
+    UNION ALL SELECT ['fct_daily_transactions'], run_no, 3, total_amount FROM ${daily_metrics_frozen}
+        WHERE transaction_date IS NOT NULL
     UNION ALL SELECT ['int_users_snapshot', 'dim_users_scd2'], build_no, 3, NULL FROM profiles
         QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY user_id ORDER BY build_no)
     UNION ALL SELECT ['dim_users'], build_no, build_no, NULL FROM profiles
@@ -27,8 +29,10 @@ held (models, first_build, last_build, amount) AS (
 ),
 expected AS (
     SELECT build_no, unnest([
-        'int_transactions', 'int_transactions_metrics', 'int_users_snapshot', 'dim_users_scd2', 'dim_users', 'dim_merchants',
-        'dim_categories', 'dim_currencies', 'dim_dates', 'fct_transactions', 'fct_daily_transactions', 'fct_user_metrics'
+        'int_transactions', 'int_transactions_metrics', 'int_users_snapshot', 'dim_users_scd2', 'dim_users',
+        'dim_merchants',
+        'dim_categories', 'dim_currencies', 'dim_dates', 'fct_transactions', 'fct_daily_transactions',
+        'fct_user_metrics'
     ]) AS model
     FROM builds
 )

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, hash_key IS DISTINCT FROM lag(hash_key) OVER (PARTITION BY source_system, tx_id ORDER BY run_no) AS changed
+    SELECT *, hash_key IS DISTINCT FROM lag(hash_key) OVER (PARTITION BY source_system, tx_id ORDER BY run_no)
+        AS changed
     FROM ${staged_per_run}
 )
 SELECT tx_id, user_id, amount, currency, merchant, category, tx_timestamp,

@@ -1,8 +1,10 @@
 WITH delays AS (
     SELECT source_system, date_trunc('month', tx_timestamp)::DATE AS month_start, arrival,
-        epoch_us(arrival) - epoch_us(if(source_system = 'batch_csv', month_start + INTERVAL 1 MONTH, tx_timestamp)) AS micros
+        epoch_us(arrival) - epoch_us(if(source_system = 'batch_csv', month_start + INTERVAL 1 MONTH, tx_timestamp))
+            AS micros
     FROM ${stg_transactions_unified}
-    JOIN (SELECT source_system, tx_id, min(processed_at) AS arrival FROM ${hashed_raw_rows} GROUP BY ALL) USING (source_system, tx_id)
+    JOIN (SELECT source_system, tx_id, min(processed_at) AS arrival FROM ${hashed_raw_rows} GROUP BY ALL)
+        USING (source_system, tx_id)
     WHERE tx_timestamp IS NOT NULL
 )
 SELECT source_system, month_start, count(*) AS transaction_count,

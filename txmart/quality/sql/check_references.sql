@@ -10,7 +10,8 @@ lookups (fact, key_column, value, found) AS (
     UNION ALL SELECT 'fct_transactions', 'category_key', category, category_key FROM keyed
     UNION ALL SELECT 'fct_transactions', 'currency_key', currency, currency_key FROM keyed
     UNION ALL SELECT 'fct_transactions', 'date_key', tx_timestamp::DATE::VARCHAR, date_key FROM keyed
-    UNION ALL SELECT 'fct_daily_transactions', 'date_key', transaction_date::VARCHAR, date_key FROM ${fct_daily_transactions}
+    UNION ALL SELECT 'fct_daily_transactions', 'date_key', transaction_date::VARCHAR, date_key
+        FROM ${fct_daily_transactions}
     UNION ALL SELECT 'fct_user_metrics', 'user_key', user_id, user_key FROM ${fct_user_metrics}
 ),
 declared (fact, key_column) AS (

@@ -1,5 +1,6 @@
 WITH keyed (table_name, key_value, loaded_at, content) AS (
-    SELECT 'raw_transactions_batch', tx_id, ingested_at, json_array(user_id, amount::VARCHAR, currency, merchant, category, tx_timestamp)
+    SELECT 'raw_transactions_batch', tx_id, ingested_at,
+        json_array(user_id, amount::VARCHAR, currency, merchant, category, tx_timestamp)
     FROM raw_transactions_batch
     UNION ALL
     SELECT 'raw_transactions_stream', tx_id, airflow_ingested_at,

@@ -7,5 +7,6 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT *, (income_amount - expense_amount)::DECIMAL(28, 2) AS net_amount,
-    (sum(income_amount - expense_amount) OVER (PARTITION BY user_id ORDER BY month_start))::DECIMAL(28, 2) AS running_net
+    (sum(income_amount - expense_amount) OVER (PARTITION BY user_id ORDER BY month_start))::DECIMAL(28, 2)
+        AS running_net
 FROM months

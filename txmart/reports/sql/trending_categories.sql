@@ -5,7 +5,8 @@ WITH months AS (
     GROUP BY ALL
 ),
 gains AS (
-    SELECT later.*, coalesce(earlier.transaction_count, 0) AS previous_count, later.transaction_count - previous_count AS count_gain
+    SELECT later.*, coalesce(earlier.transaction_count, 0) AS previous_count,
+        later.transaction_count - previous_count AS count_gain
     FROM months AS later
     LEFT JOIN months AS earlier ON earlier.region = later.region AND earlier.category = later.category
         AND earlier.month_start + INTERVAL 1 MONTH = later.month_start

@@ -1,7 +1,8 @@
 -- The tiny margin keeps rounding from flagging an amount that lies exactly three deviations from the mean.
 WITH judged AS (
     SELECT *, coalesce(
-        stddev_samp(amount) OVER own > 0 AND abs(amount - avg(amount) OVER own) > (3 + 1e-10) * stddev_samp(amount) OVER own,
+        stddev_samp(amount) OVER own > 0
+            AND abs(amount - avg(amount) OVER own) > (3 + 1e-10) * stddev_samp(amount) OVER own,
         false
     ) AS unusual
     FROM ${payments}

@@ -6,7 +6,8 @@ WITH moves AS (
     WINDOW turns AS (PARTITION BY user_id ORDER BY tx_timestamp, source_system, tx_id NULLS LAST)
 )
 SELECT from_category, to_category, count(*) AS move_count, count(DISTINCT user_id) AS user_count,
-    count(*) FILTER (switches) AS channel_switches, count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS move_share
+    count(*) FILTER (switches) AS channel_switches,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_category) AS move_share
 FROM moves
 WHERE to_category IS NOT NULL
 GROUP BY from_category, to_category

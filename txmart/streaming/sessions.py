@@ -14,13 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from txmart.functions import named
 from txmart.functions.measures import total, total_or_zero
 from txmart.functions.times import interval, slot_start
-from txmart.operators.joins import narrowed
 from txmart.operators.projection import with_columns
 from txmart.rules import SESSION_GAP
 from txmart.scratch import workspace
 from txmart.streaming.monitors import TIMELY
 from txmart.streaming.running import CONTINUOUSLY, start_job
-from txmart.warehouse import Warehouse
+from txmart.warehouse import Table, Warehouse
 from txmart.warehouse.table import REMOVED
 
 _GAP = interval(SESSION_GAP)
@@ -35,10 +34,10 @@ def _new_parts(payments: DataFrame) -> DataFrame:
     return with_columns(slots.agg(*figures).drop("slot"), is_stored="false")
 
 
-def _within_reach(stored: DataFrame, payments: DataFrame) -> DataFrame:
+def _within_reach(stored: Table, payments: DataFrame) -> DataFrame:
     """The stored parts of the sessions that some new payments could extend."""
     earliest = payments.groupBy("user_id").agg(*named(since="min(tx_timestamp)"))
-    of_users = narrowed(stored, earliest.select("user_id")).join(earliest, "user_id")
+    of_users = stored.read_for(earliest.select("user_id")).join(earliest, "user_id")
     return with_columns(of_users.where(f"session_end + {_GAP} >= since").drop("since"), is_stored="true")
 
 
@@ -83,7 +82,7 @@ def monitor_sessions(warehouse: Warehouse, every: timedelta | None = CONTINUOUSL
         payments = transactions.where(f"user_id IS NOT NULL AND {TIMELY}")
         parts = _new_parts(payments)
         if stored_parts.exists():
-            parts = parts.unionByName(_within_reach(stored_parts.read(), payments))
+            parts = parts.unionByName(_within_reach(stored_parts, payments))
         with workspace(warehouse.spark) as scratch:
             changes = scratch.store(_chained(parts))
             # The parts go last: until they are written, a batch that is run again finds the same changes.

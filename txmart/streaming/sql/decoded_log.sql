@@ -1,5 +1,5 @@
--- Every message with its status and fields. DuckDB reads the first of repeated keys, passes long numbers through a double
--- and accepts some text that isn't JSON, so payloads of those kinds are tested against Python's decoder instead.
+-- Every message with its status and fields. DuckDB reads the first of repeated keys, passes long numbers through
+-- a double and accepts some text that isn't JSON, so payloads of those kinds are tested against Python's decoder.
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END::JSON AS body
     FROM topic_messages
@@ -12,7 +12,8 @@ typed AS (
             try_cast(body ->> 'amount' AS DECIMAL(18, 2)), NULL
         ) AS number,
         if(
-            regexp_full_match(time_text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'),
+            regexp_full_match(time_text,
+                '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'),
             try_cast(regexp_replace(time_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP), NULL
         ) AS moment
     FROM objects
@@ -22,7 +23,8 @@ judged AS (
         WHEN body IS NULL THEN 'undecodable'
         WHEN NOT list_has_all(json_keys(body), ['tx_id', 'user_id', 'amount', 'currency', 'merchant', 'category'])
             THEN 'missing_field'
-        WHEN json_type(body, '$.tx_id') <> 'VARCHAR' OR json_type(body, '$.amount') <> 'NULL' AND number IS NULL THEN 'refused'
+        WHEN json_type(body, '$.tx_id') <> 'VARCHAR' OR json_type(body, '$.amount') <> 'NULL' AND number IS NULL
+            THEN 'refused'
         WHEN NOT list_has_all(
             ['VARCHAR', 'NULL'], json_type(body, ['$.user_id', '$.currency', '$.merchant', '$.category', '$.timestamp'])
         ) THEN 'refused'

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from txmart.files import Location, literal_path
 from txmart.functions.times import month_partition
 from txmart.operators.dedup import first_per_key
-from txmart.operators.joins import not_matching
+from txmart.operators.joins import narrowed, not_matching
 from txmart.operators.projection import with_columns
 from txmart.schemas import FLAG, record
 from txmart.session import local_rows
@@ -116,18 +116,18 @@ class Table:
         loads = self.loads() if loads is None else loads
         if not loads and not self.exists():
             raise FileNotFoundError(f"no table at {self.location.path}")
-        schema = schema or self.spec.schema or self._written_schema((loads or self.loads())[-1])
+        schema = schema or self._schema(loads)
         if not loads:
             return local_rows(self.spark, [], schema)
-        if not self.spec.key:
-            return self._scan(loads, schema).drop("load")
-        marked = record(schema, **{REMOVED: FLAG})
-        rows = self._scan(loads[:1], marked)
-        if len(loads) > 1:
-            changes = self._scan(loads[1:], marked)
-            unchanged = not_matching(rows, changes.select(*self.spec.key))
-            rows = unchanged.unionByName(first_per_key(changes, self.spec.key, ["load DESC"]))
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "load")
+        return self._merged(loads, schema) if self.spec.key else self._scan(loads, schema).drop("load")
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """A table with a key, for a join with new values of its key columns. Other rows may be missing or outdated.
+
+        The loads are narrowed before they are merged, so a long table is scanned but not shuffled.
+        """
+        loads = self.loads()
+        return self._merged(loads, self._schema(loads), keys)
 
     def follow(self) -> DataFrame:
         """A stream of the rows that are appended to the table. Its micro-batches hold whole loads."""
@@ -164,8 +164,26 @@ class Table:
             reader = reader.option("basePath", self.location.path)
         return reader.parquet(*[literal_path(load.path) for load in loads])
 
-    def _written_schema(self, load: Load) -> StructType:
-        return StructType.fromJson(json.loads((Location(self.spark, load.path) / _SCHEMA_FILE).read_text()))
+    def _merged(self, loads: Sequence[Load], schema: StructType, keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, unless it is a removal."""
+
+        def scan(some: Sequence[Load]) -> DataFrame:
+            rows = self._scan(some, record(schema, **{REMOVED: FLAG}))
+            return rows if keys is None else narrowed(rows, keys)
+
+        latest = scan(loads[:1])
+        if len(loads) > 1:
+            changes = scan(loads[1:])
+            unchanged = not_matching(latest, changes.select(*self.spec.key))
+            latest = unchanged.unionByName(first_per_key(changes, self.spec.key, ["load DESC"]))
+        return latest.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "load")
+
+    def _schema(self, loads: Sequence[Load]) -> StructType:
+        """The declared schema, or else that of the last of some loads, or else that of the table's last."""
+        if self.spec.schema is not None:
+            return self.spec.schema
+        last = Location(self.spark, (loads or self.loads())[-1].path)
+        return StructType.fromJson(json.loads((last / _SCHEMA_FILE).read_text()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.spec.schema is None:
