@@ -36,10 +36,11 @@ def test_a_report_shuffles_only_the_columns_it_needs(spark, sample_dir):
     assert all("merchant" not in projection.partition("md5")[0] for projection in above_the_scans)
 
 
-def test_exact_percentiles_stage_the_transactions_only_once(as_if_large, sample_dir):
-    report = reports.spend_by_source(as_if_large, sample_dir)
+@pytest.mark.parametrize("job", [reports.spend_by_source, reports.lifetime_value_by_risk])
+def test_exact_percentiles_stage_each_channel_only_once(as_if_large, sample_dir, job):
+    report = job(as_if_large, sample_dir)
     report.collect()
-    assert plan_of(report, as_run=True).count("FileScan") == 2
+    assert len(re.findall(r"WindowGroupLimit \[tx_id.*Final", plan_of(report, as_run=True))) == 2
 
 
 def test_the_load_times_of_an_increment_reach_the_scan(spark, sample_dir):

@@ -40,7 +40,8 @@ def lifetime_value_by_risk(transactions: DataFrame, users: DataFrame) -> DataFra
     histogram = valued.groupBy("risk_profile", *named(value="coalesce(amount, 0)")).agg(
         *named(users="count(*)", paying="count(payments)")
     )
-    ranked = cumulative_histogram(histogram, ["risk_profile"], "value", ["users"])
+    # The histogram is read twice. Cumulating both counts makes the reads alike, so Spark computes it once.
+    ranked = cumulative_histogram(histogram, ["risk_profile"], "value", ["users", "paying"])
     return ranked.groupBy("risk_profile").agg(
         *named(
             user_count="sum(users)",
