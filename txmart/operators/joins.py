@@ -35,9 +35,13 @@ class Salting:
         """
         if fits_broadcast(rows.select(*on)):
             return cls(on, {})
-        counts = rows.groupBy(F.xxhash64(*on).alias("hash")).count()
+        return cls.counted(rows.groupBy(F.xxhash64(*on).alias("hash")).count(), on)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, on: Sequence[str]) -> "Salting":
+        """The salting for keys that are counted already: each one's `xxhash64` as `hash`, and its `count`."""
         share = F.col("count") / counts.select(F.sum("count")).scalar()
-        slices = F.ceil(share * shuffle_partitions(rows.sparkSession) * SLICES_PER_TASK)
+        slices = F.ceil(share * shuffle_partitions(counts.sparkSession) * SLICES_PER_TASK)
         return cls(on, dict(counts.select("hash", slices.alias("slices")).where("slices > 1").collect()))
 
     @property
@@ -53,6 +57,10 @@ class Salting:
         """Repeat rows in each of their key's slices."""
         return self._salted(rows, "explode(sequence(0, coalesce(_slices, 1) - 1))")
 
+    def join(self, many: DataFrame, few: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The inner join of the rows that were counted with some that have few for each key."""
+        return self.spread(many, spread_by).join(self.repeat(few), self.key).drop(_SALT)
+
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         if not self.slices:
             return rows
