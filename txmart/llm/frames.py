@@ -1,9 +1,12 @@
 """What the text operators share on the Spark side."""
 
+import pickle
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmart.llm.arrays import Ragged
@@ -24,12 +27,27 @@ def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text`, with all other columns out of harm's way in the struct `others`."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
+
+
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """Documents in the columns that they had before `wrapped`, with their present text."""
+    return rows.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def parts_for(docs: DataFrame, part_bytes: int) -> int:
     """Into how many parts of about `part_bytes` the texts divide. Each row counts a few bytes besides its text."""
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     return (total or 0) // part_bytes + 1
 
 
+def id_remainder(modulus: int) -> Column:
+    """The CRC-32 of `doc_id` as text, modulo a number: a split of the documents that any system can reproduce."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % modulus
+
+
 def text_function(
     function: Callable[[Ragged], pa.Array], returns: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[[Column | str], Column]:
@@ -47,9 +65,19 @@ def fields(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
-def struct_array(**columns) -> pa.Array:
-    """Arrow or numpy arrays as the fields of one."""
-    return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as its value, which is pickled together with the code of its classes."""
+
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of this package to each worker once. It lasts from task to task, and so does what it caches."""
+    return spark.sparkContext.broadcast(_WithCode(value))
 
 
 def stored(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:

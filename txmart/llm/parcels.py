@@ -6,7 +6,7 @@ parcels by part. With many parts, parcels would shrink to single records; then t
 which settles one digit of the address, so that no part ever addresses more than `fan_out` others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 from txmart.llm.arrays import changes
@@ -35,6 +36,16 @@ def records(dtype: np.dtype, **columns) -> np.ndarray:
     return made
 
 
+def addressee(parcels: pa.Table) -> int:
+    """The part at which some parcels have arrived."""
+    return parcels["part"][0].as_py()
+
+
+def of_kinds(parcels: pa.Table, *kinds: str) -> pa.Table:
+    """Some of the parcels that have arrived. Passed on as they are, they stay with their part."""
+    return parcels.filter(pc.is_in(parcels["kind"], pa.array(kinds)))
+
+
 def _planes(rows: np.ndarray) -> list[np.ndarray]:
     """Views of all bytes of some records, grouped to compress well: strings whole, numbers by byte position."""
     table = rows.view(np.uint8).reshape(len(rows), rows.itemsize)
@@ -78,6 +89,10 @@ class Post:
         """The part that is in charge of each hash."""
         return (hashes % np.uint64(self.parts)).astype(np.int32)
 
+    def part_of_task(self) -> int:
+        """The part from which a task that reads documents sends."""
+        return TaskContext.get().partitionId() % self.parts
+
     def send(self, kind: str, rows: np.ndarray, sender: int, to: np.ndarray | int, hop: int = 0) -> pa.Table:
         """Parcels that take each record towards its part. Records with one sender and address stay in order."""
         to, unit = np.broadcast_to(np.int32(to), len(rows)), self.base**hop
@@ -99,13 +114,25 @@ class Post:
 
     def keep(self, kind: str, rows: np.ndarray, part: int) -> pa.Table:
         """Parcels from a part to itself."""
-        return self.send(kind, rows, part, part)
+        return self.send(kind, rows, part, part, self.hops - 1)
 
     def open(self, kind: str, parcels: pa.Table) -> np.ndarray:
         """The records of one kind in some parcels."""
-        parcels = parcels.filter(pc.field("kind") == kind)
+        parcels = of_kinds(parcels, kind)
         return _unpacked(parcels["content"], parcels["size"].to_pylist(), self.kinds[kind])
 
+    def rows(self, kind: str, parcels: DataFrame) -> DataFrame:
+        """The records of a kind whose fields are all whole numbers, as ordinary rows."""
+        names = self.kinds[kind].names
+
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(len(batch)):
+                    own = self.open(kind, pa.Table.from_batches([batch.slice(place, 1)]))
+                    yield pa.record_batch({name: own[name].astype(np.int64) for name in names})
+
+        return parcels.where(parcels["kind"] == kind).mapInArrow(unpacked, ", ".join(f"{name} long" for name in names))
+
     def delivered(self, parcels: DataFrame) -> GroupedData:
         """Parcels grouped by the part for which their records are meant."""
         for hop in range(1, self.hops):
@@ -113,12 +140,13 @@ class Post:
         return parcels.groupBy("part")
 
     def _relayed(self, parcels: DataFrame, hop: int) -> DataFrame:
-        def relay(key: tuple, arrived: pa.Table) -> pa.Table:
-            onward = []
+        def relay(arrived: pa.Table) -> pa.Table:
+            travelling = arrived["addresses"].is_valid()
+            onward = [arrived.filter(pc.invert(travelling))]
             for kind in self.kinds:
-                own = arrived.filter(pc.field("kind") == kind)
+                own = of_kinds(arrived.filter(travelling), kind)
                 to = _unpacked(own["addresses"], own["size"].to_pylist(), _ADDRESS)["to"]
-                onward.append(self.send(kind, self.open(kind, own), key[0].as_py(), to, hop))
+                onward.append(self.send(kind, self.open(kind, own), addressee(arrived), to, hop))
             return pa.concat_tables(onward)
 
         return parcels.groupBy("part").applyInArrow(relay, PARCEL)

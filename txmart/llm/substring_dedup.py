@@ -26,9 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txmart.llm.arrays import Ragged, bounds_of, changes, covered, find, least_of_run, portions, totals, united
-from txmart.llm.frames import parts_for, struct_array
-from txmart.llm.parcels import PARCEL, Post, records
+from txmart.llm.arrays import (
+    Ragged,
+    bounds_of,
+    changes,
+    covered,
+    find,
+    least_of_run,
+    portions,
+    struct_array,
+    totals,
+    united,
+)
+from txmart.llm.frames import parts_for, unwrapped, wrapped
+from txmart.llm.parcels import PARCEL, Post, addressee, of_kinds, records
 from txmart.llm.suffix_array import MOST_BYTES, common_prefixes, suffix_array
 from txmart.llm.words import chained, eight_bytes
 
@@ -74,10 +85,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, sharding: Sharding = Shard
     A character goes if any of its bytes does. A document that loses all its text goes too; null and empty
     texts stay as they are.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
-    cut = _with_repeats(rows, length, sharding, whole_characters=True).where("size(removed) = 0 OR length(kept) > 0")
+    cut = _with_repeats(wrapped(docs), length, sharding, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.select(F.col("others").withField("text", text).alias("row")).select("row.*")
+    return unwrapped(cut.where("size(removed) = 0 OR length(kept) > 0").withColumn("text", text))
 
 
 def _with_repeats(rows: DataFrame, length: int, sharding: Sharding, whole_characters: bool) -> DataFrame:
@@ -141,7 +151,7 @@ class _Job:
 
     def count_anchors(self, parcels: pa.Table) -> pa.Table:
         """Tell each part which of its anchors occur more than once in the corpus, and which are frequent."""
-        number, anchors = parcels["part"][0].as_py(), self.post.open("anchor", parcels)
+        number, anchors = addressee(parcels), self.post.open("anchor", parcels)
         marks, which = np.unique(anchors["mark"], return_inverse=True)
         counts = totals(which, anchors["count"], len(marks))[which]
         shared, frequent = anchors[counts > 1], counts[counts > 1] > self.sharding.frequent
@@ -179,12 +189,12 @@ class _Job:
 
     def merge(self, parcels: pa.Table) -> pa.Table:
         """Merge the sorted runs of passages from all parts, and tell the parts which windows have lost."""
-        number, arrived = parcels["part"][0].as_py(), self.post.open("passage", parcels)
+        number, arrived = addressee(parcels), self.post.open("passage", parcels)
         descents = np.flatnonzero(arrived["text"][1:] < arrived["text"][:-1]) + 1
         passages, losers = self._merged(np.split(arrived, descents))
         losers = np.concatenate([losers, *self._partly_equal(passages)])
-        own = [self.post.keep(kind, self.post.open(kind, parcels), number) for kind in ("repeat", "echo")]
-        return pa.concat_tables([self.post.send("repeat", losers, number, losers["home"]), *own])
+        sent = self.post.send("repeat", losers, number, losers["home"])
+        return pa.concat_tables([sent, of_kinds(parcels, "repeat", "echo")])
 
     def cut(self, part: _Part, parcels: pa.Table, whole_characters: bool) -> pa.Table:
         """The documents of a part with their removed spans and kept bytes."""

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from txmart.llm.arrays import Ragged, bounds_of, ranges
+from txmart.llm.arrays import Ragged, bounds_of, find, ranges
 
 # Which bytes belong to a word: ASCII letters, digits and all that isn't ASCII; or all but ASCII white space.
 ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
@@ -79,6 +79,21 @@ class Words:
         return Ragged(self.data[ranges(starts, lengths)], bounds_of(lengths))
 
 
+def word_hashes(words: str) -> np.ndarray:
+    """The distinct hashes of the words of one string, ascending."""
+    data = np.frombuffer(words.encode(), np.uint8)
+    return np.unique(Words.of(Ragged(data, np.array([0, len(data)]))).hashes().values)
+
+
+def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each hash is one of a few thousand ascending ones. A table of their top bits spares most searches."""
+    sieve = np.zeros(2**16, bool)
+    sieve[known >> 48] = True
+    found = sieve.take((hashes >> 48).view(np.int64))
+    found[found] = find(known, hashes[found])[0]
+    return found
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every `length` consecutive hashes."""
     count = max(len(hashes) - length + 1, 0)
