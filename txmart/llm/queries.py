@@ -1,18 +1,40 @@
 """The text operators on a dataset's tables, with production settings. Bulky outputs are reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmart.files import literal_path
+from txmart.llm import chat
+from txmart.llm.decontamination import find_contamination
+from txmart.llm.fingerprints import SpotSigs
+from txmart.llm.frames import fields, id_remainder, ids_and_texts
+from txmart.llm.minhash import jaccard_join
+from txmart.llm.packing import pack_documents
+from txmart.llm.pitman_yor import fit_language_model
+from txmart.llm.quality import QualityModel, fit_quality
 from txmart.llm.substring_dedup import find_repeats
+from txmart.llm.token_counts import chars_within, token_count, with_prefix_counts
+from txmart.llm.tokenizing import read_tokenizer
+from txmart.llm.toxicity import fit_toxicity
 from txmart.sources.dataset import table_path
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables `documents`, `benchmark`, `labels` and `conversations`."""
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
+def _label_held_out() -> Column:
+    """The third of the documents whose labels no classifier sees, so that it can be judged on them."""
+    return id_remainder(3) == 1
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one holds."""
     return find_repeats(corpus_table(spark, data_dir, "documents")).selectExpr(
@@ -22,3 +44,113 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(hit_words)) AS n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links at a similarity of 0.8 over five-word shingles."""
+    return jaccard_join(corpus_table(spark, data_dir, "documents"))
+
+
+def compare_fingerprints(docs: DataFrame, **others: str) -> DataFrame:
+    """Rows with the `fingerprint` of `text`, and for each named other text `<name>_fingerprint` and `near_<name>`."""
+    spots = SpotSigs()
+    texts = {"fingerprint": "text"} | {f"{name}_fingerprint": column for name, column in others.items()}
+    printed = docs.withColumns({name: spots.fingerprint(column) for name, column in texts.items()})
+    return printed.withColumns({f"near_{name}": spots.likeness("fingerprint", f"{name}_fingerprint") for name in others})
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents in sequences of 2048 tokens, with their ids and a checksum of those."""
+    return pack_documents(docs, read_tokenizer(PACKING_TOKENIZER)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "cost", "ids"
+    )
+
+
+def cost_balanced_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among the training sequences."""
+    return packed_pieces(corpus_table(spark, data_dir, "documents")).drop("ids")
+
+
+def pitman_yor_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document by a model of six sevenths of them, beside that by word counts alone."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), id_remainder(7) == 2
+    model = fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain texts, and digest what can be read back from the output and its loss mask.
+
+    A digest is sequential, so unlike the formatting this needs the text of a conversation in one row.
+    """
+    segments = chat.join_turns(chat.format_turns(conversations, chat.text_parts("text")))
+    lines = F.transform(chat.parsed_turns("formatted"), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    trained = chat.trained_texts("formatted", "loss_spans")
+    read = F.struct(F.isnull("segment"), "segment", lines.alias("turns"), trained.alias("trained"))
+    whole = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read)).alias("read"), F.sum(F.length("formatted")).alias("formatted_chars")
+    )
+    whole = whole.selectExpr("*", "flatten(read.turns) AS turns", "array_join(flatten(read.trained), '') AS trained")
+    return whole.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        "sha2(array_join(turns, ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def prefix_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each document, and how many of its characters fit the limit."""
+    docs = ids_and_texts(corpus_table(spark, data_dir, "documents"))
+    return with_prefix_counts(docs, read_tokenizer(COUNTING_TOKENIZER)).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        token_count().cast("long").alias("n_tokens"),
+        (token_count() > TOKEN_LIMIT).alias("over_limit"),
+        chars_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier of some documents' labels, apart from the held-out ones."""
+    return fit_quality(docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~_label_held_out()))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good."""
+    docs = corpus_table(spark, data_dir, "documents")
+    score = quality_model(docs, data_dir).score()
+    scored = docs.select("doc_id", _label_held_out().alias("held_out"), score.alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each document's probability of each category. That of the last is its `score`, and decides `predicted`."""
+    chain = fit_toxicity(docs, labels.where(~_label_held_out()), categories)
+    names = [*(f"p_{name}" for name in categories[:-1]), "score"]
+    scored = docs.select("doc_id", _label_held_out().alias("held_out"), fields(chain.scores()).alias(*names))
+    return scored.selectExpr("doc_id", "int(score >= 0.5) AS predicted", *reversed(names), "held_out")
