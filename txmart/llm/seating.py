@@ -15,7 +15,7 @@ from txmart.llm.arrays import Ragged, bounds_of, portions, ranges
 from txmart.llm.words import chained
 
 # With up to so many customers, a dish's tables are drawn from their exact conditional distribution. With more, as
-# many evenly spaced numbers of tables are weighed, by Stirling ratios that are interpolated in t / c.
+# many evenly spaced numbers of tables are weighed, by Stirling ratios that are extrapolated from these.
 EXACT_CUSTOMERS = 512
 
 
@@ -58,6 +58,12 @@ class Process:
             steps[customers, 1:customers] = tables * np.exp(np.diff(logs))
         return steps
 
+    def _stirling_step(self, customers: np.ndarray | int, shares: np.ndarray) -> np.ndarray:
+        """The `_stirling_steps` at some shares of the way from one table to one for each customer."""
+        column, between = np.divmod(shares * (customers - 1) + 1, 1)
+        below, above = (self._stirling_steps[customers, column.astype(np.int64) + side] for side in (0, 1))
+        return below + between * (above - below)
+
     def sample_tables(
         self,
         customers: np.ndarray,
@@ -84,9 +90,11 @@ class Process:
         dish, starts, stride = grid.rows(), grid.bounds[:-1], np.repeat(spacing, choices)
         # From one choice to the next the weight gains `stride` factors, taken at the middle one.
         tables = np.maximum(grid.values * stride - (stride - 1) / 2, 1)
-        column, between = np.divmod((tables - 1) / np.maximum(stride, 1) + 1, 1)
-        row, column = choices[dish], column.astype(np.int64)
-        stirling = ((1 - between) * self._stirling_steps[row, column] + between * self._stirling_steps[row, column + 1])
+        shares, coarse = (tables - 1) / np.maximum(customers - 1, 1)[dish], stride > 1
+        stirling = self._stirling_step(choices[dish], shares)
+        # What still depends on the number of customers falls as its inverse, so two known rows give any further one.
+        trend = stirling[coarse] / self._stirling_step(EXACT_CUSTOMERS // 2, shares[coarse])
+        stirling[coarse] *= trend ** (1 - 1 / stride[coarse])
         factors = stirling / tables * self.new_weight(other_tables[dish] + tables)
         factors *= np.maximum(parent[dish] + tables * parent_step, 1e-300)
         factors[starts] = 1
