@@ -1,9 +1,9 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-Each category has a logistic model over the *cues* of a text, its words and their beginnings, and over the
-probabilities of the categories before it. In training those come from models that didn't see the document, so a
-later model trusts them no more than they deserve on new text. A cue only ever raises a probability: padding a
-toxic text with harmless words doesn't hide it.
+Each category has a logistic model over the *cues* of a text, its words and their beginnings, over its length, and
+over the probabilities of the categories before it. In training those come from models that didn't see the
+document, so a later model trusts them no more than they deserve on new text. Cues only ever raise a probability,
+so no choice of harmless words can make up for a toxic one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,60 +15,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmart.llm.arrays import Ragged, changes, struct_array, totals
-from txmart.llm.frames import stored, text_function
+from txmart.llm.frames import fields, stored, text_function
 from txmart.llm.words import Words, among, mix
 
 # The lengths in bytes of the word beginnings that stand for all inflections of a word.
-_STEMS = (4, 6)
+_STEMS = range(4, 10)
 # The G statistic from which a cue takes part in a model; chance reaches it once in a thousand times.
 _TELLING = 10.83
 _STEPS = 150
+_USUAL_BYTES = 1500
 
 
 def text_cues(texts: Ragged) -> Ragged:
     """The hashes of all words of each text and of their beginnings, with repeats."""
     words = Words.of(texts)
-    columns = [words.hashes().values, *(mix(words.hashes(length).values) for length in _STEMS)]
-    return Ragged(np.column_stack(columns).ravel(), words.starts.bounds * len(columns))
+    cues = np.column_stack([words.hashes().values, *(mix(words.hashes(length).values) for length in _STEMS)])
+    long_enough = words.lengths[:, None] >= [0, *_STEMS]
+    return Ragged(cues.ravel(), words.starts.bounds * cues.shape[1]).where(long_enough.ravel())
 
 
-def _present(texts: Ragged, cues: np.ndarray) -> Ragged:
-    """For each text, the places of those of some ascending cues that it holds."""
-    own = text_cues(texts)
-    own = own.where(among(own.values, cues))
-    return Ragged(np.searchsorted(cues, own.values).astype(np.int16), own.bounds).distinct()
+@dataclass(frozen=True)
+class Evidence:
+    """What the models see of some texts: the places of each one's `cues`, their `strengths`, and its `length`."""
+
+    cues: Ragged
+    strengths: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Ragged, known: np.ndarray) -> "Evidence":
+        """Counts of some ascending cues, and lengths, both on a logarithmic scale."""
+        own = text_cues(texts)
+        own = own.where(among(own.values, known))
+        pairs, counts = np.unique(own.rows() << 16 | np.searchsorted(known, own.values), return_counts=True)
+        cues = Ragged.grouped(pairs.astype(np.int16), pairs >> 16, len(texts))
+        return cls(cues, np.log2(1 + counts, dtype=np.float32), np.log(0.1 + texts.sizes / _USUAL_BYTES))
+
+    @classmethod
+    def collected(cls, examples: DataFrame, known: np.ndarray) -> tuple["Evidence", pa.Table]:
+        """The evidence of some examples by ascending doc_id, and their other columns."""
+
+        def as_rows(texts: Ragged) -> pa.Array:
+            own = cls.of(texts, known)
+            return struct_array(cues=own.cues.to_lists(), strengths=own.cues.to_lists(own.strengths), length=own.length)
+
+        gather = text_function(as_rows, "struct<cues: array<short>, strengths: array<float>, length: double>")
+        table = examples.select("*", fields(gather("text"))).drop("text").toArrow().sort_by("doc_id")
+        cues, strengths = Ragged.of_lists(table["cues"]), Ragged.of_lists(table["strengths"])
+        return cls(cues, strengths.values, table["length"].to_numpy()), table
+
+    def only(self, kept: np.ndarray) -> "Evidence":
+        """Without the cues that `kept` marks false."""
+        return Evidence(self.cues.where(kept[self.cues.values]), self.strengths[kept[self.cues.values]], self.length)
 
 
 @dataclass(frozen=True)
 class Link:
-    """The logistic model of one category: a weight for each cue, one for each earlier category, and the bias."""
+    """The logistic model of one category: weights of the cues, of the earlier categories, of the length, and a bias."""
 
     weights: np.ndarray
 
-    def probabilities(self, present: Ragged, earlier: np.ndarray) -> np.ndarray:
-        of_earlier = self.weights[len(self.weights) - 1 - earlier.shape[1] : -1]
-        logits = present.sums(self.weights.take(present.values)) + earlier @ of_earlier + self.weights[-1]
-        return 0.5 + 0.5 * np.tanh(logits / 2)
+    def probabilities(self, evidence: Evidence, earlier: np.ndarray) -> np.ndarray:
+        logits = evidence.cues.sums(self.weights.take(evidence.cues.values) * evidence.strengths)
+        logits += earlier @ self.weights[-2 - earlier.shape[1] : -2] + evidence.length * self.weights[-2]
+        return 0.5 + 0.5 * np.tanh((logits + self.weights[-1]) / 2)
 
     @classmethod
     def fitted(
-        cls, present: Ragged, cues: int, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, penalty: float
+        cls, evidence: Evidence, cues: int, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, penalty: float
     ) -> "Link":
         """Minimise the log loss of the `used` rows plus an L1 penalty, by resilient propagation."""
-        positive = np.where(used, labels, 0.0)
+        positive, present = np.where(used, labels, 0.0), evidence.cues
         holding, toxic = (np.bincount(present.values, rows[present.rows()], cues) for rows in (used, positive))
-        present = present.where((_association(toxic, holding, positive.sum(), used.sum()) >= _TELLING)[present.values])
-        weights, rows = np.zeros(cues + earlier.shape[1] + 1), present.rows()
+        evidence = evidence.only(_association(toxic, holding, positive.sum(), used.sum()) >= _TELLING)
+        weights, rows = np.zeros(cues + earlier.shape[1] + 2), evidence.cues.rows()
         steps, before = np.full(len(weights), 0.1), np.zeros(len(weights))
         for _ in range(_STEPS):
-            errors = used * cls(weights).probabilities(present, earlier) - positive
-            slopes = np.append(np.bincount(present.values, errors[rows], cues), errors @ earlier) + penalty
-            # A small pull on the bias makes a category without any labels improbable.
-            signs = np.sign(np.append(slopes, errors.sum() + 0.01 * (weights[-1] + 5)))
+            errors = used * cls(weights).probabilities(evidence, earlier) - positive
+            of_cues = np.bincount(evidence.cues.values, errors[rows] * evidence.strengths, cues)
+            # Weak priors on the last two make a category without any labels improbable at every length.
+            unbounded = errors @ evidence.length + weights[-2], errors.sum() + 0.01 * (weights[-1] + 5)
+            signs = np.sign(np.concatenate([of_cues + penalty, errors @ earlier + penalty, unbounded]))
             steps = np.clip(steps * np.choose((signs * before).astype(int) + 1, (0.5, 1, 1.2)), 1e-6, 1)
             before = signs * (signs * before >= 0)
             weights = weights - before * steps
-            weights[:-1] = weights[:-1].clip(0)
+            weights[:-2] = weights[:-2].clip(0)
         return cls(weights)
 
 
@@ -81,9 +112,9 @@ class ToxicityChain:
     links: Sequence[Link]
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
-        present, found = _present(texts, self.cues), np.empty((len(texts), 0))
+        evidence, found = Evidence.of(texts, self.cues), np.empty((len(texts), 0))
         for link in self.links:
-            found = np.column_stack([found, link.probabilities(present, found)])
+            found = np.column_stack([found, link.probabilities(evidence, found)])
         return found
 
     def scores(self, text: Column | str = "text") -> Column:
@@ -107,7 +138,7 @@ def fit_toxicity(
     """Learn the 0/1 columns `categories` of `labels`, in that order, for the documents with their doc_id.
 
     At most `most_examples` documents are learned from, picked by a hash of their id. The cluster finds the
-    `most_cues` cues that go best with any category, and only their presence in each example is collected.
+    `most_cues` cues that go best with any category, and only their counts in each example are collected.
 
     Of several labels of one doc_id the greatest counts, and of several texts the least. A null label leaves the
     document out of that category alone, and a null doc_id out of all. A category without labels is improbable
@@ -121,23 +152,21 @@ def fit_toxicity(
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = stored(examples.groupBy("doc_id", "marks").agg(F.min("text").alias("text")))
     cues = _best_cues(examples.selectExpr("text", "bigint(array_max(marks)) AS toxic"), most_cues)
-    places = text_function(lambda texts: _present(texts, cues).to_lists(), "array<short>")
-    table = examples.select("doc_id", "marks", places("text").alias("present")).toArrow().sort_by("doc_id")
+    evidence, table = Evidence.collected(examples, cues)
     targets = table["marks"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    links = fit_chain(Ragged.of_lists(table["present"]), len(cues), targets, folds, penalty)
-    return ToxicityChain(tuple(categories), cues, links)
+    return ToxicityChain(tuple(categories), cues, fit_chain(evidence, len(cues), targets, folds, penalty))
 
 
-def fit_chain(present: Ragged, cues: int, targets: np.ndarray, folds: int, penalty: float) -> list[Link]:
+def fit_chain(evidence: Evidence, cues: int, targets: np.ndarray, folds: int, penalty: float) -> list[Link]:
     """A model for each column of `targets`, where NaN is unknown, fed by out-of-fold predictions of those before."""
     links, earlier, fold = [], np.empty((len(targets), 0)), np.arange(len(targets)) % folds
     for labels in targets.T:
         known, unseen = ~np.isnan(labels), np.empty(len(labels))
-        links.append(Link.fitted(present, cues, earlier, labels, known, penalty))
+        links.append(Link.fitted(evidence, cues, earlier, labels, known, penalty))
         if len(links) < targets.shape[1]:
             for own in range(folds):
-                blind = Link.fitted(present, cues, earlier, labels, known & (fold != own), penalty)
-                unseen[fold == own] = blind.probabilities(present, earlier)[fold == own]
+                blind = Link.fitted(evidence, cues, earlier, labels, known & (fold != own), penalty)
+                unseen[fold == own] = blind.probabilities(evidence, earlier)[fold == own]
             earlier = np.column_stack([earlier, unseen])
     return links
 
@@ -146,7 +175,7 @@ def _association(toxic: np.ndarray, holding: np.ndarray, all_toxic: float, total
     """The G statistic of cues that `holding` documents hold, `toxic` of them toxic; 0 if that is no more than usual."""
     seen = np.array([toxic, holding - toxic, all_toxic - toxic, total - all_toxic - holding + toxic], float)
     rate = all_toxic / max(total, 1)
-    expected = np.array([holding * rate, holding * (1 - rate), (total - holding) * rate, (total - holding) * (1 - rate)])
+    expected = np.array([documents * share for documents in (holding, total - holding) for share in (rate, 1 - rate)])
     statistic = 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
     return statistic * (seen[0] > expected[0])
 
