@@ -25,7 +25,9 @@ from txmart.llm.tokenizing import PORTION_BYTES, ChunkMemo
 from txmart.llm.words import chained
 
 _CUT = "bin long, doc_id long, seed long, start long, doc_tokens long, ids binary"
-_PLACED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_PLACED = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+)
 _SEQUENCE = "sequence_id long, input_ids array<int>, piece_lengths array<long>, cost double"
 
 
@@ -114,7 +116,8 @@ def to_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int =
         F.expr("sort_array(collect_list(struct(offset, length, ids))) AS pieces"), F.sum("cost").alias("cost")
     )
     ids = "aggregate(pieces.ids, binary(''), (joined, more) -> concat(joined, more)) AS ids"
-    return gathered.selectExpr("sequence_id", ids, "pieces.length AS piece_lengths", "cost").mapInArrow(padded, _SEQUENCE)
+    joined = gathered.selectExpr("sequence_id", ids, "pieces.length AS piece_lengths", "cost")
+    return joined.mapInArrow(padded, _SEQUENCE)
 
 
 def balance(lengths: list[int], packing: Packing) -> Iterator[tuple[int, int, int, int, int]]:

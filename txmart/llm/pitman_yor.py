@@ -148,7 +148,8 @@ class _Franchise:
         keys, dishes = _with_slots("dish", contexts[first], words[first], customers)
         tables = self.sampler.contexts.first_tables(dishes["customers"])
         several = dishes[dishes["customers"] > 1]
-        seated_keys, seated = _with_slots("seated", keys[several["context"]], keys[several["word"]], several["customers"])
+        contexts, words = keys[several["context"]], keys[several["word"]]
+        seated_keys, seated = _with_slots("seated", contexts, words, several["customers"])
         seated["tables"] = self.sampler.contexts.first_tables(seated["customers"])
         return [
             self.post.keep("words", records(_KINDS["words"], key=keys), part),
@@ -163,7 +164,8 @@ class _Franchise:
         """Add up the counts of a part's words, and seat them in the root a first time."""
         census = self.post.open("census", parcels)
         keys, slots = np.unique(census["key"], return_inverse=True)
-        root = records(_KINDS["root"], key=keys, **{name: totals(slots, census[name], len(keys)) for name, _ in _COUNTS})
+        counts = {name: totals(slots, census[name], len(keys)) for name, _ in _COUNTS}
+        root = records(_KINDS["root"], key=keys, **counts)
         root["root_tables"] = self.sampler.root.first_tables(root["guests"])
         return self._answer(addressee(parcels), root, self.post.open("report", parcels), parcels)
 
@@ -261,7 +263,8 @@ class _Franchise:
 
     def _frequent(self, part: int, whole: _Totals, **columns: np.ndarray) -> pa.Table:
         often = columns["seen"] > max(whole.tokens * _FREQUENT_SHARE, 1)
-        return self.post.keep("frequent", records(FREQUENT, **{name: own[often] for name, own in columns.items()}), part)
+        entries = records(FREQUENT, **{name: own[often] for name, own in columns.items()})
+        return self.post.keep("frequent", entries, part)
 
     # Parcels arrive in any order, so each of these puts its records in order again.
 

@@ -69,7 +69,8 @@ def compare_fingerprints(docs: DataFrame, **others: str) -> DataFrame:
     spots = SpotSigs()
     texts = {"fingerprint": "text"} | {f"{name}_fingerprint": column for name, column in others.items()}
     printed = docs.withColumns({name: spots.fingerprint(column) for name, column in texts.items()})
-    return printed.withColumns({f"near_{name}": spots.likeness("fingerprint", f"{name}_fingerprint") for name in others})
+    near = {f"near_{name}": spots.likeness("fingerprint", f"{name}_fingerprint") for name in others}
+    return printed.withColumns(near)
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

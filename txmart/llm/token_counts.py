@@ -74,12 +74,14 @@ class WordCounter:
 
     def __init__(self, model: dict):
         vocabulary, mark, byte_of = model["vocab"], model["end_of_word_suffix"], _byte_of_symbol()
-        self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(model["merges"])}
-        self._made = {token: (-1, token, token) for name, token in vocabulary.items() if len(name.removesuffix(mark)) == 1}
-        for rank, names in enumerate(model["merges"]):
-            left, right = (vocabulary[name] for name in names)
+        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in model["merges"]]
+        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        # For every token that encoding can give: the rank of the merge that makes it, and its two parts.
+        single_bytes = (token for name, token in vocabulary.items() if len(name.removesuffix(mark)) == 1)
+        self._made = {token: (-1, token, token) for token in single_bytes}
+        for rank, (left, right, merged) in enumerate(merges):
             if left in self._made and right in self._made and self._stay_apart(left, right, rank):
-                self._made.setdefault(vocabulary["".join(names)], (rank, left, right))
+                self._made.setdefault(merged, (rank, left, right))
         # For every ending of a token: the token that it spells inside a word, and the one at a word's end.
         self._endings: dict[bytes, list[int | None]] = {}
         for name, token in vocabulary.items():
