@@ -1,6 +1,7 @@
 """Short ways to write down test input. Every person, merchant and payment in the tests is made up."""
 
 import json
+import shutil
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
@@ -18,6 +19,7 @@ from txmart import schemas
 from txmart.files import Location
 from txmart.models.staging import stage_transactions
 from txmart.session import local_rows
+from txmart.warehouse import Table
 
 at = datetime.fromisoformat
 
@@ -80,6 +82,13 @@ def write_dataset(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def compact_and_expire(table: Table) -> None:
+    """Compact a table that the test has made, and remove its superseded folders as a retention policy would."""
+    table.compact()
+    for path in table.superseded_paths():
+        shutil.rmtree(path)
+
+
 class Stop(Exception):
     """The failure that a test brings about."""
 

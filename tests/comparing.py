@@ -1,12 +1,13 @@
 """Comparing a job's rows with expected ones or with those of its SQL definition, and looking at its plan."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row
 
 from txmart import definitions
 from txmart.schemas import INPUT_TABLES
@@ -70,3 +71,29 @@ def plan_of(rows: DataFrame, as_run: bool = False) -> str:
     with redirect_stdout(StringIO()) as printed:
         (rows if as_run else rows.select("*")).explain()
     return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def folders_read() -> Iterator[list[str]]:
+    """The folders that are opened as Parquet within this block, by micro-batches too."""
+    paths, read = [], DataFrameReader.parquet
+
+    def noting(reader: DataFrameReader, *opened: str) -> DataFrame:
+        paths.extend(opened)
+        return read(reader, *opened)
+
+    with patch.object(DataFrameReader, "parquet", noting):
+        yield paths
+
+
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The plans of all that is written as Parquet within this block, by micro-batches too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield plans

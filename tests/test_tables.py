@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.building import at, frame, payment
+from tests.building import at, compact_and_expire, frame, payment
 from tests.comparing import assert_same_rows, plan_of
 from txmart import schemas
 from txmart.files import Location
@@ -61,8 +61,9 @@ def test_a_load_that_arrives_during_a_rewrite_is_kept(spark, make_table):
     assert_same_rows(table.read(), [(0,), (10,)])
 
 
-def test_upserts_replace_and_remove_by_key(spark, make_table):
-    table = make_table(key=("key",))
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_replace_and_remove_by_key(spark, tmp_path, bucketed):
+    table = Table(Location(spark, str(tmp_path / "a table")), TableSpec(key=("key",), bucketed=bucketed))
     table.upsert(frame(spark, PAIRS, [("kept", 1), ("changed", 1), ("removed", 1), (None, 1)]))
     table.upsert(frame(spark, f"{PAIRS}, {REMOVED} boolean", [("changed", 2, False), ("removed", None, True)]))
     table.upsert(frame(spark, PAIRS, [("changed", 3), (None, 3), ("new", 3)]))
@@ -86,6 +87,28 @@ def test_a_long_table_is_narrowed_to_new_keys_before_its_loads_are_merged(as_if_
     assert above_the_scans and all("LeftSemi" in steps.rpartition("Exchange")[2] for steps in above_the_scans)
 
 
+def test_the_bulk_of_a_bucketed_table_is_never_shuffled(as_if_large, tmp_path):
+    table = Table(Location(as_if_large, str(tmp_path)), TableSpec(key=("id",), bucketed=True))
+    for value in range(2):
+        table.upsert(as_if_large.range(1000 - value).selectExpr("id", f"{value} AS value"))
+    for rows in (table.read(), table.read_for(as_if_large.range(990, 2000))):
+        above_the_bulk = plan_of(rows).partition("Bucketed: true")[0]
+        assert "Join" in above_the_bulk and "Exchange" not in above_the_bulk
+        assert_same_rows(rows.where("id > 997"), [(998, 1), (999, 0)])
+
+
+def test_load_numbers_notes_and_the_last_label_outlast_compacting_and_expiring(spark, make_table):
+    table = make_table()
+    for number in range(1, 5):
+        table.append(spark.range(number, number + 1), f"label-{number}", **{f"note-{number % 2}": number})
+        compact_and_expire(table)
+    table.append(spark.range(9), "label-4")
+    assert_same_rows(table.between(1, 3), [(2,), (3,)])
+    assert table.read().count() == 4 and table.notes() == {"note-0": 4, "note-1": 3, "origin": None}
+    table.replace(spark.range(1))
+    assert list(table.notes()) == ["origin"] and table.notes()["origin"]
+
+
 def test_a_read_of_one_month_opens_only_that_month(spark, make_table):
     times = [at("2025-06-30 23:59:59"), at("2025-07-01"), at("1970-01-01"), None]
     rows = frame(spark, schemas.TRANSACTION, [payment("t", tx_timestamp=time) for time in times])

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -35,10 +36,20 @@ class Location:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _plain_fs(self):
+        """The file system without the checksum files of a mounted disk, which rule out a colon in a name."""
+        checksummed = is_instance_of(self.spark.sparkContext._gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem")
+        return self._fs.getRawFileSystem() if checksummed else self._fs
+
     def uri(self) -> str:
         """The path as Spark's `_metadata.file_path` spells it."""
         return self._path.toUri().toString()
 
+    def qualified(self) -> str:
+        """The path with its scheme, as a listing spells it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -60,9 +71,14 @@ class Location:
 
     def rename_to(self, target: "Location") -> None:
         """Give this file or folder a name that is still free, in one step."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        if target.exists() or not self._plain_fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file, as a stream."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._plain_fs, self._path, target._fs, target._path, False, self.spark._jsc.hadoopConfiguration())
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -70,8 +86,8 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        stream = self._fs.create(self._path, False)
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path, overwrite)
         try:
             stream.write(text.encode())
         finally:

@@ -80,7 +80,7 @@ def category_group(category: str) -> Column:
 
 def business_unit(group: str) -> Column:
     """The business unit in charge of a category group."""
-    return _class_of(group, rules.BUSINESS_UNITS, "general")
+    return _class_of(group, rules.BUSINESS_UNITS, rules.DEFAULT_BUSINESS_UNIT)
 
 
 def category_type(category: str) -> Column:

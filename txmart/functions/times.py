@@ -6,7 +6,7 @@ shifts times that fall into a daylight-saving gap. These expressions never leave
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmart import rules
@@ -98,3 +98,19 @@ def month_partition(time: str) -> Column:
     """The storage partition of a time, such as 202506. Missing times and those before the calendar share 0."""
     day = f"cast({time} AS date)"
     return F.expr(f"if({day} >= DATE '{rules.CALENDAR_START}', year({day}) * 100 + month({day}), 0)")
+
+
+def day_partition(time: str) -> Column:
+    """The storage partition of a time in a table that is kept by day, such as 20250630."""
+    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
+
+
+def within_range_of(time: str, times: DataFrame, margin: timedelta = timedelta(0), open_ended: bool = False) -> Column:
+    """Whether a time lies from the least to the greatest of a single column of others, widened by a margin.
+
+    The bounds are looked up now and become literals, so that a scan can skip files and row groups by them.
+    """
+    (column,), reach = times.columns, interval(margin)
+    bounds = times.selectExpr(f"string(min({column}) - {reach})", f"string(max({column}) + {reach})").first()
+    earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+    return F.col(time) >= earliest if open_ended else F.col(time).between(earliest, latest)

@@ -1,5 +1,6 @@
 """Staging: one valid row per transaction and per user, out of raw tables that hold every copy ever loaded."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +29,15 @@ def _last_loaded(raw: DataFrame, load_time: str, origin: str) -> DataFrame:
     return first_per_key(hashed, ["tx_id"], [f"{load_time} DESC", "hash_key"])
 
 
+def _as_batch(rows: DataFrame) -> DataFrame:
+    pieces = enumerate(["data_source", "year", "month"], start=1)
+    parts_of_name = [f"split_part(source_file, '_', {position}) AS {name}" for position, name in pieces]
+    return rows.selectExpr(*schemas.RAW_BATCH.names, *parts_of_name, "hash_key")
+
+
 def stage_batch(raw: DataFrame) -> DataFrame:
     """The file channel: each transaction's last-loaded row, with its hash and the pieces of its file's name."""
-    pieces = enumerate(["data_source", "year", "month"], start=1)
-    return _last_loaded(raw, "ingested_at", "source_file").selectExpr(
-        *schemas.RAW_BATCH.names,
-        *[f"split_part(source_file, '_', {position}) AS {name}" for position, name in pieces],
-        "hash_key",
-    )
+    return _as_batch(_last_loaded(raw, "ingested_at", "source_file"))
 
 
 def stage_stream(raw: DataFrame) -> DataFrame:
@@ -60,6 +62,17 @@ def unify(batch: DataFrame, stream: DataFrame) -> DataFrame:
     return from_files.unionByName(tagged(stream, rules.STREAM, "airflow_ingested_at", "string(NULL)"))
 
 
+def batch_of(unified: DataFrame) -> DataFrame:
+    """The staged file channel out of the unified transactions."""
+    return _as_batch(unified.where(F.col("source_system") == rules.BATCH))
+
+
+def stream_of(unified: DataFrame) -> DataFrame:
+    """The staged stream channel out of the unified transactions."""
+    streamed = unified.where(F.col("source_system") == rules.STREAM)
+    return streamed.selectExpr(*schemas.SINK.names, "processed_at AS airflow_ingested_at", "hash_key")
+
+
 def stage_transactions(raw_batch: DataFrame, raw_stream: DataFrame) -> DataFrame:
     """The unified transactions of two raw tables."""
     return unify(stage_batch(raw_batch), stage_stream(raw_stream))
@@ -80,6 +93,15 @@ def stage_users(raw: DataFrame, run_time: datetime) -> DataFrame:
     return with_demographics(with_columns(raw.selectExpr(*USER_COLUMNS), ingested_at=time_literal(run_time)))
 
 
+# The staging views, each from a function that reads a raw table by name and from the time of publishing.
+VIEWS: dict[str, Callable[[Callable[[str], DataFrame], datetime], DataFrame]] = {
+    "stg_transactions_batch": lambda read, _: stage_batch(read("raw_transactions_batch")),
+    "stg_transactions_stream": lambda read, _: stage_stream(read("raw_transactions_stream")),
+    "stg_transactions_unified": lambda read, _: stage_transactions(*map(read, schemas.RAW_TRANSACTION_TABLES)),
+    "stg_users": lambda read, run_time: stage_users(read("raw_user_registrations"), run_time),
+}
+
+
 def latest_profiles(raw: DataFrame, *within: str) -> DataFrame:
     """Each user's last-loaded profile, for each value of the columns `within`. Ties go to the row that sorts first."""
     order = ["ingested_at DESC", *[f"{name} NULLS LAST" for name in USER_ATTRIBUTES]]

@@ -61,6 +61,8 @@ BUSINESS_UNITS = {
     "finance": ["income"],
     "hr": ["lifestyle"],
 }
+DEFAULT_BUSINESS_UNIT = "general"
+ALL_BUSINESS_UNITS = (*BUSINESS_UNITS, DEFAULT_BUSINESS_UNIT)
 
 # Currencies by type and region, and their fixed rates in units per US dollar.
 CURRENCY_TYPES = {

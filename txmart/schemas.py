@@ -84,6 +84,8 @@ FILE_LOAD = record(
     checksum=TEXT,
     target_table=TEXT,
     status=TEXT,
+    reason=TEXT,
+    error_text=TEXT,
     rows_processed=LONG,
     rows_loaded=LONG,
     rows_rejected=LONG,

@@ -29,11 +29,12 @@ class ScratchFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write rows into the folder and read them back."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(literal_path(path))
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        stored = self.spark.read.schema(rows.schema).parquet(literal_path(path))
+        return stored.select(*rows.columns) if partition_by else stored
 
     def discard(self) -> None:
         """Remove the folder now."""

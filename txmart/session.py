@@ -29,7 +29,7 @@ SETTINGS = {
 }
 
 _BYTES_PER_TASK = 16 * 2**20
-_CONFIGURING = threading.Lock()
+_CONFIGURING = threading.RLock()
 
 
 def start_session(name: str = "txmart", settings: dict[str, str] | None = None) -> SparkSession:
@@ -69,14 +69,17 @@ def tasks_for(rows: DataFrame) -> int:
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a short block, one thread at a time. A streaming job that starts in it keeps them."""
     with _CONFIGURING:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:

@@ -1,14 +1,16 @@
 """The warehouse's layers and tables."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmart import schemas
+from txmart import rules, schemas
 from txmart.files import Location
+from txmart.models.staging import VIEWS
 from txmart.scratch import ScratchFolder
 from txmart.sources.dataset import table_path
-from txmart.warehouse.table import Table, TableSpec
+from txmart.warehouse.table import Table, TableSpec, run_label
 
 TABLES = {
     "transactions_sink": TableSpec("operational", schemas.record(schemas.SINK, schemas.MESSAGE_POSITION)),
@@ -22,7 +24,8 @@ TABLES = {
     "int_transactions_metrics": TableSpec("intermediate", key=("metric_key",)),
     "int_users_snapshot": TableSpec("intermediate", key=("user_id", "valid_from")),
     "int_merchants_snapshot": TableSpec("intermediate", key=("merchant_id", "valid_from")),
-    "current_transactions": TableSpec("intermediate", key=("tx_id", "source_system")),
+    "current_transactions": TableSpec("intermediate", key=("tx_id", "source_system"), bucketed=True),
+    "replaced_transactions": TableSpec("intermediate"),
     "daily_sketches": TableSpec("intermediate"),
     "dim_users_scd2": TableSpec("marts"),
     "dim_users": TableSpec("marts"),
@@ -36,7 +39,10 @@ TABLES = {
     "fct_transactions": TableSpec("marts", by_month=True),
     "fct_daily_transactions": TableSpec("marts"),
     "fct_user_metrics": TableSpec("marts", key=("user_id", "month_start")),
-    "window_totals": TableSpec("live", key=("window_start", "currency")),
+    "merchant_master": TableSpec("marts"),
+    "user_spend": TableSpec("marts", key=("user_id", "month_start", "category", "source_system")),
+    **{f"{unit}_transactions": TableSpec("units") for unit in rules.ALL_BUSINESS_UNITS},
+    "window_totals": TableSpec("live", key=("window_start", "window_end", "currency")),
     "untimely_transactions": TableSpec("live"),
     "velocity_alerts": TableSpec("live", key=("tx_id",)),
     "session_parts": TableSpec("live", key=("user_id", "session_start", "category")),
@@ -44,12 +50,19 @@ TABLES = {
     "spending_profiles": TableSpec("live"),
     "enriched_transactions": TableSpec("live"),
     "stream_freshness": TableSpec("live", key=("received_hour",)),
-    "deduplicated_messages": TableSpec("live"),
+    "deduplicated_messages": TableSpec("live", by_day=True, time="received_at"),
+    "timely_payments": TableSpec("state", by_day=True),
+    "user_month_sums": TableSpec("state", by_month=True, time="month_start"),
+    "user_month_values": TableSpec("state", by_month=True, time="month_start"),
+    "built_ahead": TableSpec("state"),
     "file_claims": TableSpec("audit", schemas.LANDED_FILE),
     "file_loads": TableSpec("audit", schemas.FILE_LOAD),
     "quarantined_lines": TableSpec("audit", schemas.QUARANTINED_LINE),
     "user_key_issues": TableSpec("audit"),
     "test_results": TableSpec("audit"),
+    "test_history": TableSpec("audit"),
+    "test_alerts": TableSpec("audit"),
+    "calendar_coverage": TableSpec("audit"),
     "accuracy_failures": TableSpec("audit"),
     "accuracy_summary": TableSpec("audit"),
     "unusual_transactions": TableSpec("audit"),
@@ -64,7 +77,6 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self._initial = dict(initial or {})
-        self._views: dict[str, DataFrame] = {}
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str = "", *tables: str) -> "Warehouse":
@@ -83,21 +95,39 @@ class Warehouse:
         for name in INPUTS:
             self[name].create()
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Offer rows as a view of the staging layer: to `read` under their name, and to SQL as `staging_<name>`."""
-        rows.createOrReplaceTempView(f"staging_{name}")
-        self._views[name] = rows
-        return rows
+    def publish_views(self, run_time: datetime, *names: str) -> None:
+        """Make some staging views, or all, readable in any session from now on. They store no rows."""
+        for name in names or VIEWS:
+            (self.root / "staging" / name / run_label(run_time)).make_folder()
 
-    def publish_tables(self) -> None:
-        """Offer every stored table to SQL as `<layer>_<name>`."""
-        for name, spec in TABLES.items():
-            if self[name].exists():
-                self[name].read().createOrReplaceTempView(f"{spec.layer}_{name}")
+    def has(self, name: str) -> bool:
+        """Whether a staging view is published, or a table exists."""
+        return (self.root / "staging" / name).exists() if name in VIEWS else self[name].exists()
 
     def read(self, name: str) -> DataFrame:
-        """A staging view or a table."""
-        return self._views[name] if name in self._views else self[name].read()
+        """A table, or a staging view over this warehouse's raw tables as they are now."""
+        if name not in VIEWS:
+            return self[name].read()
+        runs = (self.root / "staging" / name).names()
+        if not runs:
+            raise FileNotFoundError(f"the view {name} isn't published in {self.root.path}")
+        return VIEWS[name](self.read, datetime.fromisoformat(runs[-1].removeprefix("run-")))
+
+    def sql(self, statement: str) -> DataFrame:
+        """A query in which tables and views are called `<layer>_<name>`.
+
+        The names hold for this statement alone, so warehouses that share a session don't see each other's.
+        """
+        layers = dict.fromkeys(VIEWS, "staging") | {name: spec.layer for name, spec in TABLES.items()}
+        used = {f"{layer}_{name}": name for name, layer in layers.items() if f"{layer}_{name}" in statement.lower()}
+        try:
+            for alias, name in used.items():
+                if self.has(name):
+                    self.read(name).createOrReplaceTempView(alias)
+            return self.spark.sql(statement)
+        finally:
+            for alias in used:
+                self.spark.catalog.dropTempView(alias)
 
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job records its progress."""

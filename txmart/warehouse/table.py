@@ -7,6 +7,9 @@ it or none. A load may carry a label, such as a micro-batch's id, and writing a
     <table>/load=00000001.000-full-<label>/part-*.parquet    supersedes the loads before it
     <table>/load=00000002.000-add-<label>/part-*.parquet     adds rows to them
 
+Compacted rows keep the number of the load that brought them, so a job that has read up to some load can always
+ask for the rest. It can record that number in the notes of its own result, in the same rename as its rows.
+
 Nothing is changed in place or removed, so running readers are never disturbed. Renames must be
 atomic, as for Structured Streaming's checkpoints.
 """
@@ -18,23 +21,29 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txmart.files import Location, literal_path
-from txmart.functions.times import month_partition
+from txmart.functions.times import day_partition, month_partition
 from txmart.operators.dedup import first_per_key
 from txmart.operators.joins import narrowed, not_matching
 from txmart.operators.projection import with_columns
-from txmart.schemas import FLAG, record
+from txmart.schemas import FLAG, INT, record
 from txmart.session import local_rows
+from txmart.warehouse.buckets import BUCKET_KEY, bucket_key, is_bucketed, read_buckets, write_buckets
 
 MONTH = "tx_month"
 REMOVED = "_removed"
+LOAD_NUMBER = "_load"
+# Less than the number of any load.
+START = -1
 
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(\d+)-(add|full)-([\w.-]+)")
 _SCHEMA_FILE = "_schema.json"
-_SLICES_PER_MONTH = 4
+_NOTES_FILE = "_notes.json"
+_SLICES_PER_PERIOD = 4
 
 
 def run_label(run_time: datetime) -> str:
@@ -42,29 +51,36 @@ def run_label(run_time: datetime) -> str:
     return "run-" + re.sub(r"[-:]", "", run_time.isoformat(timespec="microseconds"))
 
 
-def _gathered_by_month(rows: DataFrame) -> DataFrame:
-    """Transactions placed so that a month is written in few files. Spark splits a slice that is too large further."""
-    sliced = with_columns(rows, _slice=f"pmod(xxhash64(tx_id), {_SLICES_PER_MONTH})")
-    return sliced.hint("rebalance", MONTH, "_slice").drop("_slice")
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """Where a table lives and how it is stored.
 
     Without a declared `schema` a table has that of its latest write. With a `key`, a row replaces earlier rows
-    of its key, so an upsert writes only what it changes. `by_month` partitions by the month of tx_timestamp.
+    of its key, so an upsert writes only what it changes; if the table is `bucketed`, only those changes are
+    shuffled when it is read. `by_month` and `by_day` partition by the column `time`.
     """
 
     layer: str = "raw"
     schema: StructType | None = None
     key: tuple[str, ...] = ()
+    bucketed: bool = False
     by_month: bool = False
+    by_day: bool = False
+    time: str = "tx_timestamp"
+
+    @property
+    def period(self) -> str | None:
+        """The partition column, if there is one."""
+        return MONTH if self.by_month else "tx_day" if self.by_day else None
+
+    def period_of(self, time: str) -> Column:
+        """The partition that holds a time."""
+        return month_partition(time) if self.by_month else day_partition(time)
 
 
 @dataclass(frozen=True, order=True)
 class Load:
-    """One finished write. A rewrite keeps the number of the last load it covers and raises the revision."""
+    """One finished write. A rewrite keeps the number and label of the last load it covers and raises the revision."""
 
     number: int
     revision: int
@@ -89,7 +105,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table can be read: it has rows, or it has a declared schema and was created."""
-        return bool(self.history()) or (self.spec.schema is not None and self.location.exists())
+        return (self.spec.schema is not None and self.location.exists()) or bool(self.history())
 
     def history(self) -> list[Load]:
         """All loads, superseded ones too, oldest first."""
@@ -100,17 +116,26 @@ class Table:
     def loads(self) -> list[Load]:
         """The loads that make up the table now, oldest first."""
         history = self.history()
-        return history[max((index for index, load in enumerate(history) if load.kind == "full"), default=0) :]
+        return history[_last_full(history) :]
+
+    def last_number(self) -> int:
+        """The number of the latest load, or `START`."""
+        return max((load.number for load in self.history()), default=START)
 
     def superseded_paths(self) -> list[str]:
         """The table's folders that new readers no longer need, for a retention policy to expire."""
-        current = self.loads()
-        return [load.path for load in self.history() if current and load < current[0] and load not in self._initial]
+        history = self.history()
+        return [load.path for load in history[: _last_full(history)] if load not in self._initial]
 
     def find(self, label: str) -> Load | None:
         """The load with that label, if it was finished."""
         return next((load for load in self.history() if load.label == label), None)
 
+    def notes(self) -> dict:
+        """The latest value of each note since the table was last replaced. `origin` names that replacement."""
+        loads = self.loads()
+        return self._notes(loads[-1]) | {"origin": self._notes(loads[0]).get("origin")} if loads else {"origin": None}
+
     def read(self, loads: Sequence[Load] | None = None, schema: StructType | None = None) -> DataFrame:
         """The table as it is now, or as made up of some loads. A column of `schema` that a load lacks is null."""
         loads = self.loads() if loads is None else loads
@@ -119,70 +144,117 @@ class Table:
         schema = schema or self._schema(loads)
         if not loads:
             return local_rows(self.spark, [], schema)
-        return self._merged(loads, schema) if self.spec.key else self._scan(loads, schema).drop("load")
-
-    def read_for(self, keys: DataFrame) -> DataFrame:
+        rows = self._numbered(loads, schema) if self.spec.key else self._scan([load.path for load in loads], schema)
+        return rows.drop("load", LOAD_NUMBER)
+
+    def between(self, after: int, through: int) -> DataFrame:
+        """What the table holds of the loads after one number and up to another, compacted since or not."""
+        loads = [load for load in self.loads() if after < load.number and (load.number <= through or load.revision)]
+        if not loads or not loads[0].revision:
+            return self.read(loads)
+        rows = self._numbered(loads, self._schema(loads), where=f"{LOAD_NUMBER} > {after}")
+        return rows.where(f"{LOAD_NUMBER} <= {through}").drop(LOAD_NUMBER)
+
+    def written(self, load: Load) -> DataFrame:
+        """The rows that one load brought."""
+        return self.between(load.number - 1, load.number)
+
+    def read_for(self, keys: DataFrame, where: Column | str = "true") -> DataFrame:
         """A table with a key, for a join with new values of its key columns. Other rows may be missing or outdated.
 
-        The loads are narrowed before they are merged, so a long table is scanned but not shuffled.
+        The loads are narrowed before they are merged, so a long table is scanned but not shuffled. `where` reaches
+        the scans too; if it holds for a row, it must hold for all that replace it.
         """
         loads = self.loads()
-        return self._merged(loads, self._schema(loads), keys)
-
-    def follow(self) -> DataFrame:
-        """A stream of the rows that are appended to the table. Its micro-batches hold whole loads."""
-        appended = f"{literal_path(self.location.path)}/load=*-add-*"
-        return self.spark.readStream.schema(self.spec.schema).parquet(appended)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> Load:
-        """Add rows, all or none, unless `label` was written before."""
-        return (self.find(label) if label else None) or self._write(self._conform(rows), "add", label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> Load:
+        return self._numbered(loads, self._schema(loads), keys, where).drop(LOAD_NUMBER)
+
+    def read_periods(self, times: DataFrame) -> DataFrame:
+        """The months or days of a partitioned table that hold a single column of times. No other file is listed."""
+        periods = times.select(self.spec.period_of(*times.columns)).distinct().collect()
+        wanted, loads = {f"{self.spec.period}={period}" for (period,) in periods}, self.loads()
+        paths = [f"{load.path}/{name}" for load in loads for name in self._folder(load).names() if name in wanted]
+        return (self._scan(paths, self._schema(loads)) if paths else self.read([])).drop("load", self.spec.period)
+
+    def new_files(self) -> DataFrame:
+        """A stream that has news whenever the table gains a load. No content is read."""
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        files = self.spark.readStream.format("binaryFile").schema(columns)
+        return files.load(f"{literal_path(self.location.path)}/load=*")
+
+    def append(self, rows: DataFrame, label: str | None = None, **notes) -> Load:
+        """Add rows and notes, all or none, unless `label` was written before."""
+        return (self.find(label) if label else None) or self._write(self._conform(rows), "add", label, notes)
+
+    def upsert(self, rows: DataFrame, label: str | None = None, **notes) -> Load:
         """Insert or replace rows, given once per key. A row whose column `REMOVED` is true deletes its key."""
         if not self.spec.key:
             raise ValueError(f"{self.location.path} has no key to match rows on")
-        return self.append(rows, label)
+        return self.append(rows, label, **notes)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the whole table and read them back. The old rows stay readable until the new are complete."""
-        return self.read([self._write(self._conform(rows), "full")])
+        return self.read([self._write(self._conform(rows), "full", None, notes | {"origin": uuid.uuid4().hex})])
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame], schema: StructType | None = None) -> None:
-        """Supersede the current loads by a transform of their rows. Loads that are added meanwhile are kept."""
+        """Supersede the current loads by a transform of their rows. Loads that are added meanwhile are kept.
+
+        The transform keeps the column `LOAD_NUMBER`. Rows of one load stay together, so that scans skip old ones.
+        """
         if loads := self.loads():
-            self._write(transform(self.read(loads, schema)), "full", covering=loads[-1])
+            rows = transform(self._numbered(loads, schema or self._schema(loads)))
+            if not (self.spec.period or self.spec.bucketed):
+                rows = rows.hint("rebalance", LOAD_NUMBER).sortWithinPartitions(LOAD_NUMBER)
+            self._write(rows, "full", loads[-1].label, self._notes(loads[-1]), covering=loads[-1])
 
     def compact(self) -> None:
         """Fold the table's loads into one, in files of a good size."""
         if len(self.loads()) > 1:
-            self.rewrite(lambda rows: rows.hint("rebalance"))
-
-    def _scan(self, loads: Sequence[Load], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if self.spec.key or self.spec.by_month:
-            reader = reader.option("basePath", self.location.path)
-        return reader.parquet(*[literal_path(load.path) for load in loads])
+            self.rewrite(lambda rows: rows)
 
-    def _merged(self, loads: Sequence[Load], schema: StructType, keys: DataFrame | None = None) -> DataFrame:
-        """The latest row of each key, unless it is a removal."""
+    def _folder(self, load: Load) -> Location:
+        return Location(self.spark, load.path)
 
-        def scan(some: Sequence[Load]) -> DataFrame:
-            rows = self._scan(some, record(schema, **{REMOVED: FLAG}))
-            return rows if keys is None else narrowed(rows, keys)
+    def _notes(self, load: Load) -> dict:
+        file = self._folder(load) / _NOTES_FILE
+        return json.loads(file.read_text()) if load not in self._initial and file.exists() else {}
 
-        latest = scan(loads[:1])
-        if len(loads) > 1:
-            changes = scan(loads[1:])
-            unchanged = not_matching(latest, changes.select(*self.spec.key))
-            latest = unchanged.unionByName(first_per_key(changes, self.spec.key, ["load DESC"]))
-        return latest.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "load")
+    def _scan(self, paths: Sequence[str], schema: StructType, with_load: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if with_load or self.spec.period:
+            reader = reader.option("basePath", self.location.path)
+        return reader.parquet(*map(literal_path, paths))
+
+    def _numbered(
+        self, loads: Sequence[Load], schema: StructType, keys: DataFrame | None = None, where: Column | str = "true"
+    ) -> DataFrame:
+        """The rows of some loads with their `LOAD_NUMBER`: all, or of each key the latest unless it is a removal."""
+        (first, *later), key = loads, self.spec.key
+        stored = record(schema, **{REMOVED: FLAG, LOAD_NUMBER: INT})
+        in_buckets = self.spec.bucketed and is_bucketed(self._folder(first))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if keys is not None and BUCKET_KEY in rows.columns:
+                return rows.where(where).join(keys.select(bucket_key(key)), BUCKET_KEY, "left_semi")
+            return rows.where(where) if keys is None else narrowed(rows.where(where), keys)
+
+        rows = read_buckets(self._folder(first), stored) if in_buckets else self._scan([first.path], stored)
+        rows = wanted(rows if first.revision else rows.withColumn(LOAD_NUMBER, F.lit(first.number)))
+        if later:
+            added = self._scan([load.path for load in later], stored, with_load=True)
+            added = wanted(added.withColumn(LOAD_NUMBER, F.expr("int(substring_index(load, '.', 1))")))
+            if in_buckets:
+                rows = rows.join(added.select(bucket_key(key)), BUCKET_KEY, "left_anti")
+            elif key:
+                rows = not_matching(rows, added.select(*key))
+            added = first_per_key(added, key, [f"{LOAD_NUMBER} DESC"]) if key else added
+            rows = rows.drop("load", BUCKET_KEY).unionByName(added.drop("load"))
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "load", BUCKET_KEY)
 
     def _schema(self, loads: Sequence[Load]) -> StructType:
         """The declared schema, or else that of the last of some loads, or else that of the table's last."""
         if self.spec.schema is not None:
             return self.spec.schema
-        last = Location(self.spark, (loads or self.loads())[-1].path)
+        last = self._folder((loads or self.loads())[-1])
         return StructType.fromJson(json.loads((last / _SCHEMA_FILE).read_text()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -193,22 +265,33 @@ class Table:
             raise ValueError(f"{self.location.path}: missing or wrongly typed columns {wrong}")
         return rows.selectExpr(*self.spec.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None, covering: Load | None = None) -> Load:
+    def _write_files(self, rows: DataFrame, folder: Location, kind: str) -> None:
+        """Write a load's files. A period goes into few of them; Spark splits a slice that is too large further."""
+        if period := self.spec.period:
+            rows = rows.withColumn(period, self.spec.period_of(self.spec.time))
+            sliced = with_columns(rows, _slice=f"pmod(xxhash64({', '.join(rows.columns[:2])}), {_SLICES_PER_PERIOD})")
+            sliced.hint("rebalance", period, "_slice").drop("_slice").write.partitionBy(period).parquet(folder.path)
+        elif self.spec.bucketed and (kind == "full" or not self.history()):
+            write_buckets(rows, self.spec.key, LOAD_NUMBER if LOAD_NUMBER in rows.columns else BUCKET_KEY, folder)
+        else:
+            rows.write.parquet(folder.path)
+        if self.spec.schema is None:
+            (folder / _SCHEMA_FILE).write_text(rows.drop(REMOVED, LOAD_NUMBER).schema.json())
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, notes: dict, covering: Load | None = None) -> Load:
         label = label or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         pending = self.location / f"_pending-{uuid.uuid4().hex}"
-        if self.spec.by_month:
-            rows = rows.withColumn(MONTH, month_partition("tx_timestamp"))
-            _gathered_by_month(rows).write.partitionBy(MONTH).parquet(pending.path)
-        else:
-            rows.write.parquet(pending.path)
-        if self.spec.schema is None:
-            (pending / _SCHEMA_FILE).write_text(rows.drop(REMOVED).schema.json())
-        if covering:
-            number, revision = covering.number, covering.revision + 1
-        else:
-            number, revision = max((load.number for load in self.history()), default=0) + 1, 0
+        self._write_files(rows, pending, kind)
+        last = covering or max(self.history(), default=None)
+        if notes := (self._notes(last) | notes if last and kind == "add" else notes):
+            (pending / _NOTES_FILE).write_text(json.dumps(notes))
+        number, revision = (last.number, last.revision + 1) if covering else (last.number + 1 if last else 1, 0)
         folder = self.location / f"load={number:08d}.{revision:03d}-{kind}-{label}"
         pending.rename_to(folder)
         return Load(number, revision, kind, label, folder.path)
+
+
+def _last_full(history: Sequence[Load]) -> int:
+    return max((index for index, load in enumerate(history) if load.kind == "full"), default=0)
