@@ -4,11 +4,13 @@ from hashlib import md5
 
 import pytest
 
-from tests.building import Stop, at, failing_write, frame, payment, profile
-from tests.comparing import assert_same_rows
-from txmart.models import snapshots
+from tests.building import Stop, at, compact_and_expire, failing_write, frame, payment, profile
+from tests.comparing import assert_same_rows, folders_read
+from txmart.models import snapshots, units
 from txmart.plans import increments
 from txmart.plans.nightly import CORE_MODELS, NightlyBuild, model_summary, select_models
+from txmart.quality import model_checks
+from txmart.quality.monitor import compare_builds
 from txmart.warehouse import Warehouse
 
 FIRST, SECOND, THIRD = (at(f"2025-10-0{day} 02:00") for day in (1, 2, 3))
@@ -111,3 +113,89 @@ def test_merging_replaces_a_corrected_row_but_not_by_an_older_one(warehouse):
         warehouse.read("current_transactions").select("tx_id", "amount", "first_built_at", "built_at"),
         [("a", 15, FIRST, SECOND), ("b", 10, FIRST, FIRST), ("c", 10, FIRST, FIRST)],
     )
+
+
+def test_a_refresh_takes_in_the_late_rows_that_a_frozen_build_passed_over(warehouse):
+    NightlyBuild(fill(warehouse), FIRST).build(["int_transactions_metrics"])
+    arrive(warehouse, "raw_transactions_batch", payment("late"))
+    NightlyBuild(warehouse, SECOND).build(["int_transactions_metrics"])
+    assert batch_metrics(warehouse) == [(2, 20)]
+    NightlyBuild(warehouse, THIRD, refresh_metrics=True).build(["int_transactions_metrics"])
+    assert batch_metrics(warehouse) == [(3, 30)]
+
+
+def test_a_later_build_stages_only_the_new_loads_even_after_compacting(warehouse):
+    NightlyBuild(fill(warehouse), FIRST).build(["int_transactions"])
+    correct(warehouse)
+    NightlyBuild(warehouse, SECOND).build(["int_transactions"])
+    for name in ("raw_transactions_batch", "raw_transactions_stream", "current_transactions", "int_transactions"):
+        compact_and_expire(warehouse[name])
+    arrive(warehouse, "raw_transactions_batch", payment("d"))
+    with folders_read() as folders:
+        built = NightlyBuild(warehouse, THIRD).build(["int_transactions"])
+    assert [folder for folder in folders if "/raw/" in folder] == [warehouse["raw_transactions_batch"].loads()[-1].path]
+    assert_same_rows(built["stg_transactions_unified"], warehouse.read("stg_transactions_unified"))
+    assert_same_rows(built["int_transactions"].select("tx_id"), zip("aabcd"))
+
+
+def test_a_correction_moves_a_payment_to_another_group_of_the_aggregate_and_another_unit(warehouse):
+    def build(run_time) -> None:
+        built = NightlyBuild(warehouse, run_time).build(["user_spend", "dim_merchants", "dim_users"])
+        star = (built[name] for name in ("stg_transactions_unified", "dim_merchants", "dim_users"))
+        units.publish_units(warehouse, units.unit_transactions(*star))
+
+    arrive(fill(warehouse), "raw_transactions_batch", payment("moved", "7.00", category="travel"))
+    build(FIRST)
+    arrive(warehouse, "raw_transactions_batch", payment("moved", "7.00", category="health", ingested_at=LATER))
+    arrive(warehouse, "raw_transactions_batch", payment("b", source_file="again.csv", ingested_at=LATER))
+    build(SECOND)
+    groups = warehouse.read("user_spend").select("category", "transaction_count", "total_amount", "built_at")
+    assert_same_rows(groups, [("groceries", 2, 20, FIRST), ("groceries", 1, 10, FIRST), ("health", 1, 7, SECOND)])
+    with folders_read() as folders:
+        assert_same_rows(units.read_units(warehouse, ["marketing", "hr"]).select("business_unit"), [("hr",)])
+    assert len(folders) == 2
+
+
+def test_a_stored_key_that_dangles_fails_the_check_of_references(warehouse):
+    star = NightlyBuild(fill(warehouse), FIRST).build(model_checks.STAR_TABLES)
+    fact = star["fct_transactions"]
+    corrupt = fact.selectExpr("* EXCEPT (merchant_key)", "if(tx_id = 'a', 'gone', merchant_key) AS merchant_key")
+    failed = model_checks.orphans(star | {"fct_transactions": corrupt}).where("NOT passed")
+    assert_same_rows(failed, [("fct_transactions", "merchant_key", 3, 0, 1, 1, False)])
+    assert model_checks.orphans(star | {"fct_transactions": fact.where("tx_id > 'a'")}).where("NOT passed").count() == 5
+
+
+def test_a_test_that_breaks_alerts_once_however_often_the_build_is_repeated(warehouse):
+    NightlyBuild(fill(warehouse), FIRST).run(["int_transactions"])
+    correct(warehouse)
+    for _ in range(2):
+        NightlyBuild(warehouse, SECOND).run(["int_transactions"])
+    alert = (SECOND, "int_transactions", "tx_id", "unique", 4, 1, 0.25, 0, 0.0, "broken", True)
+    assert_same_rows(warehouse.read("test_alerts"), [alert])
+
+
+def test_trends_go_by_the_exact_rate_and_alerts_by_the_goal(spark):
+    builds = [
+        (0, 0, "first", False),
+        (1000, 1, "broken", True),
+        (3000, 3, "steady", False),
+        (2999, 3, "worse", False),
+        (1000, 5, "worse", True),
+        (1001, 5, "better", False),
+        (0, 0, "mended", False),
+        (10, 0, "steady", False),
+    ]
+    columns = "built_at int, model string, column_name string, test_name string, row_count long, failures long"
+    history = frame(spark, columns, [(day, "m", "c", "unique", *build[:2]) for day, build in enumerate(builds)])
+    assert_same_rows(compare_builds(history).select("row_count", "failures", "trend", "alert"), builds)
+
+
+def test_warehouses_in_one_session_keep_their_views_apart(spark, warehouse, tmp_path):
+    other, statement = Warehouse(spark, str(tmp_path / "other")), "SELECT count(*) FROM staging_stg_transactions_batch"
+    other.create_inputs()
+    with pytest.raises(FileNotFoundError, match="isn't published"):
+        other.read("stg_users")
+    for each in (fill(warehouse), other):
+        each.publish_views(FIRST)
+    filled, empty = warehouse.sql(statement), other.sql(statement)
+    assert (filled.first()[0], empty.first()[0]) == (2, 0)

@@ -81,30 +81,39 @@ def daily_fact(metrics: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def user_months(transactions: DataFrame, **further: str) -> DataFrame:
-    """Figures, any `further` aggregates, and spending, frequency and risk labels per user and calendar month."""
+def user_months(transactions: DataFrame) -> DataFrame:
+    """Figures and labels per user and calendar month."""
     figures = named(
         transaction_count="count(*)",
         **amount_figures(),
         unique_categories="count(DISTINCT category)",
         unique_merchants="count(DISTINCT merchant)",
-        **further,
     )
+    months = transactions.groupBy("user_id", times.month_start("tx_timestamp").alias("month_start"))
+    return with_behaviour(months.agg(*figures))
+
+
+def with_behaviour(months: DataFrame) -> DataFrame:
+    """Add the spending, frequency and risk labels to the figures of users' months."""
     return with_columns(
-        transactions.groupBy("user_id", times.month_start("tx_timestamp").alias("month_start")).agg(*figures),
+        months,
         spending_pattern=labels.spending_pattern("avg_amount"),
         frequency_pattern=labels.frequency_pattern("transaction_count"),
         risk_indicator=labels.risk_indicator("transaction_count", "avg_amount"),
     )
 
 
-def user_metrics_fact(transactions: DataFrame, users: DataFrame, **further: str) -> DataFrame:
-    """The monthly user fact. The user's key is looked up after grouping, when no user has more rows than months."""
-    months = user_months(transactions, **further)
+def with_user_key(months: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the user's key to users' months."""
     keyed = months.join(users.select("user_id", "user_key"), "user_id", "left")
     return keyed.selectExpr(*USER_MONTH, "user_key", *months.columns[len(USER_MONTH) :])
 
 
+def user_metrics_fact(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """The monthly user fact. The user's key is looked up after grouping, when no user has more rows than months."""
+    return with_user_key(user_months(transactions), users)
+
+
 def in_base_currency(transactions: DataFrame) -> DataFrame:
     """Each transaction in US dollars, at the fixed rates of the currency dimension."""
     return with_columns(

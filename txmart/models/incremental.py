@@ -4,20 +4,22 @@ Each function finishes with one all-or-nothing write and decides from the stored
 do, so it can be stopped at any moment and run again.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txmart.functions.times import month_partition, time_literal
+from txmart.functions.times import time_literal
 from txmart.models.intermediate import METRIC_GROUP, daily_metrics, enrich
-from txmart.operators.joins import matching, not_matching, unseen
+from txmart.models.staging import loaded_between, stage_transactions
+from txmart.operators.joins import lookup, unseen
+from txmart.schemas import RAW_TRANSACTION_TABLES, TRANSACTION_COLUMNS
+from txmart.scratch import workspace
 from txmart.session import cached
 from txmart.warehouse import Warehouse
-from txmart.warehouse.table import MONTH
+from txmart.warehouse.table import START
 
-_COVERS = "through-"
+STAMPS = ("built_at", "first_built_at")
 
 
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -25,23 +27,30 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("built_at", time_literal(run_time))
 
 
-def months_in(times: DataFrame) -> list[int]:
-    """The month partitions into which a single column of times falls."""
-    return [month for (month,) in times.select(month_partition(*times.columns)).distinct().collect()]
-
-
 def add_new_transactions(
-    warehouse: Warehouse, staged: DataFrame, run_time: datetime, months: Sequence[int] | None = None
+    warehouse: Warehouse, staged: DataFrame, run_time: datetime, times: DataFrame | None = None, **notes
 ) -> None:
     """Append the staged transactions whose hash isn't stored yet. A corrected transaction gets a further row.
 
-    The hash covers the time of payment, so if all staged rows fall into `months`, only those are searched.
+    The hash covers the time of payment, so only the months of the staged rows are searched. `times` may name a
+    column that holds all their times and is cheaper to scan.
     """
     table = warehouse["int_transactions"]
     if table.exists():
-        stored = table.read() if months is None else table.read().where(F.col(MONTH).isin(list(months)))
+        stored = table.read_periods(staged.select("tx_timestamp") if times is None else times)
         staged = unseen(staged, stored.select("hash_key"))
-    table.append(stamped(enrich(staged), run_time))
+    table.append(stamped(enrich(staged), run_time), **notes)
+
+
+def add_changed_transactions(warehouse: Warehouse, run_time: datetime, afresh: bool = False) -> None:
+    """Offer `int_transactions` the rows of `current_transactions` that were written since it last looked."""
+    table, current = warehouse["int_transactions"], warehouse["current_transactions"]
+    through = current.last_number()
+    changed = current.between(START if afresh else table.notes().get("through", START), through).drop(*STAMPS)
+    if afresh:
+        table.replace(stamped(enrich(changed), run_time), through=through)
+    else:
+        add_new_transactions(warehouse, changed, run_time, through=through)
 
 
 def dated_metrics(transactions: DataFrame) -> DataFrame:
@@ -49,55 +58,94 @@ def dated_metrics(transactions: DataFrame) -> DataFrame:
     return daily_metrics(transactions, first_built_at="min(built_at)")
 
 
-def _uncovered_transactions(warehouse: Warehouse) -> tuple[DataFrame, str]:
-    """The transactions stored since the metrics were last written, and the label that marks them as covered."""
-    labels = [load.label for load in warehouse["int_transactions_metrics"].history()]
-    covered = max((int(label.removeprefix(_COVERS)) for label in labels if label.startswith(_COVERS)), default=0)
+def _uncovered_transactions(warehouse: Warehouse, note: str) -> tuple[DataFrame, int]:
+    """The transactions stored after the load that a note of the metrics names, and the number of the last load."""
     table = warehouse["int_transactions"]
-    loads = table.loads()
-    return table.read([load for load in loads if load.number > covered]), f"{_COVERS}{loads[-1].number}"
+    through = table.last_number()
+    return table.between(warehouse["int_transactions_metrics"].notes().get(note, START), through), through
 
 
-def _groups(rows: DataFrame) -> DataFrame:
-    """The keys of distinct daily groups. A day has six at most, so they can be broadcast to the transactions."""
-    return F.broadcast(rows.select(*METRIC_GROUP))
+def _in_groups(transactions: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    return lookup(transactions, groups.select(*METRIC_GROUP), METRIC_GROUP, ["tx_id"], how, equals="<=>")
 
 
 def add_new_metrics(warehouse: Warehouse, run_time: datetime) -> None:
     """Append the daily groups that aren't stored yet. A stored group keeps its figures, whatever arrives late."""
     table = warehouse["int_transactions_metrics"]
-    transactions, label = _uncovered_transactions(warehouse)
+    transactions, through = _uncovered_transactions(warehouse, "added")
     if table.exists():
-        transactions = not_matching(transactions, _groups(table.read()))
-    table.append(stamped(dated_metrics(transactions), run_time), label)
+        transactions = _in_groups(transactions, table.read(), "left_anti")
+        table.append(stamped(dated_metrics(transactions), run_time), added=through)
+    else:
+        table.append(stamped(dated_metrics(transactions), run_time), added=through, refreshed=through)
 
 
 def refresh_metrics(warehouse: Warehouse, run_time: datetime) -> None:
-    """Compute anew every daily group that gained a transaction, reading only the months that hold such groups."""
+    """Compute anew every daily group that gained a transaction, reading only the months that hold such groups.
+
+    That takes in the late rows which `add_new_metrics` has passed over since the last refresh.
+    """
     table = warehouse["int_transactions_metrics"]
-    transactions, label = _uncovered_transactions(warehouse)
+    transactions, through = _uncovered_transactions(warehouse, "refreshed")
     with cached(transactions.select(*METRIC_GROUP).distinct()) as touched:
         if table.exists():
-            in_months = F.col(MONTH).isin(months_in(touched.select("transaction_date")))
-            transactions = matching(warehouse.read("int_transactions").where(in_months), _groups(touched))
-        table.upsert(stamped(dated_metrics(transactions), run_time), label)
+            in_months = warehouse["int_transactions"].read_periods(touched.select("transaction_date"))
+            transactions = _in_groups(in_months, touched, "left_semi")
+        table.upsert(stamped(dated_metrics(transactions), run_time), added=through, refreshed=through)
+
 
+def _first_stored(staged: DataFrame, run_time: datetime) -> DataFrame:
+    return stamped(staged, run_time).withColumn("first_built_at", F.col("built_at"))
 
-def upsert_transactions(warehouse: Warehouse, staged: DataFrame, run_time: datetime) -> None:
+
+def upsert_transactions(warehouse: Warehouse, staged: DataFrame, run_time: datetime, **notes) -> None:
     """Merge staged transactions into the table of current ones, where a correction replaces what it corrects.
 
     `first_built_at` is the run that first stored a transaction and `built_at` the last that changed its content.
+    The contents that go are first added to `replaced_transactions`, for aggregates to take them out again.
     """
     table = warehouse["current_transactions"]
-    rows = stamped(staged, run_time).withColumn("first_built_at", F.col("built_at"))
-    if table.exists():
-        compared = ", ".join([*table.spec.key, "processed_at", "hash_key", "built_at", "first_built_at"])
-        stored = table.read_for(staged.select(*table.spec.key)).selectExpr(f"struct({compared}) AS old")
+    if not table.exists():
+        table.upsert(_first_stored(staged, run_time), **notes)
+        return
+    with workspace(warehouse.spark) as scratch:
+        rows = scratch.store(_first_stored(staged, run_time))
+        stored = table.read_for(rows.select(*table.spec.key)).selectExpr("struct(*) AS old")
         paired = rows.join(stored, F.expr("tx_id <=> old.tx_id AND source_system = old.source_system"), "left")
         newer = "processed_at > old.processed_at OR (processed_at = old.processed_at AND hash_key < old.hash_key)"
-        rows = paired.where(f"old IS NULL OR {newer}").selectExpr(
-            *staged.columns,
+        changes = scratch.store(paired.where(f"old IS NULL OR {newer}"))
+        going = changes.where("hash_key <> old.hash_key").select("old.*").select("source_system", *TRANSACTION_COLUMNS)
+        replaced = warehouse["replaced_transactions"].append(stamped(going, run_time))
+        stamps = (
             "if(hash_key = old.hash_key, old.built_at, built_at) AS built_at",
             "coalesce(old.first_built_at, first_built_at) AS first_built_at",
         )
-    table.upsert(rows)
+        table.upsert(changes.selectExpr(*staged.columns, *stamps), replaced=replaced.number, **notes)
+
+
+def stage_new_loads(
+    warehouse: Warehouse, run_time: datetime, loaded_before: datetime | None = None, afresh: bool = False
+) -> DataFrame:
+    """The unified transactions, out of `current_transactions` once the raw rows that it lacks are merged into it.
+
+    Those are the loads since the last call, and what that call's `loaded_before` held back of the earlier ones.
+    """
+    table = warehouse["current_transactions"]
+    earlier = {} if afresh else table.notes()
+    notes = {name: warehouse[name].last_number() for name in RAW_TRANSACTION_TABLES}
+
+    def unstaged(name: str) -> DataFrame:
+        raw, staged_through = warehouse[name], earlier.get(name, START)
+        rows = raw.between(staged_through, notes[name])
+        if cut := earlier.get("loaded_before"):
+            held_back = loaded_between(raw.between(START, staged_through), name, datetime.fromisoformat(cut), None)
+            rows = rows.union(held_back)
+        return loaded_between(rows, name, None, loaded_before)
+
+    staged = stage_transactions(*map(unstaged, RAW_TRANSACTION_TABLES))
+    notes["loaded_before"] = loaded_before and loaded_before.isoformat()
+    if afresh:
+        table.replace(_first_stored(staged, run_time), **notes)
+    else:
+        upsert_transactions(warehouse, staged, run_time, **notes)
+    return table.read().drop(*STAMPS)

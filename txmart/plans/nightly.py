@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 
 from txmart.functions import named, quoted
 from txmart.functions.measures import total
-from txmart.models import staging
 from txmart.models.incremental import stamped
+from txmart.models.staging import VIEWS
 from txmart.operators.projection import union_all
 from txmart.plans.nightly_models import MODELS, BuildSettings
 from txmart.quality.data_tests import run_tests
+from txmart.quality.monitor import record_build
 from txmart.schemas import RAW_TABLES
 from txmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CORE_MODELS = tuple(name for name, model in MODELS.items() if model.core)
-VIEWS = tuple(name for name, model in MODELS.items() if model.layer == "staging")
 
 
 def _models_called(name: str) -> list[str]:
@@ -54,8 +54,14 @@ class NightlyBuild(BuildSettings):
     on_built: Callable[[str], None] = lambda name: log.info("built %s", name)
 
     def run(self, choice: Iterable[str] = CORE_MODELS, with_inputs: bool = True) -> DataFrame:
-        """Build the chosen models, then test them and the raw tables. Failed tests are returned and stop nothing."""
-        return check_models(self.warehouse, self.build(choice, with_inputs), self.run_time)
+        """Build the chosen models, test them and the raw tables, and compare the results with the build before.
+
+        The results are returned. Failed tests and alerts stop nothing.
+        """
+        tables = {name: self.raw(name) for name in RAW_TABLES} | self.build(choice, with_inputs)
+        results = check_models(self.warehouse, tables, self.run_time)
+        record_build(self.warehouse, results, tables, self.run_time)
+        return results
 
     def build(self, choice: Iterable[str] = CORE_MODELS, with_inputs: bool = True) -> dict[str, DataFrame]:
         """Build the chosen models, each as soon as its inputs are there, and return them as read back.
@@ -80,27 +86,18 @@ class NightlyBuild(BuildSettings):
         if rows is None:
             built = self.warehouse.read(name)
         elif name in VIEWS:
-            built = self.warehouse.publish_view(name, rows)
+            self.warehouse.publish_views(self.run_time, name)
+            built = rows
         else:
             built = self.warehouse[name].replace(stamped(rows, self.run_time))
         self.on_built(name)
         return built
 
 
-def publish_staging(warehouse: Warehouse, run_time: datetime) -> None:
-    """Publish the staging views straight over the raw tables, for a session in which no build has run."""
-    batch = staging.stage_batch(warehouse.read("raw_transactions_batch"))
-    stream = staging.stage_stream(warehouse.read("raw_transactions_stream"))
-    warehouse.publish_view("stg_transactions_batch", batch)
-    warehouse.publish_view("stg_transactions_stream", stream)
-    warehouse.publish_view("stg_transactions_unified", staging.unify(batch, stream))
-    warehouse.publish_view("stg_users", staging.stage_users(warehouse.read("raw_user_registrations"), run_time))
-
-
 def stored_models(warehouse: Warehouse, run_time: datetime) -> dict[str, DataFrame]:
     """The core models that earlier builds left in a warehouse, with the staging views as they are now."""
-    publish_staging(warehouse, run_time)
-    return {name: warehouse.read(name) for name in CORE_MODELS if name in VIEWS or warehouse[name].exists()}
+    warehouse.publish_views(run_time)
+    return {name: warehouse.read(name) for name in CORE_MODELS if warehouse.has(name)}
 
 
 def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
@@ -119,3 +116,15 @@ def model_summary(models: Mapping[str, DataFrame]) -> DataFrame:
         return rows.select(*place, *named(row_count="count(*)", total_amount=total(amount)))
 
     return union_all(summary(name, rows) for name, rows in models.items())
+
+
+def view_summary(warehouse: Warehouse) -> DataFrame:
+    """The rows, users and amount that each published staging view shows now."""
+
+    def summary(name: str) -> DataFrame:
+        rows = warehouse.read(name)
+        amount = total("amount" if "amount" in rows.columns else "NULL")
+        figures = named(row_count="count(*)", user_count="count(DISTINCT user_id)", total_amount=amount)
+        return rows.select(*named(view_name=quoted(name)), *figures)
+
+    return union_all(map(summary, VIEWS))

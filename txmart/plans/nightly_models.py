@@ -10,11 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from txmart.functions.times import time_literal
-from txmart.models import dimensions, facts, incremental, snapshots, staging
-from txmart.models.intermediate import enrich
+from txmart.models import dimensions, facts, incremental, snapshots, spending, staging
+from txmart.models.merchants import master_of_spellings
 from txmart.operators.projection import with_columns
 from txmart.reports import sketches
-from txmart.scratch import materialize
 from txmart.warehouse import Warehouse
 from txmart.warehouse.catalog import TABLES
 
@@ -73,21 +72,21 @@ def _in_force(dimension: DataFrame, since: datetime) -> DataFrame:
 
 
 @_model()
-def stg_transactions_batch(build: BuildSettings) -> DataFrame:
-    """Staged once into the shared folder, since many models and tests read it."""
-    return materialize(staging.stage_batch(build.raw("raw_transactions_batch")))
+def stg_transactions_unified(build: BuildSettings) -> DataFrame:
+    """Both channels in one list. Only the new raw rows are staged; `current_transactions` carries the others."""
+    return incremental.stage_new_loads(build.warehouse, build.run_time, build.loaded_before, build.full_refresh)
 
 
-@_model()
-def stg_transactions_stream(build: BuildSettings) -> DataFrame:
-    """Staged once, like the file channel."""
-    return materialize(staging.stage_stream(build.raw("raw_transactions_stream")))
+@_model(stg_transactions_unified)
+def stg_transactions_batch(build: BuildSettings, unified: DataFrame) -> DataFrame:
+    """The file channel."""
+    return staging.batch_of(unified)
 
 
-@_model(stg_transactions_batch, stg_transactions_stream)
-def stg_transactions_unified(build: BuildSettings, batch: DataFrame, stream: DataFrame) -> DataFrame:
-    """Both channels in one list."""
-    return staging.unify(batch, stream)
+@_model(stg_transactions_unified)
+def stg_transactions_stream(build: BuildSettings, unified: DataFrame) -> DataFrame:
+    """The stream channel."""
+    return staging.stream_of(unified)
 
 
 @_model()
@@ -97,12 +96,9 @@ def stg_users(build: BuildSettings) -> DataFrame:
 
 
 @_model(stg_transactions_unified)
-def int_transactions(build: BuildSettings, staged: DataFrame) -> DataFrame | None:
+def int_transactions(build: BuildSettings, staged: DataFrame) -> None:
     """Carried: gains the rows whose hash is new."""
-    if build.full_refresh:
-        return enrich(staged)
-    incremental.add_new_transactions(build.warehouse, staged, build.run_time)
-    return None
+    incremental.add_changed_transactions(build.warehouse, build.run_time, build.full_refresh)
 
 
 @_model(int_transactions)
@@ -190,9 +186,15 @@ def fct_user_metrics(build: BuildSettings, transactions: DataFrame, users: DataF
 
 
 @_model(stg_transactions_unified, core=False)
-def current_transactions(build: BuildSettings, staged: DataFrame) -> None:
-    """Carried: one row per transaction, for reports to read."""
-    incremental.upsert_transactions(build.warehouse, staged, build.run_time)
+def user_spend(build: BuildSettings, staged: DataFrame) -> None:
+    """Carried: what the monthly and segment reports read."""
+    spending.refresh_spending(build.warehouse, build.run_time)
+
+
+@_model(stg_transactions_unified, core=False)
+def merchant_master(build: BuildSettings, staged: DataFrame) -> DataFrame:
+    """The business behind each spelling of a merchant."""
+    return master_of_spellings(staged)
 
 
 @_model(dim_merchants, core=False)

@@ -1,12 +1,17 @@
 """Starting streaming jobs so that each micro-batch takes effect exactly once, and waiting for them."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txmart.warehouse import Warehouse
+from txmart.files import Location
+from txmart.operators.projection import union_all
+from txmart.warehouse import Table, Warehouse
+from txmart.warehouse.table import START
 
 # Values of a job's `every`, besides a pause between micro-batches.
 CONTINUOUSLY = timedelta(0)
@@ -39,6 +44,57 @@ def start_job(
     return writer.foreachBatch(write_batch).start()
 
 
+@dataclass(frozen=True)
+class News:
+    """The loads of a table that one micro-batch takes in: those after one number, up to another."""
+
+    table: Table
+    after: int
+    through: int
+
+    def rows(self) -> DataFrame:
+        return self.table.between(self.after, self.through)
+
+
+def follow(
+    warehouse: Warehouse,
+    name: str,
+    tables: Sequence[str],
+    write: Callable[[Sequence[News], str], object],
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Start a job that passes what some tables gain to `write`: each row once, from the tables' first on.
+
+    New files only start a micro-batch. What it takes in goes by load numbers, which outlast compacting and expiring.
+    It records them in the checkpoint before it writes, in two files by turns, so it can be run again alike.
+    """
+    followed = [warehouse[table].create() for table in tables]
+    positions = Location(warehouse.spark, warehouse.checkpoint_path(name)) / "positions"
+
+    def recorded(batch: int) -> list[int] | None:
+        file = positions / str(batch % 2)
+        text = file.read_text() if file.exists() else ""
+        return json.loads(text).get(str(batch)) if text.endswith("}") else None
+
+    def take_in(_files: DataFrame, label: str) -> None:
+        batch = int(label.rpartition("-")[2])
+        after = recorded(batch - 1) if batch else [START] * len(followed)
+        if (through := recorded(batch)) is None:
+            through = [table.last_number() for table in followed]
+            (positions / str(batch % 2)).write_text(json.dumps({batch: through}), overwrite=True)
+        if through != after:
+            write(list(map(News, followed, after, through)), label)
+
+    return start_job(warehouse, name, union_all(table.new_files() for table in followed), take_in, every)
+
+
+def follow_sink(
+    warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], object], every: timedelta | None
+) -> StreamingQuery:
+    """Start a job that passes each row of the consumer's sink to `write` once."""
+    return follow(warehouse, name, ["transactions_sink"], lambda news, label: write(news[0].rows(), label), every)
+
+
 def wait_for(*jobs: StreamingQuery) -> None:
     """Wait until all jobs have ended. If one fails, the others are stopped and its failure is raised."""
     running = list(jobs)
