@@ -1,15 +1,17 @@
 """Streaming results don't depend on how the stream is cut, on failures, or on messages delivered twice."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from itertools import count, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import Stop, at, failing_write, message, payload, write_parquet
-from tests.comparing import assert_as_defined, assert_same_rows, defined_rows, run_sql
+from tests.building import Stop, at, compact_and_expire, failing_write, frame, message, payload, payment, write_parquet
+from tests.comparing import assert_as_defined, assert_same_rows, defined_rows, folders_read, plans_written, run_sql
 from txmart import schemas
 from txmart.ingest.sink_copy import copy_sink
 from txmart.plans.nightly import NightlyBuild
@@ -18,6 +20,7 @@ from txmart.sources.topic import read_log_folder
 from txmart.streaming import consumer, monitors, queries, sessions, users, velocity
 from txmart.streaming.replay import Replay
 from txmart.streaming.running import UNTIL_CAUGHT_UP, wait_for
+from txmart.warehouse import Table
 
 NOON = at("2025-09-01 12:00")
 
@@ -36,7 +39,8 @@ class Topic:
 
     def send(self, *texts: str, received_at=NOON) -> None:
         rows = [message(next(self.offsets), text, received_at) for text in texts]
-        write_parquet(self.folder / f"{rows[0]['topic_offset']}.parquet", schemas.MESSAGE, rows)
+        write_parquet(self.folder / "_unfinished", schemas.MESSAGE, rows)
+        (self.folder / "_unfinished").rename(self.folder / f"{rows[0]['topic_offset']}.parquet")
 
 
 @pytest.fixture
@@ -148,3 +152,103 @@ def test_bounded_dedup_passes_every_transaction_and_none_twice_within_an_hour(sp
     assert times.keys() == {row[2] for row in valid}
     gaps = [later - earlier for of_one in times.values() for earlier, later in pairwise(sorted(of_one))]
     assert all(gap > timedelta(hours=1) for gap in gaps)
+
+
+def test_a_partition_that_is_read_days_behind_loses_nothing(warehouse, topic):
+    for day, tx_id in [(0, "a"), (5, "b"), (6, "c"), (1, "behind"), (0, "a")]:
+        moment = NOON + timedelta(days=day)
+        topic.send(payload(tx_id, timestamp=moment), received_at=moment)
+        run(topic.messages, warehouse, monitors.monitor_window_totals)
+        readers = (monitors.monitor_lag, monitors.drop_recent_repeats)
+        wait_for(*[start(topic.messages, warehouse, UNTIL_CAUGHT_UP) for start in readers])
+    days = [NOON + timedelta(days=day) for day in (0, 1, 5, 6)]
+    assert_same_rows(warehouse.read("window_totals").select("window_start", "transaction_count"), zip(days, [1] * 4))
+    freshness = warehouse.read("stream_freshness").select("received_hour", "message_count")
+    assert_same_rows(freshness, zip(days, [2, 1, 1, 1]))
+    assert_same_rows(warehouse.read("deduplicated_messages").select("tx_id"), zip(["a", "b", "behind", "c"]))
+
+
+def test_a_follower_sees_each_row_once_whenever_the_sink_is_compacted_and_expired(spark, warehouse):
+    sink, numbers = warehouse["transactions_sink"], count()
+
+    def store() -> None:
+        sink.append(frame(spark, sink.spec.schema, [payment(str(next(numbers)))]))
+
+    def catch_up() -> None:
+        wait_for(monitors.set_aside_untimely(warehouse, UNTIL_CAUGHT_UP))
+
+    def fail() -> None:
+        with failing_write("untimely_transactions"), pytest.raises(StreamingQueryException, match=Stop.__name__):
+            catch_up()
+
+    def tidy() -> None:
+        compact_and_expire(sink)
+
+    for step in (store, store, tidy, store, catch_up, store, tidy, catch_up, store, fail, store, tidy, catch_up):
+        step()
+    assert_same_rows(warehouse.read("untimely_transactions").select("tx_id"), zip("012345"))
+
+
+def test_a_build_that_publishes_during_a_micro_batch_loses_no_payment(warehouse, topic):
+    def pay(user: str) -> None:
+        topic.send(payload(user, user_id=user))
+        run(topic.messages, warehouse, users.update_user_metrics)
+
+    def upsert_after_a_build(table, *arguments, **notes):
+        if "against" in notes:
+            NightlyBuild(warehouse, minutes(5)).build(["fct_user_metrics"])
+        return table.append(*arguments, **notes)
+
+    warehouse.create_inputs()
+    NightlyBuild(warehouse, minutes(0)).build(["fct_user_metrics"])
+    pay("ann")
+    with patch.object(Table, "upsert", upsert_after_a_build):
+        pay("bo")
+    pay("cy")
+    counts = warehouse.read("fct_user_metrics").select("user_id", "transaction_count")
+    assert_same_rows(counts, [("ann", 1), ("bo", 1), ("cy", 1)])
+
+
+def test_rows_seeded_between_and_during_runs_of_the_consumer_stay_first(spark, warehouse, topic):
+    sink = warehouse["transactions_sink"]
+
+    def seed(tx_id: str) -> None:
+        sink.append(frame(spark, sink.spec.schema, [payment(tx_id, "1.00")]))
+
+    topic.send(payload("sent"))
+    run(topic.messages, warehouse)
+    seed("between")
+    compact_and_expire(sink)
+    running = consumer.consume(topic.messages, warehouse)
+    try:
+        running.processAllAvailable()
+        seed("during")
+        topic.send(payload("during"), payload("new"))
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    topic.send(*map(payload, ["sent", "between", "during"]))
+    run(topic.messages, warehouse)
+    assert_same_rows(sink.read().select("tx_id", "amount"), [("sent", 10), ("between", 1), ("during", 1), ("new", 10)])
+
+
+def test_a_micro_batch_reads_no_history(warehouse, topic):
+    def deliver(tx_id: str, moment) -> None:
+        topic.send(payload(tx_id, timestamp=moment), received_at=moment)
+        run(topic.messages, warehouse)
+        for start in (users.update_user_metrics, velocity.monitor_velocity, sessions.monitor_sessions):
+            wait_for(start(warehouse, UNTIL_CAUGHT_UP))
+        wait_for(monitors.drop_recent_repeats(topic.messages, warehouse, UNTIL_CAUGHT_UP))
+
+    warehouse.create_inputs()
+    NightlyBuild(warehouse, minutes(0)).build(["fct_user_metrics"])
+    deliver("old", at("2025-01-15 12:00"))
+    (old_load,) = warehouse["transactions_sink"].loads()
+    topic.send(payload("newer", timestamp=NOON))
+    run(topic.messages, warehouse)
+    with folders_read() as folders, plans_written() as plans:
+        deliver("new", NOON)
+    history = (old_load.path, "/int_transactions/", "tx_month=202501", "tx_day=202501")
+    assert folders and not [folder for folder in folders if any(part in folder for part in history)]
+    assert re.search(r"FileScan .* DataFilters: .*session_end#\d+ >= 2025-09-01 11:30", "".join(plans))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmart.functions import named
-from txmart.functions.times import interval, slot_start
+from txmart.functions.times import day_of, interval, slot_start
 from txmart.operators.dedup import first_per_key
 from txmart.operators.projection import with_columns
 from txmart.scratch import materialize
@@ -49,16 +49,27 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], col
     return _over_slices(rows, carried.where(f"{SLICE} IS NOT NULL"), key, order, lags)
 
 
-def running_totals(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add `running_<column>`, the key's sum up to and including the row, and `overall_<column>`, its whole sum."""
+def running_totals(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], coarser: Column | None = None
+) -> DataFrame:
+    """Add `running_<column>`, the key's sum up to and including the row, and `overall_<column>`, its whole sum.
+
+    If a key can have too many slices for one task, `coarser` maps `SLICE` to slices of slices.
+    """
     slices = rows.groupBy(*key, SLICE).agg(*named(**{name: f"sum({name})" for name in columns}))
-    of_key = f"PARTITION BY {', '.join(key)}"
-    earlier = f"{of_key} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    if coarser is None:
+        of_key = f"PARTITION BY {', '.join(key)}"
+        so_far = {f"running_{name}": f"sum({name}) OVER ({of_key} ORDER BY {SLICE})" for name in columns}
+        in_all = {f"overall_{name}": f"sum({name}) OVER ({of_key})" for name in columns}
+        slices = with_columns(slices, **so_far, **in_all)
+    else:
+        nested = with_columns(slices, _fine=SLICE).withColumn(SLICE, coarser)
+        slices = running_totals(nested, key, ["_fine"], columns).withColumnRenamed("_fine", SLICE)
     carried = slices.selectExpr(
         *key,
         SLICE,
-        *[f"sum({name}) OVER ({earlier}) AS {name}" for name in columns],
-        *[f"sum({name}) OVER ({of_key}) AS _whole_{name}" for name in columns],
+        *[f"running_{name} - coalesce({name}, 0) AS {name}" for name in columns],
+        *[f"overall_{name} AS _whole_{name}" for name in columns],
     )
     running = {f"running_{name}": f"sum({name})" for name in columns}
     overall = {f"overall_{name}": f"first(_whole_{name})" for name in columns}
@@ -87,7 +98,7 @@ def trailing_totals(rows: DataFrame, key: Sequence[str], time: str, length: time
 
     A row adds its values at its time and takes them back when it leaves the window, so a running total gives
     every window without pairing any rows. Equal times are added up first, and a slice is one second, so the
-    clock's resolution bounds what one task sorts.
+    clock's resolution bounds what one task sorts. Seconds are carried over within their day, and days within the key.
     """
     entering = ", ".join(f"{value} AS {name}" for name, value in values.items())
     leaving = ", ".join(f"-({value}) AS {name}" for name, value in values.items())
@@ -102,5 +113,5 @@ def trailing_totals(rows: DataFrame, key: Sequence[str], time: str, length: time
     sums = {name: f"sum({name})" for name in values}
     ticks = changes.groupBy(*key, time).agg(*named(_occurs="max(_occurs)", **sums))
     ticks = ticks.withColumn(SLICE, slot_start(time, timedelta(seconds=1)))
-    totals = running_totals(ticks, key, [time], list(values)).where("_occurs")
+    totals = running_totals(ticks, key, [time], list(values), coarser=day_of(SLICE)).where("_occurs")
     return totals.selectExpr(*key, time, *[f"running_{name} AS {name}" for name in values])

@@ -9,6 +9,7 @@ from txmart.schemas import MESSAGE
 
 # The order in which messages count as having arrived.
 MESSAGE_ORDER = ("received_at", "topic_partition", "topic_offset")
+MESSAGES_PER_BATCH = 10_000_000
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -25,8 +26,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str = "transactions", **options: str) -> DataFrame:
-    """A Kafka topic from its earliest message on. The session needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"} | options
+    """A Kafka topic from its earliest message on. The session needs Spark's Kafka connector.
+
+    A backlog is taken in `MESSAGES_PER_BATCH` at a time, which defers messages and drops none.
+    """
+    pace = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)}
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic} | pace | options
     return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
 

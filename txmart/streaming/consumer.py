@@ -6,19 +6,29 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txmart.files import Location, literal_path
 from txmart.functions import named, quoted
 from txmart.functions.times import hour_start
-from txmart.operators.dedup import first_per_key
 from txmart.operators.joins import unseen
 from txmart.operators.projection import with_columns
-from txmart.session import cached
+from txmart.schemas import TEXT, TRANSACTION_COLUMNS, record
+from txmart.session import cached, configured
 from txmart.sources.topic import MESSAGE_ORDER
 from txmart.streaming.messages import decode
 from txmart.streaming.running import CONTINUOUSLY, start_job
-from txmart.warehouse import Warehouse
+from txmart.warehouse import Table, Warehouse
+from txmart.warehouse.table import START, Load, TableSpec
 
 COUNTERS = ("message_count", "processed", "written", "skipped", "errors")
 
+# The state grows with the sink, so it is kept on disk, and a checkpoint holds only a micro-batch's changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def consume(
     messages: DataFrame,
@@ -28,25 +38,82 @@ def consume(
 ) -> StreamingQuery:
     """Start consuming a stream of messages into the warehouse's sink, which is created if it is absent.
 
-    The sink itself is the memory of which transactions were seen, so repeats are recognised however late they
-    come and the job keeps no state of its own. Bad messages go to `dead_letters`, and every micro-batch adds its
+    Spark's state store counts the valid messages of each tx_id for good, and a transaction is new if the present
+    micro-batch holds all of them. So a repeat of any age costs one lookup, the sink isn't scanned, and a storm of
+    retries is added up before the shuffle. Bad messages go to `dead_letters`, and every micro-batch adds its
     counts to `consumer_counts`. `on_inserted` is called as soon as a micro-batch's rows are in the sink.
     """
     sink, dead_letters, counts = (
         warehouse[name].create() for name in ("transactions_sink", "dead_letters", "consumer_counts")
     )
+    shared = _SharedSink(sink, Location(warehouse.spark, warehouse.checkpoint_path("consumer")))
 
-    def store(decoded: DataFrame, label: str) -> None:
-        with cached(decoded):
-            # This first write fills the cache, so that the batch's true size is known when the join is planned.
+    def store(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            # The state is committed by reading the batch, also when a rerun finds all its writes done.
+            batch.count()
+            decoded = batch.where("status IS NOT NULL")
             dead_letters.append(decoded.where("status <> 'ok'"), label)
-            firsts = first_per_key(decoded.where("status = 'ok'"), ["tx_id"], MESSAGE_ORDER)
-            new = unseen(firsts, sink.read().select("tx_id"))
-            inserted = sink.append(new.withColumnRenamed("received_at", "ingested_at"), label)
+            inserted = shared.insert(_first_of_new(batch), label)
             on_inserted()
-            counts.append(with_columns(_batch_counts(decoded, sink.read([inserted])), batch=quoted(label)), label)
+            counts.append(with_columns(_batch_counts(decoded, sink.written(inserted)), batch=quoted(label)), label)
+
+    with configured(warehouse.spark, _STATE_ON_DISK):
+        sighted = _with_sightings(decode(messages), shared.ids_of_others())
+        return start_job(warehouse, "consumer", sighted, store, every, "update")
+
+
+class _SharedSink:
+    """The sink, which also holds rows that the consumer with this checkpoint didn't store: older and seeded ones.
+
+    Each start hands their ids over to the state. Those that are seeded while it runs are looked up until the next.
+    """
+
+    def __init__(self, sink: Table, checkpoint: Location):
+        self._sink, self._settled, self._own_loads = sink, sink.last_number(), {0}
+        self._handed_over = Table(checkpoint / "stored", TableSpec(schema=record(tx_id=TEXT))).create()
+        if not (checkpoint / "metadata").exists():
+            if self._settled > START:
+                self._handed_over.append(sink.between(START, self._settled), through=self._settled)
+            return
+        after = max(self._handed_over.notes().get("through", START), sink.notes().get("settled", START))
+        if not (seeded := self._seeded(after, self._settled)).isEmpty():
+            self._handed_over.append(seeded, through=self._settled)
+            # A micro-batch that is run again comes before these ids.
+            self._settled = after
+
+    def ids_of_others(self) -> DataFrame:
+        """The ids that were handed over, as a stream."""
+        loads = f"{literal_path(self._handed_over.location.path)}/load=*"
+        return self._sink.spark.readStream.schema(self._handed_over.spec.schema).parquet(loads)
+
+    def insert(self, rows: DataFrame, label: str) -> Load:
+        """Append rows, but for any that others have stored and that the state may not know of yet."""
+        last = self._sink.last_number()
+        if unsettled := set(range(self._settled + 1, last + 1)) - self._own_loads:
+            load = self._sink.append(unseen(rows, self._seeded(min(unsettled) - 1, max(unsettled)).distinct()), label)
+        else:
+            load = self._sink.append(rows, label, settled=last)
+        self._own_loads.add(load.number)
+        return load
+
+    def _seeded(self, after: int, through: int) -> DataFrame:
+        return self._sink.between(after, through).where("topic_offset IS NULL").select("tx_id")
+
+
+def _with_sightings(decoded: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Decoded messages, and for each valid one's tx_id a row without a status that tells its `sightings` so far."""
+    ids = decoded.where("status = 'ok'").selectExpr("tx_id", "true AS sent").union(stored_ids.selectExpr("*", "false"))
+    counted = ids.groupBy("tx_id").agg(*named(sightings="count(*)", sent="max(sent)"))
+    return decoded.unionByName(counted.where("sent").drop("sent"), allowMissingColumns=True)
+
 
-    return start_job(warehouse, "consumer", decode(messages), store, every)
+def _first_of_new(batch: DataFrame) -> DataFrame:
+    """The first valid message of each tx_id that was never sighted before this micro-batch, as a row of the sink."""
+    first = f"min(if(status = 'ok', struct({', '.join([*MESSAGE_ORDER, *TRANSACTION_COLUMNS])}), NULL))"
+    ids = batch.where("status = 'ok' OR status IS NULL").groupBy("tx_id")
+    firsts = ids.agg(*named(message=first, is_new="count(status) = sum(sightings)"))
+    return firsts.where("is_new").select("message.*").withColumnRenamed("received_at", "ingested_at")
 
 
 def _batch_counts(decoded: DataFrame, inserted: DataFrame) -> DataFrame:

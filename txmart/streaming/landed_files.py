@@ -1,42 +1,29 @@
 """Loading transaction files as they land."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txmart.files import Entry
-from txmart.ingest.loader import load_files
+from txmart.ingest.loader import load_folder
 from txmart.ingest.records import TRANSACTION_FILES
 from txmart.session import utc_now
-from txmart.sources.landing import LandedFile, landed_files, watch_listing
-from txmart.streaming.running import CONTINUOUSLY, start_job
+from txmart.streaming.running import start_job
 from txmart.warehouse import Warehouse
 
 
-def _with_new_names(files: Sequence[LandedFile], raw: DataFrame) -> list[LandedFile]:
-    """The files whose name isn't a source_file yet. The names are pushed down, so the scan skips other files' rows."""
-    known = raw.select("source_file").where(F.col("source_file").isin([file.name for file in files])).distinct()
-    names = {name for (name,) in known.collect()}
-    return [file for file in files if file.name not in names]
-
-
 def watch_folder(
-    warehouse: Warehouse, folder: str, every: timedelta | None = CONTINUOUSLY, clock: Callable[[], datetime] = utc_now
+    warehouse: Warehouse,
+    folder: str,
+    every: timedelta | None = timedelta(seconds=10),
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
     """Load each transaction file that appears in the incoming folder, unless its name is in the raw table already.
 
-    The stream carries only the folder's listing, so a file that is passed over is never read.
+    Spark's file source offers a path only once, so it would miss a file that is sent again corrected or that
+    couldn't be read at first. The stream is therefore a mere beat, at which the folder is compared with `file_loads`.
     """
-    raw = warehouse[TRANSACTION_FILES.table].create()
-
-    def load(entries: DataFrame, label: str) -> None:
-        arrived = landed_files(Entry(*entry) for entry in entries.collect())
-        files = [file for file in arrived if TRANSACTION_FILES.takes(file.name)]
-        if files:
-            earlier = raw.read([load for load in raw.loads() if load.label != label])
-            load_files(warehouse, _with_new_names(files, earlier), clock(), TRANSACTION_FILES, label)
-
-    return start_job(warehouse, "landed_files", watch_listing(warehouse.spark, folder), load, every)
+    kind = replace(TRANSACTION_FILES, once_per_name=True)
+    beat = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_job(warehouse, "landed_files", beat, lambda *_: load_folder(warehouse, folder, clock(), kind), every)

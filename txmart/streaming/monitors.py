@@ -1,83 +1,92 @@
-"""Live figures and filters that Spark's state store keeps, bounded by watermarks."""
+"""Live figures and filters whose memory is their own table. They use no watermark, so no row is ever too late."""
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmart import rules
 from txmart.functions import named, times
 from txmart.functions.measures import total
+from txmart.operators.dedup import first_per_key
+from txmart.operators.joins import matching, narrowed
 from txmart.operators.projection import with_columns
-from txmart.session import ship_by_value
+from txmart.session import cached
+from txmart.sources.topic import MESSAGE_ORDER
 from txmart.streaming.messages import decode
-from txmart.streaming.running import CONTINUOUSLY, start_job
-from txmart.warehouse import Warehouse
+from txmart.streaming.running import CONTINUOUSLY, follow_sink, start_job
+from txmart.warehouse import Table, Warehouse
 
 _LEEWAY = times.interval(rules.TIMELY_WITHIN)
 TIMELY = f"(tx_timestamp BETWEEN ingested_at - {_LEEWAY} AND ingested_at + {_LEEWAY}) IS TRUE"
+WINDOW = timedelta(minutes=5)
 
-# How far, in time of arrival, one partition of the topic may be read behind another.
-PARTITION_LAG = timedelta(hours=24)
 
-
-def _watermarked(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    timed = rows.withColumn("event_time", times.as_instant(time))
-    return timed.withWatermark("event_time", f"{delay.total_seconds():.0f} seconds")
+def _accumulate(table: Table, rows: DataFrame, label: str, figures: Mapping[str, Column | str], **derived: str) -> None:
+    """Add rows to the stored ones of their keys. Each of the `figures` aggregates the column of its name."""
+    key = table.spec.key
+    with cached(rows.groupBy(*key).agg(*named(**figures))) as sums:
+        if table.exists():
+            keys = sums.select(*key)
+            stored = table.read_for(keys, times.within_range_of(key[0], keys.select(key[0])))
+            sums = sums.union(matching(stored, keys).select(*sums.columns)).groupBy(*key).agg(*named(**figures))
+        table.upsert(with_columns(sums, **derived), label)
 
 
 def monitor_window_totals(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
-    """Keep `window_totals` current: timely transactions per currency and five minutes of payment time.
-
-    One timely payment can lie a day ahead of its arrival and the next a day behind, so the watermark trails
-    by both, and no timely payment is ever too late for its window.
-    """
-    timely = warehouse["transactions_sink"].follow().where(TIMELY)
-    payments = _watermarked(timely, "tx_timestamp", 2 * rules.TIMELY_WITHIN + PARTITION_LAG)
+    """Keep `window_totals` current: timely transactions per currency and five minutes of payment time."""
     figures = {
-        "transaction_count": "count(*)",
-        "high_value_count": f"count_if(amount > {rules.VALUE_TIERS['high_value']})",
-        "total_amount": total("amount"),
-        "max_amount": "max(amount)",
+        "transaction_count": "sum(transaction_count)",
+        "high_value_count": "sum(high_value_count)",
+        "total_amount": total("total_amount"),
+        "max_amount": "max(max_amount)",
     }
-    windows = payments.groupBy(F.window("event_time", "5 minutes"), "currency").agg(*named(**figures))
-    bounds = named(window_start=times.as_utc_time("window.start"), window_end=times.as_utc_time("window.end"))
-    totals = windows.select(*bounds, "currency", *figures)
-    return start_job(warehouse, "window_totals", totals, warehouse["window_totals"].upsert, every, "update")
+    of_one_payment = named(
+        window_start=times.slot_start("tx_timestamp", WINDOW),
+        window_end=f"window_start + {times.interval(WINDOW)}",
+        currency="currency",
+        transaction_count="1",
+        high_value_count=f"if(amount > {rules.VALUE_TIERS['high_value']}, 1, 0)",
+        total_amount="amount",
+        max_amount="amount",
+    )
+
+    def add(new: DataFrame, label: str) -> None:
+        _accumulate(warehouse["window_totals"], new.where(TIMELY).select(*of_one_payment), label, figures)
+
+    return follow_sink(warehouse, "window_totals", add, every)
 
 
 def set_aside_untimely(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep in `untimely_transactions` those that the monitors leave out for a missing or implausible time."""
-    untimely = warehouse["transactions_sink"].follow().where(f"NOT ({TIMELY})")
-    return start_job(warehouse, "untimely", untimely, warehouse["untimely_transactions"].append, every)
+
+    def keep(new: DataFrame, label: str) -> None:
+        warehouse["untimely_transactions"].append(new.where(f"NOT ({TIMELY})"), label)
+
+    return follow_sink(warehouse, "untimely", keep, every)
 
 
 def monitor_lag(messages: DataFrame, warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep `stream_freshness` current: per hour of arrival, how long valid messages took from payment to topic."""
-    goal = rules.FRESHNESS_GOALS[rules.STREAM].total_seconds()
-    lag = F.when(~F.col("repaired"), times.seconds_between("tx_timestamp", "received_at"))
-    valid = _watermarked(with_columns(decode(messages).where("status = 'ok'"), lag=lag), "received_at", PARTITION_LAG)
-    figures = {
-        "message_count": "count(*)",
-        "measured_count": "count(lag)",
-        "late_count": f"count_if(lag > {goal})",
-        "early_count": "count_if(lag < 0)",
-        "max_lag_seconds": "max(lag)",
+    counted = {
+        "message_count": "true",
+        "measured_count": "lag IS NOT NULL",
+        "late_count": f"lag > {rules.FRESHNESS_GOALS[rules.STREAM].total_seconds()}",
+        "early_count": "lag < 0",
     }
-    hours = valid.groupBy(F.window("event_time", "1 hour")).agg(*named(**figures))
-    freshness = hours.select(
-        *named(received_hour=times.as_utc_time("window.start")), *figures, *named(goal_met="late_count = 0")
+    figures = {name: f"sum({name})" for name in counted} | {"max_lag_seconds": "max(max_lag_seconds)"}
+    lag = F.when(~F.col("repaired"), times.seconds_between("tx_timestamp", "received_at"))
+    valid = with_columns(decode(messages).where("status = 'ok'"), lag=lag).select(
+        *named(received_hour=times.hour_start("received_at"), max_lag_seconds="lag"),
+        *named(**{name: f"if({condition}, 1, 0)" for name, condition in counted.items()}),
     )
-    return start_job(warehouse, "lag", freshness, warehouse["stream_freshness"].upsert, every, "update")
 
+    def add(new: DataFrame, label: str) -> None:
+        _accumulate(warehouse["stream_freshness"], new, label, figures, goal_met="late_count = 0")
 
-def _one_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
-        yield block.take(pc.index_in(pc.unique(block["tx_id"]), block["tx_id"]))
+    return start_job(warehouse, "lag", valid, add, every)
 
 
 def drop_recent_repeats(
@@ -86,14 +95,23 @@ def drop_recent_repeats(
     every: timedelta | None = CONTINUOUSLY,
     memory: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
-    """Pass valid messages on to `deduplicated_messages`, unless their tx_id was passed within `memory`.
+    """Pass valid messages on to `deduplicated_messages`, unless one with their tx_id received within `memory` was.
 
-    Unlike the consumer this never looks at history, but a much later repeat gets through, and partitions must
-    be read within `memory` of each other. The stateful step sends all rows of a tx_id to one task, so a storm of
-    retries is first thinned out where it is read.
+    Unlike the consumer this remembers nothing for good: a micro-batch looks only at what was passed around its own
+    times of arrival, whenever it is read. So a much later repeat gets through, and no transaction is lost.
     """
-    valid = decode(messages).where("status = 'ok'")
-    rows = valid.select("topic_partition", "topic_offset", "received_at", "tx_id", "user_id", "amount")
-    thinned = rows.mapInArrow(ship_by_value(_one_per_block), rows.schema)
-    passed = _watermarked(thinned, "received_at", memory).dropDuplicatesWithinWatermark(["tx_id"]).drop("event_time")
-    return start_job(warehouse, "recent_repeats", passed, warehouse["deduplicated_messages"].append, every)
+    passed, reach = warehouse["deduplicated_messages"], times.interval(memory)
+
+    def pass_on(valid: DataFrame, label: str) -> None:
+        with cached(first_per_key(valid, ["tx_id"], MESSAGE_ORDER)) as new:
+            if passed.exists():
+                days = f"explode(sequence(date(received_at - {reach}), date(received_at + {reach}))) AS day"
+                around = times.within_range_of("received_at", new.select("received_at"), memory)
+                recent = narrowed(passed.read_periods(new.selectExpr(days)).where(around), new.select("tx_id"))
+                is_repeat = F.expr(f"tx_id = passed_id AND abs(received_at - passed_at) <= {reach}")
+                new = new.join(recent.selectExpr("tx_id AS passed_id", "received_at AS passed_at"), is_repeat, "anti")
+            passed.append(new, label)
+
+    rows = decode(messages).where("status = 'ok'")
+    rows = rows.select("topic_partition", "topic_offset", "received_at", "tx_id", "user_id", "amount")
+    return start_job(warehouse, "recent_repeats", rows, pass_on, every)

@@ -97,11 +97,15 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages without the repeats that follow within an hour."""
     warehouse = Warehouse.sandbox(spark)
     replay_topic(spark, data_dir).play(partial(monitors.drop_recent_repeats, warehouse=warehouse))
-    return warehouse.read("deduplicated_messages")
+    passed = warehouse["deduplicated_messages"]
+    return passed.read().drop(passed.spec.period)
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The raw batch table per source file, after the files landed in deliveries with the watcher restarted for each."""
+    """The raw batch table per source file, after the files landed in deliveries with the watcher restarted for each.
+
+    Files stay in the folder, so every start is offered all the earlier ones again.
+    """
     warehouse = Warehouse.sandbox(spark, data_dir, "raw_transactions_batch")
     restored, watched = Location(spark, incoming_folder(spark, data_dir)), ScratchFolder(spark, "incoming")
     names = [name for name in restored.names() if name.startswith(PARTS_PREFIX)]

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txmart.functions import named
 from txmart.functions.measures import total, total_or_zero
-from txmart.functions.times import interval, slot_start
+from txmart.functions.times import interval, slot_start, within_range_of
 from txmart.operators.projection import with_columns
 from txmart.rules import SESSION_GAP
 from txmart.scratch import workspace
 from txmart.streaming.monitors import TIMELY
-from txmart.streaming.running import CONTINUOUSLY, start_job
+from txmart.streaming.running import CONTINUOUSLY, follow_sink
 from txmart.warehouse import Table, Warehouse
 from txmart.warehouse.table import REMOVED
 
@@ -35,9 +35,10 @@ def _new_parts(payments: DataFrame) -> DataFrame:
 
 
 def _within_reach(stored: Table, payments: DataFrame) -> DataFrame:
-    """The stored parts of the sessions that some new payments could extend."""
+    """The stored parts of the sessions that some new payments could extend. The scans skip all that ended long ago."""
+    recent = within_range_of("session_end", payments.select("tx_timestamp"), SESSION_GAP, open_ended=True)
     earliest = payments.groupBy("user_id").agg(*named(since="min(tx_timestamp)"))
-    of_users = stored.read_for(earliest.select("user_id")).join(earliest, "user_id")
+    of_users = stored.read_for(earliest.select("user_id"), recent).join(earliest, "user_id")
     return with_columns(of_users.where(f"session_end + {_GAP} >= since").drop("since"), is_stored="true")
 
 
@@ -53,7 +54,7 @@ def _chained(parts: DataFrame) -> DataFrame:
         "category",
         """stack(2,
             true, first_at, last_at, payments, amount,
-            is_stored, session_start, NULL, NULL, NULL
+            is_stored, session_start, last_at, NULL, NULL
         ) AS (applies, session_start, session_end, payments, amount)""",
     )
     merged = in_new_and_old_session.where("applies").groupBy("user_id", "session_start", "category")
@@ -89,4 +90,4 @@ def monitor_sessions(warehouse: Warehouse, every: timedelta | None = CONTINUOUSL
             sessions.upsert(_sessions(changes), label)
             stored_parts.upsert(changes, label)
 
-    return start_job(warehouse, "sessions", warehouse["transactions_sink"].follow(), update, every)
+    return follow_sink(warehouse, "sessions", update, every)

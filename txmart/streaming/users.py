@@ -1,5 +1,6 @@
 """Live jobs that set streamed transactions against what the warehouse knows of their users."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txmart import rules
 from txmart.functions import labels, named, times
-from txmart.models.facts import USER_MONTH, user_metrics_fact
-from txmart.models.incremental import months_in, stamped
-from txmart.operators.joins import lookup, narrowed, unseen
-from txmart.schemas import TRANSACTION_COLUMNS
+from txmart.functions.measures import ratio, tally, total
+from txmart.models.facts import USER_MONTH, with_behaviour, with_user_key
+from txmart.models.incremental import stamped
+from txmart.operators.joins import lookup, matching, narrowed, not_matching, unseen
 from txmart.session import cached, utc_now
-from txmart.streaming.running import CONTINUOUSLY, start_job
+from txmart.streaming.running import CONTINUOUSLY, News, follow, follow_sink
 from txmart.warehouse import Warehouse
-from txmart.warehouse.table import MONTH
+from txmart.warehouse.table import START
 
 
 def with_profiles(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -40,38 +41,95 @@ def enrich_transactions(warehouse: Warehouse, every: timedelta | None = CONTINUO
     def enrich(new: DataFrame, label: str) -> None:
         warehouse["enriched_transactions"].append(with_profiles(new, warehouse.read("spending_profiles")), label)
 
-    return start_job(warehouse, "enrichment", warehouse["transactions_sink"].follow(), enrich, every)
+    return follow_sink(warehouse, "enrichment", enrich, every)
 
 
-def _with_month(transactions: DataFrame, streamed: bool) -> DataFrame:
-    month = times.month_start("tx_timestamp")
-    return transactions.select(*TRANSACTION_COLUMNS, *named(month_start=month, streamed=F.lit(streamed)))
+def _payments(transactions: DataFrame, streamed: bool) -> DataFrame:
+    month = named(month_start=times.month_start("tx_timestamp"), streamed=F.lit(streamed))
+    return transactions.select("user_id", *month, "amount", "category", "merchant")
 
 
-def _in_user_months(transactions: DataFrame, touched: DataFrame) -> DataFrame:
-    return lookup(narrowed(transactions, touched), touched, USER_MONTH, ["tx_id"], "left_semi", equals="<=>")
+def _values(payments: DataFrame) -> DataFrame:
+    """The distinct categories and merchants of each user and month."""
+    values = payments.selectExpr(*USER_MONTH, "stack(2, true, category, false, merchant) AS (is_category, value)")
+    return values.where("value IS NOT NULL").distinct()
+
+
+def _sums(payments: DataFrame, new_values: DataFrame) -> DataFrame:
+    """What some payments, and the values that they are the first to bring, add to each user and month."""
+    return payments.unionByName(new_values, allowMissingColumns=True).groupBy(*USER_MONTH).agg(
+        *named(
+            payments="count(streamed)",
+            streamed="count_if(streamed)",
+            amounts="count(amount)",
+            amount=total("amount"),
+            min_amount="min(amount)",
+            max_amount="max(amount)",
+            categories="count_if(is_category)",
+            merchants="count_if(NOT is_category)",
+        )
+    )
+
+
+def _start_over(warehouse: Warehouse, sink: DataFrame) -> DataFrame:
+    """Count the built transactions and the sink's others anew. Returns the users' months that differ from the build.
+
+    These may include rows that were computed against an earlier build and written after this one.
+    """
+    built, fact = warehouse.read("int_transactions"), warehouse.read("fct_user_metrics")
+    taken_in = built.where(F.col("source_system") == rules.STREAM).select("tx_id").distinct()
+    warehouse["built_ahead"].replace(unseen(taken_in, sink.select("tx_id")))
+    payments = _payments(built, streamed=False).union(_payments(unseen(sink, taken_in), streamed=True))
+    values = warehouse["user_month_values"].replace(_values(payments))
+    touched = warehouse["user_month_sums"].replace(_sums(payments, values)).where("streamed > 0").select(*USER_MONTH)
+    if "streamed_count" in fact.columns:
+        touched = touched.union(fact.where("streamed_count IS NOT NULL").select(*USER_MONTH))
+    return touched
+
+
+def _add(warehouse: Warehouse, new: DataFrame, label: str) -> DataFrame:
+    """Count new rows of the sink, unless the build has them already. Returns the users' months that they touch."""
+    sums, values = warehouse["user_month_sums"], warehouse["user_month_values"]
+    with cached(_payments(unseen(new, warehouse.read("built_ahead")), streamed=True)) as payments:
+        known, offered = values.read_periods(payments.select("month_start")), _values(payments)
+        added = values.append(not_matching(offered, narrowed(known, payments.select(*USER_MONTH))), label)
+        return sums.written(sums.append(_sums(payments, values.written(added)), label)).select(*USER_MONTH)
+
+
+def _fact_rows(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    in_months = warehouse["user_month_sums"].read_periods(touched.select("month_start"))
+    figures = named(
+        transaction_count="sum(payments)",
+        total_amount=total("amount"),
+        avg_amount=ratio("sum(amount)", "sum(amounts)"),
+        min_amount="min(min_amount)",
+        max_amount="max(max_amount)",
+        unique_categories=tally("categories"),
+        unique_merchants=tally("merchants"),
+        streamed_count=tally("streamed"),
+    )
+    months = with_behaviour(matching(narrowed(in_months, touched), touched).groupBy(*USER_MONTH).agg(*figures))
+    return with_user_key(months, narrowed(warehouse.read("dim_users"), touched.select("user_id")))
 
 
 def update_user_metrics(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep `fct_user_metrics` current between builds.
 
-    The months of users that a micro-batch touches are computed anew, from the built transactions and those of
-    the sink that no build has taken in yet. That keeps distinct counts exact and can't count anything twice.
-    A build replaces the fact, so the first micro-batch after it also brings back all that the build didn't see.
+    A micro-batch reads no earlier transaction. It adds to the stored sums of its users' months, and to their stored
+    categories and merchants, which keep the distinct counts exact. Each upsert notes the build that it was
+    computed against. If the fact comes from another one, as after every night, the sums are made anew first.
     """
-    sink, fact = warehouse["transactions_sink"], warehouse["fct_user_metrics"]
-
-    def update(new: DataFrame, label: str) -> None:
-        built, stored = warehouse.read("int_transactions"), _with_month(sink.read(), streamed=True)
-        taken_in = built.where(F.col("source_system") == rules.STREAM).select("tx_id").distinct()
-        was_rebuilt = len(fact.loads()) == 1
-        arrived = unseen(stored, taken_in) if was_rebuilt else _with_month(new, streamed=True)
-        with cached(arrived.select(*USER_MONTH).distinct()) as touched:
-            in_months = built.where(F.col(MONTH).isin(months_in(touched.select("month_start"))))
-            past = _in_user_months(_with_month(in_months, streamed=False), touched)
-            pending = unseen(_in_user_months(stored, touched), taken_in)
-            rows = past.union(pending).drop("month_start")
-            metrics = user_metrics_fact(rows, warehouse.read("dim_users"), streamed_count="count_if(streamed)")
-            fact.upsert(stamped(metrics.where("streamed_count > 0"), utc_now()), label)
-
-    return start_job(warehouse, "user_metrics", sink.follow(), update, every)
+    fact = warehouse["fct_user_metrics"]
+
+    def update(news: Sequence[News], label: str) -> None:
+        (arrived,), notes = news, fact.notes()
+        if fact.find(label):
+            return
+        if "against" in notes and notes["against"] == notes["origin"]:
+            touched = _add(warehouse, arrived.rows(), label)
+        else:
+            touched = _start_over(warehouse, arrived.table.between(START, arrived.through))
+        with cached(touched):
+            fact.upsert(stamped(_fact_rows(warehouse, touched), utc_now()), label, against=notes["origin"])
+
+    return follow(warehouse, "user_metrics", ["transactions_sink"], update, every)

@@ -1,7 +1,7 @@
 """Alerts on users who pay many times within a few minutes.
 
-State kept per user would put all payments of a very busy one into a single task. So the sink serves as the
-memory: each micro-batch looks up the payments near its own, and counts their windows anew.
+State kept per user would put all payments of a very busy one into a single task. So a table of payments by
+day serves as the memory: each micro-batch looks up the payments near its own, and counts their windows anew.
 """
 
 from datetime import timedelta
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txmart.functions.times import interval, slot_start
-from txmart.operators.joins import lookup
+from txmart.operators.joins import lookup, narrowed
 from txmart.operators.ordered import trailing_totals
 from txmart.rules import VELOCITY_LIMIT, VELOCITY_WINDOW
 from txmart.schemas import TOTAL
 from txmart.scratch import workspace
 from txmart.streaming.monitors import TIMELY
-from txmart.streaming.running import CONTINUOUSLY, start_job
-from txmart.warehouse import Warehouse
+from txmart.streaming.running import CONTINUOUSLY, follow_sink
+from txmart.warehouse import Table, Warehouse
 
 
 def bursts(payments: DataFrame) -> DataFrame:
@@ -38,23 +38,23 @@ def _slotted(transactions: DataFrame) -> DataFrame:
     return counted.select("tx_id", "user_id", "tx_timestamp", "amount", slot.alias("slot"))
 
 
-def _surroundings(new: DataFrame, sink: DataFrame) -> DataFrame:
+def _surroundings(new: DataFrame, payments: Table) -> DataFrame:
     """The same users' payments in the slots of new ones and on either side. Only those not before can be `affected`."""
-    length = interval(VELOCITY_WINDOW)
-    slots = _slotted(new).selectExpr("user_id", "slot", "explode(array(-1, 0, 1)) AS step")
-    near = slots.groupBy("user_id", F.expr(f"slot + step * {length} AS slot")).agg(F.expr("max(step) >= 0 AS affected"))
-    earliest = _slotted(new).selectExpr(f"min(slot) - {length}").scalar()
-    recent = _slotted(sink.where(F.col("tx_timestamp") >= earliest))
+    slots = new.selectExpr("user_id", "slot", "explode(array(-1, 0, 1)) AS step")
+    slots = slots.withColumn("slot", F.expr(f"slot + step * {interval(VELOCITY_WINDOW)}"))
+    near = slots.groupBy("user_id", "slot").agg(F.expr("max(step) >= 0 AS affected"))
+    recent = narrowed(payments.read_periods(slots.select("slot")), slots.select("user_id", "slot"))
     return lookup(recent, near, ["user_id", "slot"], ["tx_id"], "inner")
 
 
 def monitor_velocity(warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY) -> StreamingQuery:
     """Keep `velocity_alerts` current. A late payment can raise or change the alerts of those made just after it."""
-    sink, alerts = warehouse["transactions_sink"], warehouse["velocity_alerts"]
+    payments, alerts = warehouse["timely_payments"], warehouse["velocity_alerts"]
 
-    def update(new: DataFrame, label: str) -> None:
+    def update(transactions: DataFrame, label: str) -> None:
+        new = payments.written(payments.append(_slotted(transactions), label))
         with workspace(warehouse.spark) as scratch:
-            found = bursts(scratch.store(_surroundings(new, sink.read()))).where("affected")
+            found = bursts(scratch.store(_surroundings(new, payments))).where("affected")
             alerts.upsert(found.drop("amount", "slot", "affected"), label)
 
-    return start_job(warehouse, "velocity", sink.follow(), update, every)
+    return follow_sink(warehouse, "velocity", update, every)
