@@ -147,10 +147,48 @@ def test_the_watcher_loads_each_name_once_across_a_failure(spark, warehouse, inc
     assert loaded_ids(warehouse) == ["a", "b", "old"] and warehouse.read("quarantined_lines").count() == 1
 
 
-def statement(*pages: str, filters: str = "", encode=bytes) -> bytes:
+def test_the_watcher_loads_a_file_that_is_offered_again_corrected(warehouse, incoming, land):
+    for sent in (line("a").replace(",", ";"), line("a", "12.50"), line("too late")):
+        land("x.csv", sent)
+        watch_folder(warehouse, str(incoming), UNTIL_CAUGHT_UP).awaitTermination()
+    assert loaded_ids(warehouse) == ["a"]
+    outcomes = warehouse.read("file_loads").select("rows_loaded", "rows_rejected", "reason")
+    assert_same_rows(outcomes, [(0, 1, None), (1, 0, None), (0, 0, "Name already loaded")])
+
+
+def test_plain_files_load_under_any_name(warehouse, incoming, land):
+    names = ["_late.csv", ".late.csv", "tx_2025-09-01T10:00.csv", "a b%20[1]*.csv"]
+    for name in names:
+        land(name, line(name))
+    assert load(warehouse, incoming) == dict.fromkeys(names, ("success", 1, 0))
+    assert_same_rows(warehouse.read("raw_transactions_batch").select("tx_id", "source_file"), zip(names, names))
+
+
+def test_the_ledger_says_why_a_file_failed_or_was_skipped(warehouse, incoming, land):
+    land("rows.csv", line("a"), "bad")
+    land("header.csv")
+    with failing_write("raw_transactions_batch"), pytest.raises(Stop):
+        load(warehouse, incoming)
+    for run_time in (SECOND, THIRD):
+        load_folder(warehouse, str(incoming), run_time, TRANSACTION_FILES, report_unchanged=True)
+    ledger = warehouse.read("file_loads")
+    assert_same_rows(
+        ledger.select("file_name", "ingested_at", "status", "reason", "error_text", "rows_loaded"),
+        [
+            ("rows.csv", FIRST, "error", None, "Stop: ", 0),
+            ("rows.csv", SECOND, "success", None, None, 1),
+            ("rows.csv", THIRD, "skipped", "Already loaded", None, 0),
+            *(("header.csv", time, "skipped", "No rows found", None, 0) for time in (FIRST, SECOND, THIRD)),
+        ],
+    )
+    assert warehouse.read("quarantined_lines").count() == 1
+
+
+def statement(*pages: str, filters: str = "", encode=bytes, titled_pages: int = 99) -> bytes:
     titles = " ".join(f"({title}) Tj 100 0 Td" for title in COLUMN_TITLES)
     letterhead = "BT 10 750 Td (A bank) Tj 200 0 Td (September) Tj ET"
-    contents = [f"{letterhead} BT 10 700 Td {titles} ET {page}" for page in pages]
+    contents = [f"{letterhead} BT 10 700 Td {titles} ET {page}" for page in pages[:titled_pages]]
+    contents += [f"{letterhead} {page}" for page in pages[titled_pages:]]
     streams = [
         b"1 0 obj << %b >>\nstream\n%b\nendstream endobj\n" % (filters.encode(), encode(content.encode("cp1252")))
         for content in contents
@@ -192,6 +230,18 @@ def test_statements_are_loaded_like_csv_files(warehouse, incoming):
     assert_same_rows(warehouse.read("quarantined_lines").select("line_no", "reason"), [(4, "value")])
 
 
+def test_no_line_of_a_statement_is_passed_over_unseen(warehouse, incoming):
+    wrapped = printed(680, "(a) Tj", "", "", "", "(First National) Tj") + " " + printed(670, *[""] * 4, "(Bank) Tj")
+    untitled = " ".join([printed(680, "(b) Tj", "(bo) Tj"), printed(660, "(Carried forward) Tj")])
+    (incoming / "long.pdf").write_bytes(statement(wrapped, untitled, titled_pages=1))
+    (incoming / "moved.pdf").write_bytes(statement(f"1 0 0 1 0 -20 cm {wrapped}"))
+    assert load(warehouse, incoming, kind=STATEMENTS) == {"long.pdf": ("success", 2, 1), "moved.pdf": ("error", 0, 0)}
+    rows = warehouse.read("raw_transactions_batch").select("tx_id", "merchant")
+    assert_same_rows(rows, [("a", "First National Bank"), ("b", None)])
+    assert warehouse.read("quarantined_lines").first().line_text == '"Carried forward"'
+    assert "operator cm" in warehouse.read("file_loads").where("status = 'error'").first().error_text
+
+
 def store_in_sink(warehouse, *rows: dict) -> None:
     sink = warehouse["transactions_sink"]
     sink.append(frame(warehouse.spark, sink.spec.schema, rows))
@@ -214,7 +264,7 @@ def test_only_new_sink_rows_are_shipped_however_old_they_are(warehouse):
     copy_sink(warehouse, FIRST, only_new=True)
     store_in_sink(warehouse, payment("b", ingested_at=at("2020-01-01")))
     copies = [copy_sink(warehouse, time, only_new=True) for time in (SECOND, THIRD)]
-    assert [(copy.rows_extracted, copy.rows_inserted) for copy in copies] == [(2, 1), (2, 0)]
+    assert [(copy.rows_extracted, copy.rows_inserted) for copy in copies] == [(1, 1), (0, 0)]
 
 
 def test_the_ingest_run_loads_nothing_if_an_input_is_missing(warehouse, incoming, land):

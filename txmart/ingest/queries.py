@@ -1,13 +1,15 @@
 """Each ingest job run on a dataset."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmart.functions.times import time_literal
 from txmart.ingest import records, sink_copy
 from txmart.ingest.loader import load_folder
-from txmart.scratch import ScratchFolder, materialize
+from txmart.operators.ordered import in_even_slices, running_totals
+from txmart.scratch import ScratchFolder
+from txmart.session import in_parallel
 from txmart.sources.dataset import INGEST_TIME, read_table
 from txmart.sources.landing import restore_folder
 from txmart.warehouse import Warehouse
@@ -20,40 +22,46 @@ def incoming_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_folder(read_table(spark, data_dir, "landing_lines"), f"{ScratchFolder(spark, 'landing').path}/files")
 
 
-def _loaded(spark: SparkSession, data_dir: str, kind: records.FileKind) -> DataFrame:
+def loaded_files(spark: SparkSession, data_dir: str, *kinds: records.FileKind) -> Warehouse:
+    """An empty warehouse into which the dataset's files of some kinds, or all its CSV files, were loaded."""
     warehouse = Warehouse.sandbox(spark)
-    load_folder(warehouse, incoming_folder(spark, data_dir), INGEST_TIME, kind)
-    return warehouse.read(kind.table)
+    load = partial(load_folder, warehouse, incoming_folder(spark, data_dir), INGEST_TIME)
+    in_parallel(spark, [partial(load, kind) for kind in kinds or records.CSV_FILES])
+    return warehouse
 
 
 def load_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landed transaction files add to the raw batch table."""
-    return _loaded(spark, data_dir, records.TRANSACTION_FILES)
+    return loaded_files(spark, data_dir, records.TRANSACTION_FILES).read(records.TRANSACTION_FILES.table)
 
 
 def load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landed registration files add to the raw user table."""
-    return _loaded(spark, data_dir, records.USER_FILES)
+    return loaded_files(spark, data_dir, records.USER_FILES).read(records.USER_FILES.table)
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table: every landed line that the loads reject, with the reason."""
-    lines = read_table(spark, data_dir, "landing_lines")
-    rejected = records.rejected_lines(records.captured_records(lines, records.captured_files(lines)))
-    quarantine = Warehouse.sandbox(spark)["quarantined_lines"]
-    return quarantine.replace(rejected.withColumn("ingested_at", time_literal(INGEST_TIME))).drop("ingested_at")
+    """The quarantine table: every landed line that the loads reject, with the reason.
+
+    The loader counts lines from 1. They are given the numbers that they have in the dataset, where gaps may occur.
+    """
+    lines = read_table(spark, data_dir, "landing_lines").selectExpr("file_name", "line_no", "1 AS place")
+    places = running_totals(in_even_slices(lines, ["file_name"], ["line_no"]), ["file_name"], ["line_no"], ["place"])
+    rejected = loaded_files(spark, data_dir).read("quarantined_lines").withColumnRenamed("line_no", "running_place")
+    return rejected.join(places, ["file_name", "running_place"]).select(*records.VERDICT)
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each landed CSV file, where it goes and how many lines are loaded and rejected. The totals are logged."""
-    report = materialize(records.captured_report(read_table(spark, data_dir, "landing_lines")))
+    """For each landed CSV file, where it went and how many lines were loaded and rejected. The totals are logged."""
+    report = loaded_files(spark, data_dir).read("file_loads")
     log.info("landed files: %s", records.load_summary(report).first().asDict())
-    return report
+    counts = "rows_processed", "rows_loaded", "rows_rejected", "first_rejected_line"
+    return report.select("file_name", "target_table", "status", *counts)
 
 
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for all landed CSV files: how many succeed, fail or are skipped, and their lines by outcome."""
-    return records.load_summary(records.captured_report(read_table(spark, data_dir, "landing_lines")))
+    """One row for all landed CSV files: how many succeeded, failed or were skipped, and their lines by outcome."""
+    return records.load_summary(loaded_files(spark, data_dir).read("file_loads"))
 
 
 def copy_sink_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

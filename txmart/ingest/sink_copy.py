@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 
 from txmart import schemas
 from txmart.functions import named
-from txmart.functions.times import time_literal
+from txmart.functions.times import time_literal, within_range_of
 from txmart.operators.joins import narrowed, unseen
 from txmart.operators.projection import with_columns
 from txmart.session import in_parallel
 from txmart.warehouse import Warehouse
-from txmart.warehouse.table import run_label
+from txmart.warehouse.table import LOAD_NUMBER, START, run_label
 
 log = logging.getLogger(__name__)
 
@@ -30,15 +30,22 @@ class Copy:
 def copy_sink(warehouse: Warehouse, run_time: datetime, only_new: bool = False, sink: DataFrame | None = None) -> Copy:
     """Append the sink's rows to the raw stream table, stamped with the run time, all or none.
 
-    `only_new` leaves out rows whose tx_id is there already with the same ingested_at. `sink` may be rows
-    from elsewhere, such as a database read over JDBC. A run that has been made before appends nothing.
+    `only_new` leaves out rows whose tx_id is there already with the same ingested_at. It reads only the sink's loads
+    since the last copy, and of the raw table only their range of ingested_at. `sink` may be rows from
+    elsewhere, such as a database read over JDBC. A run that has been made before appends nothing.
     """
-    raw, label = warehouse["raw_transactions_stream"].create(), run_label(run_time)
+    raw, label, notes = warehouse["raw_transactions_stream"].create(), run_label(run_time), {}
     if raw.find(label):
         return Copy(0, 0, raw.read([]))
-    sink = (warehouse.read("transactions_sink") if sink is None else sink).to(schemas.SINK)
-    rows = unseen(sink, raw.read().select("tx_id", "ingested_at").distinct()) if only_new else sink
-    appended = raw.read([raw.append(with_columns(rows, airflow_ingested_at=time_literal(run_time)), label)])
+    if sink is None:
+        own = warehouse["transactions_sink"]
+        notes["copied"] = own.last_number()
+        sink = own.between(raw.notes().get("copied", START) if only_new else START, notes["copied"])
+    rows = sink = sink.to(schemas.SINK)
+    if only_new:
+        alike = raw.read().where(within_range_of("ingested_at", sink.select("ingested_at")))
+        rows = unseen(sink, alike.select("tx_id", "ingested_at").distinct())
+    appended = raw.read([raw.append(with_columns(rows, airflow_ingested_at=time_literal(run_time)), label, **notes)])
     copy = Copy(*in_parallel(warehouse.spark, [sink.count, appended.count]), appended)
     log.info("sink copied: %d rows extracted, %d rows inserted", copy.rows_extracted, copy.rows_inserted)
     return copy
@@ -51,13 +58,14 @@ def with_seen_before(appended: DataFrame, earlier: DataFrame) -> DataFrame:
     return marked.fillna(False, ["seen_before"])
 
 
-def fold_copies(raw: DataFrame) -> DataFrame:
+def _fold_copies(raw: DataFrame) -> DataFrame:
     """One row for all copies of a sink row, with the first and last time of copying and the number of copies."""
     return raw.groupBy(*schemas.SINK.names).agg(
         *named(
             airflow_ingested_at="max(airflow_ingested_at)",
             first_copied_at="min(coalesce(first_copied_at, airflow_ingested_at))",
             copy_count="sum(coalesce(copy_count, 1))",
+            **{LOAD_NUMBER: f"max({LOAD_NUMBER})"},
         )
     )
 
@@ -65,5 +73,5 @@ def fold_copies(raw: DataFrame) -> DataFrame:
 def compact_stream_copies(warehouse: Warehouse) -> DataFrame:
     """Fold the raw stream table's copies. Staging gives the same rows before, during and after."""
     raw = warehouse["raw_transactions_stream"]
-    raw.rewrite(fold_copies, schemas.COMPACTED_STREAM)
+    raw.rewrite(_fold_copies, schemas.COMPACTED_STREAM)
     return raw.read(schema=schemas.COMPACTED_STREAM)

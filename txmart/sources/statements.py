@@ -1,58 +1,30 @@
-"""PDF statements, read as if each were a CSV file of transactions.
-
-A statement holds a table that may run over many pages. On each page the table starts with a row of the
-column titles; whatever is printed above it is ignored, as is a line of a single cell below it, such as a page
-number. A file that shows no such table gives no lines, and the loader reports it as an error.
-"""
+"""PDF statements, read as if each were a CSV file of transactions. `pdf_text.table_lines` describes their layout."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from txmart.session import ship_by_value
 from txmart.sources import pdf_text
 from txmart.sources.landing import LandedFile, read_parts
 
 COLUMN_TITLES = ("Transaction", "User", "Amount", "Currency", "Merchant", "Category", "Time")
-
-# How many points left of its column's title a cell may start.
-_LEEWAY = 1
-
-
-def _table(page: Column) -> Column:
-    """A page's lines from the row of titles on; null if it has no such row."""
-    titles_at = F.array_position(F.transform(page, lambda line: line["text"]), F.lit(list(COLUMN_TITLES))).cast("int")
-    below = F.slice(page, titles_at, F.size(page))
-    return F.when(titles_at > 0, F.filter(below, lambda line: F.size(line) > 1))
-
-
-def _csv_line(cells: Column, starts: Column) -> Column:
-    """A line's cells as CSV fields. They are sorted into columns by position, so an empty cell keeps its place."""
-
-    def field(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get(starts, index + 1), F.lit(float("inf")))
-        inside = F.filter(cells, lambda cell: (cell["x"] > start - _LEEWAY) & (cell["x"] <= end - _LEEWAY))
-        return F.concat(F.lit('"'), F.replace(F.array_join(inside["text"], ""), F.lit('"'), F.lit('""')), F.lit('"'))
-
-    return F.array_join(F.transform(starts, field), ",")
+# The columns whose text may run on over several lines.
+WRAPPING_COLUMNS = ("Merchant", "Category")
 
 
 def read_statement_lines(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
-    """The table rows of statements, in the form of `landing.read_lines`. The first row of titles is the header."""
+    """The table rows of statements, in the form of `landing.read_lines`. The row of titles is the header."""
     documents = read_parts(spark.read.format("binaryFile"), files, "length AS bytes", "content")
-    schema = f"bytes long, file_name string, part int, pages {pdf_text.PAGES}"
-    extracted = documents.mapInArrow(ship_by_value(pdf_text.with_pages), schema)
-    document = ["file_name", "part", "bytes"]
-    tables = extracted.select(*document, F.posexplode(F.array_compact(F.transform("pages", _table))))
-    lines = tables.selectExpr(*document, "pos AS block", "col[0].x AS starts", "col").selectExpr(
-        "* EXCEPT (col)", "posexplode(col) AS (position, cells)"
-    )
-    return lines.where("position > 0 OR block = 0").select(
+    extract = partial(ship_by_value(pdf_text.with_table_lines), titles=COLUMN_TITLES, wrapping=WRAPPING_COLUMNS)
+    tables = documents.mapInArrow(extract, "bytes long, file_name string, part int, lines array<string>, fault string")
+    return tables.selectExpr("*", "posexplode(lines) AS (place, line_text)").selectExpr(
         "file_name",
         "part",
-        "block",
-        F.col("position").cast("long"),
-        F.expr("if(position = 0, bytes, 0) AS bytes"),
-        _csv_line(F.col("cells"), F.col("starts")).alias("line_text"),
+        "0L AS block",
+        "bigint(place) AS position",
+        "if(place = 0 AND fault IS NULL, bytes, 0) AS bytes",
+        "line_text",
+        "fault",
     )
