@@ -11,12 +11,14 @@ from tests.building import at, frame, payment, staged
 from tests.comparing import assert_same_rows, defined_rows, defined_transactions
 from txmart import schemas
 from txmart.learning import queries
+from txmart.learning.categories import propose_categories
 from txmart.learning.forecast import forecast_volume
 from txmart.learning.fraud import score_fraud
 from txmart.learning.queries import FORECAST_HISTORY, LEARN_BEFORE
 from txmart.learning.segments import behaviour_segments
 from txmart.learning.suggestions import suggest_merchants
 from txmart.models.staging import latest_profiles, read_transactions, read_users
+from txmart.rules import KNOWN_CATEGORIES
 
 VERDICT = "tx_id string, is_fraud boolean"
 
@@ -173,3 +175,23 @@ def test_the_forecast_stands_beside_exact_baselines_and_counts(spark, request, d
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     if dataset == "sample_dir":
         assert np.abs(predicted - actual).sum() < np.abs(baseline - actual).sum()
+
+
+def test_categories_are_proposed_for_the_later_months_and_for_new_merchants(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    valid = [row for row in defined_transactions(data_dir, "tx_timestamp") if row.category in KNOWN_CATEGORIES]
+    learned = {row.merchant for row in valid if row.tx_timestamp < LEARN_BEFORE}
+    proposed = queries.categorise_transactions(spark, data_dir).collect()
+    judged = [row for row in proposed if row.category in KNOWN_CATEGORIES]
+    of_new_merchants = [row for row in judged if row.merchant not in learned]
+    assert fmean(row.predicted_category == row.category for row in judged) > 0.95
+    assert fmean(row.predicted_category == row.category for row in of_new_merchants) > 0.85
+
+
+def test_a_proposal_is_a_category_that_was_learned_or_null_if_none_was(spark):
+    wanted = [payment("later"), payment("undated", None, tx_timestamp=None, merchant=None)]
+    early = {"tx_timestamp": at("2025-01-01"), "merchant": "Elsewhere"}
+    wanted.append(payment("invalid", category="Rent", **early))
+    for learned, proposed in [([], None), ([payment("learned", category="rent", **early)], "rent")]:
+        rows = propose_categories(staged(spark, wanted + learned), LEARN_BEFORE).select("tx_id", "predicted_category")
+        assert_same_rows(rows, [(row["tx_id"], proposed) for row in wanted])

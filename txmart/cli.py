@@ -2,15 +2,16 @@
 
 import logging
 import os
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txmart import commands
 from txmart.ingest.records import CSV_FILES, FILE_KINDS
 from txmart.plans import analyses
+from txmart.rules import ALL_BUSINESS_UNITS
 from txmart.session import start_session, utc_now
 from txmart.warehouse import Warehouse
 from txmart.warehouse.catalog import INPUTS
@@ -56,6 +57,11 @@ def _add_strict(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="end with status 1 if any row has not passed")
 
 
+def _add_since(parser: ArgumentParser) -> None:
+    meaning = "the first day of the forecast's history (default: that of the first transaction)"
+    parser.add_argument("--since", type=date.fromisoformat, metavar="DATE", help=meaning)
+
+
 def _add_folder(parser: ArgumentParser) -> None:
     parser.add_argument("folder", help="the incoming folder")
 
@@ -93,7 +99,7 @@ def make_parser() -> ArgumentParser:
             add_arguments(own)
         return own
 
-    command(commands.init)
+    command(commands.init, _add_run_time)
     seed = command(commands.seed, _add_run_time)
     seed.add_argument("table", choices=INPUTS)
     seed.add_argument("path", nargs="?", help="where the rows are; not needed for JDBC")
@@ -118,17 +124,20 @@ def make_parser() -> ArgumentParser:
     command(commands.refresh, _add_folder, _add_topic, _add_run_time, _add_output, _add_strict)
     command(commands.test, _add_run_time, _add_output, _add_strict)
 
+    built = "read what the last build stored, not the raw tables (default: if there was one)"
     for name, purpose, listed, further in [
         ("report", "Answer a business question.", analyses.REPORTS, []),
         ("check", "Measure the quality of the data.", analyses.CHECKS, [_add_strict]),
-        ("learn", "Run a learned job. One that predicts learns from before the run's time.", analyses.LEARNED, []),
+        ("learn", "Run a learned job, which learns from before the run's time.", analyses.LEARNED, [_add_since]),
     ]:
         analyse = command(commands.analyse, _add_run_time, _add_output, *further, name=name, purpose=purpose)
-        analyse.set_defaults(analyses=listed)
+        analyse.set_defaults(analyses=listed, since=None)
         analyse.add_argument("name", choices=listed, metavar="NAME", help=", ".join(listed))
-        analyse.add_argument("--built", action="store_true", help="read what `build all` stored, not the raw tables")
+        analyse.add_argument("--built", action=BooleanOptionalAction, help=built)
 
-    command(commands.sql, _add_run_time, _add_output).add_argument("statement")
+    command(commands.sql, _add_output).add_argument("statement")
+    command(commands.publish)
+    command(commands.units, _add_output).add_argument("units", nargs="+", choices=ALL_BUSINESS_UNITS)
     compact = command(commands.compact, _add_output)
     compact.add_argument("tables", nargs="*", choices=commands.COMPACTED_TABLES, metavar="TABLE", help="(default: all)")
     return parser

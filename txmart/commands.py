@@ -9,11 +9,12 @@ from txmart import schemas
 from txmart.ingest.loader import load_folder
 from txmart.ingest.records import FILE_KINDS
 from txmart.ingest.sink_copy import compact_stream_copies
+from txmart.models.units import publish_units, read_units, unit_transactions
 from txmart.operators.projection import union_all
 from txmart.plans import increments
 from txmart.plans.analyses import Inputs
 from txmart.plans.ingest import run_ingest
-from txmart.plans.nightly import NightlyBuild, check_models, publish_staging, stored_models
+from txmart.plans.nightly import NightlyBuild, check_models, stored_models
 from txmart.plans.refresh import refresh_everything
 from txmart.session import local_rows
 from txmart.sources import topic
@@ -42,6 +43,7 @@ INCREMENTS = {
     "metrics": increments.append_metrics,
     "refreshed_metrics": increments.refresh_metrics,
     "current_transactions": increments.merge_transactions,
+    "user_spend": increments.refresh_spending,
 }
 
 # The loader tells from the labels of these two tables' loads what is left to do, so they stay as they are.
@@ -57,8 +59,9 @@ def _messages(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 
 def init(warehouse: Warehouse, given: Namespace) -> None:
-    """Create the sink and the raw tables where they are missing."""
+    """Create the sink and the raw tables where they are missing, and publish the staging views."""
     warehouse.create_inputs()
+    warehouse.publish_views(given.run_time)
 
 
 def seed(warehouse: Warehouse, given: Namespace) -> None:
@@ -76,7 +79,6 @@ def consume(warehouse: Warehouse, given: Namespace) -> None:
 
 def monitor(warehouse: Warehouse, given: Namespace) -> None:
     """Keep live tables current: window totals, alerts, sessions, freshness and more."""
-    warehouse["transactions_sink"].create()
     jobs = [
         SINK_MONITORS[name](warehouse, given.every)
         if name in SINK_MONITORS
@@ -127,14 +129,24 @@ def test(warehouse: Warehouse, given: Namespace) -> DataFrame:
 
 def analyse(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Run a report, a check or a learned job."""
-    return given.analyses[given.name](Inputs(warehouse, given.run_time, given.built))
+    built = all(map(warehouse.has, ["current_transactions", "dim_users"])) if given.built is None else given.built
+    return given.analyses[given.name](Inputs(warehouse, given.run_time, built, given.since))
 
 
 def sql(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse, in which each table and staging view is called <layer>_<name>."""
-    publish_staging(warehouse, given.run_time)
-    warehouse.publish_tables()
-    return warehouse.spark.sql(given.statement)
+    return warehouse.sql(given.statement)
+
+
+def publish(warehouse: Warehouse, given: Namespace) -> None:
+    """Replace the dataset of each business unit, from what the last build stored."""
+    star = map(warehouse.read, ["current_transactions", "dim_merchants", "dim_users"])
+    publish_units(warehouse, unit_transactions(*star))
+
+
+def units(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    """Read the published transactions of a role's business units, and of no other."""
+    return read_units(warehouse, given.units)
 
 
 def compact(warehouse: Warehouse, given: Namespace) -> DataFrame:

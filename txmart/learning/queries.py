@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txmart.learning import exposure, segments
+from txmart.learning.categories import propose_categories
 from txmart.learning.forecast import forecast_volume
 from txmart.learning.fraud import score_fraud
 from txmart.learning.suggestions import suggest_merchants
@@ -35,6 +36,11 @@ def merchant_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_merchants(read_transactions(spark, data_dir), LEARN_BEFORE)
 
 
+def categorise_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for each later transaction, and for each whose own is missing or unknown."""
+    return propose_categories(read_transactions(spark, data_dir), LEARN_BEFORE)
+
+
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily number of transactions, forecast four weeks ahead."""
     return forecast_volume(read_transactions(spark, data_dir), *FORECAST_HISTORY)

@@ -1,17 +1,25 @@
 """Each model built on its own from a dataset. Only the model itself is written; its inputs stay part of the plan."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmart.functions.times import time_literal
-from txmart.models import dimensions, facts, snapshots, staging
+from txmart.models import dimensions, facts, snapshots, staging, units
 from txmart.models.identities import resolve_identities
 from txmart.models.intermediate import daily_metrics, enrich
+from txmart.models.merchants import master_of_spellings
 from txmart.models.staging import read_payers, read_transactions, read_users
+from txmart.quality.model_checks import calendar_coverage
+from txmart.rules import ALL_BUSINESS_UNITS
+from txmart.scratch import materialize
 from txmart.session import in_parallel
 from txmart.sources.dataset import BUILD_TIME, read_table
 from txmart.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _stored(table: str, rows: DataFrame) -> DataFrame:
     return Warehouse.sandbox(rows.sparkSession)[table].replace(rows).selectExpr(*rows.columns)
@@ -118,6 +126,28 @@ def dim_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("dim_currencies", dimensions.currency_dimension(read_transactions(spark, data_dir)))
 
 
+def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business calendar. How many transactions are dated outside it is kept in the audit layer, and logged."""
+    warehouse = Warehouse.sandbox(spark)
+    coverage = warehouse["calendar_coverage"].replace(calendar_coverage(read_transactions(spark, data_dir)))
+    log.info("transactions outside the calendar: %s", coverage.first().asDict())
+    return warehouse["dim_dates"].replace(dimensions.date_dimension(spark))
+
+
+def merchant_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a merchant's name, with its business and that one's usual name."""
+    return _stored("merchant_master", master_of_spellings(read_transactions(spark, data_dir)))
+
+
+def business_unit_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets of all business units, published apart and read back."""
+    warehouse, staged = Warehouse.sandbox(spark), materialize(read_transactions(spark, data_dir))
+    merchants = warehouse["dim_merchants"].replace(dimensions.merchant_dimension(staged))
+    users = dimensions.user_dimension(read_users(spark, data_dir))
+    units.publish_units(warehouse, units.unit_transactions(staged, merchants, users))
+    return units.read_units(warehouse, ALL_BUSINESS_UNITS)
+
+
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact."""
     users, dates = dimensions.user_dimension(read_users(spark, data_dir)), dimensions.date_dimension(spark)

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from txmart.functions.times import in_calendar
+from txmart.learning.categories import propose_categories
 from txmart.learning.exposure import fraud_exposure
 from txmart.learning.forecast import forecast_volume
 from txmart.learning.fraud import score_fraud
@@ -13,25 +15,25 @@ from txmart.learning.segments import behaviour_segments
 from txmart.learning.suggestions import suggest_merchants
 from txmart.models import dimensions, facts, snapshots, staging
 from txmart.models.identities import resolve_identities
-from txmart.quality import model_checks, raw_checks
-from txmart.reports import channels, customers, risk, sketches, trends
+from txmart.quality import model_checks, monitor, raw_checks
+from txmart.reports import channels, customers, risk, rollups, sketches, trends
 from txmart.schemas import RAW_TABLES, RAW_TRANSACTION_TABLES
 from txmart.warehouse import Warehouse
 
-FORECAST_HISTORY = timedelta(weeks=52)
-
 
 @dataclass(frozen=True)
 class Inputs:
-    """What analyses read. Learned jobs learn from the time before `as_of`.
+    """What analyses read. Learned jobs learn from the time before `as_of`, and the forecast from `since` on.
 
     Transactions and users are staged from the raw tables, so they are up to the minute. With `built` they come
-    from `current_transactions` and `dim_users` instead, which spares the shuffle that removes repeats.
+    from `current_transactions` and `dim_users` instead, which spares the shuffle that removes repeats; the monthly
+    and segment reports then read `user_spend`, if it is there.
     """
 
     warehouse: Warehouse
     as_of: datetime
     built: bool = False
+    since: date | None = None
 
     @property
     def raw(self) -> dict[str, DataFrame]:
@@ -47,6 +49,12 @@ class Inputs:
             return self.warehouse.read("current_transactions")
         return staging.stage_transactions(*self.raw_transactions)
 
+    @property
+    def spending(self) -> DataFrame:
+        if self.built and self.warehouse.has("user_spend"):
+            return rollups.as_transactions(self.warehouse.read("user_spend"))
+        return self.transactions
+
     @property
     def payers(self) -> DataFrame:
         return staging.payers(*self.raw_transactions)
@@ -91,24 +99,35 @@ def _metric_drift(data: Inputs) -> DataFrame:
 
 
 def _volume_forecast(data: Inputs) -> DataFrame:
-    today = data.as_of.date()
-    return forecast_volume(data.transactions, today - FORECAST_HISTORY, today - timedelta(days=1))
+    """Unless told otherwise, the history starts with the first transaction within the business calendar."""
+    yesterday = data.as_of.date() - timedelta(days=1)
+    dated = data.transactions.where(in_calendar("tx_timestamp"))
+    since = data.since or dated.selectExpr(f"least(date(min(tx_timestamp)), DATE '{yesterday}')").first()[0]
+    return forecast_volume(data.transactions, since, yesterday)
+
+
+def _test_trends(data: Inputs) -> DataFrame:
+    """The tests of the latest build against those of the build before."""
+    history = data.warehouse.read("test_history")
+    latest = monitor.compare_builds(history).join(history.selectExpr("max(built_at) AS built_at"), "built_at")
+    return latest.selectExpr("*", "NOT alert AS passed")
 
 
 REPORTS: dict[str, Analysis] = {
-    "revenue_by_segment": lambda data: customers.revenue_by_segment(data.transactions, data.users),
-    "spend_by_demographics": lambda data: customers.spend_by_demographics(data.transactions, data.users),
-    "lifetime_value_by_risk": lambda data: customers.lifetime_value_by_risk(data.transactions, data.users),
-    "segment_growth": lambda data: customers.segment_growth(data.transactions, data.users),
-    "monthly_cash_flow": lambda data: customers.monthly_cash_flow(data.transactions),
+    "revenue_by_segment": lambda data: customers.revenue_by_segment(data.spending, data.users),
+    "spend_by_demographics": lambda data: customers.spend_by_demographics(data.spending, data.users),
+    "lifetime_value_by_risk": lambda data: customers.lifetime_value_by_risk(data.spending, data.users),
+    "segment_growth": lambda data: customers.segment_growth(data.spending, data.users),
+    "cohort_retention": lambda data: customers.cohort_retention(data.spending, data.users),
+    "monthly_cash_flow": lambda data: customers.monthly_cash_flow(data.spending),
     "preference_vs_spend": lambda data: customers.preference_vs_spend(data.transactions, data.users),
-    "channel_by_tier": lambda data: channels.channel_by_tier(data.transactions, data.users),
+    "channel_by_tier": lambda data: channels.channel_by_tier(data.spending, data.users),
     "users_in_both_channels": lambda data: channels.users_in_both_channels(data.transactions),
     "value_by_source": lambda data: channels.value_by_source(data.transactions),
     "spend_by_source": lambda data: channels.spend_by_source(data.transactions),
     "user_journey": lambda data: channels.user_journey(data.transactions),
     "volume_by_hour": lambda data: trends.volume_by_hour(data.transactions, data.users),
-    "trending_categories": lambda data: trends.trending_categories(data.transactions, data.users),
+    "trending_categories": lambda data: trends.trending_categories(data.spending, data.users),
     "fiscal_category_report": lambda data: trends.fiscal_category_report(data.transactions),
     "daily_trend": lambda data: trends.daily_trend(data.transactions),
     "calendar_activity": _calendar_activity,
@@ -139,6 +158,8 @@ CHECKS: dict[str, Analysis] = {
     "cross_channel_duplicates": lambda data: model_checks.cross_channel_duplicates(data.transactions),
     "transaction_corrections": lambda data: model_checks.corrections(*data.raw_transactions),
     "daily_metrics_drift": _metric_drift,
+    "calendar_coverage": lambda data: model_checks.calendar_coverage(data.transactions),
+    "test_trends": _test_trends,
 }
 
 LEARNED: dict[str, Analysis] = {
@@ -146,5 +167,6 @@ LEARNED: dict[str, Analysis] = {
     "fraud_score": lambda data: score_fraud(data.transactions, data.users, data.verdicts, data.as_of),
     "behaviour_segments": lambda data: behaviour_segments(data.transactions),
     "merchant_suggestions": lambda data: suggest_merchants(data.transactions, data.as_of),
+    "categorise_transactions": lambda data: propose_categories(data.transactions, data.as_of),
     "volume_forecast": _volume_forecast,
 }

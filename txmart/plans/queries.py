@@ -1,19 +1,24 @@
 """Each scheduled job run on a dataset: once, or as a backfill of the three builds in `BUILD_TIMES`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txmart import schemas
-from txmart.functions import named
+from txmart.functions import named, quoted
 from txmart.ingest.queries import incoming_folder
-from txmart.models.staging import read_transactions
+from txmart.models.staging import VIEWS, loaded_between, read_transactions
 from txmart.operators.projection import union_all, with_columns
 from txmart.plans import drills, increments
 from txmart.plans.increments import past_runs, run_number
 from txmart.plans.ingest import run_ingest
-from txmart.plans.nightly import VIEWS, NightlyBuild, check_models, model_summary
+from txmart.plans.nightly import NightlyBuild, check_models, model_summary, view_summary
 from txmart.plans.refresh import refresh_everything
 from txmart.quality.model_checks import metric_drift
-from txmart.sources.dataset import BUILD_TIME, BUILD_TIMES, INGEST_TIME, stream_table
+from txmart.quality.monitor import compare_builds
+from txmart.scratch import ScratchFolder
+from txmart.session import configured, in_parallel, shuffle_partitions
+from txmart.sources.dataset import BUILD_TIME, BUILD_TIMES, INGEST_TIME, read_raw_tables, stream_table
 from txmart.streaming.queries import replay_topic
 from txmart.warehouse import Warehouse
 from txmart.warehouse.table import MONTH
@@ -42,6 +47,12 @@ def transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_run_numbers(rows, inserted_run="first_built_at", changed_run="built_at")
 
 
+def spend_aggregate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals per user, month, category and channel after three runs, each with the run that last changed it."""
+    rows = _backfilled(spark, data_dir, increments.refresh_spending).read("user_spend")
+    return _with_run_numbers(rows, changed_run="built_at")
+
+
 def daily_metrics_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics after three runs in which a group keeps the figures of its first write."""
     warehouse = _backfilled(spark, data_dir, increments.append_metrics)
@@ -108,6 +119,41 @@ def nightly_build_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(summaries)
 
 
+def quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each declared test after each of three builds, against the build before."""
+    warehouse = Warehouse.sandbox(spark, data_dir, *schemas.RAW_TABLES)
+    for run in past_runs(BUILD_TIMES):
+        NightlyBuild(warehouse, run.time, loaded_before=run.until).run()
+    compared = compare_builds(warehouse.read("test_history"))
+    return compared.select(run_number("built_at", BUILD_TIMES).alias("build_no"), "*").drop("built_at")
+
+
+def staging_views_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session finds in the staging views of two warehouses, which gained raw rows after publishing them."""
+    first, *later = past_runs(BUILD_TIMES)
+
+    def receive(warehouse: Warehouse, run: increments.PastRun) -> None:
+        arrived = {name: loaded_between(raw[name], name, run.since, run.until) for name in raw}
+        in_parallel(spark, [partial(warehouse[name].append, rows) for name, rows in arrived.items()])
+
+    def set_up(further_runs: int) -> str:
+        warehouse = Warehouse.sandbox(spark)
+        receive(warehouse, first)
+        warehouse.publish_views(first.time)
+        for run in later[:further_runs]:
+            receive(warehouse, run)
+        return warehouse.root.path
+
+    raw, other_session = read_raw_tables(spark, data_dir), spark.newSession()
+    roots = dict(zip(["dev", "prod"], in_parallel(spark, [partial(set_up, 1), partial(set_up, 2)])))
+    with configured(other_session, {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
+        found = union_all(
+            view_summary(Warehouse(other_session, root)).select(*named(warehouse=quoted(name)), "*")
+            for name, root in roots.items()
+        )
+        return ScratchFolder(spark, "views").store(found)
+
+
 def consume_topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing sink with the topic consumed into it, by a consumer that fails midway and is restarted."""
     warehouse = Warehouse.sandbox(spark, data_dir, "transactions_sink")

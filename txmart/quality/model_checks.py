@@ -42,7 +42,7 @@ FOREIGN_KEYS = {
     "fct_daily_transactions": ("fct_daily_transactions", {"date_key": "date(transaction_date)"}),
     "fct_user_metrics": ("fct_user_metrics", {"user_key": "user_id"}),
 }
-STAR_TABLES = [table for table, _ in (*LOOKUPS.values(), *FOREIGN_KEYS.values())]
+STAR_TABLES = {*FOREIGN_KEYS, *(table for table, _ in (*LOOKUPS.values(), *FOREIGN_KEYS.values()))}
 
 _KNOWN_CURRENCIES = [code for codes in rules.CURRENCY_TYPES.values() for code in codes]
 # When a transaction breaks each rule of accuracy. A null breaks none.
@@ -89,30 +89,60 @@ def accuracy(warehouse: Warehouse, transactions: DataFrame) -> Accuracy:
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key of each fact, the rows and the values that find no row in their dimension.
 
-    Fact rows are counted per value before the dimensions are joined, so no value is joined more than thrice.
+    Both the source values and the keys stored in the fact are looked up. So a row is an orphan too if its stored key
+    dangles or is missing, and a fact with more or fewer rows than its source doesn't pass. Rows are counted per value
+    before the dimensions are joined, so no value is joined more than thrice.
     """
 
-    def source_values(fact: str, table: str, keys: Mapping[str, str]) -> DataFrame:
-        cells = ", ".join(f"'{key}', cast({value} AS string)" for key, value in keys.items())
-        return tables[table].selectExpr(f"'{fact}' AS fact", f"stack({len(keys)}, {cells}) AS (key_column, value)")
+    def cells(rows: DataFrame, is_key: bool, values: Mapping[str, str]) -> DataFrame:
+        pairs = ", ".join(f"'{key}', cast({value} AS string)" for key, value in values.items())
+        return rows.selectExpr(f"{is_key} AS is_key", f"stack({len(values)}, {pairs}) AS (key_column, value)")
 
-    used = union_all(source_values(fact, *source) for fact, source in FOREIGN_KEYS.items())
-    listed = union_all(
-        tables[dimension].selectExpr(f"'{key}' AS key_column", f"cast({column} AS string) AS value", "true AS listed")
-        for key, (dimension, column) in LOOKUPS.items()
+    def both_ways(source: DataFrame, keyed: DataFrame, values: Mapping[str, str]) -> DataFrame:
+        return cells(source, False, values).union(cells(keyed, True, {key: key for key in values}))
+
+    used = union_all(
+        with_columns(both_ways(tables[source], tables[fact], keys), fact=quoted(fact))
+        for fact, (source, keys) in FOREIGN_KEYS.items()
     )
-    counts = used.groupBy("fact", "key_column", "value").count()
-    values = counts.join(listed.distinct(), ["key_column", "value"], "left")
+    listed = union_all(both_ways(tables[name], tables[name], {key: value}) for key, (name, value) in LOOKUPS.items())
+    counts = used.groupBy("fact", *listed.columns).count()
+    values = counts.join(with_columns(listed.distinct(), listed="true"), listed.columns, "left")
     declared = [(fact, key) for fact, (_, keys) in FOREIGN_KEYS.items() for key in keys]
-    orphaned = "value IS NOT NULL AND listed IS NULL"
-    keys = grouped_by_all(values, ["fact", "key_column"], declared)
+    unlisted = "value IS NOT NULL AND listed IS NULL"
+    kinds_of_rows = {
+        "row_count": "is_key",
+        "found_rows": "is_key AND listed",
+        "dangling_rows": f"is_key AND {unlisted}",
+        "source_rows": "NOT is_key",
+        "null_source_rows": "NOT is_key AND value IS NULL",
+        "unlisted_rows": f"NOT is_key AND {unlisted}",
+    }
+    figures = named(
+        **{name: tally(f"if({condition}, count, 0)") for name, condition in kinds_of_rows.items()},
+        orphan_values=f"greatest(count_if(is_key AND {unlisted}), count_if(NOT is_key AND {unlisted}))",
+    )
+    return grouped_by_all(values, ["fact", "key_column"], declared).agg(*figures).selectExpr(
+        "fact",
+        "key_column",
+        "row_count",
+        "null_source_rows",
+        "greatest(unlisted_rows, dangling_rows, row_count - null_source_rows - found_rows) AS orphan_rows",
+        "orphan_values",
+        "orphan_rows = 0 AND row_count = source_rows AS passed",
+    )
+
+
+def calendar_coverage(transactions: DataFrame) -> DataFrame:
+    """One row: how many transactions are dated before the business calendar, after it, or not at all."""
     figures = named(
-        row_count=tally("count"),
-        null_source_rows=tally("if(value IS NULL, count, 0)"),
-        orphan_rows=tally(f"if({orphaned}, count, 0)"),
-        orphan_values=f"count_if({orphaned})",
+        transaction_count="count(*)",
+        undated_count="count_if(tx_timestamp IS NULL)",
+        before_count=f"count_if(date(tx_timestamp) < DATE '{rules.CALENDAR_START}')",
+        after_count=f"count_if(date(tx_timestamp) > DATE '{rules.CALENDAR_END}')",
     )
-    return with_columns(keys.agg(*figures), passed="orphan_rows = 0")
+    counts = transactions.agg(*figures)
+    return with_columns(counts, outside_count="before_count + after_count", passed="outside_count = 0")
 
 
 def unmatched_users(transactions: DataFrame, users: DataFrame) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txmart.functions import named
-from txmart.ingest.records import captured_report
-from txmart.models import dimensions, facts
-from txmart.models.intermediate import daily_metrics, enrich
-from txmart.models.staging import read_transactions, read_users
+from txmart.ingest.queries import loaded_files
+from txmart.models.staging import read_transactions
+from txmart.plans.nightly import NightlyBuild
 from txmart.quality import model_checks, raw_checks
-from txmart.schemas import TRANSACTION_COLUMNS
-from txmart.scratch import materialize
-from txmart.sources.dataset import read_raw_tables, read_raw_transactions, read_table
+from txmart.schemas import RAW_TABLES
+from txmart.sources.dataset import BUILD_TIME, read_raw_tables, read_raw_transactions, read_table
 from txmart.streaming.messages import decode
 from txmart.warehouse import Warehouse
 
@@ -34,7 +32,7 @@ def check_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unusable records in the transaction files, the user files and the messages."""
     decoded = decode(read_table(spark, data_dir, "topic_messages"))
     counts = decoded.agg(*named(message_count="count(*)", attempted="count_if(status = 'ok')"))
-    return raw_checks.error_rates(captured_report(read_table(spark, data_dir, "landing_lines")), counts)
+    return raw_checks.error_rates(loaded_files(spark, data_dir).read("file_loads"), counts)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,20 +51,9 @@ def check_accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the foreign keys of the three facts find their dimension rows."""
-    staged = materialize(read_transactions(spark, data_dir).select(*TRANSACTION_COLUMNS[1:], "source_system"))
-    dates = dimensions.date_dimension(spark)
-    star = {
-        "int_transactions": staged,
-        "fct_daily_transactions": facts.daily_fact(daily_metrics(enrich(staged)), dates),
-        "fct_user_metrics": facts.user_months(staged),
-        "dim_users": read_users(spark, data_dir),
-        "dim_merchants": dimensions.merchant_dimension(staged),
-        "dim_categories": dimensions.category_dimension(staged),
-        "dim_currencies": dimensions.currency_dimension(staged),
-        "dim_dates": dates,
-    }
-    return model_checks.orphans(star)
+    """Whether the foreign keys of the three facts, as a build stores them, find their dimension rows."""
+    warehouse = Warehouse.sandbox(spark, data_dir, *RAW_TABLES)
+    return model_checks.orphans(NightlyBuild(warehouse, BUILD_TIME).build(model_checks.STAR_TABLES))
 
 
 def check_users_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,24 @@ def segment_growth(transactions: DataFrame, users: DataFrame) -> DataFrame:
     return with_columns(compared, growth_rate=ratio("total_amount - previous_amount", "abs(previous_amount)"))
 
 
+def cohort_retention(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """For each month of registration and each month since: how many users paid, and what one has brought in so far."""
+    members = users.select("user_id", *named(cohort_month=month_of("registration_date"))).dropna()
+    months = per_user(transactions, month_start=month_of("tx_timestamp")).join(members, "user_id")
+    paid = months.selectExpr("cohort_month", "int(months_between(month_start, cohort_month)) AS month_no", "amount")
+    events = paid.where("month_no >= 0").unionByName(with_columns(members, month_no="0"), allowMissingColumns=True)
+    cells = events.groupBy("cohort_month", "month_no").agg(
+        *named(joined="count(user_id)", paying_users="count_if(user_id IS NULL)", total_amount=total_or_zero("amount"))
+    )
+    so_far = "OVER (PARTITION BY cohort_month ORDER BY month_no)"
+    return with_columns(cells, cohort_users=f"sum(joined) {so_far}", value=f"sum(total_amount) {so_far}").select(
+        *("cohort_month", "month_no", "cohort_users", "paying_users"),
+        *named(retention_rate="paying_users / cohort_users"),
+        "total_amount",
+        *named(value_per_user=ratio("value", "cohort_users")),
+    )
+
+
 def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
     """Each user's monthly statement: income, expenses, their difference, and its running sum."""
     counted = transactions.dropna(subset=["user_id", "tx_timestamp", "amount"])

@@ -28,6 +28,11 @@ def segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_growth(read_transactions(spark, data_dir), read_users(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each month's registrations still pay in later months, and what they have brought in."""
+    return customers.cohort_retention(read_transactions(spark, data_dir), read_users(spark, data_dir))
+
+
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's monthly income, expenses and running net."""
     return customers.monthly_cash_flow(read_transactions(spark, data_dir))

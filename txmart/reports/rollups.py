@@ -7,9 +7,20 @@ from txmart.functions import named
 from txmart.functions.measures import total
 
 
+def as_transactions(user_spend: DataFrame) -> DataFrame:
+    """The stored aggregate in place of transactions, for the reports that go by user, month, category and channel.
+
+    A row stands for several `payments` on the first of their month, of which `amounts` add up to its `amount`.
+    """
+    figures = "transaction_count AS payments", "amount_count AS amounts", "total_amount AS amount"
+    return user_spend.selectExpr("user_id", "month_start AS tx_timestamp", "category", "source_system", *figures)
+
+
 def per_user(transactions: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """Per user and further columns: the number of `payments`, the number of `amounts`, and their sum, `amount`."""
     groups = transactions.groupBy("user_id", *columns, *named(**derived))
+    if "payments" in transactions.columns:
+        return groups.agg(*named(payments="sum(payments)", amounts="sum(amounts)", amount=total("amount")))
     return groups.agg(*named(payments="count(*)", amounts="count(amount)", amount="sum(amount)"))
 
 

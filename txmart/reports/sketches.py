@@ -66,11 +66,15 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
 def heavy_merchants(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """The merchants with at least `share` of a channel's transactions, with estimated counts.
 
-    The cut lies a tenth below `share`, so that the sketch's error can't hide one.
+    The cut lies a tenth below `share`, so that the sketch's error can't hide one. The tasks' sketches are merged
+    in two levels, so that no task gets one from each of the others.
     """
-    cut = 0.9 * share
-    frequent = f"approx_top_k(merchant, {int(2 / cut)}, {max(TRACKED_MERCHANTS, int(100 / share))})"
-    channels = transactions.where("merchant IS NOT NULL").groupBy("source_system")
-    tops = channels.agg(*named(frequent=frequent, channel_count="count(*)"))
+    cut, tracked = 0.9 * share, max(TRACKED_MERCHANTS, int(100 / share))
+    grouped = with_columns(transactions.where("merchant IS NOT NULL"), tasks="spark_partition_id() div 256")
+    partial = grouped.groupBy("source_system", "tasks").agg(
+        *named(sketch=f"approx_top_k_accumulate(merchant, {tracked})", payments="count(*)")
+    )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / cut)})"
+    tops = partial.groupBy("source_system").agg(*named(frequent=frequent, channel_count="sum(payments)"))
     listed = tops.selectExpr("source_system", "inline(frequent) AS (merchant, approx_count)", "channel_count")
     return listed.where(F.col("approx_count") >= F.col("channel_count") * cut)
