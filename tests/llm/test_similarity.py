@@ -10,7 +10,7 @@ from tests.llm.corpus import counted, documents, edited, id_order, odd_rows, pro
 from txmart.llm.fingerprints import SpotSigs, match_fingerprints
 from txmart.llm.minhash import NgramSimilarity, choose_banding, drop_near_duplicates, jaccard_join
 from txmart.llm.queries import compare_fingerprints
-from txmart.llm.similarity_join import similarity_classes
+from txmart.llm.similarity_join import one_of_each_class, similarity_classes
 
 
 def drifting(text: str, steps: int) -> list[str]:
@@ -65,6 +65,8 @@ def test_classes_and_links_are_those_of_all_pairs_in_blocks_of_any_size(request,
     assert (501, 500, 1) in expected and (300, 276, 1) in expected
     docs = documents(request.getfixturevalue(session), ROWS)
     assert counted(similarity_classes(docs, NgramSimilarity(), block_bytes)) == counted(expected)
+    kept = one_of_each_class(docs, NgramSimilarity(), block_bytes).where("doc_id >= 100").select("doc_id")
+    assert counted(kept) == counted({(least,) for _, least, _ in expected if least >= 100})
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):

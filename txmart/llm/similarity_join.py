@@ -8,8 +8,13 @@ A `Similarity` turns texts into sets, and names *buckets* such that similar text
    candidates is verified exactly once, however many buckets it shares, and a huge bucket becomes many small tasks.
 4. A tile returns one row per text: its number of links there, and the least text that it is connected to.
    Connected components join these up into classes.
+
+Counting links has to compare all pairs of a group of near copies, if only as products of matrices. Classes alone
+don't: `one_of_each_class` first joins up the blocks of a group along a tree, and then verifies only the candidates
+that are still in different classes.
 """
 
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -17,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txmart.functions import named
 from txmart.llm.arrays import Ragged
 from txmart.llm.frames import stored, text_function, unwrapped, wrapped
 from txmart.operators.graph import component_roots
 from txmart.operators.joins import Salting, lookup, possibly_matching
+from txmart.operators.projection import with_columns
 
 BLOCK_BYTES = 2**20
 
@@ -52,10 +59,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity, block_bytes: int
     text is empty. Repeated rows are copies like any other, and a null doc_id counts as the greatest.
     """
     rows = _identified(docs.select("doc_id", "text"))
-    texts, verified = _verified_texts(rows, similarity, block_bytes)
+    join = _Candidates.of(rows, similarity, block_bytes)
+    verified = join.verified(join.visits(join.members, join.members))
     links = verified.groupBy(*_NODE).agg(F.sum("links").alias("links"))
-    classes = texts.join(links, _NODE, "left").join(_followers(verified), _NODE, "left")
-    classes = classes.selectExpr("digest", "coalesce(class_id, id) AS least", "copies - 1 + coalesce(links, 0) AS n")
+    classes = join.texts.join(links, _NODE, "left").join(_followers(verified), _NODE, "left")
+    classes = classes.selectExpr("digest", "coalesce(root_id, id) AS least", "copies - 1 + coalesce(links, 0) AS n")
     return lookup(rows.drop("text"), stored(classes.where("n > 0")), ["digest"], ["id"]).selectExpr(
         "doc_id", f"nullif(coalesce(least, id), {_LAST_ID}) AS class_id", "coalesce(n, 0) AS n_links"
     )
@@ -64,8 +72,10 @@ def similarity_classes(docs: DataFrame, similarity: Similarity, block_bytes: int
 def one_of_each_class(docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Exactly one row of each of the `similarity_classes`, one with its least doc_id, with all its columns."""
     rows = _identified(wrapped(docs))
-    texts, verified = _verified_texts(rows, similarity, block_bytes)
-    leading = rows.join(texts.join(_followers(verified), _NODE, "left_anti"), _NODE, "left_semi")
+    join = _Candidates.of(rows, similarity, block_bytes)
+    followers = _followers(join.verified(join.visits_along_trees()))
+    followers = _followers(followers.union(join.verified(join.visits_between_classes(followers)).drop("links")))
+    leading = rows.join(join.texts.join(followers, _NODE, "left_anti"), _NODE, "left_semi")
     place = F.expr("row_number() OVER (PARTITION BY id, digest ORDER BY text IS NULL, string(others))")
     return unwrapped(leading.withColumn("place", place).where("place = 1"))
 
@@ -78,44 +88,83 @@ def _identified(rows: DataFrame) -> DataFrame:
     )
 
 
-def _followers(verified: DataFrame) -> DataFrame:
-    """The distinct texts that aren't the least of their class, with its id."""
-    edges = verified.selectExpr("struct(id, digest) AS child", "struct(root_id AS id, root_digest AS digest) AS parent")
-    return component_roots(edges).selectExpr("child.*", "parent.id AS class_id")
+def _followers(connected: DataFrame) -> DataFrame:
+    """The distinct texts that aren't the least of their class, each with that one as its root."""
+    root = "struct(root_id AS id, root_digest AS digest) AS parent"
+    roots = component_roots(connected.selectExpr("struct(id, digest) AS child", root))
+    return roots.selectExpr("child.*", "parent.id AS root_id", "parent.digest AS root_digest")
 
 
-def _verified_texts(rows: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts with their numbers of copies, and what the tiles return."""
-    buckets = text_function(lambda texts: similarity.buckets(texts).to_lists(), "array<long>")
-    signed = rows.select(*_NODE, F.octet_length("text").alias("bytes"), buckets("text").alias("buckets"))
-    summary = "min(id) AS id", "count(*) AS copies", "max(bytes) AS bytes", "first(buckets) AS buckets"
-    texts = stored(signed.groupBy("digest").agg(*map(F.expr, summary)))
-    visits = stored(_visits(texts, block_bytes).join(texts.select(*_NODE, "copies"), "digest"))
-    visitors = possibly_matching(rows.select(*_NODE, "text"), visits.select(*_NODE)).join(visits, _NODE)
-    tiles = visitors.dropDuplicates(_NODE).selectExpr("* EXCEPT (hosts)", "explode(hosts) AS host")
-    tiles = tiles.selectExpr("* EXCEPT (host)", "least(block, host) AS low", "greatest(block, host) AS high")
-    verified = tiles.groupBy("low", "high").applyInArrow(lambda tile: _verify(tile, similarity), _VERIFIED)
-    return texts.select(*_NODE, "copies"), stored(verified)
+def _block(slot: str) -> str:
+    return f"xxhash64(leader, bigint({slot}))"
 
 
-def _visits(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """For each text that shares a bucket: its `block`, and as `hosts` the blocks of all that it shares one with.
+@dataclass(frozen=True)
+class _Candidates:
+    """The distinct `texts` of some rows with their numbers of copies, and as `placed` those that share a bucket.
 
-    The least hash among a text's neighbours is its leader, and the texts of one leader are dealt into blocks.
+    The least hash among a text's neighbours is its leader. The texts of one leader are dealt into as many slots as
+    they need blocks. A *visit* is a row of a text's `digest`, its `block`, and a `host` block to be compared with.
     """
-    members = texts.selectExpr("digest", "explode(buckets) AS bucket")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("count"), F.min(F.xxhash64("digest")).alias("leader"))
-    shared = stored(sizes.where("count > 1"))
-    salting = Salting.counted(shared.selectExpr("xxhash64(bucket) AS hash", "count"), ["bucket"])
-    sharing = salting.join(possibly_matching(members, shared.select("bucket")), shared, ["digest"])
-    candidates = sharing.groupBy("digest").agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("own"))
-    candidates = stored(candidates.join(texts.select("digest", "bytes"), "digest"))
-    blocks = candidates.groupBy("leader").agg(F.expr(f"ceil(sum(bytes + {_BYTES_PER_TEXT}L) / {block_bytes}) AS n"))
-    placed = lookup(candidates, stored(blocks.where("n > 1")), ["leader"], ["digest"]).selectExpr(
-        "digest", "xxhash64(leader, pmod(hash(digest), coalesce(n, 1))) AS block", "explode(own) AS bucket"
-    )
-    hosts = placed.selectExpr("bucket", "block AS host").distinct()
-    return salting.join(placed, hosts, ["digest"]).groupBy("digest", "block").agg(F.collect_set("host").alias("hosts"))
+
+    rows: DataFrame
+    similarity: Similarity
+    texts: DataFrame
+    placed: DataFrame
+    of_buckets: Salting
+
+    @classmethod
+    def of(cls, rows: DataFrame, similarity: Similarity, block_bytes: int) -> "_Candidates":
+        buckets = text_function(lambda texts: similarity.buckets(texts).to_lists(), "array<long>")
+        signed = rows.select(*_NODE, F.octet_length("text").alias("bytes"), buckets("text").alias("buckets"))
+        summary = "min(id) AS id", "count(*) AS copies", "max(bytes) AS bytes", "first(buckets) AS buckets"
+        texts = stored(signed.groupBy("digest").agg(*map(F.expr, summary)))
+
+        members = texts.selectExpr("digest", "explode(buckets) AS bucket")
+        sizes = members.groupBy("bucket").agg(*named(count="count(*)", leader="min(xxhash64(digest))"))
+        shared = stored(sizes.where("count > 1"))
+        salting = Salting.counted(shared.selectExpr("xxhash64(bucket) AS hash", "count"), ["bucket"])
+        sharing = salting.join(possibly_matching(members, shared.select("bucket")), shared, ["digest"])
+        led = sharing.groupBy("digest").agg(*named(leader="min(leader)", buckets="collect_list(bucket)"))
+        led = stored(led.join(texts.select("digest", "bytes"), "digest"))
+
+        slots = led.groupBy("leader").agg(*named(slots=f"ceil(sum(bytes + {_BYTES_PER_TEXT}L) / {block_bytes})"))
+        placed = lookup(led, stored(slots.where("slots > 1")), ["leader"], ["digest"]).fillna(1, ["slots"])
+        placed = with_columns(placed, slot="pmod(hash(digest), slots)", block=_block("slot"))
+        return cls(rows, similarity, texts.select(*_NODE, "copies"), placed, salting)
+
+    @property
+    def members(self) -> DataFrame:
+        return self.placed.selectExpr("digest", "block", "explode(buckets) AS bucket")
+
+    def visits(self, guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The visits of some `members` to the blocks of some others in their buckets."""
+        blocks = hosts.selectExpr("bucket", "block AS host").distinct()
+        return self.of_buckets.join(guests, blocks, ["digest"]).select("digest", "block", "host")
+
+    def visits_along_trees(self) -> DataFrame:
+        """The visits within each block, and to its neighbours in a binary tree over the slots of its leader."""
+        near = self.placed.selectExpr("*", "explode(array(slot, (slot - 1) div 2, 2 * slot + 1, 2 * slot + 2)) AS near")
+        return near.where("near < slots").selectExpr("digest", "block", f"{_block('near')} AS host")
+
+    def visits_between_classes(self, followers: DataFrame) -> DataFrame:
+        """The visits that bring together all in a bucket but two of its largest class."""
+        classed = self.members.join(followers.select("digest", "root_digest"), "digest", "left")
+        classed = classed.withColumn("root_digest", F.coalesce("root_digest", "digest"))
+        sizes = classed.groupBy("bucket", "root_digest").count().groupBy("bucket")
+        buckets = sizes.agg(*named(classes="count(*)", largest="max(struct(count, root_digest)).root_digest"))
+        contested = stored(self.of_buckets.join(classed, buckets.where("classes > 1"), ["digest"]))
+        outsiders = contested.where("root_digest <> largest")
+        return self.visits(contested, outsiders).union(self.visits(outsiders, contested))
+
+    def verified(self, visits: DataFrame) -> DataFrame:
+        """What the tiles of some visits return. Only the texts that take part are shuffled."""
+        similarity, planned = self.similarity, visits.groupBy("digest", "block").agg(*named(hosts="collect_set(host)"))
+        planned = stored(planned.join(self.texts, "digest"))
+        guests = possibly_matching(self.rows.select(*_NODE, "text"), planned.select(*_NODE)).join(planned, _NODE)
+        tiles = guests.dropDuplicates(_NODE).selectExpr("* EXCEPT (hosts)", "explode(hosts) AS host")
+        tiles = tiles.selectExpr("* EXCEPT (host)", "least(block, host) AS low", "greatest(block, host) AS high")
+        return stored(tiles.groupBy("low", "high").applyInArrow(lambda tile: _verify(tile, similarity), _VERIFIED))
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
