@@ -37,10 +37,14 @@ def unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("others").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def parts_for(docs: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of about `part_bytes` the texts divide. Each row counts a few bytes besides its text."""
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
-    return (total or 0) // part_bytes + 1
+def parts_for(docs: DataFrame, part_bytes: int, for_all_cores: bool = False) -> int:
+    """Into how many parts of about `part_bytes` the texts divide. Each row counts a few bytes besides its text.
+
+    `for_all_cores` makes the parts of a small corpus smaller, down to a portion, so that no core is idle.
+    """
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism if for_all_cores else 1
+    return max(total // part_bytes + 1, min(cores, total // PORTION_BYTES))
 
 
 def id_remainder(modulus: int) -> Column:

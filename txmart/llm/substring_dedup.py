@@ -93,7 +93,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, sharding: Sharding = Shard
 def _with_repeats(rows: DataFrame, length: int, sharding: Sharding, whole_characters: bool) -> DataFrame:
     if length < 8 or sharding.shard_bytes + sharding.frequent * (length + _MOST_WINDOWS) > MOST_BYTES:
         raise ValueError("windows need 8 bytes or more, and a shard must have room for the passages of one anchor")
-    job = _Job.of(length, parts_for(rows, sharding.part_bytes), sharding)
+    job = _Job.of(length, parts_for(rows, sharding.part_bytes, for_all_cores=True), sharding)
     post = job.post
     # All three passes over the documents read this one shuffle.
     dealt = rows.withColumn("home", F.pmod(F.xxhash64("doc_id", "text"), F.lit(post.parts))).repartition("home")
