@@ -40,23 +40,27 @@ def load_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_files(spark, data_dir, records.USER_FILES).read(records.USER_FILES.table)
 
 
-def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table: every landed line that the loads reject, with the reason.
-
-    The loader counts lines from 1. They are given the numbers that they have in the dataset, where gaps may occur.
-    """
-    lines = read_table(spark, data_dir, "landing_lines").selectExpr("file_name", "line_no", "1 AS place")
+def _numbered_as_captured(rows: DataFrame, line: str, data_dir: str) -> DataFrame:
+    """The loader counts a file's lines from 1. This gives a column the dataset's numbers, which can have gaps."""
+    lines = read_table(rows.sparkSession, data_dir, "landing_lines").selectExpr("file_name", "line_no", "1 AS place")
     places = running_totals(in_even_slices(lines, ["file_name"], ["line_no"]), ["file_name"], ["line_no"], ["place"])
-    rejected = loaded_files(spark, data_dir).read("quarantined_lines").withColumnRenamed("line_no", "running_place")
-    return rejected.join(places, ["file_name", "running_place"]).select(*records.VERDICT)
+    numbers = places.selectExpr("file_name", f"running_place AS {line}", "line_no AS captured")
+    return rows.join(numbers, ["file_name", line], "left").drop(line).withColumnRenamed("captured", line)
+
+
+def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table: every landed line that the loads reject, with the reason."""
+    rejected = loaded_files(spark, data_dir).read("quarantined_lines")
+    return _numbered_as_captured(rejected, "line_no", data_dir).select(*records.VERDICT)
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed CSV file, where it went and how many lines were loaded and rejected. The totals are logged."""
     report = loaded_files(spark, data_dir).read("file_loads")
     log.info("landed files: %s", records.load_summary(report).first().asDict())
-    counts = "rows_processed", "rows_loaded", "rows_rejected", "first_rejected_line"
-    return report.select("file_name", "target_table", "status", *counts)
+    return _numbered_as_captured(report, "first_rejected_line", data_dir).select(
+        "file_name", "target_table", "status", "rows_processed", "rows_loaded", "rows_rejected", "first_rejected_line"
+    )
 
 
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from txmart.models.merchants import master_of_spellings
 from txmart.models.staging import read_payers, read_transactions, read_users
 from txmart.quality.model_checks import calendar_coverage
 from txmart.rules import ALL_BUSINESS_UNITS
+from txmart.schemas import RAW_TRANSACTION_TABLES
 from txmart.scratch import materialize
 from txmart.session import in_parallel
 from txmart.sources.dataset import BUILD_TIME, read_table
@@ -37,7 +38,9 @@ def stg_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_transactions_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of both channels, published as a staging view."""
-    return Warehouse.sandbox(spark).publish_view("stg_transactions_unified", read_transactions(spark, data_dir))
+    warehouse = Warehouse.sandbox(spark, data_dir, *RAW_TRANSACTION_TABLES)
+    warehouse.publish_views(BUILD_TIME, "stg_transactions_unified")
+    return warehouse.read("stg_transactions_unified")
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def take_snapshot(history: Table, source: DataFrame, run_time: datetime) -> None
     Repeating a run does nothing. A run from before the latest would make versions overlap and is refused.
     """
     key, label = history.spec.key[0], run_label(run_time)
-    runs = [load.label for load in history.history() if load.kind == "add"]
+    runs = [load.label for load in history.history() if load.label.startswith("run-")]
     if label in runs:
         return
     if any(later > label for later in runs):

@@ -15,6 +15,7 @@ from txmart.learning.segments import behaviour_segments
 from txmart.learning.suggestions import suggest_merchants
 from txmart.models import dimensions, facts, snapshots, staging
 from txmart.models.identities import resolve_identities
+from txmart.models.spending import spending_is_current
 from txmart.quality import model_checks, monitor, raw_checks
 from txmart.reports import channels, customers, risk, rollups, sketches, trends
 from txmart.schemas import RAW_TABLES, RAW_TRANSACTION_TABLES
@@ -27,7 +28,7 @@ class Inputs:
 
     Transactions and users are staged from the raw tables, so they are up to the minute. With `built` they come
     from `current_transactions` and `dim_users` instead, which spares the shuffle that removes repeats; the monthly
-    and segment reports then read `user_spend`, if it is there.
+    and segment reports then read `user_spend`, if it is as fresh.
     """
 
     warehouse: Warehouse
@@ -51,7 +52,7 @@ class Inputs:
 
     @property
     def spending(self) -> DataFrame:
-        if self.built and self.warehouse.has("user_spend"):
+        if self.built and spending_is_current(self.warehouse):
             return rollups.as_transactions(self.warehouse.read("user_spend"))
         return self.transactions
 
