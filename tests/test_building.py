@@ -5,10 +5,11 @@ from hashlib import md5
 import pytest
 
 from tests.building import Stop, at, compact_and_expire, failing_write, frame, payment, profile
-from tests.comparing import assert_same_rows, folders_read
+from tests.comparing import assert_same_rows, defined_rows, folders_read
 from txmart.models import snapshots, units
 from txmart.plans import increments
 from txmart.plans.nightly import CORE_MODELS, NightlyBuild, model_summary, select_models
+from txmart.plans.queries import quality_monitor
 from txmart.quality import model_checks
 from txmart.quality.monitor import compare_builds
 from txmart.warehouse import Warehouse
@@ -174,6 +175,17 @@ def test_a_test_that_breaks_alerts_once_however_often_the_build_is_repeated(ware
     assert_same_rows(warehouse.read("test_alerts"), [alert])
 
 
+def test_the_monitor_follows_every_test_through_three_builds(spark, awkward_dir):
+    rows = quality_monitor(spark, awkward_dir).collect()
+    assert len({row[:4] for row in rows}) == len(rows) == 3 * 54
+    tested = "model <> 'int_users_snapshot'"
+    sizes = defined_rows(awkward_dir, "nightly_build_restart", "build_no, model, row_count", tested)
+    assert set(sizes) <= {(row.build_no, row.model, row.row_count) for row in rows}
+    not_carried = "regexp_matches(model, '^(raw|stg|dim)')"
+    failures = defined_rows(awkward_dir, "model_data_tests", "3, model, column_name, test_name, failures", not_carried)
+    assert set(failures) <= {(*row[:4], row.failures) for row in rows}
+
+
 def test_trends_go_by_the_exact_rate_and_alerts_by_the_goal(spark):
     builds = [
         (0, 0, "first", False),

@@ -2,6 +2,7 @@
 
 import logging
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,7 @@ from txmart.plans.analyses import Inputs
 from txmart.plans.ingest import run_ingest
 from txmart.plans.nightly import NightlyBuild, check_models, stored_models
 from txmart.plans.refresh import refresh_everything
-from txmart.session import local_rows
+from txmart.session import in_parallel, local_rows
 from txmart.sources import topic
 from txmart.streaming import consumer, monitors, sessions, users, velocity
 from txmart.streaming.landed_files import watch_folder
@@ -95,7 +96,8 @@ def watch(warehouse: Warehouse, given: Namespace) -> None:
 
 def load(warehouse: Warehouse, given: Namespace) -> DataFrame:
     """Load the new and the changed files of the incoming folder, and report on each."""
-    return union_all(load_folder(warehouse, given.folder, given.run_time, FILE_KINDS[kind]) for kind in given.kinds)
+    loads = [partial(load_folder, warehouse, given.folder, given.run_time, FILE_KINDS[kind]) for kind in given.kinds]
+    return union_all(in_parallel(warehouse.spark, loads))
 
 
 def ingest(warehouse: Warehouse, given: Namespace) -> DataFrame:

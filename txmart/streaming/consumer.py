@@ -70,7 +70,7 @@ class _SharedSink:
     """
 
     def __init__(self, sink: Table, checkpoint: Location):
-        self._sink, self._settled, self._own_loads = sink, sink.last_number(), {0}
+        self._sink, self._settled, self._own_loads = sink, sink.last_number(), set()
         self._handed_over = Table(checkpoint / "stored", TableSpec(schema=record(tx_id=TEXT))).create()
         if not (checkpoint / "metadata").exists():
             if self._settled > START:
@@ -90,7 +90,7 @@ class _SharedSink:
     def insert(self, rows: DataFrame, label: str) -> Load:
         """Append rows, but for any that others have stored and that the state may not know of yet."""
         last = self._sink.last_number()
-        if unsettled := set(range(self._settled + 1, last + 1)) - self._own_loads:
+        if unsettled := set(range(max(self._settled, 0) + 1, last + 1)) - self._own_loads:
             load = self._sink.append(unseen(rows, self._seeded(min(unsettled) - 1, max(unsettled)).distinct()), label)
         else:
             load = self._sink.append(rows, label, settled=last)

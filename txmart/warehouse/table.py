@@ -16,6 +16,7 @@ atomic, as for Structured Streaming's checkpoints.
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -44,6 +45,8 @@ _LOAD_FOLDER = re.compile(r"load=(\d+)\.(\d+)-(add|full)-([\w.-]+)")
 _SCHEMA_FILE = "_schema.json"
 _NOTES_FILE = "_notes.json"
 _SLICES_PER_PERIOD = 4
+# Steps that run side by side take turns, so that no two loads get one number.
+_PUBLISHING = threading.Lock()
 
 
 def run_label(run_time: datetime) -> str:
@@ -284,6 +287,10 @@ class Table:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         pending = self.location / f"_pending-{uuid.uuid4().hex}"
         self._write_files(rows, pending, kind)
+        with _PUBLISHING:
+            return self._publish(pending, kind, label, notes, covering)
+
+    def _publish(self, pending: Location, kind: str, label: str, notes: dict, covering: Load | None) -> Load:
         last = covering or max(self.history(), default=None)
         if notes := (self._notes(last) | notes if last and kind == "add" else notes):
             (pending / _NOTES_FILE).write_text(json.dumps(notes))
