@@ -54,7 +54,10 @@ def _planes(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _packed(rows: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(plane) for plane in _planes(rows)), 1)
+    """Zstandard's fastest level, set to find matches as short as one hash."""
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=5, hash_log=16)
+    data = b"".join(np.ascontiguousarray(plane) for plane in _planes(rows))
+    return zstandard.ZstdCompressor(compression_params=settings).compress(data)
 
 
 def _unpacked(contents: pa.ChunkedArray, sizes: list[int], dtype: np.dtype) -> np.ndarray:

@@ -31,20 +31,19 @@ from txmart.llm.seating import Process, uniforms
 from txmart.llm.words import chained
 from txmart.scratch import ScratchFolder, workspace
 
-# A part refers to words by their `slot` in its own list of them. A word has `tokens` in the corpus and `guests` in
-# the root, which sit at `root_tables`; as a context it has `tables`. Means are over the samples.
+# A dish names its words by their slots among the ascending keys of its part's words. Those keys aren't stored: they
+# come back with every answer. A word has `tokens` in the corpus and `guests` in the root, which sit at `root_tables`;
+# as a context it has `tables`. Sums and means are over the samples.
 _COUNTS = [("tokens", "i8"), ("guests", "i8"), ("tables", "i8")]
 _KINDS = {
     "pair": np.dtype([("context", "S8"), ("word", "S8"), ("count", "u4")]),
-    "words": np.dtype([("key", "u8")]),
     "dish": np.dtype([("context", "i4"), ("word", "i4"), ("customers", "i8")]),
-    "seated_words": np.dtype([("key", "u8")]),
     "seated": np.dtype([("context", "i4"), ("word", "i4"), ("customers", "i8"), ("tables", "i8"), ("summed", "i8")]),
-    "report": np.dtype([("key", "u8"), ("home", "i4"), ("slot", "i4"), *_COUNTS]),
-    "census": np.dtype([("key", "u8"), ("home", "i4"), ("slot", "i4"), *_COUNTS]),
+    "report": np.dtype([("key", "u8"), ("home", "i4"), *_COUNTS]),
+    "census": np.dtype([("key", "u8"), ("home", "i4"), *_COUNTS]),
     "root": np.dtype([("key", "u8"), *_COUNTS, ("root_tables", "i8"), ("summed", "i8"), ("mean_probability", "f8")]),
-    "reply": np.dtype([("slot", "i4"), ("guests", "i8"), ("root_tables", "i8"), ("tables", "i8")]),
-    "means": np.dtype([("slot", "i4"), ("probability", "f4"), ("new_weight", "f4")]),
+    "reply": np.dtype([("key", "u8"), ("guests", "i8"), ("root_tables", "i8"), ("tables", "i8")]),
+    "means": np.dtype([("key", "u8"), ("probability", "f4"), ("new_weight", "f4")]),
     "totals": np.dtype([("words", "i8"), ("tokens", "i8"), ("guests", "i8"), ("root_tables", "i8")]),
     "weight": WEIGHT,
     "frequent": FREQUENT,
@@ -79,7 +78,7 @@ def fit_language_model(
     A task holds the pairs of about `part_bytes` of text.
     """
     spark = docs.sparkSession
-    franchise = _Franchise(sampler, Post.between(parts_for(docs, part_bytes), _KINDS, fan_out))
+    franchise = _Franchise(sampler, Post.between(parts_for(docs, part_bytes, for_all_cores=True), _KINDS, fan_out))
     post = franchise.post
 
     def step(parcels: DataFrame, function: Callable[..., list[pa.Table]], *arguments) -> DataFrame:
@@ -92,7 +91,7 @@ def fit_language_model(
         pairs = docs.select("text").mapInArrow(lambda batches: franchise.count_pairs(batches), PARCEL)
         counted = stored(step(pairs, franchise.lay_tables), counting)
         folder = ScratchFolder(spark, "seating")
-        opening = only(counted, "census", "report", "seated", "seated_words")
+        opening = only(counted, "census", "report", "seated")
         state, unknown = stored(step(opening, franchise.open_root), folder), []
         for sweep in range(sampler.burn_in + sampler.samples):
             whole = _Totals.of(post.rows("totals", state))
@@ -102,9 +101,12 @@ def fit_language_model(
             state = stored(swept, folder)
             previous.discard()
         words = step(only(state, "root").union(only(counted, "census")), franchise.weigh_words, whole)
-        dishes = only(counted, "words", "dish").union(only(state, "seated"))
-        weights = stored(step(words.union(dishes), franchise.weigh_pairs, whole))
-        folder.discard()
+        # What is still needed is set apart, so that the census can go before the model is written.
+        previous, folder = folder, ScratchFolder(spark, "seating")
+        state = stored(words.union(only(counted, "dish")).union(only(state, "seated")), folder)
+        previous.discard()
+    weights = stored(step(state, franchise.weigh_pairs, whole))
+    folder.discard()
     tables = only(weights, "weight"), post.rows("frequent", weights)
     return LanguageModel(*tables, post, whole.tokens, whole.words, fmean(unknown[sampler.burn_in :]))
 
@@ -136,6 +138,9 @@ class _Franchise:
             for texts in Ragged.of_bytes(batch["text"]).portions(_COUNTED_AT_ONCE):
                 contexts, words = token_pairs(texts)
                 keys, first, counts = _distinct(chained(contexts, words.values), np.ones(len(contexts), np.int64))
+                # In order of context, the parcels compress better.
+                order = np.argsort(contexts[first])
+                keys, first, counts = keys[order], first[order], counts[order]
                 spelled = {"context": contexts[first].view("S8"), "word": words.values[first].view("S8")}
                 pairs = records(_KINDS["pair"], count=counts, **spelled)
                 yield from self.post.send("pair", pairs, self.post.part_of_task(), self.post.part_of(keys)).to_batches()
@@ -152,10 +157,8 @@ class _Franchise:
         seated_keys, seated = _with_slots("seated", contexts, words, several["customers"])
         seated["tables"] = self.sampler.contexts.first_tables(seated["customers"])
         return [
-            self.post.keep("words", records(_KINDS["words"], key=keys), part),
             self.post.keep("dish", dishes, part),
             self._tell("census", part, keys, dishes, dishes["customers"], tables),
-            self.post.keep("seated_words", records(_KINDS["words"], key=seated_keys), part),
             self.post.keep("seated", seated, part),
             self._tell("report", part, seated_keys, seated[:0], tables[:0], tables[:0]),
         ]
@@ -171,9 +174,8 @@ class _Franchise:
 
     def seat_contexts(self, parcels: pa.Table, whole: _Totals, sweep: int) -> list[pa.Table]:
         """Draw the tables of a part's dishes anew, and report the changes to their words."""
-        part, seated, keys = addressee(parcels), self._dishes("seated", parcels), self._keys("seated_words", parcels)
-        replies = _by_slot(self.post.open("reply", parcels))
-        before, words = seated["tables"].copy(), replies.take(seated["word"])
+        part, seated, replies = addressee(parcels), self._dishes("seated", parcels), self._words("reply", parcels)
+        before, words, keys = seated["tables"].copy(), replies.take(seated["word"]), replies["key"]
         others = np.maximum(words["guests"] - before, words["root_tables"] - 1)
         seated["tables"] = self.sampler.contexts.sample_tables(
             seated["customers"],
@@ -186,13 +188,13 @@ class _Franchise:
         return [
             self.post.keep("seated", seated, part),
             self._tell("report", part, keys, seated, np.zeros_like(before), seated["tables"] - before),
-            of_kinds(parcels, "seated_words", "root"),
+            of_kinds(parcels, "root"),
         ]
 
     def seat_root(self, parcels: pa.Table, whole: _Totals, sweep: int) -> list[pa.Table]:
         """Take in the changes, and draw the root's tables for a part's words anew."""
-        root, reports, sampled = self._root(parcels), self.post.open("report", parcels), sweep >= self.sampler.burn_in
-        if sampled:
+        root, reports = self._words("root", parcels), self.post.open("report", parcels)
+        if sampled := sweep >= self.sampler.burn_in:
             probability = self.root_probability(root["guests"], root["root_tables"], whole)
             root["mean_probability"] += probability / self.sampler.samples
         slots = np.searchsorted(root["key"], reports["key"])
@@ -210,21 +212,21 @@ class _Franchise:
 
     def weigh_words(self, parcels: pa.Table, whole: _Totals) -> list[pa.Table]:
         """A word's weight is its probability in the root times the share that it leaves to the root as a context."""
-        part, root, census = addressee(parcels), self._root(parcels), self.post.open("census", parcels)
+        part, root, census = addressee(parcels), self._words("root", parcels), self.post.open("census", parcels)
         new_weight = self.sampler.contexts.new_weight(root["summed"] / self.sampler.samples)
         weights = in_units(root["mean_probability"] * new_weight / (self.sampler.contexts.strength + root["tokens"]))
         asked = np.searchsorted(root["key"], census["key"])
         means = {"probability": root["mean_probability"][asked], "new_weight": new_weight[asked]}
         return [
-            self.post.send("means", records(_KINDS["means"], slot=census["slot"], **means), part, census["home"]),
+            self.post.send("means", records(_KINDS["means"], key=census["key"], **means), part, census["home"]),
             self.post.keep("weight", records(WEIGHT, mark=root["key"], weight=weights, count=root["tokens"]), part),
             self._frequent(part, whole, key=root["key"], weight=weights, count=root["tokens"], seen=root["tokens"]),
         ]
 
     def weigh_pairs(self, parcels: pa.Table, whole: _Totals) -> list[pa.Table]:
         """A pair's weight is the factor by which its own tables raise its probability over that of an unseen one."""
-        part, dishes, words = addressee(parcels), self._dishes("dish", parcels), self._keys("words", parcels)
-        means, tables = _by_slot(self.post.open("means", parcels)), np.ones(len(dishes))
+        part, dishes, means = addressee(parcels), self._dishes("dish", parcels), self._words("means", parcels)
+        words, tables = means["key"], np.ones(len(dishes))
         tables[dishes["customers"] > 1] = self._dishes("seated", parcels)["summed"] / self.sampler.samples
         unseen = means["new_weight"][dishes["context"]].astype(float) * means["probability"][dishes["word"]]
         weights = in_units(1 + self.sampler.contexts.own_weight(dishes["customers"], tables) / unseen)
@@ -244,7 +246,7 @@ class _Franchise:
 
     def _tell(self, kind, part, keys, dishes, tokens, tables) -> pa.Table:
         """Send each of a part's words what its dishes add to its counts."""
-        told = records(_KINDS[kind], key=keys, home=part, slot=np.arange(len(keys)))
+        told = records(_KINDS[kind], key=keys, home=part)
         told["tokens"], told["guests"] = (totals(dishes["word"], counts, len(keys)) for counts in (tokens, tables))
         told["tables"] = totals(dishes["context"], tables, len(keys))
         return self.post.send(kind, told, part, self.post.part_of(keys))
@@ -255,10 +257,10 @@ class _Franchise:
         counts = {name: asked[name] for name in ("guests", "root_tables", "tables")}
         sums = {name: root[name].sum() for name in ("tokens", "guests", "root_tables")}
         return [
-            self.post.send("reply", records(_KINDS["reply"], slot=reports["slot"], **counts), part, reports["home"]),
+            self.post.send("reply", records(_KINDS["reply"], key=reports["key"], **counts), part, reports["home"]),
             self.post.keep("root", root, part),
             self.post.keep("totals", records(_KINDS["totals"], words=[len(root)], **sums), part),
-            of_kinds(parcels, "seated", "seated_words"),
+            of_kinds(parcels, "seated"),
         ]
 
     def _frequent(self, part: int, whole: _Totals, **columns: np.ndarray) -> pa.Table:
@@ -268,12 +270,9 @@ class _Franchise:
 
     # Parcels arrive in any order, so each of these puts its records in order again.
 
-    def _keys(self, kind: str, parcels: pa.Table) -> np.ndarray:
-        return np.sort(self.post.open(kind, parcels)["key"])
-
-    def _root(self, parcels: pa.Table) -> np.ndarray:
-        root = self.post.open("root", parcels)
-        return root.take(np.argsort(root["key"], kind="stable"))
+    def _words(self, kind: str, parcels: pa.Table) -> np.ndarray:
+        words = self.post.open(kind, parcels)
+        return words.take(np.argsort(words["key"], kind="stable"))
 
     def _dishes(self, kind: str, parcels: pa.Table) -> np.ndarray:
         return _in_order(self.post.open(kind, parcels))
@@ -296,7 +295,3 @@ def _with_slots(kind: str, contexts: np.ndarray, words: np.ndarray, customers: n
 
 def _in_order(dishes: np.ndarray) -> np.ndarray:
     return dishes.take(np.argsort(dishes["context"].astype(np.int64) << 32 | dishes["word"]))
-
-
-def _by_slot(replies: np.ndarray) -> np.ndarray:
-    return replies.take(np.argsort(replies["slot"]))
