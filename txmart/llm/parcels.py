@@ -3,7 +3,8 @@
 A Spark row for each word or substring of a corpus would cost several times the corpus. So records are numpy
 structs, and all that go from one numbered part of a job to another travel as one row, a parcel. Spark groups the
 parcels by part. With many parts, parcels would shrink to single records; then they go through relays, each of
-which settles one digit of the address, so that no part ever addresses more than `fan_out` others.
+which settles one digit of the address, so that no part ever addresses more than `fan_out` others. A relay
+passes parcels on as they come, so its memory doesn't depend on how much goes through it.
 """
 
 from collections.abc import Iterator, Mapping
@@ -17,7 +18,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
-from txmart.llm.arrays import changes
+from txmart.llm.arrays import bounds_of, changes, portions
 
 PARCEL = "part long, kind string, size long, addresses binary, content binary"
 
@@ -26,6 +27,7 @@ _SCHEMA = pa.schema(
 )
 _ADDRESS = np.dtype([("to", "i4")])
 _MOST_RECORDS = 2**15
+_RELAYED_AT_ONCE = 2**19
 
 
 def records(dtype: np.dtype, **columns) -> np.ndarray:
@@ -46,6 +48,21 @@ def of_kinds(parcels: pa.Table, *kinds: str) -> pa.Table:
     return parcels.filter(pc.is_in(parcels["kind"], pa.array(kinds)))
 
 
+def in_loads(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Arriving parcels in order, regrouped into tables of about `size` records."""
+    waiting, held = [], 0
+    for batch in batches:
+        bounds = bounds_of(batch["size"].to_numpy())
+        for low, high in portions(bounds, size // 8 + 1):
+            waiting.append(batch[low:high])
+            held += bounds[high] - bounds[low]
+            if held >= size:
+                yield pa.Table.from_batches(waiting)
+                waiting, held = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _planes(rows: np.ndarray) -> list[np.ndarray]:
     """Views of all bytes of some records, grouped to compress well: strings whole, numbers by byte position."""
     table = rows.view(np.uint8).reshape(len(rows), rows.itemsize)
@@ -143,13 +160,13 @@ class Post:
         return parcels.groupBy("part")
 
     def _relayed(self, parcels: DataFrame, hop: int) -> DataFrame:
-        def relay(arrived: pa.Table) -> pa.Table:
-            travelling = arrived["addresses"].is_valid()
-            onward = [arrived.filter(pc.invert(travelling))]
-            for kind in self.kinds:
-                own = of_kinds(arrived.filter(travelling), kind)
-                to = _unpacked(own["addresses"], own["size"].to_pylist(), _ADDRESS)["to"]
-                onward.append(self.send(kind, self.open(kind, own), addressee(arrived), to, hop))
-            return pa.concat_tables(onward)
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for arrived in in_loads(batches, _RELAYED_AT_ONCE):
+                travelling = arrived["addresses"].is_valid()
+                yield from arrived.filter(pc.invert(travelling)).to_batches()
+                for kind in self.kinds:
+                    own = of_kinds(arrived.filter(travelling), kind)
+                    to = _unpacked(own["addresses"], own["size"].to_pylist(), _ADDRESS)["to"]
+                    yield from self.send(kind, self.open(kind, own), addressee(arrived), to, hop).to_batches()
 
         return parcels.groupBy("part").applyInArrow(relay, PARCEL)

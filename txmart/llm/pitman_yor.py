@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from txmart.llm.arrays import Ragged, totals
 from txmart.llm.frames import parts_for, stored
 from txmart.llm.lm_scoring import FREQUENT, WEIGHT, LanguageModel, in_units, pair_marks, token_pairs
-from txmart.llm.parcels import PARCEL, Post, addressee, of_kinds, records
+from txmart.llm.parcels import PARCEL, Post, addressee, in_loads, of_kinds, records
 from txmart.llm.seating import Process, uniforms
 from txmart.llm.words import chained
 from txmart.scratch import ScratchFolder, workspace
@@ -49,6 +49,7 @@ _KINDS = {
     "frequent": FREQUENT,
 }
 _COUNTED_AT_ONCE = 2**23
+_ADDED_AT_ONCE = 2**21
 # A word or pair may be replicated for scoring if it makes up at least this share of all tokens.
 _FREQUENT_SHARE = 2**-24
 
@@ -84,12 +85,15 @@ def fit_language_model(
     def step(parcels: DataFrame, function: Callable[..., list[pa.Table]], *arguments) -> DataFrame:
         return post.delivered(parcels).applyInArrow(lambda own: pa.concat_tables(function(own, *arguments)), PARCEL)
 
+    def lay_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pa.concat_tables(franchise.lay_tables(in_loads(batches, _ADDED_AT_ONCE))).to_batches()
+
     def only(parcels: DataFrame, *kinds: str) -> DataFrame:
         return parcels.where(F.col("kind").isin(*kinds))
 
     with workspace(spark) as counting:
         pairs = docs.select("text").mapInArrow(lambda batches: franchise.count_pairs(batches), PARCEL)
-        counted = stored(step(pairs, franchise.lay_tables), counting)
+        counted = stored(post.delivered(pairs).applyInArrow(lay_tables, PARCEL), counting)
         folder = ScratchFolder(spark, "seating")
         opening = only(counted, "census", "report", "seated")
         state, unknown = stored(step(opening, franchise.open_root), folder), []
@@ -145,12 +149,19 @@ class _Franchise:
                 pairs = records(_KINDS["pair"], count=counts, **spelled)
                 yield from self.post.send("pair", pairs, self.post.part_of_task(), self.post.part_of(keys)).to_batches()
 
-    def lay_tables(self, parcels: pa.Table) -> list[pa.Table]:
-        """Add up the counts of a part's dishes, seat them a first time, and tell the words."""
-        part, pairs = addressee(parcels), self.post.open("pair", parcels)
-        contexts, words = (pairs[name].copy().view(np.uint64) for name in ("context", "word"))
-        _, first, customers = _distinct(chained(contexts, words), pairs["count"].astype(np.int64))
-        keys, dishes = _with_slots("dish", contexts[first], words[first], customers)
+    def lay_tables(self, loads: Iterator[pa.Table]) -> list[pa.Table]:
+        """Add up the counts of a part's dishes, seat them a first time, and tell the words.
+
+        Every portion of the corpus sends a count of a common pair, so they are added up load by load.
+        """
+        contexts, words, customers = np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
+        for parcels in loads:
+            part, pairs = addressee(parcels), self.post.open("pair", parcels)
+            contexts = np.append(contexts, pairs["context"].view(np.uint64))
+            words = np.append(words, pairs["word"].view(np.uint64))
+            _, first, customers = _distinct(chained(contexts, words), np.append(customers, pairs["count"]))
+            contexts, words = contexts[first], words[first]
+        keys, dishes = _with_slots("dish", contexts, words, customers)
         tables = self.sampler.contexts.first_tables(dishes["customers"])
         several = dishes[dishes["customers"] > 1]
         contexts, words = keys[several["context"]], keys[several["word"]]
