@@ -80,6 +80,17 @@ def test_scores_depend_neither_on_the_parts_nor_on_what_is_broadcast(training, m
     assert counted(in_parts.score(training, most_broadcast=20)) == counted(model.score(training))
 
 
+def test_a_flood_of_text_that_training_never_saw_is_scored_alike_without_any_question(spark, training):
+    in_parts = fit_language_model(training, Sampler(burn_in=0, samples=1), part_bytes=6000)
+    flood = documents(spark, [(number, "w1 w1 never seen w0 w2") for number in range(100)])
+
+    def questions(most: int) -> int:
+        return sum(row.size for row in in_parts.questions(flood, 20, most).where("kind = 'question'").collect())
+
+    assert questions(2**40) >= 500 and questions(32) == 0
+    assert counted(in_parts.score(flood, 20, most_questions=32)) == counted(in_parts.score(flood, 20, 2**40))
+
+
 def test_counts_and_base_scores_of_odd_rows_are_those_of_brute_force(spark):
     learned, rows = odd_rows()[::2], [(doc_id, text) for doc_id, text in odd_rows() if doc_id != 9]
     counts = Counter(token for _, text in learned for token in tokens_of(text))

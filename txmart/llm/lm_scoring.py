@@ -2,8 +2,9 @@
 
 The model is a table of weights for words and for pairs of words, spread over parts by their hashes, and the log
 probability of a text is the sum of the weights of its words and pairs. The most frequent entries, a bounded
-number, are broadcast and added up where the text is read. Only the others are asked for at their parts, so however
-often a word, a passage or a whole document occurs in the training corpus, it doesn't overload a part.
+number, are broadcast and added up where the text is read, and so are those that only the scored corpus is full of.
+Only the others are asked for at their parts, so however often a word, a passage or a whole document occurs in
+either corpus, it doesn't overload a part.
 """
 
 import math
@@ -14,6 +15,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ _COUNT_UNIT = 2**-32
 
 _END = np.uint64(1)
 _DOCUMENT = np.dtype([("check", "<u4"), ("id", "<i8"), ("has_id", "?")])
+_ENTRY = ["key", "weight", "count"]
 _SUMS = ("copies", "tokens", "known", "log_counts", "weight")
 _KINDS = {
     "weight": WEIGHT,
@@ -39,6 +42,8 @@ _KINDS = {
     "sum": np.dtype([("document", f"S{_DOCUMENT.itemsize}"), *((name, "i8") for name in _SUMS)]),
 }
 _ASKED_AT_ONCE = 2**22
+# A key counts as being in demand once a sample of the scored corpus holds it so often.
+_SIGHTINGS = 32
 
 
 def token_pairs(texts: Ragged) -> tuple[np.ndarray, Ragged]:
@@ -70,16 +75,14 @@ class LanguageModel:
     words: int
     unknown: float
 
-    def score(self, docs: DataFrame, most_broadcast: int = 2**20) -> DataFrame:
+    def score(self, docs: DataFrame, most_broadcast: int = 2**20, most_questions: int = 2**18) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known`, `score` (log10 probability), `perplexity` and `base_score`.
 
         The base is a unigram model with add-one smoothing, for comparison. Known tokens occurred in training. A null
         text is its end alone. Each row gets a result, whether its doc_id is null, repeated or neither.
+        The two bounds are those of `questions`, and don't change the result.
         """
-        post = replace(self.post, kinds=_KINDS)
-        head = broadcast(docs.sparkSession, self._most_frequent(most_broadcast))
-        rows = ids_and_texts(docs).withColumn("check", F.xxhash64("doc_id", "text"))
-        asked = rows.mapInArrow(lambda batches: _ask(batches, head.value, post), PARCEL).union(self.weights)
+        post, asked = self._scoring_post, self.questions(docs, most_broadcast, most_questions).union(self.weights)
         sums = post.delivered(asked).applyInArrow(lambda parcels: _answer(parcels, post), PARCEL)
         schema = "doc_id long, tokens long, known long, log_counts long, weight long"
         added = post.delivered(sums).applyInArrow(lambda parcels: _add_up(parcels, post), schema)
@@ -94,15 +97,49 @@ class LanguageModel:
             F.pow(10.0, -score / tokens).alias("perplexity"),
         )
 
-    def _most_frequent(self, most: int) -> "_Weights":
+    def questions(self, docs: DataFrame, most_broadcast: int, most_questions: int) -> DataFrame:
+        """The parcels that scoring sends: each text's sums of broadcast weights, and a question for every other key.
+
+        Up to `most_broadcast` entries are broadcast for being frequent in training, and up to as many more because
+        they would be asked for over about `most_questions` times.
+        """
+        spark, post = docs.sparkSession, self._scoring_post
+        frequent = self._most_frequent(most_broadcast)
+        head = broadcast(spark, _Weights.of(frequent))
+        wanted = _in_demand(docs, head, most_questions).limit(most_broadcast).toArrow()
+        if len(wanted):
+            head = broadcast(spark, _Weights.of(frequent, self._looked_up(wanted)))
+        rows = ids_and_texts(docs).withColumn("check", F.xxhash64("doc_id", "text"))
+        return rows.mapInArrow(lambda batches: _ask(batches, head.value, post), PARCEL)
+
+    @property
+    def _scoring_post(self) -> Post:
+        return replace(self.post, kinds=_KINDS)
+
+    def _most_frequent(self, most: int) -> pa.Table:
         """At most so many entries: all from some level of frequency up."""
         entries = self.frequent.withColumn("level", F.floor(4 * F.log2("seen")))
         levels, count = [], 0
         for level, more in sorted(entries.groupBy("level").count().collect(), reverse=True):
             if (count := count + more) <= most:
                 levels.append(level)
-        table = entries.where(F.col("level").isin(levels)).select("key", "weight", "count").toArrow()
-        return _Weights(*(column.to_numpy() for column in table.columns))
+        return entries.where(F.col("level").isin(levels)).select(*_ENTRY).toArrow()
+
+    def _looked_up(self, wanted: pa.Table) -> pa.Table:
+        """The entries of some keys, with their marks, by one scan of the model. One that it lacks weighs nothing."""
+        post, keys, marks = self._scoring_post, wanted["key"].to_numpy(), wanted["mark"].to_numpy()
+        by_part = pd.DataFrame({"key": keys, "mark": marks.view(np.uint64)}, post.part_of(keys.view(np.uint64)))
+        shared = broadcast(self.weights.sparkSession, by_part.sort_index())
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place, part in enumerate(batch["part"].to_pylist()):
+                    if len(own := shared.value.loc[part:part]):
+                        held = pd.DataFrame(post.open("weight", pa.Table.from_batches([batch.slice(place, 1)])))
+                        yield pa.record_batch(dict(own.merge(held, on="mark")[_ENTRY].astype(np.int64)))
+
+        found = self.weights.mapInArrow(look_up, "key long, weight long, count long").toArrow()
+        return pa.concat_tables([found, pa.table([keys, np.zeros_like(keys), np.zeros_like(keys)], found.schema)])
 
 
 @dataclass(frozen=True)
@@ -113,12 +150,20 @@ class _Weights:
     weights: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, *entries: pa.Table) -> "_Weights":
+        return cls(*(column.to_numpy() for column in pa.concat_tables(entries).columns))
+
     @cached_property
     def _indexed(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
         keys, codes = np.unique(self.keys.view(np.uint64), return_inverse=True)
         weights, counts = (totals(codes, values, len(keys) + 1) for values in (self.weights, self.counts))
         return pd.Index(keys), weights, np.rint(np.log10(counts + 1) / _COUNT_UNIT).astype(np.int64)
 
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys are not here."""
+        return self._indexed[0].get_indexer(keys) < 0
+
     def sums(self, keys: Ragged, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each document the sums over those of its keys that are here, and which keys are not."""
         index, weights, log_counts = self._indexed
@@ -132,6 +177,32 @@ def _to_documents(sums: np.ndarray, sender: int, post: Post) -> pa.Table:
     return post.send("sum", sums, sender, post.part_of(sums["document"].copy().view(_DOCUMENT)["check"]))
 
 
+def _keys(texts: Ragged) -> Ragged:
+    """For each token of each text, the key of its word and then that of its pair."""
+    contexts, tokens = token_pairs(texts)
+    return Ragged(np.column_stack([tokens.values, chained(contexts, tokens.values)]).ravel(), 2 * tokens.bounds)
+
+
+def _marks(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The marks by which their parts know some of the `_keys`."""
+    return np.where(np.flatnonzero(chosen) & 1, pair_marks(keys[chosen]), keys[chosen])
+
+
+def _in_demand(docs: DataFrame, head: Broadcast, most_questions: int) -> DataFrame:
+    """The `key` and `mark` of what a sample shows would be asked for over so many times, the most wanted first."""
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in Ragged.of_bytes(batch["text"]).portions(_ASKED_AT_ONCE):
+                keys = _keys(texts).values
+                asked = head.value.lacks(keys)
+                yield pa.record_batch({"key": keys[asked].view(np.int64), "mark": _marks(keys, asked).view(np.int64)})
+
+    sample = docs.select("text").sample(min(_SIGHTINGS / most_questions, 1.0), seed=0)
+    counts = sample.mapInArrow(missing, "key long, mark long").groupBy("key", "mark").count()
+    return counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"), "key")
+
+
 def _ask(batches: Iterator[pa.RecordBatch], head: _Weights, post: Post) -> Iterator[pa.RecordBatch]:
     """Add up the broadcast weights of each text, and ask for the others."""
     sender = post.part_of_task()
@@ -140,12 +211,10 @@ def _ask(batches: Iterator[pa.RecordBatch], head: _Weights, post: Post) -> Itera
         waiting = records(_DOCUMENT, check=batch["check"].to_numpy(), **ids).view(_KINDS["sum"]["document"])
         for texts in Ragged.of_bytes(batch["text"]).portions(_ASKED_AT_ONCE):
             documents, waiting = np.split(waiting, [len(texts)])
-            contexts, tokens = token_pairs(texts)
-            keys = Ragged(np.column_stack([tokens.values, chained(contexts, tokens.values)]).ravel(), 2 * tokens.bounds)
+            keys = _keys(texts)
             sums, missing = head.sums(keys, documents)
-            sums["copies"], sums["tokens"] = 1, tokens.sizes
-            rest, is_pair = keys.where(missing), np.flatnonzero(missing) & 1
-            marks = np.where(is_pair, pair_marks(rest.values), rest.values)
+            sums["copies"], sums["tokens"] = 1, keys.sizes // 2
+            rest, marks = keys.where(missing), _marks(keys.values, missing)
             questions = records(_KINDS["question"], mark=marks, document=np.repeat(documents, rest.sizes))
             yield from post.send("question", questions, sender, post.part_of(rest.values)).to_batches()
             yield from _to_documents(sums, sender, post).to_batches()
