@@ -37,14 +37,17 @@ def test_every_prefix_has_the_librarys_count(texts):
     assert prefix_counts(*texts) == [[library_count(text[:end]) for end in range(len(text) + 1)] for text in texts]
 
 
-@settings(deadline=None, max_examples=400)
-@given(texts_of(AWKWARD + COMBINING) | st.text())
-def test_any_text_is_counted_exactly_wherever_no_combining_character_follows(text):
-    (counts,) = prefix_counts(text)
-    assert len(counts) == len(text) + 1
-    for end, following in enumerate(text + " "):
-        if unicodedata.category(following) not in ("Mn", "Mc", "Me", "Cn") and not "ᅠ" <= following <= "ᇿ":
-            assert counts[end] == library_count(text[:end])
+@settings(deadline=None, max_examples=1000)
+@given(texts_of(AWKWARD + COMBINING) | texts_of([*COMBINING, "'re", "'", "=", "\u0338", "international"]) | st.text())
+def test_any_text_is_counted_exactly_also_between_a_character_and_its_marks(text):
+    texts = text, unicodedata.normalize("NFD", text)
+    assert prefix_counts(*texts) == [[library_count(own[:end]) for end in range(len(own) + 1)] for own in texts]
+
+
+def test_endless_words_of_decomposed_letters_and_endless_marks_are_counted():
+    for text in (unicodedata.normalize("NFD", "việt각" * 3000), "e" + "\u0301\u0323" * 10_000):
+        (counts,) = prefix_counts(text)
+        assert all(counts[end] == library_count(text[:end]) for end in [*range(32), len(text)])
 
 
 def test_odd_rows_are_counted_whole(spark):

@@ -7,12 +7,15 @@ a prefix is the one token ending there that stays apart from the last token of t
 one more than that prefix's.
 """
 
+import copy
 import json
 import math
 import re
 import unicodedata
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +32,19 @@ _PLAIN_WORD = re.compile("([ \t\n\r]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _LATIN_LEAD_BYTE = 0xC3
 # What normalising treats as a whole: a run of white space, or a character with all that may combine with it.
 _UNIT = regex.compile(r"\s+|\S[\p{M}\u1160-\u11FF]*")
+# The most marks that Unicode's stream-safe format allows on one character. Each further one can reorder them all.
+_MOST_MARKS = 30
+# A character can change the split only so far back, the length of "'re" less one.
+_SPLIT_REACH = 2
 _MOST_VERDICTS = 2**19
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer: dict) -> DataFrame:
     """The documents with `prefix_tokens`, whose entry k is the number of tokens of the first k characters of `text`.
 
-    No begin or end tokens are counted, and a special token's string in a text is one token. A cut inside a run of
-    combining characters that NFC would alter counts as if the run were complete. A null text is empty and gives [0].
-    Every row is counted alone, and a column of that name is replaced.
+    No begin or end tokens are counted, and a special token's string in a text is one token. A cut after more than
+    30 marks on one character that NFC alters counts as if they were complete; all others, and the whole text, are
+    exact. A null text is empty and gives [0]. Every row is counted alone, and a column of that name is replaced.
     """
     counter = broadcast(docs.sparkSession, PrefixCounter(tokenizer))
     counts = text_function(lambda texts: counter.value.count(texts), "array<int>", PORTION_BYTES)
@@ -91,7 +98,13 @@ class WordCounter:
                     self._endings.setdefault(spelling[start:], [None, None])
                 self._endings[spelling][name.endswith(mark)] = token
         self._verdicts: dict[int, bool] = {}
-        self._word, self._last, self._inside, self._ended = b"", [0], [0], [0]
+        self._begin()
+
+    def fresh(self) -> "WordCounter":
+        """A counter with the same tables, to follow another word at the same time."""
+        other = copy.copy(self)
+        other._begin()
+        return other
 
     def counts(self, word: bytes) -> list[int]:
         """For each k, the tokens of the first k bytes taken as a whole word. Valid until the next call."""
@@ -100,6 +113,11 @@ class WordCounter:
             if byte != earlier:
                 break
             known += 1
+        return self.resumed(known, word[known:])
+
+    def resumed(self, known: int, more: bytes) -> list[int]:
+        """The `counts` of the first `known` bytes of the word before, followed by some more."""
+        word = self._word[:known] + more
         self._word, last, inside, ended, follows = word, self._last, self._inside, self._ended, self._follows
         del last[known + 1 :], inside[known + 1 :], ended[known + 1 :]
         for end in range(known + 1, len(word) + 1):
@@ -116,6 +134,9 @@ class WordCounter:
                     ended.append(inside[start] + 1)
         return ended
 
+    def _begin(self) -> None:
+        self._word, self._last, self._inside, self._ended = b"", [0], [0], [0]
+
     def _follows(self, left: int, right: int) -> bool:
         verdict = self._verdicts.get(pair := left * 1_000_003 + right)
         if verdict is None:
@@ -199,21 +220,49 @@ class PrefixCounter:
 
     def _ordinary(self, text: str) -> list[int]:
         """The counts of all prefixes of a text without special tokens."""
-        normal, counts = self._tokenizer.normalizer.normalize_str(text), [0]
-        for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+        normal, counts, starts = self._tokenizer.normalizer.normalize_str(text), [0], [0]
+        for start, end in self._word_spans(normal):
             before, within = counts[-1], self._words.counts(normal[start:end].encode())
             counts += [before] * (start + 1 - len(counts))
             counts += [before + within[size] for size in accumulate(len(char.encode()) for char in normal[start:end])]
+            starts.append(start)
         counts += counts[-1:] * (len(normal) + 1 - len(counts))
         if text.isascii() and len(text) == len(normal):
             return counts
-        return [counts[min(size, len(normal))] for size in self._normal_lengths(text)[:-1]] + counts[-1:]
+        lengths, unfinished = self._normal_prefixes(text)
+        of_text = [counts[min(size, len(normal))] for size in lengths[:-1]] + counts[-1:]
+        for end, count in zip(unfinished, self._with_tails(normal, starts, counts, unfinished.values()), strict=True):
+            of_text[end] = count
+        return of_text
+
+    def _word_spans(self, normal: str) -> list[tuple[int, int]]:
+        return [span for _, span in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _normal_lengths(self, text: str) -> list[int]:
-        """The length of each prefix once it is normalised."""
-        normalised, lengths = self._tokenizer.normalizer.normalize_str, [0]
+    def _normal_prefixes(self, text: str) -> tuple[list[int], dict[int, tuple[int, str]]]:
+        """The length of each prefix once it is normalised, and the prefixes that end in an unfinished character.
+
+        Normalised, such a one isn't a prefix of the normal text: it has some of that, and then a tail of its own.
+        """
+        normalised, lengths, unfinished = self._tokenizer.normalizer.normalize_str, [0], {}
         for unit in _UNIT.findall(text):
-            whole = unit.isspace() or not unicodedata.is_normalized("NFC", unit)
-            for piece in [unit] if whole else unit:
+            altered = not (unit.isspace() or unicodedata.is_normalized("NFC", unit))
+            for size in range(1, min(len(unit), _MOST_MARKS + 2) if altered else 0):
+                unfinished[len(lengths) - 1 + size] = lengths[-1], normalised(unit[:size])
+            for piece in [unit] if altered or unit.isspace() else unit:
                 lengths += [lengths[-1] + len(normalised(piece))] * len(piece)
-        return lengths
+        return lengths, unfinished
+
+    def _with_tails(
+        self, normal: str, starts: list[int], counts: list[int], cuts: Iterable[tuple[int, str]]
+    ) -> Iterator[int]:
+        """The count of a normal text up to each of some ascending places, with a tail. Only its end is split anew."""
+        for start, own in groupby(cuts, lambda cut: starts[bisect_right(starts, max(cut[0] - _SPLIT_REACH, 0)) - 1]):
+            word, passed, known = self._words.fresh(), start, 0
+            for place, tail in own:
+                # A split that begins this far inside a word can't take an apostrophe for a contraction.
+                near = max(start, place - 3 * _SPLIT_REACH)
+                settled, rest = normal[passed:near].encode(), normal[near:place] + tail
+                first, *others = [rest[low:high].encode() for low, high in self._word_spans(rest)] or [b""]
+                following = sum(self._words.counts(other)[-1] for other in others)
+                yield counts[start] + word.resumed(known, settled + first)[-1] + following
+                passed, known = near, known + len(settled)
