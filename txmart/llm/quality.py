@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from txmart.llm.arrays import Ragged, changes
 from txmart.llm.common_words import STOP_WORDS
-from txmart.llm.frames import stored, text_function
+from txmart.llm.frames import ids_and_texts, stored, text_function
 from txmart.llm.words import Words, among, ngram_hashes, word_hashes
+from txmart.operators.joins import possibly_matching
 from txmart.session import tasks_for
 
 # Classes of bytes whose shares of a text are statistics; all other visible ASCII characters form one more.
@@ -110,11 +111,14 @@ def fit_quality(
     """Learn from all documents for which `labels` has a `quality` of 0 or 1, with `size` Fourier features.
 
     Several labels of one doc_id are averaged and apply to each of its rows. Null labels and ids are passed over.
-    With nothing to learn from, every text scores 0.5 and so is accepted.
+    With nothing to learn from, every text scores 0.5 and so is accepted. No text is shuffled, and a Bloom filter
+    spares the measuring of most that have no label.
     """
-    targets = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("target")).dropna()
+    targets = labels.selectExpr("bigint(doc_id) AS doc_id", "double(quality) AS target")
+    targets = stored(targets.groupBy("doc_id").agg(F.avg("target").alias("target")).dropna())
     measure = text_function(lambda texts: _as_lists(document_statistics(texts)), "array<double>")
-    measured = docs.select("doc_id", measure("text").alias("statistics")).join(stored(targets), "doc_id")
+    labelled = possibly_matching(ids_and_texts(docs), targets.select("doc_id"))
+    measured = labelled.select("doc_id", measure("text").alias("statistics")).join(targets, "doc_id")
     examples = stored(measured.selectExpr("statistics", "target", f"pmod(xxhash64(doc_id), {folds}) AS fold"))
     if examples.isEmpty():
         return QualityModel()
