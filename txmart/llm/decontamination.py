@@ -1,20 +1,24 @@
 """Finding and removing benchmark text in training documents.
 
 The word n-grams of the benchmark, its *windows*, are broadcast as a hash set. Each task slides over the words of
-its documents, and verifies every hit word by word. The documents are never shuffled.
+its documents, and verifies every hit word by word. With a benchmark that fits one broadcast, nothing is shuffled.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txmart.functions import named
 from txmart.llm.arrays import Ragged, bounds_of, changes, covered, ranges, struct_array, united
 from txmart.llm.frames import broadcast, fields, ids_and_texts, parts_for, stored, text_function, unwrapped, wrapped
 from txmart.llm.words import Words, ngram_hashes, ngram_starts, run_hashes
-from txmart.scratch import ScratchFolder
+from txmart.operators.joins import lookup
+from txmart.scratch import workspace
 
 _HITS = "struct<n_words: long, hit_words: array<long>, items: array<string>>"
 _SIEVE_BITS = 23
@@ -26,7 +30,7 @@ class Rule:
 
     A document is contaminated if at least one in `one_in` of its words lies in an occurrence of a window.
     A benchmark of more than `broadcast_bytes` is dealt into shares of that size, and the documents are
-    scanned once for each.
+    scanned once for each; only the hits are kept between the scans.
     """
 
     window: int = 13
@@ -65,15 +69,13 @@ def _with_hits(rows: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
         windows = broadcast(rows.sparkSession, _WindowSet.of(table, rule.window))
         return fields(text_function(lambda texts: windows.value.scan(texts), _HITS)("text"))
 
-    found, folder = rows.select("*", hits(0)), None
-    for share in range(1, shares):
-        # Stored between scans, so that an executor needs one share at a time.
-        previous, folder = folder, ScratchFolder(rows.sparkSession, "hits")
-        found = stored(found, folder).select("*", hits(share).alias("n_again", "more_words", "more_items"))
-        merged = "array_union(hit_words, more_words) AS hit_words", "array_union(items, more_items) AS items"
+    found = rows.select("*", hits(0))
+    if shares > 1:
+        digest = F.sha2("text", 256).alias("digest")
+        further = _hits_by_digest(rows.select(digest, "text"), map(hits, range(1, shares)))
+        found = lookup(found.select("*", digest), further, ["digest"], ["doc_id"], count_in=rows.select(digest))
+        merged = (f"array_union({name}, coalesce(more_{name}, array())) AS {name}" for name in ("hit_words", "items"))
         found = found.selectExpr(*rows.columns, "n_words", *merged)
-        if previous:
-            previous.discard()
     return found.withColumns(
         {
             "hit_words": F.sort_array("hit_words"),
@@ -83,6 +85,15 @@ def _with_hits(rows: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def _hits_by_digest(texts: DataFrame, scans: Iterable[Column]) -> DataFrame:
+    """One row for each distinct text in which some scans find anything. They run in turn, each with its broadcast."""
+    with workspace(texts.sparkSession) as folder:
+        hit = (texts.select("digest", scan).where("size(hit_words) > 0").dropDuplicates(["digest"]) for scan in scans)
+        by_text = reduce(DataFrame.union, [stored(rows, folder) for rows in hit]).groupBy("digest")
+        merged = named(more_hit_words="flatten(collect_list(hit_words))", more_items="flatten(collect_list(items))")
+        return stored(by_text.agg(*merged))
+
+
 @dataclass(frozen=True)
 class _WindowSet:
     """The distinct windows of some items by ascending hash, each a stretch of the items' word `codes`."""
