@@ -11,7 +11,7 @@ from tests.llm.corpus import counted, documents, odd_rows, prose
 from txmart.llm import queries
 from txmart.llm.arrays import Ragged
 from txmart.llm.quality import FourierFeatures, fit_quality, isotonic
-from txmart.llm.toxicity import Evidence, fit_chain, fit_toxicity
+from txmart.llm.toxicity import Evidence, fit_chain, fit_toxicity, screen_cues
 
 # Invented words that stand for abuse.
 INSULTS, THREATS = ["grobnik", "grobniks", "snarfle"], ["zappity", "whomp"]
@@ -88,10 +88,23 @@ def test_each_category_is_predicted_for_unseen_comments(spark):
 def test_a_later_category_learns_from_predictions_and_not_from_the_earlier_labels():
     labels = np.random.default_rng(3).integers(2, size=400).astype(float)
     no_cues = Evidence(Ragged(np.empty(0, np.int16), np.zeros(401, np.int64)), np.empty(0), np.zeros(400))
-    _, second = fit_chain(no_cues, 0, np.column_stack([labels, labels]), folds=4, penalty=0.5)
+    screened, fold = np.empty((5, 0), bool), np.arange(400) % 4
+    _, second = fit_chain(no_cues, screened, np.column_stack([labels, labels]), fold, penalty=0.5)
     assert second.weights[0] < 0.1
 
 
+def test_the_cues_screened_without_a_fold_do_not_depend_on_its_labels(spark):
+    def best_cues(flipped_fold: int | None) -> list[set[int]]:
+        comments = [(*comment(seed), seed % 3) for seed in range(150)]
+        rows = [(text, marks[-1] ^ (fold == flipped_fold), fold) for text, marks, fold in comments]
+        cues, screened = screen_cues(frame(spark, "text string, toxic long, fold int", rows), most=40, folds=3)
+        return [set(cues[own].tolist()) for own in screened]
+
+    honest, flipped = best_cues(None), best_cues(1)
+    assert [len(own) for own in honest] == [40] * 4
+    assert [one == other for one, other in zip(honest, flipped, strict=True)] == [False, True, False, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     chain = fit_toxicity(documents(spark, []), frame(spark, TOXIC_LABELS, []), CATEGORIES)
     assert all(max(scores) < 0.1 for (scores,) in documents(spark, odd_rows()).select(chain.scores()).collect())

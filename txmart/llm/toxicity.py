@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txmart.llm.arrays import Ragged, changes, struct_array, totals
+from txmart.llm.arrays import Ragged, changes, struct_array
 from txmart.llm.frames import fields, stored, text_function
 from txmart.llm.words import Words, among, mix
+from txmart.operators.projection import union_all
 
 # The lengths in bytes of the word beginnings that stand for all inflections of a word.
 _STEMS = range(4, 10)
@@ -24,6 +25,7 @@ _STEMS = range(4, 10)
 _TELLING = 10.83
 _STEPS = 150
 _USUAL_BYTES = 1500
+_CUE_COUNTS = "cue long, fold long, holding long, toxic long"
 
 
 def text_cues(texts: Ragged) -> Ragged:
@@ -138,35 +140,48 @@ def fit_toxicity(
     """Learn the 0/1 columns `categories` of `labels`, in that order, for the documents with their doc_id.
 
     At most `most_examples` documents are learned from, picked by a hash of their id. The cluster finds the
-    `most_cues` cues that go best with any category, and only their counts in each example are collected.
+    `most_cues` cues that go best with any category, by all examples and without each of the `folds`, and only their
+    counts in each example are collected.
 
     Of several labels of one doc_id the greatest counts, and of several texts the least. A null label leaves the
     document out of that category alone, and a null doc_id out of all. A category without labels is improbable
     for every text.
     """
-    if most_cues >= 2**15:
-        raise ValueError("there can be at most 32767 cues")
+    if most_cues * (folds + 1) >= 2**15:
+        raise ValueError("the folds and the final model can have at most 32767 cues between them")
     marks = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("marks")
     known = labels.groupBy("doc_id").agg(marks).where("doc_id IS NOT NULL AND array_max(marks) IS NOT NULL")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = stored(examples.groupBy("doc_id", "marks").agg(F.min("text").alias("text")))
-    cues = _best_cues(examples.selectExpr("text", "bigint(array_max(marks)) AS toxic"), most_cues)
+    examples = examples.groupBy("doc_id", "marks").agg(F.min("text").alias("text"))
+    # With the folds apart, a cue is seldom counted for more than one of them at a time.
+    examples = stored(examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds))).sortWithinPartitions("fold"))
+    cues, screened = screen_cues(examples.withColumn("toxic", F.array_max("marks").cast("long")), most_cues, folds)
     evidence, table = Evidence.collected(examples, cues)
     targets = table["marks"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    return ToxicityChain(tuple(categories), cues, fit_chain(evidence, len(cues), targets, folds, penalty))
+    links = fit_chain(evidence, screened, targets, table["fold"].to_numpy(), penalty)
+    return ToxicityChain(tuple(categories), cues, links)
 
 
-def fit_chain(evidence: Evidence, cues: int, targets: np.ndarray, folds: int, penalty: float) -> list[Link]:
-    """A model for each column of `targets`, where NaN is unknown, fed by out-of-fold predictions of those before."""
-    links, earlier, fold = [], np.empty((len(targets), 0)), np.arange(len(targets)) % folds
+def fit_chain(
+    evidence: Evidence, screened: np.ndarray, targets: np.ndarray, fold: np.ndarray, penalty: float
+) -> list[Link]:
+    """A model for each column of `targets`, where NaN is unknown, fed by out-of-fold predictions of those before.
+
+    `screened` is that of `screen_cues`, so not even the choice of a model's cues depends on the rows it predicts.
+    """
+
+    def fitted_without(own: int, labels: np.ndarray) -> Link:
+        used = ~np.isnan(labels) & (fold != own)
+        return Link.fitted(evidence.only(screened[own]), screened.shape[1], earlier, labels, used, penalty)
+
+    links, earlier, folds = [], np.empty((len(targets), 0)), len(screened) - 1
     for labels in targets.T:
-        known, unseen = ~np.isnan(labels), np.empty(len(labels))
-        links.append(Link.fitted(evidence, cues, earlier, labels, known, penalty))
+        links.append(fitted_without(folds, labels))
         if len(links) < targets.shape[1]:
+            unseen = np.empty(len(labels))
             for own in range(folds):
-                blind = Link.fitted(evidence, cues, earlier, labels, known & (fold != own), penalty)
-                unseen[fold == own] = blind.probabilities(evidence, earlier)[fold == own]
+                unseen[fold == own] = fitted_without(own, labels).probabilities(evidence, earlier)[fold == own]
             earlier = np.column_stack([earlier, unseen])
     return links
 
@@ -180,28 +195,48 @@ def _association(toxic: np.ndarray, holding: np.ndarray, all_toxic: float, total
     return statistic * (seen[0] > expected[0])
 
 
-def _best_cues(examples: DataFrame, most: int) -> np.ndarray:
-    """The cues that go most strongly with toxic examples, ascending."""
-    total, all_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch["toxic"].to_numpy()
-            for texts in Ragged.of_bytes(batch["text"]).portions(2**21):
-                own = text_cues(texts)
-                cues, codes = np.unique(own.values.view(np.int64), return_inverse=True)
-                pairs = np.sort(codes * len(texts) + own.rows())
-                codes, rows = np.divmod(pairs[changes(pairs)], len(texts))
-                counts = {"holding": np.bincount(codes), "toxic": totals(codes, toxic[rows], len(cues))}
-                yield pa.record_batch({"cue": cues, **counts})
-                toxic = toxic[len(texts) :]
-
-    @F.arrow_udf("double")
-    def strength(toxic: pa.Array, holding: pa.Array) -> pa.Array:
-        return pa.array(_association(toxic.to_numpy(), holding.to_numpy(), all_toxic, total))
-
-    counts = examples.mapInArrow(counted, "cue long, holding long, toxic long").groupBy("cue")
-    counts = counts.agg(F.sum("holding").alias("holding"), F.sum("toxic").alias("toxic")).where("toxic > 1")
-    ranked = counts.select("cue", strength("toxic", "holding").alias("strength")).orderBy(F.desc("strength"), "cue")
-    best = [row.cue for row in ranked.take(most) if row.strength > 0]
-    return np.sort(np.array(best, np.int64).view(np.uint64))
+def screen_cues(examples: DataFrame, most: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that go most strongly with toxic examples, ascending, from rows of `text`, `toxic` and `fold`.
+
+    The second result has a row for each fold, and a last for none, that marks the `most` which are best without it.
+    """
+    sizes = np.zeros((folds + 1, 2), np.int64)
+    for fold, *counts in examples.groupBy("fold").agg(F.sum("toxic"), F.count("*")).collect():
+        sizes[fold] = counts
+    without = [
+        F.expr(f"sum(if(fold = {own}, 0, {name})) AS {name}_{own}")
+        for own in range(folds + 1)
+        for name in ("toxic", "holding")
+    ]
+    counted = examples.select("text", "toxic", "fold").mapInArrow(lambda rows: _count_cues(rows, folds), _CUE_COUNTS)
+    counts = stored(counted.groupBy("cue").agg(*without).where(f"toxic_{folds} > 1"))
+
+    def best_without(own: int) -> DataFrame:
+        @F.arrow_udf("double")
+        def strength(toxic: pa.Array, holding: pa.Array) -> pa.Array:
+            return pa.array(_association(toxic.to_numpy(), holding.to_numpy(), *(sizes.sum(axis=0) - sizes[own])))
+
+        rated = counts.where(f"toxic_{own} > 1").withColumn("strength", strength(f"toxic_{own}", f"holding_{own}"))
+        best = rated.orderBy(F.desc("strength"), "cue").limit(most)
+        return best.where("strength > 0").selectExpr("cue", f"{own} AS left_out")
+
+    best, left_out = (column.to_numpy() for column in union_all(map(best_without, range(folds + 1))).toArrow().columns)
+    cues, places = np.unique(best.view(np.uint64), return_inverse=True)
+    screened = np.zeros((folds + 1, len(cues)), bool)
+    screened[left_out, places] = True
+    return cues, screened
+
+
+def _count_cues(batches: Iterator[pa.RecordBatch], folds: int) -> Iterator[pa.RecordBatch]:
+    """For some megabytes of examples at a time, how many of each fold hold each cue, and how many toxic ones."""
+    for batch in batches:
+        for texts in Ragged.of_bytes(batch["text"]).portions(2**21):
+            own, toxic, fold = text_cues(texts), batch["toxic"].to_numpy(), batch["fold"].to_numpy()
+            cues, codes = np.unique(own.values.view(np.int64), return_inverse=True)
+            pairs = np.sort((codes * folds + fold[own.rows()]) * len(texts) + own.rows())
+            cells, rows = np.divmod(pairs[changes(pairs)], len(texts))
+            holders = Ragged(rows, np.append(np.flatnonzero(changes(cells)), len(rows)))
+            codes, folded = np.divmod(cells[holders.bounds[:-1]], folds)
+            counts = {"holding": holders.sizes, "toxic": holders.sums(toxic[rows])}
+            yield pa.record_batch({"cue": cues[codes], "fold": folded, **counts})
+            batch = batch.slice(len(texts))
