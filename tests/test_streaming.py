@@ -104,6 +104,14 @@ def test_a_late_payment_joins_two_sessions(warehouse, topic):
     assert_same_rows(warehouse.read("user_sessions"), [("ann", minutes(0), minutes(60), 3, 2, Decimal(20))])
 
 
+def test_a_session_ends_only_after_more_than_its_gap_whatever_its_categories(warehouse, topic):
+    times = 0, 1, 29, 59, 89.001, 89.001, 119
+    topic.send(*[payload(str(n), timestamp=minutes(time), category=f"kind {n % 3}") for n, time in enumerate(times)])
+    run(topic.messages, warehouse, sessions.monitor_sessions)
+    expected = [("ann", minutes(0), minutes(59), 4, 3, 40), ("ann", minutes(89.001), minutes(119), 3, 3, 30)]
+    assert_same_rows(warehouse.read("user_sessions"), expected)
+
+
 def test_a_late_payment_raises_an_alert_on_one_stored_before(warehouse, topic):
     topic.send(*[payload(f"at {minute}", timestamp=minutes(minute)) for minute in (8, 12, 15)])
     run(topic.messages, warehouse, velocity.monitor_velocity)

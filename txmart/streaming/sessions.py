@@ -42,13 +42,24 @@ def _within_reach(stored: Table, payments: DataFrame) -> DataFrame:
     return with_columns(of_users.where(f"session_end + {_GAP} >= since").drop("since"), is_stored="true")
 
 
+def _session_bounds(parts: DataFrame) -> DataFrame:
+    """For each user and slot in which parts begin, the `first_at` and `last_at` of the session that they belong to.
+
+    A task sorts one narrow row per slot of a user, 48 a day at most, however many payments and categories they have.
+    """
+    spans = parts.groupBy("user_id", "slot").agg(*named(begins="min(session_start)", ends="max(session_end)"))
+    in_turn = "PARTITION BY user_id ORDER BY begins"
+    active_until = f"max(ends) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opened = with_columns(spans, opening=f"if(begins <= {active_until} + {_GAP}, NULL, begins)")
+    started = with_columns(opened, first_at=f"max(opening) OVER ({in_turn})")
+    last_at = "max(ends) OVER (PARTITION BY user_id, first_at) AS last_at"
+    return started.selectExpr("user_id", "slot", "first_at", last_at)
+
+
 def _chained(parts: DataFrame) -> DataFrame:
     """The parts of the sessions that some parts form together, and the removal of each stored one that was absorbed."""
-    in_turn = "PARTITION BY user_id ORDER BY session_start"
-    active_until = f"max(session_end) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opened = with_columns(parts, opening=f"if(session_start <= {active_until} + {_GAP}, NULL, session_start)")
-    started = with_columns(opened, first_at=f"max(opening) OVER ({in_turn})")
-    ended = with_columns(started, last_at="max(session_end) OVER (PARTITION BY user_id, first_at)")
+    slotted = parts.withColumn("slot", slot_start("session_start", SESSION_GAP))
+    ended = slotted.join(_session_bounds(slotted), ["user_id", "slot"])
     in_new_and_old_session = ended.selectExpr(
         "user_id",
         "category",
@@ -85,7 +96,7 @@ def monitor_sessions(warehouse: Warehouse, every: timedelta | None = CONTINUOUSL
         if stored_parts.exists():
             parts = parts.unionByName(_within_reach(stored_parts, payments))
         with workspace(warehouse.spark) as scratch:
-            changes = scratch.store(_chained(parts))
+            changes = scratch.store(_chained(scratch.store(parts)))
             # The parts go last: until they are written, a batch that is run again finds the same changes.
             sessions.upsert(_sessions(changes), label)
             stored_parts.upsert(changes, label)
