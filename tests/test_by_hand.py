@@ -230,3 +230,59 @@ def test_the_channels_agree_on_a_time_to_the_second(spark):
     streamed = payment("a", "9.50", tx_timestamp=at("2025-06-01 12:00:00.9"), category=None)
     duplicates = model_checks.cross_channel_duplicates(staged(spark, [payment("a")], [streamed]))
     assert_same_rows(duplicates.select("amount_gap", "differing_fields"), [(Decimal("0.50"), "amount,category")])
+
+
+def test_a_stranger_decides_a_merchants_category_but_is_not_counted(spark):
+    profiles = frame(spark, "user_id string, risk_profile string", [("ann", "moderate"), ("bo", None)])
+    rows = [payment("1", category="rent"), payment("2", user_id="stranger", category="dining")]
+    rows += [payment("3", merchant="Rail", category="travel"), payment("4", user_id="bo"), payment("5", merchant=None)]
+    expected = [("moderate", "dining", 1, 0.5, 0.75), ("moderate", "travel", 1, 0.5, 1.5)]
+    expected += [(None, "dining", 1, 1.0, 1.5)]
+    assert_same_rows(risk.risk_by_category(staged(spark, rows), profiles), expected)
+
+
+def test_only_the_month_with_over_a_hundred_large_payments_is_a_high_risk(spark, users):
+    months = {"01-31 23:59:59": 101, "02-01": 100, None: 3}
+    rows = [paid(f"{day} {n}", "ann", day, "rent", "501.00") for day, count in months.items() for n in range(count)]
+    states = risk.high_risk_geography(staged(spark, rows), users).drop("region")
+    assert_same_rows(states, [("OR", 201, 101, 1, 50601, 101 / 201)])
+
+
+def test_blanks_are_incomplete_and_an_empty_table_passes_without_a_share(spark):
+    rows = frame(spark, "name string, age int", [("a", 0), ("", 1), ("  ", 2), (None, 3)])
+    expected = [("some", "name", 4, 1, 2, 0.25, False), ("some", "age", 4, 0, 0, 1.0, True)]
+    expected += [("none", "age", 0, 0, 0, None, True)]
+    assert_same_rows(raw_checks.completeness({"some": rows, "none": rows.select("age").limit(0)}), expected)
+
+
+def test_an_id_in_capitals_is_unregistered_and_points_to_the_user_who_never_paid(spark, users):
+    payments = staged(spark, [payment("1"), payment("2", user_id=None)], [payment("3", user_id="BO")])
+    expected = [("BO", "unregistered", 0, 1, "bo"), *((idle, "no_transactions", 0, 0, None) for idle in ("bo", "cy"))]
+    assert_same_rows(model_checks.unmatched_users(payments, users), expected)
+
+
+def test_a_correction_that_is_taken_back_is_listed_and_a_reload_is_not(spark):
+    loads = [("10.00", "2025-07-01"), (None, "2025-07-02"), (None, "2025-07-03"), ("10.00", "2025-07-04")]
+    raw = frame(spark, schemas.RAW_BATCH, [payment("a", amount, ingested_at=at(time)) for amount, time in loads])
+    changed = model_checks.corrections(raw, frame(spark, schemas.RAW_STREAM, []))
+    assert_same_rows(changed, [(rules.BATCH, "a", at("2025-07-02"), at("2025-07-04"), "amount", None, 10)])
+
+
+def test_a_corrected_row_leaves_its_file_and_an_undated_one_misses_the_daily_fact(spark):
+    rows = [payment("a", source_file="first.csv"), payment("b", "5.00", source_file="first.csv", tx_timestamp=None)]
+    rows += [payment("a", "7.00", source_file="fix.csv", ingested_at=at("2025-08-01"))]
+    copies = frame(spark, schemas.RAW_STREAM, [payment("c"), payment("c")])
+    assert_same_rows(
+        raw_checks.reconciliation(frame(spark, schemas.RAW_BATCH, rows), copies),
+        [
+            (rules.BATCH, "first.csv", 2, 1, 1, 0, 15, 5, 0),
+            (rules.BATCH, "fix.csv", 1, 1, 0, 1, 7, 7, 7),
+            (rules.STREAM, None, 2, 1, 1, 1, 20, 10, 10),
+        ],
+    )
+
+
+def test_a_strangers_last_second_counts_in_its_hour_without_a_region(transactions, users):
+    hours = trends.volume_by_hour(transactions, users)
+    assert hours.count() == 5
+    assert_same_rows(hours.where("region IS NULL"), [(at("2025-01-31 23:00"), None, 1, 1, None)])
