@@ -1,17 +1,20 @@
 """The quality and toxicity classifiers, judged on documents whose labels they didn't see."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.llm.corpus import counted, documents, odd_rows, prose
+from tests.llm.corpus import counted, documents, edited, odd_rows, prose
 from txmart.llm import queries
 from txmart.llm.arrays import Ragged
 from txmart.llm.quality import FourierFeatures, fit_quality, isotonic
-from txmart.llm.toxicity import Evidence, fit_chain, fit_toxicity, screen_cues
+from txmart.llm.toxicity import Evidence, SpilledEvidence, fit_chain, fit_toxicity, screen_cues, text_cues
 
 # Invented words that stand for abuse.
 INSULTS, THREATS = ["grobnik", "grobniks", "snarfle"], ["zappity", "whomp"]
@@ -31,6 +34,29 @@ def comment(seed: int) -> tuple[str, tuple[int, int, int]]:
     return " ".join([prose(seed, 40), *rude]), (insult, threat, insult | threat)
 
 
+def as_texts(*texts: str) -> Ragged:
+    return Ragged.of_bytes(pa.array(texts))
+
+
+def cues_of(text: str) -> set[int]:
+    return set(text_cues(as_texts(text)).values.tolist())
+
+
+def telling_cues(rows: list[tuple[str, int]]) -> set[int]:
+    """The cues that toxic texts hold more often than others, by a G-test at one in a thousand."""
+    sizes = Counter(toxic for _, toxic in rows)
+    holding = Counter((cue, toxic) for text, toxic in rows for cue in cues_of(text))
+
+    def is_telling(cue: int) -> bool:
+        held = [holding[cue, toxic] for toxic in (0, 1)]
+        table = [held, [sizes[toxic] - held[toxic] for toxic in (0, 1)]]
+        cells = [(line[toxic], sum(line) * sizes[toxic] / len(rows)) for line in table for toxic in (0, 1)]
+        statistic = 2 * sum(seen * math.log(seen / expected) for seen, expected in cells if seen)
+        return held[1] * sizes[0] > held[0] * sizes[1] and statistic >= 10.83
+
+    return {cue for cue, _ in holding if is_telling(cue)}
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(20, 6))
     columns = FourierFeatures.drawn(np.zeros(6), np.ones(6), 20_000, seed=0)(points)[:, :-1]
@@ -97,14 +123,71 @@ def test_the_cues_screened_without_a_fold_do_not_depend_on_its_labels(spark):
     def best_cues(flipped_fold: int | None) -> list[set[int]]:
         comments = [(*comment(seed), seed % 3) for seed in range(150)]
         rows = [(text, marks[-1] ^ (fold == flipped_fold), fold) for text, marks, fold in comments]
-        cues, screened = screen_cues(frame(spark, "text string, toxic long, fold int", rows), most=40, folds=3)
-        return [set(cues[own].tolist()) for own in screened]
+        cues, screened = screen_cues(frame(spark, "text string, toxic long, fold int", rows), folds=3)
+        found = [set(cues[own].tolist()) for own in screened]
+        assert found == [telling_cues([row[:2] for row in rows if row[2] != own]) for own in range(4)]
+        return found
 
     honest, flipped = best_cues(None), best_cues(1)
-    assert [len(own) for own in honest] == [40] * 4
+    assert all(honest)
     assert [one == other for one, other in zip(honest, flipped, strict=True)] == [False, True, False, False]
 
 
+def test_hundreds_of_copies_of_a_long_toxic_text_count_as_one(spark):
+    def fitted(rows: list[tuple[int, str, tuple]]):
+        labels = frame(spark, TOXIC_LABELS, [(doc_id, *marks) for doc_id, _, marks in rows])
+        return fit_toxicity(documents(spark, [row[:2] for row in rows]), labels, CATEGORIES, most_examples=601)
+
+    rant = prose(2, 4000)
+    originals = [*((seed, *comment(seed)) for seed in range(100, 700)), (1000, f"{rant} snarfle", (1, 0, 1))]
+    copies = [(seed, f"{edited(rant, seed, seed % 2 * 5)} snarfle", (1, 0, 1)) for seed in range(1001, 1301)]
+    flooded = fitted(originals + copies)
+    texts, expected = zip(*map(comment, range(700, 900)))
+    scores = flooded.probabilities(as_texts(*texts))
+    assert np.count_nonzero((scores >= 0.5) != expected) == 0
+    assert scores == pytest.approx(fitted(originals).probabilities(as_texts(*texts)))
+
+
+def test_a_near_copy_with_other_labels_is_an_example_of_its_own(spark):
+    rows = [(2 * seed + rude, prose(seed) + " snarfle" * rude) for seed in range(40) for rude in (0, 1)]
+    labels = frame(spark, "doc_id long, toxic int", [(doc_id, doc_id % 2) for doc_id, _ in rows])
+    chain = fit_toxicity(documents(spark, rows), labels, ["toxic"])
+    clean, rude = chain.probabilities(as_texts(prose(50), f"{prose(50)} snarfle")).ravel()
+    assert clean < 0.1 and rude > 0.9
+
+
+def test_every_telling_cue_is_kept_however_many_they_are(spark):
+    rant = " ".join(f"w{number}" for number in range(70_000))
+    rows = [(rant if seed < 9 else prose(seed), int(seed < 9), seed % 3) for seed in range(60)]
+    cues, screened = screen_cues(frame(spark, "text string, toxic long, fold int", rows), folds=3)
+    assert set(cues.tolist()) == cues_of(rant) and screened.all()
+
+
+def test_evidence_tells_apart_more_cues_than_sixteen_bits_can():
+    rant = " ".join(f"w{number}" for number in range(70_000))
+    cues = np.array(sorted(cues_of(rant)), np.uint64)
+    places = Evidence.of(as_texts(rant, "", rant), cues).cues
+    assert places.sizes.tolist() == [len(cues), 0, len(cues)] and np.array_equal(places[2], np.arange(len(cues)))
+
+
+def test_a_cue_that_is_telling_of_one_category_alone_is_kept(spark):
+    rows = [("whomp", 1, 1)] * 4 + [("whomp", 0, None)] * 200 + [("snarfle", 1, 0)] * 30 + [("hello", 0, 0)] * 30
+    examples = frame(spark, "text string, toxic int, threat int", rows).withColumn("fold", F.lit(0))
+    cues, _ = screen_cues(examples, folds=2, labels=["toxic", "threat"])
+    assert set(cues.tolist()) == cues_of("whomp snarfle")
+
+
+def test_evidence_in_parts_gives_the_models_that_it_gives_whole(tmp_path):
+    texts, marks = zip(*map(comment, range(300)))
+    cues, spilled = np.array(sorted(cues_of(" ".join(texts))), np.uint64), SpilledEvidence(str(tmp_path))
+    for start in range(0, 300, 70):
+        spilled.add(Evidence.of(as_texts(*texts[start : start + 70]), cues))
+    given = np.ones((5, len(cues)), bool), np.array(marks, float), np.arange(300) % 4, 0.5
+    whole = fit_chain(Evidence.of(as_texts(*texts), cues), *given)
+    for one, other in zip(fit_chain(spilled, *given), whole, strict=True):
+        assert one.weights.max() > 0.5 and one.weights == pytest.approx(other.weights, abs=0.01)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     chain = fit_toxicity(documents(spark, []), frame(spark, TOXIC_LABELS, []), CATEGORIES)
     assert all(max(scores) < 0.1 for (scores,) in documents(spark, odd_rows()).select(chain.scores()).collect())

@@ -80,6 +80,19 @@ def one_of_each_class(docs: DataFrame, similarity: Similarity, block_bytes: int
     return unwrapped(leading.withColumn("place", place).where("place = 1"))
 
 
+def class_ids(docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The `doc_id` and `class_id` of `similarity_classes`, without the cost of counting links."""
+    rows = _identified(docs.select("doc_id", "text"))
+    join = _Candidates.of(rows, similarity, block_bytes)
+    followers = _followers(join.verified(join.visits_along_trees()))
+    followers = _followers(followers.union(join.verified(join.visits_between_classes(followers)).drop("links")))
+    classes = join.texts.join(followers, _NODE, "left").where("copies > 1 OR root_id IS NOT NULL")
+    classes = stored(classes.selectExpr("digest", "coalesce(root_id, id) AS least"))
+    return lookup(rows.drop("text"), classes, ["digest"], ["id"]).selectExpr(
+        "doc_id", f"nullif(coalesce(least, id), {_LAST_ID}) AS class_id"
+    )
+
+
 def _identified(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "*",

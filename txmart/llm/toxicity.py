@@ -7,17 +7,20 @@ so no choice of harmless words can make up for a toxic one.
 """
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from tempfile import TemporaryDirectory
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txmart.llm.arrays import Ragged, changes, struct_array
+from txmart.llm.arrays import Ragged, changes, portions, ranges, struct_array
 from txmart.llm.frames import fields, stored, text_function
+from txmart.llm.minhash import NgramSimilarity
+from txmart.llm.similarity_join import class_ids
 from txmart.llm.words import Words, among, mix
-from txmart.operators.projection import union_all
 
 # The lengths in bytes of the word beginnings that stand for all inflections of a word.
 _STEMS = range(4, 10)
@@ -25,7 +28,10 @@ _STEMS = range(4, 10)
 _TELLING = 10.83
 _STEPS = 150
 _USUAL_BYTES = 1500
-_CUE_COUNTS = "cue long, fold long, holding long, toxic long"
+# Fitting collects about so many examples at a time, and works on a few parts of so many cue counts side by side.
+_EXAMPLES_AT_ONCE = 4096
+_PART_COUNTS = 2**20
+_PARTS_AT_ONCE = 3
 
 
 def text_cues(texts: Ragged) -> Ragged:
@@ -49,8 +55,8 @@ class Evidence:
         """Counts of some ascending cues, and lengths, both on a logarithmic scale."""
         own = text_cues(texts)
         own = own.where(among(own.values, known))
-        pairs, counts = np.unique(own.rows() << 16 | np.searchsorted(known, own.values), return_counts=True)
-        cues = Ragged.grouped(pairs.astype(np.int16), pairs >> 16, len(texts))
+        pairs, counts = np.unique(own.rows() << 32 | np.searchsorted(known, own.values), return_counts=True)
+        cues = Ragged.grouped(pairs.astype(np.int32), pairs >> 32, len(texts))
         return cls(cues, np.log2(1 + counts, dtype=np.float32), np.log(0.1 + texts.sizes / _USUAL_BYTES))
 
     @classmethod
@@ -61,7 +67,7 @@ class Evidence:
             own = cls.of(texts, known)
             return struct_array(cues=own.cues.to_lists(), strengths=own.cues.to_lists(own.strengths), length=own.length)
 
-        gather = text_function(as_rows, "struct<cues: array<short>, strengths: array<float>, length: double>")
+        gather = text_function(as_rows, "struct<cues: array<int>, strengths: array<float>, length: double>")
         table = examples.select("*", fields(gather("text"))).drop("text").toArrow().sort_by("doc_id")
         cues, strengths = Ragged.of_lists(table["cues"]), Ragged.of_lists(table["strengths"])
         return cls(cues, strengths.values, table["length"].to_numpy()), table
@@ -70,6 +76,47 @@ class Evidence:
         """Without the cues that `kept` marks false."""
         return Evidence(self.cues.where(kept[self.cues.values]), self.strengths[kept[self.cues.values]], self.length)
 
+    def parts(self) -> Iterator[tuple["Evidence", slice]]:
+        """Like `SpilledEvidence.parts`, with all rows as one part."""
+        yield self, slice(None)
+
+
+class SpilledEvidence:
+    """Evidence that waits in a local folder, so that only the part in use takes up memory."""
+
+    def __init__(self, folder: str):
+        self._folder, self._parts, self._rows = folder, [], 0
+
+    def add(self, evidence: Evidence) -> None:
+        """Append some rows."""
+        for first, end in portions(evidence.cues.bounds, _PART_COUNTS):
+            path, bounds = f"{self._folder}/{len(self._parts)}.npz", evidence.cues.bounds[first : end + 1]
+            cues, strengths = (values[bounds[0] : bounds[-1]] for values in (evidence.cues.values, evidence.strengths))
+            np.savez(path, cues=cues, bounds=bounds - bounds[0], strengths=strengths, length=evidence.length[first:end])
+            self._parts.append((path, slice(self._rows + first, self._rows + end)))
+        self._rows += len(evidence.length)
+
+    def parts(self) -> Iterator[tuple[Evidence, slice]]:
+        """Each part with the rows that it stands for, in order."""
+        for path, rows in self._parts:
+            with np.load(path) as saved:
+                yield Evidence(Ragged(saved["cues"], saved["bounds"]), saved["strengths"], saved["length"]), rows
+
+
+class _Postings:
+    """The strengths of some evidence, cue by cue, in a local file that is read anew for each use."""
+
+    def __init__(self, path: str, evidence: Evidence):
+        order = np.argsort(evidence.cues.values, kind="stable")
+        np.array([evidence.cues.rows()[order], evidence.strengths[order].view(np.int32)], np.int32).tofile(path)
+        self.cues, self.starts, self.sizes = np.unique(evidence.cues.values[order], True, return_counts=True)
+        self._path = path
+
+    def read(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the strength of each entry."""
+        texts, strengths = np.fromfile(self._path, np.int32).reshape(2, -1)
+        return texts.astype(np.intp), strengths.view(np.float32)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -80,29 +127,7 @@ class Link:
     def probabilities(self, evidence: Evidence, earlier: np.ndarray) -> np.ndarray:
         logits = evidence.cues.sums(self.weights.take(evidence.cues.values) * evidence.strengths)
         logits += earlier @ self.weights[-2 - earlier.shape[1] : -2] + evidence.length * self.weights[-2]
-        return 0.5 + 0.5 * np.tanh((logits + self.weights[-1]) / 2)
-
-    @classmethod
-    def fitted(
-        cls, evidence: Evidence, cues: int, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, penalty: float
-    ) -> "Link":
-        """Minimise the log loss of the `used` rows plus an L1 penalty, by resilient propagation."""
-        positive, present = np.where(used, labels, 0.0), evidence.cues
-        holding, toxic = (np.bincount(present.values, rows[present.rows()], cues) for rows in (used, positive))
-        evidence = evidence.only(_association(toxic, holding, positive.sum(), used.sum()) >= _TELLING)
-        weights, rows = np.zeros(cues + earlier.shape[1] + 2), evidence.cues.rows()
-        steps, before = np.full(len(weights), 0.1), np.zeros(len(weights))
-        for _ in range(_STEPS):
-            errors = used * cls(weights).probabilities(evidence, earlier) - positive
-            of_cues = np.bincount(evidence.cues.values, errors[rows] * evidence.strengths, cues)
-            # Weak priors on the last two make a category without any labels improbable at every length.
-            unbounded = errors @ evidence.length + weights[-2], errors.sum() + 0.01 * (weights[-1] + 5)
-            signs = np.sign(np.concatenate([of_cues + penalty, errors @ earlier + penalty, unbounded]))
-            steps = np.clip(steps * np.choose((signs * before).astype(int) + 1, (0.5, 1, 1.2)), 1e-6, 1)
-            before = signs * (signs * before >= 0)
-            weights = weights - before * steps
-            weights[:-2] = weights[:-2].clip(0)
-        return cls(weights)
+        return _logistic(logits + self.weights[-1])
 
 
 @dataclass(frozen=True)
@@ -133,59 +158,131 @@ def fit_toxicity(
     labels: DataFrame,
     categories: Sequence[str],
     most_examples: int = 50_000,
-    most_cues: int = 2048,
     folds: int = 4,
     penalty: float = 0.5,
 ) -> ToxicityChain:
     """Learn the 0/1 columns `categories` of `labels`, in that order, for the documents with their doc_id.
 
-    At most `most_examples` documents are learned from, picked by a hash of their id. The cluster finds the
-    `most_cues` cues that go best with any category, by all examples and without each of the `folds`, and only their
-    counts in each example are collected.
+    A text with all its copies and near copies is one example, or one for each way in which they are labelled: the
+    few words that set a near copy apart may be what makes it toxic. At most `most_examples` examples are learned
+    from, picked by a hash of their id. The cluster finds every cue that is telling of some category, by all examples
+    and without each of the `folds`, and only their counts in each example are collected.
 
     Of several labels of one doc_id the greatest counts, and of several texts the least. A null label leaves the
     document out of that category alone, and a null doc_id out of all. A category without labels is improbable
     for every text.
     """
-    if most_cues * (folds + 1) >= 2**15:
-        raise ValueError("the folds and the final model can have at most 32767 cues between them")
     marks = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("marks")
     known = labels.groupBy("doc_id").agg(marks).where("doc_id IS NOT NULL AND array_max(marks) IS NOT NULL")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy("doc_id", "marks").agg(F.min("text").alias("text"))
+    labelled = docs.select("doc_id", "text").join(stored(known), "doc_id")
+    labelled = stored(labelled.groupBy("doc_id", "marks").agg(F.min("text").alias("text")))
+    classed = labelled.drop("text").join(class_ids(labelled, NgramSimilarity()), "doc_id")
+    distinct = classed.groupBy("class_id", "marks").agg(F.min("doc_id").alias("doc_id"))
+    chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+    # Near copies share a fold, so that none is predicted by a model that saw another.
+    chosen = stored(chosen.select("doc_id", F.pmod(F.hash("class_id"), F.lit(folds)).alias("fold")))
     # With the folds apart, a cue is seldom counted for more than one of them at a time.
-    examples = stored(examples.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds))).sortWithinPartitions("fold"))
-    cues, screened = screen_cues(examples.withColumn("toxic", F.array_max("marks").cast("long")), most_cues, folds)
-    evidence, table = Evidence.collected(examples, cues)
-    targets = table["marks"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    links = fit_chain(evidence, screened, targets, table["fold"].to_numpy(), penalty)
-    return ToxicityChain(tuple(categories), cues, links)
+    examples = stored(labelled.join(F.broadcast(chosen), "doc_id").sortWithinPartitions("fold"))
+    cues, screened = screen_cues(examples, folds, [F.col("marks")[place] for place in range(len(categories))])
+    with TemporaryDirectory(prefix="txmart-evidence-") as folder:
+        evidence, described, shares = SpilledEvidence(folder), [], examples.count() // _EXAMPLES_AT_ONCE + 1
+        for share in range(shares):
+            own, table = Evidence.collected(examples.where(f"pmod(xxhash64(doc_id), {shares}) = {share}"), cues)
+            evidence.add(own)
+            described.append(table.select(["marks", "fold"]))
+        marked, fold = pa.concat_tables(described).columns
+        targets = marked.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
+        return ToxicityChain(tuple(categories), cues, fit_chain(evidence, screened, targets, fold.to_numpy(), penalty))
 
 
 def fit_chain(
-    evidence: Evidence, screened: np.ndarray, targets: np.ndarray, fold: np.ndarray, penalty: float
+    evidence: Evidence | SpilledEvidence, screened: np.ndarray, targets: np.ndarray, fold: np.ndarray, penalty: float
 ) -> list[Link]:
     """A model for each column of `targets`, where NaN is unknown, fed by out-of-fold predictions of those before.
 
     `screened` is that of `screen_cues`, so not even the choice of a model's cues depends on the rows it predicts.
     """
-
-    def fitted_without(own: int, labels: np.ndarray) -> Link:
-        used = ~np.isnan(labels) & (fold != own)
-        return Link.fitted(evidence.only(screened[own]), screened.shape[1], earlier, labels, used, penalty)
-
     links, earlier, folds = [], np.empty((len(targets), 0)), len(screened) - 1
-    for labels in targets.T:
-        links.append(fitted_without(folds, labels))
-        if len(links) < targets.shape[1]:
+    for number, labels in enumerate(targets.T, 1):
+        left_out = np.arange(0 if number < targets.shape[1] else folds, folds + 1)
+        used = ~np.isnan(labels) & (fold != left_out[:, None])
+        positive = np.where(used, labels, 0.0)
+        telling = screened[left_out] & _telling(evidence, screened.shape[1], used, positive)
+        *without_fold, final = _fit_links(evidence, telling, earlier, used, positive, penalty)
+        links.append(final)
+        if without_fold:
             unseen = np.empty(len(labels))
-            for own in range(folds):
-                unseen[fold == own] = fitted_without(own, labels).probabilities(evidence, earlier)[fold == own]
+            for part, rows in evidence.parts():
+                by_fold = np.array([link.probabilities(part, earlier[rows]) for link in without_fold])
+                unseen[rows] = by_fold[fold[rows], np.arange(len(part.length))]
             earlier = np.column_stack([earlier, unseen])
     return links
 
 
+def _telling(evidence: Evidence | SpilledEvidence, cues: int, used: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """For each model, which cues are telling of the `positive` among the rows that it has `used`."""
+    holding, toxic = np.zeros((2, len(used), cues))
+    for part, rows in evidence.parts():
+        for counts, flags in ((holding, used), (toxic, positive)):
+            counts += [np.bincount(part.cues.values, own.repeat(part.cues.sizes), cues) for own in flags[:, rows]]
+    return np.array(list(map(_association, toxic, holding, positive.sum(axis=1), used.sum(axis=1)))) >= _TELLING
+
+
+def _fit_links(
+    evidence: Evidence | SpilledEvidence,
+    telling: np.ndarray,
+    earlier: np.ndarray,
+    used: np.ndarray,
+    positive: np.ndarray,
+    penalty: float,
+) -> list[Link]:
+    """Minimise the log loss of the `used` rows plus an L1 penalty, by resilient propagation.
+
+    `telling`, `used` and `positive` have a row for each model. The models share one pass over the evidence a step.
+    """
+
+    def gradient(part: tuple[_Postings, np.ndarray, slice]) -> np.ndarray:
+        postings, others, rows = part
+        texts, strengths = postings.read()
+        slopes, terms = np.zeros_like(weights), np.empty_like(strengths)
+        for model, own in enumerate(weights):
+            # Most weights are 0 and add nothing to the logits, but every cue has a slope.
+            active = np.flatnonzero(own[postings.cues])
+            at = ranges(postings.starts[active], postings.sizes[active])
+            weighed = own[postings.cues[active]].repeat(postings.sizes[active]) * strengths[at]
+            logits = np.bincount(texts[at], weighed, len(others)) + others @ own[cues:]
+            errors = used[model, rows] * _logistic(logits) - positive[model, rows]
+            np.multiply(errors.astype(np.float32).take(texts, out=terms, mode="wrap"), strengths, out=terms)
+            slopes[model, postings.cues] = np.add.reduceat(terms, postings.starts)
+            slopes[model, cues:] = errors @ others
+        return slopes
+
+    (models, cues), parts = telling.shape, []
+    weights = np.zeros((models, cues + earlier.shape[1] + 2))
+    steps, before = np.full_like(weights, 0.1), np.zeros_like(weights)
+    with TemporaryDirectory(prefix="txmart-fit-") as folder, ThreadPoolExecutor(_PARTS_AT_ONCE) as pool:
+        for number, (whole, rows) in enumerate(evidence.parts()):
+            others = np.column_stack([earlier[rows], whole.length, np.ones(len(whole.length))])
+            parts.append((_Postings(f"{folder}/{number}", whole.only(telling.any(axis=0))), others, rows))
+        for _ in range(_STEPS):
+            slopes = sum(pool.map(gradient, parts), np.zeros_like(weights))
+            slopes[:, :cues] *= telling
+            slopes[:, :-2] += penalty
+            # Weak priors on the last two make a category without any labels improbable at every length.
+            slopes[:, -2] += weights[:, -2]
+            slopes[:, -1] += 0.01 * (weights[:, -1] + 5)
+            signs = np.sign(slopes)
+            steps = np.clip(steps * np.choose((signs * before).astype(int) + 1, (0.5, 1, 1.2)), 1e-6, 1)
+            before = signs * (signs * before >= 0)
+            weights -= before * steps
+            weights[:, :-2] = weights[:, :-2].clip(0)
+    return [Link(own.copy()) for own in weights]
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def _association(toxic: np.ndarray, holding: np.ndarray, all_toxic: float, total: float) -> np.ndarray:
     """The G statistic of cues that `holding` documents hold, `toxic` of them toxic; 0 if that is no more than usual."""
     seen = np.array([toxic, holding - toxic, all_toxic - toxic, total - all_toxic - holding + toxic], float)
@@ -195,48 +292,55 @@ def _association(toxic: np.ndarray, holding: np.ndarray, all_toxic: float, total
     return statistic * (seen[0] > expected[0])
 
 
-def screen_cues(examples: DataFrame, most: int, folds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that go most strongly with toxic examples, ascending, from rows of `text`, `toxic` and `fold`.
+def screen_cues(
+    examples: DataFrame, folds: int, labels: Sequence[Column | str] = ("toxic",)
+) -> tuple[np.ndarray, np.ndarray]:
+    """All cues that are telling of one of some 0/1 `labels`, ascending, from rows that also have `text` and `fold`.
 
-    The second result has a row for each fold, and a last for none, that marks the `most` which are best without it.
+    The second result has a row for each fold, and a last for none, that marks those which are telling without it.
+    A null label leaves the row out of that label's counts.
     """
-    sizes = np.zeros((folds + 1, 2), np.int64)
-    for fold, *counts in examples.groupBy("fold").agg(F.sum("toxic"), F.count("*")).collect():
+    flags = [flag for label in labels for flag in (F.coalesce(label, F.lit(0)), F.isnotnull(label))]
+    names = [f"{name}_{place}" for place in range(len(labels)) for name in ("toxic", "holding")]
+    flagged = examples.select("text", "fold", *(flag.cast("long").alias(name) for flag, name in zip(flags, names)))
+    sizes = np.zeros((folds + 1, len(names)), np.int64)
+    for fold, *counts in flagged.groupBy("fold").sum(*names).collect():
         sizes[fold] = counts
-    without = [
-        F.expr(f"sum(if(fold = {own}, 0, {name})) AS {name}_{own}")
-        for own in range(folds + 1)
-        for name in ("toxic", "holding")
-    ]
-    counted = examples.select("text", "toxic", "fold").mapInArrow(lambda rows: _count_cues(rows, folds), _CUE_COUNTS)
-    counts = stored(counted.groupBy("cue").agg(*without).where(f"toxic_{folds} > 1"))
-
-    def best_without(own: int) -> DataFrame:
-        @F.arrow_udf("double")
-        def strength(toxic: pa.Array, holding: pa.Array) -> pa.Array:
-            return pa.array(_association(toxic.to_numpy(), holding.to_numpy(), *(sizes.sum(axis=0) - sizes[own])))
-
-        rated = counts.where(f"toxic_{own} > 1").withColumn("strength", strength(f"toxic_{own}", f"holding_{own}"))
-        best = rated.orderBy(F.desc("strength"), "cue").limit(most)
-        return best.where("strength > 0").selectExpr("cue", f"{own} AS left_out")
-
-    best, left_out = (column.to_numpy() for column in union_all(map(best_without, range(folds + 1))).toArrow().columns)
-    cues, places = np.unique(best.view(np.uint64), return_inverse=True)
+
+    @F.arrow_udf("array<int>")
+    def telling_without(by_fold: pa.Array) -> pa.Array:
+        counts = np.zeros((len(by_fold), *sizes.shape), np.int64)
+        counts[:, :folds] = by_fold.flatten().to_numpy().reshape(-1, folds, len(names))
+        whole, telling = counts.sum(axis=1), np.zeros(counts.shape[:2], bool)
+        for own in range(folds + 1):
+            seen, totals = (whole - counts[:, own]).T, sizes.sum(axis=0) - sizes[own]
+            for of_label in zip(seen[::2], seen[1::2], totals[::2], totals[1::2]):
+                telling[:, own] |= _association(*of_label) >= _TELLING
+        rows, left_out = np.nonzero(telling)
+        return Ragged.grouped(left_out.astype(np.int32), rows, len(telling)).to_lists()
+
+    schema = ", ".join(f"{name} long" for name in ("cue", "fold", *names))
+    counted = flagged.mapInArrow(lambda rows: _count_cues(rows, folds, names), schema)
+    by_fold = F.array(*(F.expr(f"sum(if(fold = {own}, {name}, 0))") for own in range(folds) for name in names))
+    summed = counted.groupBy("cue").agg(by_fold.alias("by_fold"), F.expr(f"sum({' + '.join(names[::2])}) AS toxic"))
+    kept = stored(summed.where("toxic > 0").select("cue", F.explode(telling_without("by_fold")).alias("left_out")))
+    found, left_out = (column.to_numpy() for column in kept.toArrow().columns)
+    cues, places = np.unique(found.view(np.uint64), return_inverse=True)
     screened = np.zeros((folds + 1, len(cues)), bool)
     screened[left_out, places] = True
     return cues, screened
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch], folds: int) -> Iterator[pa.RecordBatch]:
-    """For some megabytes of examples at a time, how many of each fold hold each cue, and how many toxic ones."""
+def _count_cues(batches: Iterator[pa.RecordBatch], folds: int, flags: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """For some megabytes of examples at a time, the sums of some 0/1 columns over each fold's holders of each cue."""
     for batch in batches:
         for texts in Ragged.of_bytes(batch["text"]).portions(2**21):
-            own, toxic, fold = text_cues(texts), batch["toxic"].to_numpy(), batch["fold"].to_numpy()
+            own, fold = text_cues(texts), batch["fold"].to_numpy()
             cues, codes = np.unique(own.values.view(np.int64), return_inverse=True)
             pairs = np.sort((codes * folds + fold[own.rows()]) * len(texts) + own.rows())
             cells, rows = np.divmod(pairs[changes(pairs)], len(texts))
             holders = Ragged(rows, np.append(np.flatnonzero(changes(cells)), len(rows)))
             codes, folded = np.divmod(cells[holders.bounds[:-1]], folds)
-            counts = {"holding": holders.sizes, "toxic": holders.sums(toxic[rows])}
+            counts = {name: holders.sums(batch[name].to_numpy()[rows]) for name in flags}
             yield pa.record_batch({"cue": cues[codes], "fold": folded, **counts})
             batch = batch.slice(len(texts))
