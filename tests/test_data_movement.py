@@ -3,12 +3,12 @@
 import pytest
 
 from tests.building import at, compact_and_expire, frame, payment
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, plans_written
 from txmart import schemas
 from txmart.plans import increments
 from txmart.scratch import materialize
 from txmart.warehouse import Warehouse
-from txmart.warehouse.table import INSERTED, REMOVED
+from txmart.warehouse.table import INSERTED, MONTH, REMOVED
 
 FIRST, SECOND, THIRD = (at(f"2025-10-0{day} 02:00") for day in (1, 2, 3))
 
@@ -55,3 +55,15 @@ def test_a_removed_key_can_be_inserted_again_before_and_after_compacting(large):
         upsert(("back", "s", value, True, None))
         assert_same_rows(table.read(), [("kept", "s", 1), ("back", "s", value)])
         compact_and_expire(table)
+
+
+def test_months_are_written_where_the_rows_lie_and_gathered_by_compacting(large):
+    table = large["int_transactions"]
+    payments = [payment("a"), payment("b", tx_timestamp=None)]
+    rows = materialize(frame(large.spark, schemas.TRANSACTION, payments))
+    with plans_written() as plans:
+        table.append(rows)
+        table.append(rows)
+        table.compact()
+    assert ["Exchange" in plan for plan in plans] == [False, False, True]
+    assert_same_rows(table.read().select("tx_id", MONTH), 2 * [("a", 202506), ("b", 0)])
