@@ -1,5 +1,7 @@
 """The bulk of the transactions stays where it lies, and sparing it a shuffle changes no row."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.building import at, compact_and_expire, frame, payment
@@ -67,3 +69,9 @@ def test_months_are_written_where_the_rows_lie_and_gathered_by_compacting(large)
         table.compact()
     assert ["Exchange" in plan for plan in plans] == [False, False, True]
     assert_same_rows(table.read().select("tx_id", MONTH), 2 * [("a", 202506), ("b", 0)])
+
+
+def test_a_hash_is_stored_in_far_fewer_bytes_than_its_text(warehouse):
+    load = warehouse["built_ahead"].append(warehouse.spark.range(20000).selectExpr("md5(string(id)) AS tx_id"))
+    files = Path(load.path.removeprefix("file:")).glob("*.parquet")
+    assert 16 < sum(file.stat().st_size for file in files) / 20000 < 22
