@@ -75,3 +75,15 @@ def test_a_hash_is_stored_in_far_fewer_bytes_than_its_text(warehouse):
     load = warehouse["built_ahead"].append(warehouse.spark.range(20000).selectExpr("md5(string(id)) AS tx_id"))
     files = Path(load.path.removeprefix("file:")).glob("*.parquet")
     assert 16 < sum(file.stat().st_size for file in files) / 20000 < 22
+
+
+def test_new_groups_of_spending_are_joined_with_nothing_and_an_emptied_one_can_return(large):
+    step = increments.refresh_spending
+    run(large, step, FIRST, payment("a"), payment("moved", category=None))
+    run(large, step, SECOND, payment("b"), payment("moved", category="travel", ingested_at=FIRST))
+    with plans_written() as plans:
+        run(large, step, THIRD, payment("moved", "3.00", category=None, ingested_at=SECOND))
+    groups = large.read("user_spend").select("category", "transaction_count", "total_amount", "built_at")
+    assert_same_rows(groups, [("groceries", 2, 20, SECOND), (None, 1, 3, THIRD)])
+    assert large["current_transactions"].loads()[-1].path in plans[-1]
+    assert "Exchange" not in above_the_bulk(plan_of(groups))
