@@ -8,6 +8,7 @@ from tests.building import at, compact_and_expire, frame, payment
 from tests.comparing import assert_same_rows, plan_of, plans_written
 from txmart import schemas
 from txmart.plans import increments
+from txmart.quality.data_tests import Expectation, run_tests
 from txmart.scratch import materialize
 from txmart.warehouse import Warehouse
 from txmart.warehouse.table import INSERTED, MONTH, REMOVED
@@ -87,3 +88,12 @@ def test_new_groups_of_spending_are_joined_with_nothing_and_an_emptied_one_can_r
     assert_same_rows(groups, [("groceries", 2, 20, SECOND), (None, 1, 3, THIRD)])
     assert large["current_transactions"].loads()[-1].path in plans[-1]
     assert "Exchange" not in above_the_bulk(plan_of(groups))
+
+
+def test_only_keys_whose_hash_repeats_are_shuffled_to_be_compared(as_if_large):
+    rows = [("once", "x"), ("twice", "x"), ("twice", None), ("Twice", None), (None, "")]
+    table = materialize(frame(as_if_large, "id string, name string", rows))
+    results = run_tests({"table": table}, {"table": Expectation(keys=("id",), required=("name",))})
+    failures = results.select("column_name", "test_name", "failures")
+    assert_same_rows(failures, [("id", "not_null", 1), ("id", "unique", 1), ("name", "not_null", 2)])
+    assert "LeftSemi" in above_the_bulk(plan_of(results)).rpartition("Exchange")[2]

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from txmart.functions import named, quoted
 from txmart.functions.measures import tally
-from txmart.operators.projection import grouped_by_all, union_all, with_columns
+from txmart.operators.joins import possibly_matching
+from txmart.operators.projection import computed_once, grouped_by_all, union_all, with_columns
 from txmart.schemas import USER_ATTRIBUTES
 
 TEST = ("model", "column_name", "test_name")
@@ -65,10 +66,18 @@ def _suspect_values(rows: DataFrame, expected: Expectation, numbers: Mapping[str
     return values.where("is_key OR value IS NULL")
 
 
+def _possibly_failing(values: DataFrame) -> DataFrame:
+    """All nulls and all values that repeat in their column, and a few others. Only their hashes are shuffled."""
+    hashed = computed_once(values, cell="xxhash64(number, value)")
+    weights = hashed.groupBy("cell").agg(*named(weight="sum(if(value IS NULL, 2, 1))"))
+    return possibly_matching(hashed, weights.where("weight > 1").select("cell")).drop("cell")
+
+
 def run_tests(tables: Mapping[str, DataFrame], expectations: Mapping[str, Expectation] = EXPECTATIONS) -> DataFrame:
-    """One row for each test on the given tables, all in one job that scans each table once.
+    """One row for each test on the given tables, all in one query.
 
-    A not-null test fails once per row with a null, a uniqueness test once per value that repeats.
+    A not-null test fails once per row with a null, a uniqueness test once per value that repeats. A table with keys
+    is scanned twice: for the hashes that repeat, and then for the values behind them, which are compared exactly.
     """
     tested = [model for model in tables if model in expectations]
     columns = [(model, name) for model in tested for name in expectations[model].columns]
@@ -77,7 +86,10 @@ def run_tests(tables: Mapping[str, DataFrame], expectations: Mapping[str, Expect
         numbers = {name: number for number, (owner, name) in enumerate(columns) if owner == model}
         return _suspect_values(tables[model], expectations[model], numbers)
 
-    counts = union_all(map(suspects, tested)).groupBy("number", "value").count()
+    values = [suspects(model) for model in tested if not expectations[model].keys]
+    if keyed := [suspects(model) for model in tested if expectations[model].keys]:
+        values.append(_possibly_failing(union_all(keyed)))
+    counts = union_all(values).groupBy("number", "value").count()
     models, names = zip(*columns)
     found = counts.where("value IS NULL OR count > 1").selectExpr(
         f"array({quoted(*models)})[number] AS model",
