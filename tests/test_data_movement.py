@@ -7,6 +7,7 @@ import pytest
 from tests.building import at, compact_and_expire, frame, payment
 from tests.comparing import assert_same_rows, plan_of, plans_written
 from txmart import schemas
+from txmart.models import dimensions, facts
 from txmart.plans import increments
 from txmart.quality.data_tests import Expectation, run_tests
 from txmart.scratch import materialize
@@ -97,3 +98,18 @@ def test_only_keys_whose_hash_repeats_are_shuffled_to_be_compared(as_if_large):
     failures = results.select("column_name", "test_name", "failures")
     assert_same_rows(failures, [("id", "not_null", 1), ("id", "unique", 1), ("name", "not_null", 2)])
     assert "LeftSemi" in above_the_bulk(plan_of(results)).rpartition("Exchange")[2]
+
+
+def test_the_monthly_fact_shuffles_a_payment_once_unless_its_user_is_very_busy(as_if_large):
+    columns = (
+        "if(id < 1500, 'busy', nullif(string(id % 101), '0')) AS user_id",
+        "if(id % 11 = 0, NULL, make_timestamp_ntz(2025, int(1 + id % 2), 5, 0, 0, 0)) AS tx_timestamp",
+        "cast(nullif(id % 13, 0) AS decimal(18, 2)) AS amount",
+        "nullif(string(id % 3), '0') AS category",
+        "nullif(string(id % 5), '0') AS merchant",
+    )
+    payments = materialize(as_if_large.range(3000).selectExpr(*columns))
+    users = dimensions.user_dimension(frame(as_if_large, "user_id string", [("busy",), ("1",)]))
+    fact = facts.user_metrics_fact(payments, users)
+    assert_same_rows(fact, facts.with_user_key(facts.user_months(payments), users))
+    assert "Expand" in plan_of(fact) and "Expand" not in above_the_bulk(plan_of(fact))

@@ -8,7 +8,7 @@ from txmart.functions import labels, named, quoted, times
 from txmart.functions.keys import foreign_key
 from txmart.functions.measures import amount_figures
 from txmart.models.intermediate import METRIC_COUNTS, METRIC_GROUP
-from txmart.operators.joins import lookup
+from txmart.operators.joins import Salting, lookup
 from txmart.operators.projection import with_columns
 from txmart.schemas import TOTAL
 from txmart.scratch import materialize
@@ -81,16 +81,24 @@ def daily_fact(metrics: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def user_months(transactions: DataFrame) -> DataFrame:
-    """Figures and labels per user and calendar month."""
+def _monthly_payments(transactions: DataFrame) -> DataFrame:
+    month = times.month_start("tx_timestamp").alias("month_start")
+    return transactions.select("user_id", month, "amount", "category", "merchant")
+
+
+def _monthly_figures(payments: DataFrame, unique_categories: str) -> DataFrame:
     figures = named(
         transaction_count="count(*)",
         **amount_figures(),
-        unique_categories="count(DISTINCT category)",
+        unique_categories=unique_categories,
         unique_merchants="count(DISTINCT merchant)",
     )
-    months = transactions.groupBy("user_id", times.month_start("tx_timestamp").alias("month_start"))
-    return with_behaviour(months.agg(*figures))
+    return with_behaviour(payments.groupBy(*USER_MONTH).agg(*figures))
+
+
+def user_months(transactions: DataFrame) -> DataFrame:
+    """Figures and labels per user and calendar month."""
+    return _monthly_figures(_monthly_payments(transactions), "count(DISTINCT category)")
 
 
 def with_behaviour(months: DataFrame) -> DataFrame:
@@ -109,9 +117,20 @@ def with_user_key(months: DataFrame, users: DataFrame) -> DataFrame:
     return keyed.selectExpr(*USER_MONTH, "user_key", *months.columns[len(USER_MONTH) :])
 
 
-def user_metrics_fact(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """The monthly user fact. The user's key is looked up after grouping, when no user has more rows than months."""
-    return with_user_key(user_months(transactions), users)
+def user_metrics_fact(transactions: DataFrame, users: DataFrame, payers: DataFrame | None = None) -> DataFrame:
+    """The monthly user fact. The user's key is looked up after grouping, when no user has more rows than months.
+
+    Two distinct counts in one aggregate make Spark shuffle three copies of a payment, and those twice. That spreads
+    a very busy user over all tasks, so it is kept for them; `payers` may name cheaper rows in which to find them.
+    All other payments are shuffled once, by user, and a category is counted at its first payment.
+    """
+    salting = Salting.of(transactions if payers is None else payers, ["user_id"])
+    position = f"row_number() OVER (PARTITION BY {', '.join(USER_MONTH)}, category ORDER BY category)"
+    payments = with_columns(salting.light(_monthly_payments(transactions)), position=position)
+    months = _monthly_figures(payments, "count(if(position = 1, category, NULL))")
+    if salting.slices:
+        months = months.unionByName(user_months(salting.heavy(transactions)))
+    return with_user_key(months, users)
 
 
 def in_base_currency(transactions: DataFrame) -> DataFrame:

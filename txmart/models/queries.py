@@ -167,7 +167,8 @@ def fct_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly user fact."""
     users = dimensions.user_dimension(read_users(spark, data_dir))
-    return _stored("fct_user_metrics", facts.user_metrics_fact(read_transactions(spark, data_dir), users))
+    fact = facts.user_metrics_fact(read_transactions(spark, data_dir), users, read_payers(spark, data_dir))
+    return _stored("fct_user_metrics", fact)
 
 
 def transactions_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
