@@ -1,5 +1,6 @@
 """The bulk of the transactions stays where it lies, and sparing it a shuffle changes no row."""
 
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from tests.building import at, compact_and_expire, frame, payment
 from tests.comparing import assert_same_rows, plan_of, plans_written
 from txmart import schemas
 from txmart.models import dimensions, facts
+from txmart.models.staging import stage_transactions
 from txmart.plans import increments
 from txmart.quality.data_tests import Expectation, run_tests
 from txmart.scratch import materialize
@@ -113,3 +115,13 @@ def test_the_monthly_fact_shuffles_a_payment_once_unless_its_user_is_very_busy(a
     fact = facts.user_metrics_fact(payments, users)
     assert_same_rows(fact, facts.with_user_key(facts.user_months(payments), users))
     assert "Expand" in plan_of(fact) and "Expand" not in above_the_bulk(plan_of(fact))
+
+
+def test_the_transaction_fact_shuffles_only_the_payments_of_unregistered_users(as_if_large):
+    payments = [payment("known"), payment("unknown", user_id="Ann"), payment("nobody", user_id=None)]
+    transactions = materialize(stage_transactions(*raw(as_if_large, payments)))
+    users = dimensions.user_dimension(frame(as_if_large, "user_id string", [("ann",)]))
+    fact = facts.transaction_fact(transactions, users, dimensions.date_dimension(as_if_large))
+    expected = [("known", md5(b"ann").hexdigest()), ("unknown", None), ("nobody", None)]
+    assert_same_rows(fact.select("tx_id", "user_key"), expected)
+    assert "Exchange" not in above_the_bulk(plan_of(fact))

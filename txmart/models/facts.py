@@ -8,7 +8,7 @@ from txmart.functions import labels, named, quoted, times
 from txmart.functions.keys import foreign_key
 from txmart.functions.measures import amount_figures
 from txmart.models.intermediate import METRIC_COUNTS, METRIC_GROUP
-from txmart.operators.joins import Salting, lookup
+from txmart.operators.joins import Salting, Sieve, lookup
 from txmart.operators.projection import with_columns
 from txmart.schemas import TOTAL
 from txmart.scratch import materialize
@@ -22,21 +22,48 @@ def _with_date_key(rows: DataFrame, dates: DataFrame, time: str) -> DataFrame:
     return rows.join(calendar, times.day_of(time) == F.col("full_date"), "left")
 
 
+def _only_listed(rows: DataFrame, name: str, listed: DataFrame, occurring: DataFrame) -> DataFrame:
+    """Blank the values of a column that aren't `listed`. `occurring` holds all of them, in a column of that name.
+
+    Unlisted values are few, so they are joined in place of a long list. If even they are too many to
+    broadcast, only the rows that may hold one are shuffled.
+    """
+
+    def blanked(part: DataFrame, values: DataFrame, kept: str, count_in: DataFrame | None = None) -> DataFrame:
+        marked = lookup(part, with_columns(values, _found="true"), [name], ["tx_id"], count_in=count_in)
+        return marked.withColumn(name, F.expr(f"if({kept}, {name}, NULL)")).drop("_found")
+
+    def are_few(values: DataFrame) -> bool:
+        return fits_broadcast(with_columns(values, _found="true"))
+
+    if are_few(listed := listed.toDF(name)):
+        return blanked(rows, listed, "_found")
+    unlisted = materialize(occurring.select(name).dropna().distinct().join(listed, name, "left_anti"))
+    if unlisted.isEmpty():
+        return rows
+    if are_few(unlisted):
+        return blanked(rows, unlisted, "_found IS NULL")
+    sieve = Sieve.of(unlisted)
+    checked = blanked(sieve.suspects(rows), unlisted, "_found IS NULL", sieve.suspects(occurring))
+    return sieve.others(rows).unionByName(checked)
+
+
 def transaction_fact(
     transactions: DataFrame, users: DataFrame, dates: DataFrame, payers: DataFrame | None = None
 ) -> DataFrame:
     """One row per transaction, with its keys into the five dimensions.
 
-    The merchant, category and currency dimensions are made from the transactions and keyed by a hash of the
-    value, so their keys are computed in place of three joins. Only the user lookup can need a shuffle; `payers`
-    may name cheaper rows in which to count the busy users for it. The calendar has one row per day.
+    The user, merchant, category and currency dimensions are keyed by a hash of the value, so their keys are
+    computed in place. The last three are made from the transactions, but a user has a key only if `users` lists
+    them. `payers` may name cheaper rows that hold every transaction's user_id. The calendar has one row per day.
     """
-    known = lookup(transactions, users.select("user_id", "user_key"), ["user_id"], ["tx_id"], count_in=payers)
+    ids = (transactions if payers is None else payers).selectExpr("user_id AS _registered")
+    known = _only_listed(with_columns(transactions, _registered="user_id"), "_registered", users.select("user_id"), ids)
     return _with_date_key(known, dates, "tx_timestamp").select(
         "tx_id",
         "source_system",
         "user_id",
-        "user_key",
+        foreign_key("_registered").alias("user_key"),
         *named(**{f"{value}_key": foreign_key(value) for value in ("merchant", "category", "currency")}),
         "date_key",
         "amount",
@@ -51,16 +78,11 @@ def without_retired_values(transactions: DataFrame, **dimensions: DataFrame) ->
     """Blank the values that a dimension no longer lists, so that no key of the fact dangles.
 
     `dimensions` gives the listed values for each column. A value retires when all its transactions were corrected
-    but their old rows are still stored. Such values are few, so they are joined in place of a large dimension.
+    but their old rows are still stored.
     """
     rows = transactions
     for name, dimension in dimensions.items():
-        values, kept = dimension.toDF(name), "_found"
-        if not fits_broadcast(values):
-            retired = transactions.select(name).distinct().join(values, name, "left_anti")
-            values, kept = materialize(retired), "_found IS NULL"
-        marked = lookup(rows, with_columns(values, _found="true"), [name], ["tx_id"], count_in=transactions)
-        rows = marked.withColumn(name, F.expr(f"if({kept}, {name}, NULL)")).drop("_found")
+        rows = _only_listed(rows, name, dimension, transactions)
     return rows
 
 
