@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import at, compact_and_expire, frame, payment
+from tests.building import at, compact_and_expire, frame, payment, profile
 from tests.comparing import assert_same_rows, plan_of, plans_written
 from txmart import schemas
 from txmart.models import dimensions, facts
 from txmart.models.staging import stage_transactions
 from txmart.plans import increments
+from txmart.plans.nightly import NightlyBuild
 from txmart.quality.data_tests import Expectation, run_tests
 from txmart.scratch import materialize
+from txmart.streaming.running import UNTIL_CAUGHT_UP
+from txmart.streaming.users import update_user_metrics
 from txmart.warehouse import Warehouse
 from txmart.warehouse.table import INSERTED, MONTH, REMOVED
 
@@ -125,3 +128,20 @@ def test_the_transaction_fact_shuffles_only_the_payments_of_unregistered_users(a
     expected = [("known", md5(b"ann").hexdigest()), ("unknown", None), ("nobody", None)]
     assert_same_rows(fact.select("tx_id", "user_key"), expected)
     assert "Exchange" not in above_the_bulk(plan_of(fact))
+
+
+def test_the_values_behind_the_live_fact_are_shuffled_once(warehouse):
+    arrived = {
+        "raw_transactions_batch": [payment("built")],
+        "raw_transactions_stream": [],
+        "raw_user_registrations": [profile("ann")],
+        "transactions_sink": [payment("streamed", merchant="Kiosk")],
+    }
+    for name, rows in arrived.items():
+        warehouse[name].append(frame(warehouse.spark, warehouse[name].spec.schema, rows))
+    NightlyBuild(warehouse, FIRST).build(["fct_user_metrics"])
+    with plans_written() as plans:
+        update_user_metrics(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
+    fact = warehouse.read("fct_user_metrics")
+    assert_same_rows(fact.select("transaction_count", "unique_categories", "unique_merchants"), [(2, 1, 2)])
+    assert [above_the_bulk(plan).count("Exchange") for plan in plans if "stack(" in plan] == [1]

@@ -12,7 +12,7 @@ from txmart.functions import labels, named, times
 from txmart.functions.measures import ratio, tally, total
 from txmart.models.facts import USER_MONTH, with_behaviour, with_user_key
 from txmart.models.incremental import stamped
-from txmart.operators.joins import lookup, matching, narrowed, not_matching, unseen
+from txmart.operators.joins import Salting, lookup, matching, narrowed, not_matching, unseen
 from txmart.session import cached, utc_now
 from txmart.streaming.running import CONTINUOUSLY, News, follow, follow_sink
 from txmart.warehouse import Warehouse
@@ -80,7 +80,9 @@ def _start_over(warehouse: Warehouse, sink: DataFrame) -> DataFrame:
     taken_in = built.where(F.col("source_system") == rules.STREAM).select("tx_id").distinct()
     warehouse["built_ahead"].replace(unseen(taken_in, sink.select("tx_id")))
     payments = _payments(built, streamed=False).union(_payments(unseen(sink, taken_in), streamed=True))
-    values = warehouse["user_month_values"].replace(_values(payments))
+    salting = Salting.of(built.select("user_id").union(sink.select("user_id")), ["user_id"])
+    distinct = _values(salting.light(payments)).union(_values(salting.heavy(payments)))
+    values = warehouse["user_month_values"].replace(distinct)
     touched = warehouse["user_month_sums"].replace(_sums(payments, values)).where("streamed > 0").select(*USER_MONTH)
     if "streamed_count" in fact.columns:
         touched = touched.union(fact.where("streamed_count IS NOT NULL").select(*USER_MONTH))
