@@ -145,3 +145,13 @@ def test_the_values_behind_the_live_fact_are_shuffled_once(warehouse):
     fact = warehouse.read("fct_user_metrics")
     assert_same_rows(fact.select("transaction_count", "unique_categories", "unique_merchants"), [(2, 1, 2)])
     assert [above_the_bulk(plan).count("Exchange") for plan in plans if "stack(" in plan] == [1]
+
+
+def test_a_merge_shuffles_only_the_transactions_that_files_repeat(large):
+    tied = [payment(tx_id, amount) for tx_id in ("tied", None) for amount in ("1.00", "2.00", "2.00")]
+    batch = [payment("once"), payment("corrected"), payment("corrected", "5.00", ingested_at=FIRST), *tied]
+    with plans_written() as plans:
+        run(large, increments.merge_transactions, SECOND, *batch)
+    merged = large.read("current_transactions").drop("built_at", "first_built_at")
+    assert_same_rows(merged, stage_transactions(*raw(large.spark, batch)))
+    assert "Exchange" not in above_the_bulk(plans[-1])

@@ -50,7 +50,7 @@ def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intermediate transaction table, built in full."""
-    return _stored("int_transactions", enrich(read_transactions(spark, data_dir)))
+    return _stored("int_transactions", enrich(read_transactions(spark, data_dir, sifted=True)))
 
 
 def int_transactions_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,8 @@ def business_unit_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction fact."""
     users, dates = dimensions.user_dimension(read_users(spark, data_dir)), dimensions.date_dimension(spark)
-    fact = facts.transaction_fact(read_transactions(spark, data_dir), users, dates, read_payers(spark, data_dir))
+    transactions = read_transactions(spark, data_dir, sifted=True)
+    fact = facts.transaction_fact(transactions, users, dates, read_payers(spark, data_dir))
     return _stored("fct_transactions", fact)
 
 
