@@ -155,3 +155,12 @@ def test_a_merge_shuffles_only_the_transactions_that_files_repeat(large):
     merged = large.read("current_transactions").drop("built_at", "first_built_at")
     assert_same_rows(merged, stage_transactions(*raw(large.spark, batch)))
     assert "Exchange" not in above_the_bulk(plans[-1])
+
+
+def test_an_append_shuffles_only_the_transactions_that_may_be_stored(large):
+    run(large, increments.append_transactions, FIRST, payment("again"), payment("corrected"))
+    with plans_written() as plans:
+        run(large, increments.append_transactions, SECOND, payment("again"), payment("corrected", None), payment("new"))
+    expected = [("again", FIRST), ("corrected", FIRST), ("corrected", SECOND), ("new", SECOND)]
+    assert_same_rows(large.read("int_transactions").select("tx_id", "built_at"), expected)
+    assert "Exchange" not in above_the_bulk(plans[-1])
